@@ -1,0 +1,52 @@
+"""Logistic regression on categorical traits, trained from counts instead of rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardrisk.sources.scratch import materialize
+
+_FEATURE_SLOTS = 1 << 13
+# The precision of a normal prior on every coefficient: it tames rare traits and fades with data.
+_PRIOR_PRECISION = 2.0
+
+
+def fit_classifier(
+    rows: DataFrame, traits: Sequence[str], label: str, fallback: float | None = None
+) -> PipelineModel:
+    """Learn a boolean ``label`` from ``traits``.
+
+    Rows with equal traits and label are interchangeable, so they are counted in one pass and the
+    optimiser iterates over the weighted counts. That loses nothing, and its cost stops growing with
+    the table. If a class is missing, the model always answers ``fallback``, or else the label's
+    share of the rows.
+    """
+    cells = materialize(rows.groupBy(*traits, F.col(label).cast("int").alias("label")).count())
+    sizes = dict(cells.groupBy("label").agg(F.sum("count")).collect())
+    if len(sizes) < 2:
+        answer = float(1 in sizes) if fallback is None else fallback
+        constant = SQLTransformer(statement=f"SELECT *, double({answer}) AS answer FROM __THIS__")
+        return PipelineModel([constant])
+    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=_PRIOR_PRECISION / sum(sizes.values()),
+        standardization=False,
+        maxIter=40,
+        tol=1e-4,
+    )
+    return Pipeline(stages=[hasher, regression]).fit(cells)
+
+
+def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    """Add the model's probability that the label is true."""
+    scored = model.transform(rows)
+    answer = F.col("answer") if "answer" in scored.columns else vector_to_array("probability")[1]
+    return scored.select(*rows.columns, answer.alias(name))

@@ -1,0 +1,45 @@
+"""Keep every card's runs of use current while transactions arrive in any order.
+
+A late row may extend a run or join two, and no watermark may drop it. So runs are stored as a log
+of changes: a batch withdraws the runs near its rows and adds what they merge into. It writes in
+proportion to its own size, and a reader nets the log out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from cardrisk.operators.bursts import RUN_COLUMNS, is_burst, merge_runs, runs_near, single_runs
+from cardrisk.schema import Table
+from cardrisk.sources.store import Draft, Snapshot, Store
+from cardrisk.streaming.feeds import commit_batches
+
+# ``change`` is 1 when a run is added and -1 when it is withdrawn.
+RUN_CHANGES = Table("card_run_changes", {**RUN_COLUMNS, "change": "int"})
+
+
+def watch_bursts(transactions: DataFrame, store: Store, name: str = "bursts") -> DataStreamWriter:
+    """A writer that merges a stream of transactions into the store's runs."""
+    return commit_batches(transactions, store, name, absorb)
+
+
+def absorb(draft: Draft, transactions: DataFrame) -> None:
+    """Merge a batch of transactions into the stored runs."""
+    runs = single_runs(transactions)
+    if draft.folders(RUN_CHANGES):
+        superseded = _net(runs_near(draft.read(RUN_CHANGES), transactions))
+        withdrawn = draft.append(RUN_CHANGES, superseded.withColumn("change", F.lit(-1)))
+        runs = runs.unionByName(withdrawn.drop("change"))
+    draft.append(RUN_CHANGES, merge_runs(runs).withColumn("change", F.lit(1)))
+
+
+def current_bursts(snapshot: Snapshot) -> DataFrame:
+    """The bursts as of a snapshot. Shorter runs are skipped in the scan."""
+    return _net(snapshot.read(RUN_CHANGES).where(is_burst()))
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    balance = changes.groupBy(*RUN_COLUMNS).agg(F.sum("change").alias("balance"))
+    return balance.where("balance > 0").drop("balance")
