@@ -1,7 +1,13 @@
-"""Read the text cells of a source file. An unreadable cell gives null and never an error."""
+"""Read the text cells of a source file. An unreadable cell gives null and never an error.
+
+Nearly all cells are spelt in the plainest way, so each reader tries that first and leaves the rest
+to its general rule.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +19,9 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, _WIDE_SPACES))
 
 # Groups: sign, digits before the point, digits after it, exponent.
 _NUMBER = r"^([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
-_PLAIN_INTEGER = r"^[0-9]{1,18}\z"
 _WALL_CLOCK = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}\z"
+_PLAIN_INTEGER = r"^[0-9]{1,18}\z"
+_PLAIN_MONEY = r"^\$?-?[0-9]{1,9}(\.[0-9]{1,2})?\z"
 _TOO_MANY_DIGITS = 20
 
 
@@ -30,8 +37,10 @@ def text(cell: Column) -> Column:
 
 def content(cell: Column) -> Column:
     """The stripped cell, in which ``nan``, an exporter's mark for no value, counts as empty."""
-    value = stripped(cell)
-    return F.when(value != "nan", value).otherwise("")
+    has_plain_ends = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    return F.when(has_plain_ends & (cell != "nan"), cell).otherwise(
+        F.regexp_replace(stripped(cell), r"^nan\z", "")
+    )
 
 
 def has_content(cell: Column) -> Column:
@@ -42,42 +51,51 @@ def has_content(cell: Column) -> Column:
 def yes_no(cell: Column) -> Column:
     """YES, TRUE or Y against NO, FALSE or N, in any case."""
     word = stripped(cell)
-    return F.when(word.rlike(r"(?i)^(no|false|n)\z"), False).when(
-        word.rlike(r"(?i)^(yes|true|y)\z"), True
-    )
+    is_no = (cell == "No") | word.rlike(r"(?i)^(no|false|n)\z")
+    return F.when(is_no, False).when(word.rlike(r"(?i)^(yes|true|y)\z"), True)
 
 
 def number(cell: Column) -> Column:
     """A finite double, written with an optional sign, point and exponent."""
-    numeral = stripped(cell)
-    value = numeral.try_cast("double")
-    return F.when(numeral.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+
+    def finite(numeral: Column) -> Column:
+        return F.when(F.abs(numeral.cast("double")) < float("inf"), numeral)
+
+    return _plain_integer(cell).otherwise(_if_number(cell, finite)).cast("double")
 
 
 def decimal(cell: Column, sql_type: str) -> Column:
     """A number rounded once, half away from zero, to the given decimal type."""
-    numeral = stripped(cell)
-    # A decimal cast refuses "0e99" and would spend minutes scaling "1e-99999999".
-    vanishes = F.abs(numeral.try_cast("double")) < 1e-40
-    readable = F.when(numeral.rlike(_NUMBER), F.when(vanishes, "0").otherwise(numeral))
-    return readable.try_cast(sql_type)
+
+    def rounded(numeral: Column) -> Column:
+        # A decimal cast refuses "0e99" and would spend minutes scaling "1e-99999999".
+        vanishes = F.abs(numeral.cast("double")) < 1e-40
+        return F.when(vanishes, "0").otherwise(numeral).try_cast(sql_type)
+
+    return _if_number(cell, rounded)
 
 
 def money(cell: Column, sql_type: str = AMOUNT) -> Column:
     """A number rounded to cents, ignoring dollar signs and commas wherever they stand."""
-    return decimal(F.replace(F.replace(cell, F.lit("$")), F.lit(",")), sql_type)
+    bare = F.replace(cell, F.lit("$"))
+    plain = F.when(cell.rlike(_PLAIN_MONEY), bare.try_cast(sql_type))
+    return plain.otherwise(decimal(F.replace(bare, F.lit(",")), sql_type))
 
 
 def integer(cell: Column, sql_type: str = "int") -> Column:
     """A number with a whole value: ``3.0``, ``03`` and ``30e-1`` are 3, ``3.5`` is unreadable."""
-    value, is_whole = _integer_part(cell)
-    return _plain_integer(cell).when(is_whole, value).try_cast(sql_type)
+
+    def if_whole(numeral: Column) -> Column:
+        digits, is_whole = _integer_part(numeral)
+        return F.when(is_whole, digits)
+
+    return _plain_integer(cell).otherwise(_if_number(cell, if_whole)).try_cast(sql_type)
 
 
 def truncated(cell: Column) -> Column:
     """A number with its fraction cut off, as a 64-bit integer."""
-    value, _ = _integer_part(cell)
-    return _plain_integer(cell).otherwise(value)
+    general = _if_number(cell, lambda numeral: _integer_part(numeral)[0])
+    return _plain_integer(cell).otherwise(general).try_cast("bigint")
 
 
 def wall_clock(year: Column, month: Column, day: Column, time: Column) -> Column:
@@ -87,20 +105,29 @@ def wall_clock(year: Column, month: Column, day: Column, time: Column) -> Column
 
 
 def _plain_integer(cell: Column) -> Column:
-    """The first branch of a ``when``: nearly all cells are bare digits and need no more work."""
-    return F.when(cell.rlike(_PLAIN_INTEGER), cell.try_cast("bigint"))
+    return F.when(cell.rlike(_PLAIN_INTEGER), cell)
+
+
+def _if_number(cell: Column, read: Callable[[Column], Column]) -> Column:
+    """``read`` applied to the stripped cell if that is a number, else null.
+
+    Going through a one-element array strips the cell once, and keeps this rare branch out of the
+    generated code, which for a wide file would grow past what the JVM compiles.
+    """
+    numerals = F.array(stripped(cell))
+    return F.transform(numerals, lambda numeral: F.when(numeral.rlike(_NUMBER), read(numeral)))[0]
 
 
-def _integer_part(cell: Column) -> tuple[Column, Column]:
-    """A number's integer part, and whether that is all of it.
+def _integer_part(numeral: Column) -> tuple[Column, Column]:
+    """The sign and digits of a number's integer part, and whether that is all of it.
 
     This moves the point within the digits, since doubles and decimals both round long fractions.
     """
-    numeral = stripped(cell)
     sign, before, after, exponent = (F.regexp_extract(numeral, _NUMBER, n) for n in (1, 2, 3, 4))
     zero = F.lit("0")
     digits = F.ltrim(F.concat(before, after), zero)
-    point = F.length(digits) - F.length(after) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    shift = F.when(exponent == "", 0).otherwise(exponent.cast("double"))
+    point = F.length(digits) - F.length(after) + shift
     width = F.least(F.greatest(point, F.lit(0)), F.lit(_TOO_MANY_DIGITS)).cast("int")
-    value = F.concat(sign, zero, F.rpad(digits, width, zero)).try_cast("bigint")
-    return F.when(numeral.rlike(_NUMBER), value), F.length(F.rtrim(digits, zero)) <= width
+    is_whole = F.length(F.rtrim(digits, zero)) <= width
+    return F.concat(sign, zero, F.rpad(digits, width, zero)), is_whole
