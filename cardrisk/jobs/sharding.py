@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.joins import lookup, measured
-from cardrisk.operators.skew import hot_key_condition, salt, shuffle_width
+from cardrisk.operators.skew import find_hot_keys, shuffle_width
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, TRANSACTIONS, Table
 from cardrisk.session import run_together
 from cardrisk.sources.store import Snapshot
@@ -44,12 +44,11 @@ class Shards:
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         """One task writes each shard, but many share the rows of a hot key, a file each."""
-        is_hot = None if table.key == self.key else hot_key_condition(rows, [self.key])
-        if is_hot is None:
+        hot = None if table.key == self.key else find_hot_keys(rows, [self.key], table.key)
+        if hot is None:
             placed = rows.repartition(self.count, self.key)
         else:
-            task = self.shard_no() + salt(is_hot, table.key, self.count)
-            placed = rows.repartitionById(self.count, task)
+            placed = rows.repartitionById(self.count, self.shard_no() + hot.salt(table.key))
         writer = placed.write.bucketBy(self.count, self.key).sortBy(self.key).format("parquet")
         writer.saveAsTable(f"{self.prefix}_{table.name}", path=f"{folder}/{table.name}")
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.skew import hot_key_condition, salt, shuffle_width
+from cardrisk.operators.skew import find_hot_keys
 from cardrisk.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -63,17 +63,15 @@ def salted_join(
 
     Only a hot key's row of the table is copied, once for each value of the salt.
     """
-    is_hot = None if row_id in keys else hot_key_condition(rows, keys)
-    if is_hot is None:
+    hot = None if row_id in keys else find_hot_keys(rows, keys, row_id)
+    if hot is None:
         return lambda table, how: rows.join(table, keys, how)
-    ways = shuffle_width(rows.sparkSession)
-    salted = rows.withColumn(_SALT, salt(is_hot, row_id, ways))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0)))
+    salted = rows.withColumn(_SALT, hot.salt(row_id))
     # Hot keys are known by their hash, and equal numbers hash alike only if their types agree.
     key_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
 
     def join(table: DataFrame, how: str) -> DataFrame:
-        copies = table.withColumns(key_types).withColumn(_SALT, every_salt)
+        copies = table.withColumns(key_types).withColumn(_SALT, hot.every_salt())
         return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
     return join

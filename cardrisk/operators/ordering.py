@@ -2,7 +2,7 @@
 
 A plain window sorts each group in a single task. Here hot groups are cut into consecutive ranges,
 each range gets its own window, and one summary row per range carries its outcome to the next.
-Every ``order`` must be total within a group, so that results don't depend on where ranges end.
+Every ``order`` must end in a row's id, so that results don't depend on where ranges end.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import or_zero
-from cardrisk.operators.skew import hot_key_condition, shuffle_width
+from cardrisk.operators.skew import find_hot_keys, shuffle_width
 from cardrisk.sources.scratch import materialize
 
 _RANGE = "_range"
@@ -84,12 +84,12 @@ def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **trails: Trail
 ) -> DataFrame:
     """Add one column per trail, over the rows with equal ``keys`` that come earlier in ``order``."""
-    is_hot = hot_key_condition(rows, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows, keys, row_id=order[-1])
+    if hot is None:
         ranged, window = rows, _earlier_rows(keys, order)
         carried = dict.fromkeys(trails, F.lit(None))
     else:
-        ranged = _split_hot_groups(rows, is_hot, keys, order, trails)
+        ranged = _split_hot_groups(rows, hot.is_hot, keys, order, trails)
         window = _earlier_rows([*keys, _RANGE], order)
         carried = {name: F.col("_carried")[name] for name in trails}
     results = (
@@ -119,9 +119,10 @@ def _split_hot_groups(
     trails: dict[str, Trail],
 ) -> DataFrame:
     """Give every row its range, and in ``_carried`` the trails of its group's earlier ranges."""
+    width = shuffle_width(rows.sparkSession)
     hot = materialize(
         rows.where(is_hot)
-        .repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+        .repartitionByRange(width, *keys, *order)
         .withColumn(_RANGE, F.spark_partition_id())
     )
     position = F.struct(*order)
@@ -136,8 +137,12 @@ def _split_hot_groups(
     piece = F.struct(*keys, _RANGE).alias("_piece")
     # At most one row per hot key plus one per range, however large the groups are.
     carried = F.broadcast(summaries.select(piece, F.struct(*folded).alias("_carried")))
+    # Each task gets one range of the hot rows, and its share of the other groups whole.
+    others = rows.where(~is_hot).withColumn(_RANGE, F.pmod(F.hash(*keys), F.lit(width)))
     return (
         hot.select("*", piece)
         .join(carried, "_piece")
-        .unionByName(rows.where(~is_hot), allowMissingColumns=True)
+        .drop("_piece")
+        .unionByName(others, allowMissingColumns=True)
+        .repartitionById(width, _RANGE)
     )

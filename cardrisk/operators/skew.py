@@ -5,44 +5,70 @@ Detection works on a sample and only chooses how work is spread. No result depen
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.cardrisk.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside the heaviest 2,000 holds less than 0.05% of the rows, and is left in one piece.
-_MOST_HOT_KEYS = 2_000
+# A key is hot from this part of a task's fair share of the rows, which bounds how many can be.
+_HOT_PART_OF_TASK = 1 / 4
+_PIECES_PER_HOT_PART = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """``ways`` is the number of pieces for a row's key: 1, or more the more rows a hot key has."""
+
+    ways: Column
+
+    @property
+    def is_hot(self) -> Column:
+        return self.ways > 1
+
+    def salt(self, row_id: str) -> Column:
+        """A row's piece. It is no random number, so a rerun task sends each row the same way."""
+        return F.pmod(F.hash(row_id), self.ways)
+
+    def every_salt(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), self.ways - 1))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str | Column]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if no key is hot."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys | None:
+    """The hot keys among ``rows``, or None if there are none.
+
+    The sample is a filter on ``row_id``, which tells the rows of one key apart. Spark pushes it
+    down to the scan, so any joins that lead up to ``rows`` only see the sample.
+    """
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    stride = max(1, least_rows // _SAMPLED_ROWS_PER_HOT_KEY)
+    most_keys = int(shuffle_width(spark) / _HOT_PART_OF_TASK)
     fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(fingerprint.alias("fingerprint"))
-        .sample(fraction, seed=0)
-        .groupBy("fingerprint")
+    # The rollup adds a row without a fingerprint that counts the whole sample.
+    counts = dict(
+        rows.where(F.xxhash64(row_id) % stride == 0)
+        .rollup(fingerprint)
         .count()
-        .where(F.col("count") >= threshold * fraction)
         .orderBy(F.desc("count"))
-        .take(_MOST_HOT_KEYS)
+        .take(most_keys + 1)
     )
-    return fingerprint.isin([key.fingerprint for key in heaviest]) if heaviest else None
-
-
-def salt(is_hot: Column, row_id: str, ways: int) -> Column:
-    """0 for ordinary rows, and one of ``ways`` values for hot ones.
-
-    It is a hash and not a random number, so a task that is run again sends each row the same way.
-    """
-    return F.when(is_hot, F.pmod(F.xxhash64(row_id), F.lit(ways))).otherwise(0).cast("int")
+    threshold = max(least_rows / stride, counts.pop(None, 0) / most_keys)
+    by_ways = defaultdict(list)
+    for key, count in counts.items():
+        if count >= threshold:
+            by_ways[2 ** math.ceil(math.log2(_PIECES_PER_HOT_PART * count / threshold))].append(key)
+    choices = [F.when(fingerprint.isin(hot), ways) for ways, hot in by_ways.items()]
+    return HotKeys(F.coalesce(*choices, F.lit(1))) if choices else None

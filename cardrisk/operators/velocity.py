@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import or_zero
 from cardrisk.operators.ordering import earlier_sum, earlier_value, look_back
-from cardrisk.operators.skew import hot_key_condition
+from cardrisk.operators.skew import find_hot_keys
 from cardrisk.schema import TOTAL
 
 # How far before a transaction its card's running totals are read.
@@ -26,11 +26,12 @@ def card_velocity(transactions: DataFrame) -> DataFrame:
     Only strictly earlier times count, so rows that tie get equal values.
     """
     rows = transactions.select("transaction_id", "card_id", "txn_timestamp", "amount")
-    is_hot = hot_key_condition(rows, ["card_id"])
-    if is_hot is None:
+    hot = find_hot_keys(rows, ["card_id"], "transaction_id")
+    if hot is None:
         readings = _read_in_place(rows)
     else:
-        readings = _read_in_place(rows.where(~is_hot)).union(_read_by_probes(rows.where(is_hot)))
+        readings = _read_in_place(rows.where(~hot.is_hot))
+        readings = readings.unionByName(_read_by_probes(rows.where(hot.is_hot)))
     return readings.select(
         "transaction_id",
         "card_id",
