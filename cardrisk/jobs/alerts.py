@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.jobs.reruns import is_first_sight
 from cardrisk.operators import alerts
 from cardrisk.operators.quality import conform
 from cardrisk.schema import ALERTS, COMMANDS, REVIEWS, Table
+from cardrisk.session import run_together
 from cardrisk.sources.store import Draft
 
 # Every command that a store was sent. Those that were applied are also its REVIEWS.
@@ -34,16 +38,21 @@ def open_alerts(draft: Draft, transactions: DataFrame, order: str = "transaction
         draft.notes[_LAST_ALERT_ID] = highest
 
 
-def apply_reviews(draft: Draft, commands: DataFrame, strict: bool = False) -> None:
-    """Close open alerts with their first valid command, and log every command's outcome.
+def apply_reviews(draft: Draft, commands: DataFrame, strict: bool = False) -> DataFrame:
+    """Close open alerts with their first valid command, and log and return every outcome.
 
     Only the decisions are written, so a review never rewrites the alert table.
     """
-    judged = alerts.judge_commands(draft.alerts, conform(commands, COMMANDS), strict)
-    was_applied = F.col("outcome") == alerts.APPLIED
-    written = draft.write_partitions(COMMAND_LOG, alerts.as_reviews(judged), "applied", was_applied)
-    draft.add_folders(REVIEWS, written["true"])
-    draft.add_folders(COMMAND_LOG, written["true"] + written["false"])
+    commands = conform(commands, COMMANDS)
+    judged = alerts.as_reviews(alerts.judge_commands(draft.alerts, commands, strict))
+    (applied, others), is_new = run_together(
+        draft.spark,
+        partial(draft.write_split, COMMAND_LOG, judged, F.col("outcome") == alerts.APPLIED),
+        partial(is_first_sight, draft, commands),
+    )
+    draft.add_folders(REVIEWS, applied)
+    draft.add_folders(COMMAND_LOG, applied + others if is_new else applied)
+    return draft.read_folders(COMMAND_LOG, applied + others)
 
 
 def _highest_id(rows: DataFrame) -> int | None:

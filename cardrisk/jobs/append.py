@@ -2,39 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.jobs.alerts import open_alerts
-from cardrisk.operators.admission import ACCEPTED, ID_BLOCKS, id_blocks, judge_feed, pack_id_blocks
+from cardrisk.jobs.reruns import is_first_sight
+from cardrisk.operators.admission import ACCEPTED, judge_feed
 from cardrisk.operators.expansion import shifted_copies
+from cardrisk.operators.id_blocks import BLOCK_COLUMNS, id_blocks, pack
 from cardrisk.operators.quality import conform
 from cardrisk.schema import FEED, TRANSACTIONS, Table
+from cardrisk.session import run_together
 from cardrisk.sources.store import Draft
 
-# The transaction table read with arrival_no, which only the rows that came from a feed have.
-ARRIVED_TRANSACTIONS = replace(TRANSACTIONS, columns={**TRANSACTIONS.columns, **FEED.columns})
-
 REFUSED = Table("refused_transactions", {**FEED.columns, "outcome": "string"})
+TAKEN_IDS = Table("taken_transaction_ids", BLOCK_COLUMNS)
 
 
-def append_transactions(draft: Draft, feed: DataFrame, indexed: bool = False) -> None:
+def append_transactions(draft: Draft, feed: DataFrame, frequent: bool = False) -> None:
     """Add the feed's acceptable rows, open their alerts, and set the other rows aside.
 
-    Appending a feed again adds nothing, since its ids are taken by then. A job that appends often
-    should be ``indexed``: it then looks ids up in a compact list instead of the whole history.
+    Appending a feed again changes nothing, since its ids are taken by then. A ``frequent`` job
+    keeps a packed list of the ids in use, so that it needn't read them from the history each time.
     """
-    stored_ids = _indexed_ids(draft) if indexed else id_blocks(draft.transactions)
-    judged = judge_feed(
-        conform(feed, TRANSACTIONS, carry=["arrival_no"]), stored_ids, draft.cards, draft.merchants
+    feed = conform(feed, TRANSACTIONS, carry=["arrival_no"])
+    stored_ids = _list_taken_ids(draft) if frequent else id_blocks(draft.transactions)
+    judged, is_new = run_together(
+        draft.spark,
+        partial(judge_feed, feed, stored_ids, draft.cards, draft.merchants),
+        partial(is_first_sight, draft, feed),
     )
-    written = draft.write_partitions(TRANSACTIONS, judged, "accepted", F.col("outcome") == ACCEPTED)
-    draft.add_folders(TRANSACTIONS, written["true"])
-    draft.add_folders(REFUSED, written["false"])
-    if written["true"]:
-        open_alerts(draft, draft.read_folders(FEED, written["true"]), order="arrival_no")
+    accepted, refused = draft.write_split(TRANSACTIONS, judged, F.col("outcome") == ACCEPTED)
+    draft.add_folders(TRANSACTIONS, accepted)
+    if is_new:
+        draft.add_folders(REFUSED, refused)
+    if accepted:
+        steps = [partial(open_alerts, draft, draft.read_folders(FEED, accepted), "arrival_no")]
+        if frequent:
+            steps.append(partial(_list_taken_ids, draft))
+        run_together(draft.spark, *steps)
 
 
 def expand_transactions(draft: Draft, target: int) -> None:
@@ -44,8 +52,8 @@ def expand_transactions(draft: Draft, target: int) -> None:
         open_alerts(draft, draft.append(TRANSACTIONS, copies))
 
 
-def _indexed_ids(draft: Draft) -> DataFrame:
-    unlisted = draft.catch_up(ID_BLOCKS, growing=[TRANSACTIONS])
+def _list_taken_ids(draft: Draft) -> DataFrame:
+    unlisted = draft.catch_up(TAKEN_IDS, growing=[TRANSACTIONS])
     if unlisted.folders(TRANSACTIONS):
-        draft.append(ID_BLOCKS, pack_id_blocks(id_blocks(unlisted.transactions)))
-    return draft.read(ID_BLOCKS)
+        draft.append(TAKEN_IDS, pack(id_blocks(unlisted.transactions)))
+    return draft.read(TAKEN_IDS)

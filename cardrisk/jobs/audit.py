@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
 from cardrisk.jobs.alerts import last_alert_id, open_alerts
+from cardrisk.jobs.live_views import ALERT_DETAILS
 from cardrisk.operators import reconcile
 from cardrisk.operators.joins import union_all
 from cardrisk.operators.quality import judge_rows
@@ -64,21 +65,24 @@ def quarantine_and_repair(draft: Draft) -> DataFrame:
 
     cleaned = draft.copy()
     open_alerts(draft, draft.transactions)
-    actions = [(table, cleaned.since(before).read(quarantine_of(table))) for table in STORED_TABLES]
-    opened = draft.since(cleaned).alerts.withColumn("reason", F.lit("alert_opened"))
-    draft.rebuild_derived()
-    return union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "reason AS action")
-        for table, rows in [*actions, (TRANSACTIONS, opened)]
-    )
+    set_aside, opened = cleaned.since(before), draft.since(cleaned)
+    if opened.folders(ALERTS):
+        # These alerts come later than their transactions, which a plain refresh wouldn't find.
+        draft.start_over(ALERT_DETAILS)
+    actions = [_actions(t, set_aside.read(quarantine_of(t)), F.col("reason")) for t in STORED_TABLES]
+    return union_all([*actions, _actions(TRANSACTIONS, opened.alerts, F.lit("alert_opened"))])
+
+
+def _actions(table: Table, rows: DataFrame, action: Column) -> DataFrame:
+    return rows.select(F.lit(table.name), table.key, action).toDF("table_name", "row_id", "action")
 
 
 def _quarantine(draft: Draft, table: Table) -> None:
     kept_parents = {parent: draft.read(parent) for parent in table.parents}
     judged = judge_rows(table, draft.read(table), kept_parents)
-    written = draft.write_partitions(table, judged, "sound", F.col("reason").isNull())
-    if written["false"]:
-        draft.set_folders(table, written["true"])
-        draft.add_folders(quarantine_of(table), written["false"])
+    sound, set_aside = draft.write_split(table, judged, F.col("reason").isNull())
+    if set_aside:
+        draft.set_folders(table, sound)
+        draft.add_folders(quarantine_of(table), set_aside)
         if table is ALERTS:
             draft.set_folders(REVIEWS, [])

@@ -7,6 +7,7 @@ publishes the table, so a job that is stopped and run again counts nothing twice
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import functions as F
 
@@ -15,7 +16,6 @@ from cardrisk.operators import dashboard, summary
 from cardrisk.operators.summary import MONTHLY_SUMMARY
 from cardrisk.schema import ALERTS, AMOUNT, CARDS, MERCHANTS, TOTAL, TRANSACTIONS, Table
 from cardrisk.session import run_together
-from cardrisk.sources.scratch import materialize
 from cardrisk.sources.store import Draft, partitions
 
 _SHOWN_WITH_ALERT = {
@@ -50,15 +50,11 @@ def refresh_summary(draft: Draft) -> list[str]:
     if not fresh.folders(TRANSACTIONS):
         return []
     months = partitions(draft.folders(MONTHLY_SUMMARY), MONTH_PARTITION)
-    rows = summary.monthly_fraud_summary(fresh.transactions, draft.merchants)
-    if months:
-        change = materialize(rows)
-        touched = draft.read(MONTHLY_SUMMARY).join(change, "month", "left_semi")
-        rows = summary.merge_summaries(touched, change)
-    rewritten = draft.write_partitions(
-        MONTHLY_SUMMARY, rows.repartition("month"), MONTH_PARTITION, F.col("month")
-    )
-    draft.set_folders(MONTHLY_SUMMARY, sum((months | rewritten).values(), []))
+    change = summary.monthly_fraud_summary(fresh.transactions, draft.merchants)
+    touched = summary.merge_into_summary(draft.read(MONTHLY_SUMMARY), change)
+    dated = touched.withColumn(MONTH_PARTITION, F.col("month"))
+    rewritten = draft.write_partitions(MONTHLY_SUMMARY, dated, MONTH_PARTITION)
+    draft.set_folders(MONTHLY_SUMMARY, chain.from_iterable((months | rewritten).values()))
     return list(rewritten)
 
 

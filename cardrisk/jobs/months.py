@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import moment, month_of
 from cardrisk.jobs.alerts import last_alert_id
-from cardrisk.operators.joins import mark_known, measured
-from cardrisk.schema import ALERTS, REVIEWS, TRANSACTIONS
+from cardrisk.operators.joins import mark_known, matching, measured
+from cardrisk.schema import ALERTS, ARRIVED_TRANSACTIONS, REVIEWS, TRANSACTIONS
 from cardrisk.session import run_together
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.store import Draft, Snapshot, Store, partitions
@@ -32,8 +33,14 @@ def arrange_by_month(draft: Draft) -> None:
     """
     loose = _loose_folders(draft)
     if loose:
-        arranged = _write_by_month(draft, draft.read_folders(TRANSACTIONS, loose))
-        draft.swap_folders(TRANSACTIONS, loose, arranged)
+        # Rebalancing splits a large month over many files, and sorting lets a card lookup skip rows.
+        arranged = (
+            draft.read_folders(ARRIVED_TRANSACTIONS, loose)
+            .withColumn(MONTH_PARTITION, month_of("txn_timestamp"))
+            .hint("rebalance", MONTH_PARTITION)
+            .sortWithinPartitions(MONTH_PARTITION, "card_id")
+        )
+        draft.swap_folders(TRANSACTIONS, loose, _write_months(draft, arranged))
 
 
 def transactions_between(snapshot: Snapshot, start: datetime, end: datetime) -> DataFrame:
@@ -67,8 +74,8 @@ def retire_old_months(live: Store, archive: Store, keep: int = 12) -> list[date]
 def _move_months(draft: Draft, archive: Store, old: list[date]) -> None:
     months = monthly_folders(draft)
     leaving = [folder for month in old for folder in months[month]]
-    transactions = draft.read_folders(TRANSACTIONS, leaving)
-    alerted = transactions.select("transaction_id").join(draft.alerts, "transaction_id", "left_semi")
+    transactions = draft.read_folders(ARRIVED_TRANSACTIONS, leaving)
+    alerted = matching(transactions.select("transaction_id"), draft.alerts, "transaction_id")
     alerts = materialize(
         mark_known(draft.alerts, measured(alerted), "transaction_id", "is_old", "alert_id")
     )
@@ -87,8 +94,10 @@ def _move_months(draft: Draft, archive: Store, old: list[date]) -> None:
 def _archive_transactions(shelf: Draft, transactions: DataFrame, months: list[date]) -> None:
     shelved = monthly_folders(shelf)
     held = [folder for month in months for folder in shelved.get(month, ())]
-    missing = transactions.join(shelf.read_folders(TRANSACTIONS, held), "transaction_id", "anti")
-    shelf.add_folders(TRANSACTIONS, _write_by_month(shelf, missing))
+    if held:
+        transactions = transactions.subtract(shelf.read_folders(ARRIVED_TRANSACTIONS, held))
+    dated = transactions.withColumn(MONTH_PARTITION, month_of("txn_timestamp"))
+    shelf.add_folders(TRANSACTIONS, _write_months(shelf, dated))
 
 
 def _archive_alerts(shelf: Draft, alerts: DataFrame) -> None:
@@ -100,15 +109,9 @@ def _archive_alerts(shelf: Draft, alerts: DataFrame) -> None:
         shelf.replace(ALERTS, others.unionByName(alerts.select(*others.columns)))
 
 
-def _write_by_month(draft: Draft, transactions: DataFrame) -> list[str]:
-    """Rebalancing splits a large month over many files; sorting lets a card lookup skip rows."""
-    arranged = (
-        transactions.withColumn(MONTH_PARTITION, month_of("txn_timestamp"))
-        .hint("rebalance", MONTH_PARTITION)
-        .sortWithinPartitions(MONTH_PARTITION, "card_id")
-    )
-    written = draft.write_partitions(TRANSACTIONS, arranged, MONTH_PARTITION, F.col(MONTH_PARTITION))
-    return sum(written.values(), [])
+def _write_months(draft: Draft, dated: DataFrame) -> list[str]:
+    written = draft.write_partitions(TRANSACTIONS, dated, MONTH_PARTITION)
+    return list(chain.from_iterable(written.values()))
 
 
 def _loose_folders(snapshot: Snapshot) -> list[str]:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.joins import lookup, measured
+from cardrisk.operators.joins import lookup, matching, measured
 from cardrisk.operators.skew import find_hot_keys, shuffle_width
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, TRANSACTIONS, Table
 from cardrisk.session import run_together
@@ -86,7 +86,6 @@ def colocate_by_customer(
 
 def _alerts_with_card(snapshot: Snapshot) -> DataFrame:
     alerts = snapshot.alerts
-    alerted = snapshot.transactions.select("transaction_id", "card_id").join(
-        alerts, "transaction_id", "left_semi"
-    )
+    cards_used = snapshot.transactions.select("transaction_id", "card_id")
+    alerted = matching(cards_used, alerts, "transaction_id")
     return lookup(alerts, measured(alerted), "transaction_id", "left", "alert_id")

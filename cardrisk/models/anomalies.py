@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.models import features
-from cardrisk.operators.joins import lookup, measured
+from cardrisk.operators.joins import lookup
 from cardrisk.operators.ordering import rank_top
 from cardrisk.sources.scratch import materialize
 
 # A card's profile starts out as the portfolio's, with the weight of this many transactions.
 _PRIOR_WEIGHT = 10
 _LEAST_VARIANCE = 0.01
+_DAY_PARTS = 8
 
 
 def score_departures(
@@ -22,25 +23,42 @@ def score_departures(
 
     The score adds up how surprising a transaction's place, time of day, entry method and amount
     are, in nats, given the card's other transactions. A card with a short history is judged mostly
-    by the habits of all cards.
+    by the habits of all cards. A profile is one row of sums, however busy the card is.
     """
     habits = {
-        "place": features.is_away(),
-        "time_of_day": features.day_part(hours=3),
-        "entry_method": features.trait("use_chip"),
+        "place": (features.is_away(), features.THREE_WAY_VALUES),
+        "time_of_day": (features.day_part(_DAY_PARTS), _DAY_PARTS),
+        "entry_method": (features.entry_method(), features.ENTRY_METHOD_VALUES),
     }
-    located = features.with_home(features.with_merchant(transactions, merchants), cards, cardholders)
-    rows = located.withColumns({**habits, "size": F.log1p(F.abs("amount"))})
-    profiled = lookup(rows, _card_profiles(rows, list(habits)), ["card_id", *habits])
+    size = F.log1p(F.abs("amount"))
+    summands = {"txns": F.lit(1), "sizes": size, "squares": size * size}
+    for habit, (_, choices) in habits.items():
+        summands |= {f"{habit}_{n}": (F.col(habit) == n).cast("int") for n in range(choices)}
+    traits = {habit: trait for habit, (trait, _) in habits.items()}
 
-    surprises = {habit: F.col(f"{habit}_surprise") for habit in habits}
-    surprises["amount"] = _size_surprise()
-    named = (F.struct(s.alias("nats"), F.lit(name).alias("name")) for name, s in surprises.items())
-    return profiled.select(
-        *transactions.columns,
-        # Rounded, so that the order in which tasks added up doubles cannot reorder ties.
-        F.round(sum(surprises.values()), 6).alias("anomaly_score"),
-        F.greatest(*named)["name"].alias("main_reason"),
+    located = features.with_merchant(transactions, merchants)
+    profiles = materialize(
+        features.with_home(located, cards, cardholders)
+        .withColumns(traits)
+        .groupBy("card_id", "home_state")
+        .agg(*(F.sum(summand).alias(name) for name, summand in summands.items()))
+    )
+    portfolio = profiles.agg(*((F.sum(n) / F.sum("txns")).alias(n) for n in summands)).first()
+    blended = {name: F.col(name) + _PRIOR_WEIGHT * (portfolio[name] or 0) for name in summands}
+
+    # Every sum leaves out the transaction being judged, so that it cannot vouch for itself.
+    others = blended["txns"] - 1
+    mean = (blended["sizes"] - size) / others
+    variance = (blended["squares"] - size * size) / others - mean * mean
+    surprises = {"amount": (size - mean) ** 2 / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE)))}
+    for habit, (_, choices) in habits.items():
+        alike = F.array(*(blended[f"{habit}_{n}"] for n in range(choices)))[F.col(habit)]
+        surprises[habit] = -F.ln((alike - 1) / others)
+    return (
+        lookup(located, profiles, "card_id")
+        .withColumns(traits)
+        .select(*transactions.columns, *(nats.alias(f"by_{n}") for n, nats in surprises.items()))
+        .select(*transactions.columns, *_score_and_reason(list(surprises)))
     )
 
 
@@ -57,39 +75,10 @@ def unusual_transactions(
     return rank_top(scored, order, n, "anomaly_rank").select("anomaly_rank", *scored.columns)
 
 
-def _card_profiles(rows: DataFrame, habits: list[str]) -> DataFrame:
-    """Per card and combination of habits: each habit's surprise, and the card's size moments.
-
-    Windows run over these combinations, of which even the busiest card has only about a hundred.
-    """
-    size = F.col("size")
-    cells = materialize(
-        rows.groupBy("card_id", *habits).agg(
-            F.count("*").alias("n"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares")
-        )
-    )
-    total, sizes, squares = cells.agg(F.sum("n"), F.sum("sizes"), F.sum("squares")).first()
-    prior = _PRIOR_WEIGHT / (total or 1)
-    card = Window.partitionBy("card_id")
-    # Each count leaves out the transaction being judged, so that it cannot vouch for itself.
-    others = F.sum("n").over(card) - 1 + _PRIOR_WEIGHT
-    columns = [
-        others.alias("others"),
-        (F.sum("sizes").over(card) + prior * (sizes or 0)).alias("card_sizes"),
-        (F.sum("squares").over(card) + prior * (squares or 0)).alias("card_squares"),
-    ]
-    profiles = cells
-    for habit in habits:
-        usual = measured(cells.groupBy(habit).agg((F.sum("n") * prior).alias(f"{habit}_prior")))
-        profiles = lookup(profiles, usual, habit, row_id="card_id")
-        alike = F.sum("n").over(card.orderBy(habit).rangeBetween(0, 0)) - 1
-        likelihood = (alike + F.col(f"{habit}_prior")) / others
-        columns.append((-F.ln(likelihood)).alias(f"{habit}_surprise"))
-    return profiles.select("card_id", *habits, *columns)
-
-
-def _size_surprise() -> Column:
-    size, others = F.col("size"), F.col("others")
-    mean = (F.col("card_sizes") - size) / others
-    variance = (F.col("card_squares") - size * size) / others - mean * mean
-    return F.pow(size - mean, 2) / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE)))
+def _score_and_reason(reasons: list[str]) -> list[Column]:
+    parts = {reason: F.col(f"by_{reason}") for reason in reasons}
+    largest = F.greatest(*parts.values())
+    # Cut to six places, so that the order in which tasks added up doubles doesn't reorder ties.
+    score = F.rint(sum(parts.values()) * 1e6) / 1e6
+    reason = F.coalesce(*(F.when(part == largest, reason) for reason, part in parts.items()))
+    return [score.alias("anomaly_score"), reason.alias("main_reason")]

@@ -34,7 +34,12 @@ def fit_classifier(
         answer = float(1 in sizes) if fallback is None else fallback
         constant = SQLTransformer(statement=f"SELECT *, double({answer}) AS answer FROM __THIS__")
         return PipelineModel([constant])
-    hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    hasher = FeatureHasher(
+        inputCols=list(traits),
+        categoricalCols=list(traits),
+        outputCol="features",
+        numFeatures=_FEATURE_SLOTS,
+    )
     regression = LogisticRegression(
         weightCol="count",
         regParam=_PRIOR_PRECISION / sum(sizes.values()),

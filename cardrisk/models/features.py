@@ -1,12 +1,16 @@
-"""Traits of a transaction that models learn from. Each is text with few values, and never null."""
+"""Traits of a transaction that models learn from. Each is a small whole number, never null."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.investigation import with_owner
-from cardrisk.operators.joins import lookup
+from cardrisk.operators.joins import lookup, lookup_with_parent
+from cardrisk.schema import ENTRY_METHODS
+
+# The number of values, from 0, that ``three_way`` and ``entry_method`` take.
+THREE_WAY_VALUES = 3
+ENTRY_METHOD_VALUES = len(ENTRY_METHODS) + 1
 
 
 def with_merchant(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -15,28 +19,31 @@ def with_merchant(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def with_home(transactions: DataFrame, cards: DataFrame, cardholders: DataFrame) -> DataFrame:
-    return with_owner(
-        transactions,
-        cards.select("card_id", "customer_id"),
-        cardholders.select("customer_id", F.col("state").alias("home_state")),
-    )
+    owners = cards.select("card_id", "customer_id")
+    homes = cardholders.select("customer_id", F.col("state").alias("home_state"))
+    return lookup_with_parent(transactions, owners, "card_id", homes, "customer_id")
+
+
+def three_way(condition: Column) -> Column:
+    """0 for false, 1 for true and 2 for unknown."""
+    return F.coalesce(condition.cast("int"), F.lit(2))
 
 
-def trait(value: Column | str) -> Column:
-    column = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(column.cast("string"), F.lit("unknown"))
+def entry_method() -> Column:
+    """The entry method's place in the list of valid ones, or 0."""
+    return F.coalesce(F.array_position(F.lit(list(ENTRY_METHODS)), F.col("use_chip")), F.lit(0))
 
 
 def amount_band() -> Column:
     """The size of the amount, in bands that double."""
-    return trait(F.floor(F.log2(F.abs("amount") + 1)))
+    return F.floor(F.log2(F.abs("amount").cast("double") + 1))
 
 
-def day_part(hours: int) -> Column:
-    """The time of day, in stretches of the given number of hours."""
-    return trait(F.floor(F.hour("txn_timestamp") / hours))
+def day_part(parts: int) -> Column:
+    """Which of the day's equal ``parts`` the time falls in."""
+    return F.floor(F.hour("txn_timestamp") * parts / 24)
 
 
 def is_away() -> Column:
-    """Whether the merchant is outside the customer's home state."""
-    return trait(F.col("merchant_state") != F.col("home_state"))
+    """Whether the merchant is outside the customer's home state, as a ``three_way``."""
+    return three_way(F.col("merchant_state") != F.col("home_state"))

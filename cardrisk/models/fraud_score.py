@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
+from cardrisk.functions.exact import or_zero
 from cardrisk.models import features
 from cardrisk.models.classifier import fit_classifier, with_probability
 from cardrisk.schema import Table
@@ -15,7 +16,7 @@ from cardrisk.sources.store import Draft, Snapshot
 # Where a store keeps its latest trained model, as a saved Spark ML pipeline.
 MODEL = Table("fraud_score_model", {})
 
-_TRAITS = ("size", "hour", "category", "channel_and_place", "terminal_error")
+_TRAITS = ("size", "time_of_day", "category", "channel_and_place", "terminal_error")
 
 
 def train(draft: Draft, labelled: DataFrame) -> PipelineModel:
@@ -43,10 +44,10 @@ def _with_traits(snapshot: Snapshot, transactions: DataFrame) -> DataFrame:
     located = features.with_merchant(transactions, snapshot.merchants)
     values = (
         features.amount_band(),
-        features.day_part(hours=1),
-        features.trait("mcc"),
-        F.concat_ws("/", features.trait("use_chip"), features.is_away()),
-        features.trait("error_flag"),
+        features.day_part(12),
+        or_zero("mcc"),
+        features.entry_method() * features.THREE_WAY_VALUES + features.is_away(),
+        F.col("error_flag").cast("int"),
     )
     owned = features.with_home(located, snapshot.cards, snapshot.cardholders)
     return owned.withColumns(dict(zip(_TRAITS, values)))

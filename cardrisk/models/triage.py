@@ -28,10 +28,10 @@ def triage_alerts(
     cases = features.with_merchant(cases, merchants)
     traits = {
         "size": features.amount_band(),
-        "day_part": features.day_part(hours=6),
-        "channel": features.trait("use_chip"),
-        "is_web_shop": features.trait(F.col("merchant_state").isNull()),
-        "chip_card": features.trait("has_chip"),
+        "day_part": features.day_part(4),
+        "channel": features.entry_method(),
+        "is_web_shop": features.three_way(F.col("merchant_state").isNull()),
+        "chip_card": features.three_way(F.col("has_chip")),
     }
     cases = lookup(cases, cards.select("card_id", "has_chip"), "card_id", "left").withColumns(traits)
 

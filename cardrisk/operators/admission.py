@@ -2,28 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.joins import lookup, mark_known
-from cardrisk.schema import TRANSACTIONS, Table
+from cardrisk.operators.id_blocks import bit_of, block_of, pack
+from cardrisk.operators.joins import lookup, mark_known, matching, measured
+from cardrisk.schema import TRANSACTIONS
 from cardrisk.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
-# The transaction ids in use, 64 to a row: bit n of ``taken`` stands for id 64 * id_block + n.
-ID_BLOCKS = Table("transaction_id_blocks", {"id_block": "bigint", "taken": "bigint"})
-
-
-def id_blocks(transactions: DataFrame) -> DataFrame:
-    """Each transaction's id in the form of ``ID_BLOCKS``, one row for each."""
-    return transactions.select(_id_block().alias("id_block"), _id_bit().alias("taken"))
-
-
-def pack_id_blocks(blocks: DataFrame) -> DataFrame:
-    """The same ids with one row for each block."""
-    return blocks.groupBy("id_block").agg(F.bit_or("taken").alias("taken"))
-
 
 def judge_feed(
     feed: DataFrame, stored_ids: DataFrame, cards: DataFrame, merchants: DataFrame
@@ -32,8 +20,21 @@ def judge_feed(
 
     The outcome is the first that applies of missing_field, zero_amount, bad_entry_method,
     duplicate_id, unknown_card, unknown_merchant and accepted. A refused row doesn't use up its id.
-    ``stored_ids`` has the form of ``ID_BLOCKS``, packed or not.
+    ``stored_ids`` are the store's transaction ids as ``id_blocks``, packed or not.
     """
+    rows = materialize(_with_faults(feed.distinct(), cards, merchants))
+    contested = measured(_contested_ids(rows, stored_ids))
+    is_taken = F.col("is_stored") | (F.col("first_valid") < F.col("arrival_no"))
+    outcome = F.coalesce(
+        "own_fault", F.when(is_taken, "duplicate_id"), "parent_fault", F.lit(ACCEPTED)
+    )
+    return lookup(rows, contested, "transaction_id", "left", "arrival_no").select(
+        *feed.columns, outcome.alias("outcome")
+    )
+
+
+def _with_faults(feed: DataFrame, cards: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add what is wrong with each row whatever else arrives: ``own_fault`` and ``parent_fault``."""
     incomplete = " OR ".join(f"{name} IS NULL" for name in TRANSACTIONS.required)
     own_fault = (
         F.when(F.expr(incomplete), "missing_field")
@@ -43,37 +44,30 @@ def judge_feed(
     parent_fault = F.when(~F.col("has_card"), "unknown_card").when(
         ~F.col("has_merchant"), "unknown_merchant"
     )
-    rows = mark_known(feed.distinct(), cards, "card_id", "has_card", "arrival_no")
+    rows = mark_known(feed, cards, "card_id", "has_card", "arrival_no")
     rows = mark_known(rows, merchants, "merchant_id", "has_merchant", "arrival_no")
-    rows = materialize(
-        rows.select(
-            *feed.columns,
-            _id_block().alias("id_block"),
-            own_fault.alias("own_fault"),
-            parent_fault.alias("parent_fault"),
-        )
+    return rows.select(
+        *feed.columns, own_fault.alias("own_fault"), parent_fault.alias("parent_fault")
     )
 
-    is_valid = F.coalesce("own_fault", "parent_fault").isNull()
-    first_valid = (
-        rows.where(is_valid).groupBy("transaction_id").agg(F.min("arrival_no").alias("first_valid"))
-    )
-    # Narrowed to the feed's blocks, the stored ids are never more than the feed is long.
-    nearby = pack_id_blocks(stored_ids.join(rows, "id_block", "left_semi"))
-    rows = lookup(rows, first_valid, "transaction_id", "left", "arrival_no")
-    rows = lookup(rows, nearby, "id_block", "left", "arrival_no")
-    is_taken = (F.col("taken").bitwiseAND(_id_bit()) != 0) | (
-        F.col("first_valid") < F.col("arrival_no")
-    )
-    outcome = F.coalesce(
-        "own_fault", F.when(is_taken, "duplicate_id"), "parent_fault", F.lit(ACCEPTED)
-    )
-    return rows.select(*feed.columns, outcome.alias("outcome"))
 
+def _contested_ids(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The ids that are stored, or come again after their ``first_valid`` arrival.
 
-def _id_block() -> Column:
-    return F.expr("transaction_id >> 6")
-
-
-def _id_bit() -> Column:
-    return F.expr("1L << int(transaction_id & 63)")
+    These are usually few, so the feed's rows can meet them without another shuffle.
+    """
+    key = "transaction_id"
+    is_valid = F.coalesce("own_fault", "parent_fault").isNull()
+    nearby = pack(matching(stored_ids, rows.select(block_of(key)), "id_block"))
+    return (
+        rows.groupBy(key)
+        .agg(
+            F.min(F.when(is_valid, F.col("arrival_no"))).alias("first_valid"),
+            F.max("arrival_no").alias("last_try"),
+        )
+        .select("*", block_of(key))
+        .join(nearby, "id_block", "left")
+        .withColumn("is_stored", F.col("taken").bitwiseAND(bit_of(key)) != 0)
+        .where("is_stored OR first_valid < last_try")
+        .select(key, "is_stored", "first_valid")
+    )

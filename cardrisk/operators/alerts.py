@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import cells
-from cardrisk.operators.joins import lookup, measured
+from cardrisk.operators.joins import lookup, matching, measured
 from cardrisk.operators.ordering import number_rows
 from cardrisk.schema import CONFIRMED, DECISIONS, OPEN
 
@@ -47,7 +47,7 @@ def open_alerts(
     )
     if existing is not None:
         # Narrowing the existing alerts first lets a small batch pass them without a shuffle.
-        named = existing.select("transaction_id").join(fraud, "transaction_id", "left_semi")
+        named = matching(existing.select("transaction_id"), fraud, "transaction_id")
         fraud = fraud.join(named, "transaction_id", "left_anti")
     return number_rows(fraud, ["position"], "alert_id", first_id).select(
         "alert_id",
@@ -65,22 +65,6 @@ def through_form(commands: DataFrame) -> DataFrame:
     return commands.withColumn("reviewer", signature)
 
 
-def winning_reviews(alerts: DataFrame, commands: DataFrame, strict: bool = False) -> DataFrame:
-    """The review that closes each open alert: its first valid command by time, then by id.
-
-    A command is valid if it is signed and its decision is exactly CONFIRMED or DISMISSED. Any text
-    passes as a signature, unless ``strict`` refuses blank ones.
-    """
-    first = F.min(F.struct("command_ts", "command_id", "decision", "reviewer")).alias("first")
-    return as_reviews(
-        commands.where(_is_decision() & _is_signed(strict))
-        .groupBy("alert_id")
-        .agg(first)
-        .join(alerts.where(is_open()), "alert_id")
-        .select("alert_id", "transaction_id", "first.*")
-    )
-
-
 def as_reviews(commands: DataFrame) -> DataFrame:
     """Name a command's fields after the alert's columns that they set."""
     return commands.withColumnsRenamed(
@@ -94,15 +78,15 @@ def judge_commands(alerts: DataFrame, commands: DataFrame, strict: bool = False)
     Commands take effect one after another, by time and then by id. The outcome is the first that
     applies of invalid_decision, not_found, already_reviewed, missing_reviewer and applied. All it
     takes is each alert's first valid command, so a flood of commands for one alert is never sorted.
+
+    Any text passes as a name, unless ``strict`` refuses blank ones.
     """
     turn = F.struct("command_ts", "command_id")
     winners = commands.groupBy("alert_id").agg(
         F.min(F.when(_is_decision() & _is_signed(strict), turn)).alias("winner")
     )
-    addressed = alerts.join(commands, "alert_id", "left_semi").select(
-        "alert_id", "transaction_id", is_open().alias("was_open")
-    )
-    states = measured(addressed.join(winners, "alert_id"))
+    before = alerts.select("alert_id", "transaction_id", is_open().alias("was_open"))
+    states = measured(matching(before, commands, "alert_id").join(winners, "alert_id"))
     outcome = (
         F.when(~_is_decision(), "invalid_decision")
         .when(F.col("was_open").isNull(), "not_found")

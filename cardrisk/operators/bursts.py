@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import money_total
 from cardrisk.operators.joins import measured
+from cardrisk.operators.skew import find_hot_keys
 from cardrisk.schema import TOTAL
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -24,9 +25,13 @@ RUN_COLUMNS = {
 }
 
 
-def single_runs(transactions: DataFrame) -> DataFrame:
-    """Each transaction as a run of its own."""
-    return transactions.select(
+def initial_runs(transactions: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """Transactions as runs that are yet to be merged, mostly one for each.
+
+    Rows in the same pause-long slot of the clock must belong together. For hot cards these are
+    added up first, so the calendar bounds how many runs any card brings to ``merge_runs``.
+    """
+    singles = transactions.select(
         "card_id",
         F.col("txn_timestamp").alias("burst_start"),
         F.col("txn_timestamp").alias("burst_end"),
@@ -34,20 +39,20 @@ def single_runs(transactions: DataFrame) -> DataFrame:
         F.col("amount").cast(TOTAL).alias("total_amount"),
         F.col("is_fraud").cast("bigint").alias("fraud_count"),
     )
+    hot = find_hot_keys(transactions, ["card_id"], "transaction_id")
+    if hot is None:
+        return singles
+    slot = F.window("burst_start", f"{pause // timedelta.resolution} microseconds")
+    slots = singles.where(hot.is_hot).groupBy("card_id", slot).agg(*_run_totals())
+    return singles.where(~hot.is_hot).unionByName(slots.drop("window"))
 
 
 def merge_runs(runs: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
-    """Join the runs of a card that overlap or lie at most ``pause`` apart.
-
-    Runs that start in the same pause-long slot of the clock must belong together, and are added up
-    before the shuffle. So even the busiest card brings only one row per slot to its window.
-    """
-    slot = F.window("burst_start", f"{pause // timedelta(microseconds=1)} microseconds")
-    slots = runs.groupBy("card_id", slot).agg(*_run_totals())
+    """Join the runs of a card that overlap or lie at most ``pause`` apart."""
     in_order = Window.partitionBy("card_id").orderBy("burst_start")
     reach = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("is_break", F.col("burst_start") > reach + F.lit(pause))
+        runs.withColumn("is_break", F.col("burst_start") > reach + F.lit(pause))
         .withColumn("run_no", F.count_if("is_break").over(in_order))
         .groupBy("card_id", "run_no")
         .agg(*_run_totals())
@@ -63,7 +68,7 @@ def card_bursts(
     transactions: DataFrame, pause: timedelta = LONGEST_PAUSE, size: int = BURST_SIZE
 ) -> DataFrame:
     """Runs of at least ``size`` transactions on a card, each at most ``pause`` after the last."""
-    return merge_runs(single_runs(transactions), pause).where(is_burst(size))
+    return merge_runs(initial_runs(transactions, pause), pause).where(is_burst(size))
 
 
 def runs_near(

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import moment
 from cardrisk.operators.alerts import first_alerts
-from cardrisk.operators.joins import fits_broadcast, lookup, measured, top_matches
+from cardrisk.operators.joins import (
+    fits_broadcast,
+    lookup,
+    lookup_with_parent,
+    matching,
+    measured,
+    top_matches,
+)
 from cardrisk.operators.ordering import number_within
 from cardrisk.schema import TRANSACTIONS
 
@@ -125,7 +132,7 @@ def card_investigation(
     fraud = transactions.where("is_fraud").drop("use_chip", "is_fraud", "error_flag")
     if card_id is not None:
         fraud = measured(fraud.where(F.col("card_id") == card_id))
-        alerts = alerts.join(fraud, "transaction_id", "left_semi")
+        alerts = matching(alerts, fraud, "transaction_id")
     located = lookup(fraud, _names(merchants), "merchant_id", "left")
     return (
         number_within(located, ["card_id"], ["txn_timestamp", "transaction_id"], "fraud_no")
@@ -145,11 +152,6 @@ def card_investigation(
     )
 
 
-def with_owner(rows: DataFrame, cards: DataFrame, cardholders: DataFrame) -> DataFrame:
-    """Add the columns of each row's card and of that card's customer, null where unknown."""
-    return _with_branch(rows, cards, "card_id", cardholders, "customer_id")
-
-
 def enriched_transactions(
     transactions: DataFrame,
     cards: DataFrame,
@@ -159,14 +161,12 @@ def enriched_transactions(
     alerts: DataFrame,
 ) -> DataFrame:
     """Every transaction, exactly once, with its card, customer, merchant, category and alert."""
-    owned = with_owner(
-        transactions,
-        cards.select("card_id", "customer_id", "card_brand", "card_type"),
-        cardholders.select("customer_id", F.col("state").alias("customer_state"), "fico_score"),
-    )
+    plastic = cards.select("card_id", "customer_id", "card_brand", "card_type")
+    owners = cardholders.select("customer_id", F.col("state").alias("customer_state"), "fico_score")
+    owned = lookup_with_parent(transactions, plastic, "card_id", owners, "customer_id")
     shops = merchants.select("merchant_id", "merchant_name", "merchant_state", "mcc")
     return (
-        _with_branch(owned, shops, "merchant_id", categories, "mcc")
+        lookup_with_parent(owned, shops, "merchant_id", categories, "mcc")
         .join(first_alerts(alerts, "alert_status"), "transaction_id", "left")
         .select(
             *TRANSACTIONS.columns,
@@ -177,15 +177,6 @@ def enriched_transactions(
     )
 
 
-def _with_branch(
-    rows: DataFrame, table: DataFrame, key: str, parent: DataFrame, parent_key: str
-) -> DataFrame:
-    """Left-join a table and its parent. Large ones meet first, so ``rows`` is shuffled once."""
-    if fits_broadcast(parent):
-        return lookup(lookup(rows, table, key, "left"), parent, parent_key, "left")
-    return lookup(rows, lookup(table, parent, parent_key, "left", row_id=key), key, "left")
-
-
 def _latest_first() -> list[Column]:
     return [F.desc("txn_timestamp"), F.asc("transaction_id")]
 

@@ -6,13 +6,14 @@ helper broadcasts a table only after checking its size, and has another way for
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.skew import find_hot_keys
+from cardrisk.operators.skew import find_hot_keys, shuffle_width
 from cardrisk.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -53,28 +54,80 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, keys, row_id)(table, how)
+    return ShuffledJoin(rows, keys, row_id).to(table, how)
 
 
-def salted_join(
-    rows: DataFrame, keys: list[str], row_id: str
-) -> Callable[[DataFrame, str], DataFrame]:
-    """Find the hot keys of ``rows`` once, and return ``join(table, how)`` for any number of tables.
+def lookup_with_parent(
+    rows: DataFrame, table: DataFrame, key: str, parent: DataFrame, parent_key: str
+) -> DataFrame:
+    """Left-join a table and its parent. Large ones meet first, so ``rows`` is shuffled once."""
+    if fits_broadcast(parent):
+        return lookup(lookup(rows, table, key, "left"), parent, parent_key, "left")
+    return lookup(rows, lookup(table, parent, parent_key, "left", row_id=key), key, "left")
+
+
+class ShuffledJoin:
+    """Rows made ready to be joined to large tables: those of hot keys are salted by ``row_id``.
+
+    Only a hot key's row of a table is copied, once for each value of its salt.
+    """
 
-    Only a hot key's row of the table is copied, once for each value of the salt.
+    def __init__(self, rows: DataFrame, keys: list[str], row_id: str):
+        self._hot = None if row_id in keys else find_hot_keys(rows, keys, row_id)
+        self._keys = keys
+        self._on = [*keys, _SALT] if self._hot else keys
+        self._rows = rows.withColumn(_SALT, self._hot.salt(row_id)) if self._hot else rows
+
+    def to(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        if self._hot:
+            # Hot keys are known by their hash, and equal numbers only hash alike in one type.
+            alike = {key: F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys}
+            table = table.withColumns(alike).withColumn(_SALT, self._hot.every_salt())
+        return self._rows.join(table, self._on, how).drop(_SALT)
+
+    def persist(self) -> DataFrame:
+        """Cache the rows shuffled and sorted, so that later joins only move the table."""
+        placed = self._rows.repartition(shuffle_width(self._rows.sparkSession), *self._on)
+        self._rows = placed.sortWithinPartitions(*self._on).persist()
+        return self._rows
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, row_id: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``lookup`` for a loop that joins the same rows to a new table each time.
+
+    The rows are shuffled at most once. Whatever is joined must be materialized inside the block.
     """
-    hot = None if row_id in keys else find_hot_keys(rows, keys, row_id)
-    if hot is None:
-        return lambda table, how: rows.join(table, keys, how)
-    salted = rows.withColumn(_SALT, hot.salt(row_id))
-    # Hot keys are known by their hash, and equal numbers hash alike only if their types agree.
-    key_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+    with ExitStack() as cleanup:
 
-    def join(table: DataFrame, how: str) -> DataFrame:
-        copies = table.withColumns(key_types).withColumn(_SALT, hot.every_salt())
-        return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+        @cache
+        def shuffled() -> ShuffledJoin:
+            join = ShuffledJoin(rows, [key], row_id)
+            cleanup.callback(join.persist().unpersist)
+            return join
 
-    return join
+        def look_up(table: DataFrame) -> DataFrame:
+            return lookup(rows, table, key) if fits_broadcast(table) else shuffled().to(table)
+
+        yield look_up
+
+
+def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a table whose key occurs in ``rows``.
+
+    A large table is also given the range of those keys. Ids grow with time, so a recent batch then
+    skips the files of the history.
+    """
+    keys = rows.select(key)
+    if not fits_broadcast(table):
+        keys = measured(keys.distinct())
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        table = table.where(F.col(key).between(lowest, highest))
+    elif not fits_broadcast(keys):
+        keys = keys.distinct()
+    return table.join(keys, key, "left_semi")
 
 
 def mark_known(
@@ -124,11 +177,13 @@ def top_matches(
     """
     if not all(fits_broadcast(table) for table in tables.values()):
         size = n * _SHORTLIST_FACTOR
-        found = shortlist = materialize(rows.orderBy(*order).limit(size))
+        first_key = next(iter(tables))
+        found = materialize(rows.orderBy(*order).limit(size))
+        listed, lowest, highest = found.agg(F.count("*"), F.min(first_key), F.max(first_key)).first()
         for key, table in tables.items():
             found = F.broadcast(found).join(table, key)
-        found = materialize(found)
-        if found.count() >= n or shortlist.count() < size:
+        found = materialize(found.where(F.col(first_key).between(lowest, highest)))
+        if listed < size or found.count() >= n:
             return found.orderBy(*order).limit(n)
     for key, table in tables.items():
         rows = lookup(rows, table, key, row_id=row_id)

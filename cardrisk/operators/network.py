@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import money_total, or_zero
 from cardrisk.operators.alerts import confirmed_transaction_ids
-from cardrisk.operators.joins import lookup, measured, salted_join
+from cardrisk.operators.joins import ShuffledJoin, lookup, matching, measured, repeated_lookup
 from cardrisk.sources.scratch import materialize
 
 _HOPS_PER_CONTRACTION = 3
@@ -87,41 +87,39 @@ def fraud_risk_propagation(
     if sweeps < 1:
         raise ValueError("sweeps must be at least 1")
     links = materialize(transactions.select("card_id", "merchant_id").distinct())
-    confirmed = measured(confirmed_transaction_ids(alerts))
-    sources = materialize(
-        transactions.join(confirmed, "transaction_id", "left_semi").select("card_id").distinct()
-    )
+    confirmed = matching(transactions, confirmed_transaction_ids(alerts), "transaction_id")
+    sources = materialize(confirmed.select("card_id").distinct())
     bases = sources.withColumn("base", F.lit(1 / max(sources.count(), 1)))
     base = or_zero("base")
     restart = (1 - damping) * base
-    joins = {
-        "card_id": salted_join(links, ["card_id"], "merchant_id"),
-        "merchant_id": salted_join(links, ["merchant_id"], "card_id"),
-    }
-
-    def pass_on(nodes: DataFrame, sender: str, receiver: str) -> DataFrame:
-        shares = nodes.selectExpr(sender, "even / degree AS even", "odd / degree AS odd")
-        received = ((damping * F.sum(name)).alias(name) for name in ("even", "odd"))
-        return (
-            joins[sender](shares, "inner")
-            .groupBy(receiver)
-            .agg(F.count("*").alias("degree"), *received)
-        )
-
     cards = links.groupBy("card_id").agg(F.count("*").alias("degree"))
     cards = cards.join(bases, "card_id", "left").withColumns({"even": base, "odd": restart})
-    for _ in range(sweeps):
-        merchants = materialize(pass_on(cards, "card_id", "merchant_id"))
-        cards = (
-            pass_on(merchants, "merchant_id", "card_id")
-            .join(bases, "card_id", "left")
-            .withColumns({name: F.col(name) + restart for name in ("even", "odd")})
-        )
+    cards = materialize(cards.drop("base"))
+    with (
+        repeated_lookup(links, "card_id", "merchant_id") as links_of_cards,
+        repeated_lookup(links, "merchant_id", "card_id") as links_of_merchants,
+    ):
+        for _ in range(sweeps):
+            merchants = materialize(_received(links_of_cards(cards), "merchant_id", damping))
+            cards = materialize(
+                _received(links_of_merchants(merchants), "card_id", damping)
+                .join(bases, "card_id", "left")
+                .withColumns({name: F.col(name) + restart for name in ("even", "odd")})
+                .drop("base")
+            )
     return cards.selectExpr("'card' node_type", "card_id node_id", "degree", "even risk").union(
         merchants.selectExpr("'merchant'", "merchant_id", "degree", "odd")
     )
 
 
+def _received(links: DataFrame, receiver: str, damping: float) -> DataFrame:
+    """What each receiver gets over links that carry their sender's degree and risks."""
+    shares = (
+        (damping * F.sum(F.col(name) / F.col("degree"))).alias(name) for name in ("even", "odd")
+    )
+    return links.groupBy(receiver).agg(*shares, F.count("*").alias("degree"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
     return edges.select(ends.alias("node", "neighbour")).distinct()
@@ -133,10 +131,10 @@ def _lowest_hash_nearby(edges: DataFrame) -> DataFrame:
     clusters = edges.groupBy("node").agg(
         F.least(own, F.min(F.xxhash64("neighbour"))).alias("cluster")
     )
-    join = salted_join(edges, ["neighbour"], "node")
+    join = ShuffledJoin(edges, ["neighbour"], "node")
     for _ in range(_HOPS_PER_CONTRACTION - 1):
         clusters = (
-            join(clusters.withColumnRenamed("node", "neighbour"), "inner")
+            join.to(clusters.withColumnRenamed("node", "neighbour"))
             .groupBy("node")
             .agg(F.min("cluster").alias("cluster"))
         )

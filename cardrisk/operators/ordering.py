@@ -39,10 +39,7 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), name: place})
     )
-    sizes = dict(ranged.groupBy(_RANGE).count().collect())
-    firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
-    first = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col(_RANGE)]
-    return ranged.withColumn(name, first + F.col(name)).drop(_RANGE)
+    return ranged.withColumn(name, F.col(name) + _rows_before_range(ranged) + start).drop(_RANGE)
 
 
 def rank_top(rows: DataFrame, order: Sequence[Column], n: int, name: str) -> DataFrame:
@@ -107,6 +104,14 @@ def number_within(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def _rows_before_range(ranged: DataFrame) -> Column:
+    if len(ranged.inputFiles()) == 1:
+        return F.lit(0)
+    sizes = dict(ranged.groupBy(_RANGE).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    return F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")[F.col(_RANGE)]
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -7,8 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.joins import lookup, mark_known, measured, union_all
+from cardrisk.operators.id_blocks import block_of, blocks_with_repeats
+from cardrisk.operators.joins import (
+    fits_broadcast,
+    lookup,
+    mark_known,
+    matching,
+    measured,
+    union_all,
+)
 from cardrisk.schema import ALERTS, FEED, TRANSACTIONS, Table
+from cardrisk.sources.scratch import materialize
 from cardrisk.sources.tables import require_columns
 
 Tables = Mapping[Table, DataFrame]
@@ -45,7 +54,7 @@ def check_unique(tables: Tables) -> DataFrame:
 def check_pending_ids(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     """Like ``check_unique``: ids that arrive more than once, or that are stored already."""
     arrivals = feed.select("arrival_no", "transaction_id").dropna().distinct()
-    stored = transactions.select("transaction_id").join(arrivals, "transaction_id", "left_semi")
+    stored = matching(transactions.select("transaction_id"), feed, "transaction_id")
     return _repeated_keys(FEED, union_all([arrivals, stored]), ("transaction_id",))
 
 
@@ -83,7 +92,7 @@ def find_breaches(offered: Tables, stored: Tables | None = None) -> DataFrame:
     ]
     for table, rows in offered.items():
         for key in _keys(table):
-            shared = combined[table].groupBy(*key).count().where("count > 1")
+            shared = _key_counts(table, combined[table], key)
             if table in stored or key != (table.key,):
                 shared = rows.join(shared, list(key), "left_semi")
             demand = F.lit(f"unique {','.join(key)}").alias("demand")
@@ -107,6 +116,7 @@ def judge_rows(table: Table, rows: DataFrame, kept: Tables) -> DataFrame:
     for parent in table.parents:
         if table is ALERTS:
             labels = kept[TRANSACTIONS].select("transaction_id", "is_fraud")
+            labels = measured(matching(labels, rows, "transaction_id"))
             marked = lookup(judged, labels, "transaction_id", "left", table.key)
             reason = F.when(F.col("is_fraud").isNull(), "parent").otherwise("not_fraud")
             judged = set_aside(marked, ~F.col("is_fraud").eqNullSafe(True), reason)
@@ -146,15 +156,19 @@ def _broken_rules(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(table: Table, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return (
-        rows.dropna(subset=key)
-        .groupBy(*key)
-        .count()
-        .where("count > 1")
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(",".join(key)).alias("key_name"),
-            F.concat_ws(",", *key).alias("key_value"),
-            F.col("count").alias("row_count"),
-        )
+    return _key_counts(table, rows, key).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(",".join(key)).alias("key_name"),
+        F.concat_ws(",", *key).alias("key_value"),
+        F.col("count").alias("row_count"),
     )
+
+
+def _key_counts(table: Table, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The values of a key that several rows hold, with their ``count``. Nulls never collide."""
+    values = rows.select(*key).dropna()
+    if key == (table.key,) and not fits_broadcast(values):
+        # Ids hardly ever repeat, so find the few blocks where they do instead of shuffling all.
+        suspects = blocks_with_repeats(values, table.key)
+        values = values.select("*", block_of(table.key)).join(materialize(suspects), "id_block")
+    return values.groupBy(*key).count().where("count > 1")

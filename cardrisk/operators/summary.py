@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import moment, month_of
 from cardrisk.functions.exact import percent
-from cardrisk.operators.joins import sum_by
+from cardrisk.operators.joins import sum_by, union_all
 from cardrisk.operators.measures import one_if_fraud
 from cardrisk.operators.ordering import rank_top
 from cardrisk.schema import TOTAL, Table
 
+# A summary is small, but each of its months becomes a file, and these are written side by side.
+_MERGE_TASKS = 8
+
 MONTHLY_SUMMARY = Table(
     "monthly_fraud_summary",
     {
@@ -43,9 +46,15 @@ def monthly_fraud_summary(transactions: DataFrame, merchants: DataFrame) -> Data
     return _with_rate(totals)
 
 
-def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The summary of two separate sets of transactions, from the summary of each."""
-    return _roll_up(first.unionByName(second), "month", "merchant_state")
+def merge_into_summary(summary: DataFrame, change: DataFrame) -> DataFrame:
+    """Add the summary of further transactions, and return all rows of the months that it touches."""
+    return (
+        union_all([summary, change.withColumn("is_change", F.lit(True))])
+        .repartition(_MERGE_TASKS, "month")
+        .withColumn("is_touched", F.bool_or("is_change").over(Window.partitionBy("month")))
+        .where("is_touched")
+        .transform(_roll_up, "month", "merchant_state")
+    )
 
 
 def monthly_trend(summary: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import or_zero
+from cardrisk.operators.joins import union_all
 from cardrisk.operators.ordering import earlier_sum, earlier_value, look_back
 from cardrisk.operators.skew import find_hot_keys
 from cardrisk.schema import TOTAL
@@ -28,10 +29,10 @@ def card_velocity(transactions: DataFrame) -> DataFrame:
     rows = transactions.select("transaction_id", "card_id", "txn_timestamp", "amount")
     hot = find_hot_keys(rows, ["card_id"], "transaction_id")
     if hot is None:
-        readings = _read_in_place(rows)
+        readings = _read_in_place(rows, "card_id")
     else:
-        readings = _read_in_place(rows.where(~hot.is_hot))
-        readings = readings.unionByName(_read_by_probes(rows.where(hot.is_hot)))
+        readings = _read_in_place(rows.where(~hot.is_hot), "card_id")
+        readings = readings.unionByName(_read_hot_cards(rows.where(hot.is_hot)))
     return readings.select(
         "transaction_id",
         "card_id",
@@ -42,27 +43,47 @@ def card_velocity(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _read_in_place(rows: DataFrame) -> DataFrame:
-    """Running totals from one window per card."""
+def _read_hot_cards(rows: DataFrame) -> DataFrame:
+    """Running totals from one window per card and week, unless even a week is too much for a task.
+
+    Two kinds of rows without an id lead into a week: copies of the day before it, and a marker for
+    the card's last use in an earlier week, however long ago.
+    """
+    day = F.unix_date(F.to_date("txn_timestamp"))
+    weekly = rows.withColumn("week", F.floor(day / 7))
+    if find_hot_keys(weekly, ["card_id", "week"], "transaction_id"):
+        return _read_by_probes(rows)
+    eves = weekly.where(F.pmod(day, F.lit(7)) == 6).withColumn("week", F.col("week") + 1)
+    markers = (
+        weekly.groupBy("card_id", "week")
+        .agg(F.max("txn_timestamp").alias("txn_timestamp"))
+        .withColumn("week", F.lead("week").over(Window.partitionBy("card_id").orderBy("week")))
+    )
+    led_in = union_all([weekly, eves.drop("transaction_id"), markers])
+    return _read_in_place(led_in, "card_id, week").where("transaction_id IS NOT NULL")
+
+
+def _read_in_place(rows: DataFrame, partition: str) -> DataFrame:
+    """Running totals from a window that holds all the rows within a transaction's reach."""
 
     def read(aggregate: str, reading: str) -> Column:
         seconds = _READINGS[reading] // timedelta(seconds=1)
         return F.expr(
-            f"{aggregate} OVER (PARTITION BY card_id ORDER BY txn_timestamp RANGE BETWEEN"
+            f"{aggregate} OVER (PARTITION BY {partition} ORDER BY txn_timestamp RANGE BETWEEN"
             f" UNBOUNDED PRECEDING AND INTERVAL '{seconds}.000001' SECOND PRECEDING)"
         )
 
     return rows.select(
         "transaction_id",
         "card_id",
-        *(read("count(*)", reading).alias(f"txns_{reading}") for reading in _READINGS),
+        *(read("count(amount)", reading).alias(f"txns_{reading}") for reading in _READINGS),
         *(read("sum(amount)", reading).alias(f"spent_{reading}") for reading in ("now", "day")),
         read("max(txn_timestamp)", "now").alias("previous_ts"),
     )
 
 
 def _read_by_probes(rows: DataFrame) -> DataFrame:
-    """Running totals for cards that span many tasks.
+    """Running totals for cards whose rows crowd into a few days, or even one instant.
 
     Each transaction puts a probe on its card's time line for every reading. A probe sorts ahead of
     the transactions of its instant, and picks up the totals in whichever task holds that instant.

@@ -10,20 +10,20 @@ from cardrisk.sources.store import Snapshot
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: transactions, fraud, net volume and open alerts."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return dashboard.portfolio_kpis(data.transactions, data.alerts)
 
 
 def latest_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen newest and busiest month and state groups."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     monthly = summary.monthly_fraud_summary(data.transactions, data.merchants)
     return summary.latest_summary(monthly).drop("line_no")
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hundred alerts, open ones first, with transaction, merchant and customer."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return dashboard.alert_queue(
         data.alerts, data.transactions, data.merchants, data.cards, data.cardholders
     ).drop("line_no")
@@ -31,13 +31,13 @@ def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred newest alerts that still wait for an analyst."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return dashboard.open_alert_queue(data.alerts, data.transactions, data.merchants, data.cards)
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three panels in one run, one row for each line shown."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return dashboard.dashboard_snapshot(
         data.transactions, data.alerts, data.merchants, data.cards, data.cardholders
     )

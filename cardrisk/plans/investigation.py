@@ -10,45 +10,45 @@ from cardrisk.sources.store import Snapshot
 
 def investigation_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest card, the busiest merchant and the recent time window."""
-    return investigation.investigation_parameters(Snapshot.of_folder(spark, data_dir).transactions)
+    return investigation.investigation_parameters(Snapshot.open(spark, data_dir).transactions)
 
 
 def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred transactions of the busiest card."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     card = investigation.busiest(data.transactions, "card_id")
     return investigation.card_history(data.transactions, data.merchants, card["id"])
 
 
 def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred transactions at the busiest merchant."""
-    transactions = Snapshot.of_folder(spark, data_dir).transactions
+    transactions = Snapshot.open(spark, data_dir).transactions
     merchant = investigation.busiest(transactions, "merchant_id")
     return investigation.merchant_history(transactions, merchant["id"])
 
 
 def recent_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred fraud transactions of the last 90 days of data."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     since = investigation.recent_start(data.transactions)
     return investigation.recent_fraud(data.transactions, data.cards, data.merchants, since)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's latest hundred transactions over all their cards."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return investigation.customer_history(data.transactions, data.cards)
 
 
 def card_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud case file of every affected card."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return investigation.card_investigation(data.transactions, data.alerts, data.merchants)
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with all that is known about it. It and the six tables become SQL views."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     data.create_views()
     enriched = investigation.enriched_transactions(
         data.transactions,

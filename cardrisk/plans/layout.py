@@ -107,5 +107,5 @@ def _count_and_amount(count: str = "txn_count", amount: str = "total_amount") ->
 def _colocate(
     spark: SparkSession, data_dir: str, job: Callable[..., sharding.Shards]
 ) -> sharding.Shards:
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return job(data, scratch_path(spark, "shards"), prefix=f"trial_{uuid.uuid4().hex[:12]}")

@@ -27,14 +27,14 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score open alerts, and those of the last 90 days, by how likely they are to be confirmed."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     cut = recent_start(data.alerts, "created_at")
     return triage.triage_alerts(data.alerts, data.transactions, data.cards, data.merchants, cut)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in four segments of card use. Each segment's size and fraud rate is logged."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     customers = segments.customer_segments(data.transactions, data.cards, data.cardholders)
     for row in segments.segment_report(customers).collect():
         log.info("segment %d: %d customers, %s%% fraud", row.segment, row.customers, row.fraud_pct)
@@ -43,7 +43,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thousand transactions that depart most from their card's habits."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return anomalies.unusual_transactions(
         data.transactions, data.cards, data.cardholders, data.merchants
     )

@@ -10,36 +10,36 @@ from cardrisk.sources.store import Snapshot
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its card's activity in the hour and the day before."""
-    return velocity.card_velocity(Snapshot.of_folder(spark, data_dir).transactions)
+    return velocity.card_velocity(Snapshot.open(spark, data_dir).transactions)
 
 
 def rapid_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards presented in two states within an hour, a sign of a cloned card."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return patterns.rapid_state_changes(data.transactions, data.merchants)
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases stored twice under different ids."""
-    return patterns.double_charges(Snapshot.of_folder(spark, data_dir).transactions)
+    return patterns.double_charges(Snapshot.open(spark, data_dir).transactions)
 
 
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the purchase it most likely returns, if there is one."""
-    return patterns.match_refunds(Snapshot.of_folder(spark, data_dir).transactions)
+    return patterns.match_refunds(Snapshot.open(spark, data_dir).transactions)
 
 
 def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants that several cards visited in the 30 days before their first fraud."""
-    return patterns.common_purchase_points(Snapshot.of_folder(spark, data_dir).transactions)
+    return patterns.common_purchase_points(Snapshot.open(spark, data_dir).transactions)
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defrauded cards, grouped by the merchants that connect their fraud."""
-    return network.fraud_rings(Snapshot.of_folder(spark, data_dir).transactions)
+    return network.fraud_rings(Snapshot.open(spark, data_dir).transactions)
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that spreads to each card and merchant from the cards with confirmed fraud."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return network.fraud_risk_propagation(data.transactions, data.alerts)

@@ -10,22 +10,22 @@ from cardrisk.sources.store import Snapshot
 
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each candidate shard key would spread the transactions."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return profiles.key_skew_profile(data.transactions, data.cards, data.merchants)
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cards per month and merchant state, with subtotals."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return profiles.approx_active_cards(data.transactions, data.merchants)
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme purchases per category, for fraud and legitimate use apart."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return profiles.approx_amount_percentiles(data.transactions, data.merchants)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards and merchants busy enough to overload a shard."""
-    return profiles.approx_hot_keys(Snapshot.of_folder(spark, data_dir).transactions)
+    return profiles.approx_hot_keys(Snapshot.open(spark, data_dir).transactions)

@@ -32,20 +32,20 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every fraud transaction has exactly one alert, and no other has any."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return reconcile.reconcile_alerts(data.transactions, data.alerts)
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month of the fraud summary adds up to the transaction table."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     summary = monthly_fraud_summary(data.transactions, data.merchants)
     return reconcile.reconcile_summary(data.transactions, summary)
 
 
 def validate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each check of the validation suite."""
-    return audit.validate_store(Snapshot.of_folder(spark, data_dir))
+    return audit.validate_store(Snapshot.open(spark, data_dir))
 
 
 def quarantine_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +55,5 @@ def quarantine_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_tables(spark: SparkSession, data_dir: str) -> quality.Tables:
-    return {table: read_table(spark, data_dir, table) for table in STORED_TABLES}
+    data = Snapshot.open(spark, data_dir)
+    return {table: data.read(table) for table in STORED_TABLES}

@@ -30,68 +30,68 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud per month and merchant state over the last 90 days of data."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     since = recent_start(data.transactions)
     return summary.monthly_state_report(data.transactions, data.merchants, since)
 
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five merchants with the largest fraud amount in each month."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return merchants.top_fraud_merchants(data.transactions, data.merchants)
 
 
 def global_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred merchants with the largest fraud amount of all time."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return merchants.global_top_merchants(data.transactions, data.merchants)
 
 
 def fraud_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time fraud totals for each merchant state."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return merchants.fraud_by_state(data.transactions, data.merchants)
 
 
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time fraud totals for each merchant category."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return merchants.fraud_by_category(data.transactions, data.merchants, data.categories)
 
 
 def refunds_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund counts, amounts and rate for each merchant category."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return merchants.refunds_by_category(data.transactions, data.merchants, data.categories)
 
 
 def merchant_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every active merchant's fraud, confirmed losses and refunds, against its category."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return merchants.merchant_risk_scorecard(data.transactions, data.merchants, data.alerts)
 
 
 def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a customer spent more than twice their own monthly mean."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return customers.spend_spikes(data.transactions, data.cards, data.cardholders)
 
 
 def spend_income_top_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenth of customers who spend most in relation to their income."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return customers.spend_income_top_decile(data.transactions, data.cards, data.cardholders)
 
 
 def card_channel_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and mean amounts by card type and entry method."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return customers.card_channel_risk(data.transactions, data.cards)
 
 
 def cross_state_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate for each home state and different merchant state."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return customers.cross_state_fraud(
         data.transactions, data.cards, data.cardholders, data.merchants
     )
@@ -99,18 +99,18 @@ def cross_state_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_workflow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, confirmed and dismissed alerts by number, amount and time to review."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return workload.alert_workflow_report(data.alerts, data.transactions)
 
 
 def reviewer_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each analyst's monthly decisions, and how long their alerts waited."""
-    return workload.analyst_turnaround(Snapshot.of_folder(spark, data_dir).alerts)
+    return workload.analyst_turnaround(Snapshot.open(spark, data_dir).alerts)
 
 
 def alert_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history of the review queue."""
-    return workload.alert_backlog_daily(Snapshot.of_folder(spark, data_dir).alerts)
+    return workload.alert_backlog_daily(Snapshot.open(spark, data_dir).alerts)
 
 
 def export_monthly_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,9 @@ def export_monthly_summary_json(spark: SparkSession, data_dir: str) -> DataFrame
 
 def publish_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight standard reports, and return their control totals."""
-    return publish.publish_report_pack(Snapshot.of_folder(spark, data_dir), trial_store(spark))
+    return publish.publish_report_pack(Snapshot.open(spark, data_dir), trial_store(spark))
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     return summary.monthly_fraud_summary(data.transactions, data.merchants)

@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.jobs import live_views
-from cardrisk.jobs.append import ARRIVED_TRANSACTIONS
+from cardrisk.jobs import live_views, runs
 from cardrisk.operators.summary import MONTHLY_SUMMARY
 from cardrisk.plans.trial import trial_store
-from cardrisk.schema import COMMANDS, FEED, REVIEWS, TRANSACTIONS
-from cardrisk.sources.store import Store
+from cardrisk.schema import ARRIVED_TRANSACTIONS, COMMANDS, FEED, REVIEWS, TRANSACTIONS
+from cardrisk.sources.store import Snapshot, Store
 from cardrisk.sources.tables import read_table
-from cardrisk.streaming import bursts, feeds
+from cardrisk.streaming import feeds
 from cardrisk.streaming.inbox import replay
 
 
@@ -49,9 +48,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly summary current while the feed streams in, and return its last edition."""
     store = trial_store(spark, data_dir)
     _stream_feed(store, data_dir, live_views.refresh_latest_summary)
-    with store.commit() as draft:
-        live_views.refresh_summary(draft)
-    return store.snapshot().read(MONTHLY_SUMMARY)
+    return _published(store, live_views.refresh_latest_summary).read(MONTHLY_SUMMARY)
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +56,7 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir)
     _stream_feed(store, data_dir, live_views.refresh_dashboard)
     _stream_commands(store, data_dir, live_views.refresh_dashboard)
-    if not store.snapshot().folders(live_views.KPIS):
-        with store.commit() as draft:
-            live_views.refresh_dashboard(draft)
-    last = store.snapshot()
+    last = _published(store, live_views.refresh_dashboard)
     figures = last.read(live_views.KPIS).select(F.struct("*")).scalar()
     return (
         last.read(live_views.ALERT_QUEUE)
@@ -79,8 +73,16 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions in id order, and return the bursts of use found on each card."""
     store = trial_store(spark)
     recorded = read_table(spark, data_dir, TRANSACTIONS)
-    replay(recorded, TRANSACTIONS, "transaction_id", partial(bursts.watch_bursts, store=store))
-    return bursts.current_bursts(store.snapshot())
+    replay(recorded, TRANSACTIONS, "transaction_id", partial(feeds.watch_bursts, store=store))
+    return runs.current_bursts(store.snapshot())
+
+
+def _published(store: Store, refresh: feeds.Refresh) -> Snapshot:
+    """The store's last version. If no batch came at all, the refresh still has to run once."""
+    if store.version() == 1:
+        with store.commit() as draft:
+            refresh(draft)
+    return store.snapshot()
 
 
 def _stream_feed(store: Store, data_dir: str, *refresh: feeds.Refresh) -> None:

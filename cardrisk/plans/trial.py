@@ -10,5 +10,5 @@ from cardrisk.sources.store import Snapshot, Store
 
 def trial_store(spark: SparkSession, data_dir: str | None = None) -> Store:
     """A store in scratch space that is empty, or starts from the files in ``data_dir``."""
-    start = Snapshot.of_folder(spark, data_dir) if data_dir else None
+    start = Snapshot.open(spark, data_dir) if data_dir else None
     return Store.create(spark, scratch_path(spark, "store"), start)

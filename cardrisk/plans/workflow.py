@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardrisk.jobs import append, live_views
 from cardrisk.jobs.alerts import apply_reviews, last_alert_id
 from cardrisk.operators import admission, alerts
-from cardrisk.operators.joins import lookup, measured
+from cardrisk.operators.id_blocks import id_blocks
+from cardrisk.operators.joins import lookup, matching, measured
 from cardrisk.operators.summary import MONTHLY_SUMMARY
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, COMMANDS, FEED
@@ -18,9 +19,9 @@ from cardrisk.sources.tables import read_table
 
 def append_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every insert in the feed, whether the store accepts it or what refuses it."""
-    data = Snapshot.of_folder(spark, data_dir)
+    data = Snapshot.open(spark, data_dir)
     feed = read_table(spark, data_dir, FEED)
-    stored_ids = admission.id_blocks(data.transactions)
+    stored_ids = id_blocks(data.transactions)
     judged = admission.judge_feed(feed, stored_ids, data.cards, data.merchants)
     return judged.select("arrival_no", "transaction_id", "outcome")
 
@@ -41,7 +42,7 @@ def open_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every review command, whether it is applied or why not, directly and through the form."""
     commands = read_table(spark, data_dir, COMMANDS)
-    return alerts.review_outcomes(read_table(spark, data_dir, ALERTS), commands)
+    return alerts.review_outcomes(Snapshot.open(spark, data_dir).alerts, commands)
 
 
 def review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def alert_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = final.alerts.withColumn("is_new", F.col("alert_id") > last_old_id)
     alerted = final.transactions.select("transaction_id", "card_id", "merchant_id", "amount")
     context = {
-        "transaction_id": measured(alerted.join(rows, "transaction_id", "left_semi")),
+        "transaction_id": measured(matching(alerted, rows, "transaction_id")),
         "merchant_id": final.merchants.select("merchant_id", "merchant_name"),
         "card_id": final.cards.select("card_id", "customer_id"),
     }

@@ -184,6 +184,9 @@ REVIEWS = Table(
 # Inputs still to be applied to a store. Feed rows with one arrival_no are redeliveries.
 FEED = Table("txn_feed", {"arrival_no": "bigint", **TRANSACTIONS.columns})
 
+# The transaction table read with arrival_no, which only the rows that came from a feed have.
+ARRIVED_TRANSACTIONS = Table(TRANSACTIONS.name, {**TRANSACTIONS.columns, **FEED.columns})
+
 COMMANDS = Table(
     "review_commands",
     {

@@ -28,6 +28,9 @@ class Files:
         named = ((entry.getPath().getName(), entry) for entry in entries)
         return {name: entry.getLen() for name, entry in named if name[0] not in "._"}
 
+    def entries(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in sorted(self.sizes(folder))]
+
     def move(self, source: str, target: str) -> None:
         self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):

@@ -24,6 +24,9 @@ from cardrisk.schema import Table
 from cardrisk.sources.files import Files
 from cardrisk.sources.tables import table_path
 
+# The note that lists, for each derived table, the source folders that it has absorbed.
+_ABSORBED = "absorbed"
+
 _write_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
@@ -35,11 +38,14 @@ class Snapshot:
         self.tables = tables
         self.notes = notes
 
-    @classmethod
-    def of_folder(cls, spark: SparkSession, data_dir: str) -> Snapshot:
-        """View a plain folder of ``<table>.parquet`` files as a store, without copying them."""
-        tables = {table.name: [table_path(data_dir, table)] for table in schema.STORED_TABLES}
-        return cls(spark, tables, {})
+    @staticmethod
+    def open(spark: SparkSession, location: str) -> Snapshot:
+        """The latest version of a store, or a plain folder of ``<table>.parquet`` seen as one."""
+        store = Store(spark, location)
+        if version := store.version():
+            return store.snapshot(version)
+        tables = {table.name: [table_path(store.root, table)] for table in schema.STORED_TABLES}
+        return Snapshot(spark, tables, {})
 
     def copy(self) -> Snapshot:
         return Snapshot(self.spark, deepcopy(self.tables), deepcopy(self.notes))
@@ -118,28 +124,39 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as read back."""
-        folder = self._write(table, rows)
+        folder = self.write(table, rows)
         self.add_folders(table, [folder])
         return self.read_folders(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self.set_folders(table, [self._write(table, rows)])
+        self.set_folders(table, [self.write(table, rows)])
+
+    def write(self, table: Table, rows: DataFrame) -> str:
+        """Write a table's columns to a new folder, which is not yet part of any table."""
+        folder = self.new_folder(table)
+        rows.select(*table.columns).write.parquet(folder)
+        return folder
+
+    def write_split(
+        self, table: Table, rows: DataFrame, condition: Column
+    ) -> tuple[list[str], list[str]]:
+        """Write in one pass; return the folders of the rows that meet a condition and the rest."""
+        marked = rows.withColumn("passed", condition.eqNullSafe(True))
+        written = self.write_partitions(table, marked, "passed")
+        return written["true"], written["false"]
 
-    def write_partitions(
-        self, table: Table, rows: DataFrame, name: str, value: Column
-    ) -> dict[str, list[str]]:
-        """Write all of ``rows`` in one pass, partitioned by ``value``.
+    def write_partitions(self, table: Table, rows: DataFrame, name: str) -> dict[str, list[str]]:
+        """Write all columns of ``rows`` in one pass, partitioned by the column ``name``.
 
-        Returns the folders by that value as text, for the caller to assign to tables.
+        Returns the folders by its value as text, for the caller to assign to tables.
         """
         folder = self.new_folder(table)
-        rows.withColumn(name, value).write.partitionBy(name).parquet(folder)
-        written = sorted(self._store.files.sizes(folder))
-        return partitions((f"{folder}/{entry}" for entry in written), name)
+        rows.write.partitionBy(name).parquet(folder)
+        return partitions(self._store.files.entries(folder), name)
 
     def swap_folders(self, table: Table, old: Sequence[str], new: Sequence[str]) -> None:
         """Exchange folders for others with the same rows. Derived tables stay up to date."""
-        for listing in (self.tables, *self.notes.get("absorbed", {}).values()):
+        for listing in (self.tables, *self.notes.get(_ABSORBED, {}).values()):
             folders = listing.get(table.name, [])
             if set(old) <= set(folders):
                 listing[table.name] = [*_without(folders, old), *new]
@@ -152,19 +169,22 @@ class Draft(Snapshot):
         Each row is handed out once, since this bookkeeping is published with the merge. If rows
         were taken away, or a ``fixed`` table changed, ``derived`` is emptied and starts over.
         """
-        ledger = self.notes.setdefault("absorbed", {})
+        ledger = self.notes.setdefault(_ABSORBED, {})
         absorbed = Snapshot(self.spark, ledger.get(derived.name, {}), {})
-        still_valid = all(set(absorbed.folders(t)) <= set(self.folders(t)) for t in growing)
-        if not (still_valid and all(absorbed.folders(t) == self.folders(t) for t in fixed)):
+        can_continue = (
+            derived.name in ledger
+            and all(set(absorbed.folders(table)) <= set(self.folders(table)) for table in growing)
+            and all(absorbed.folders(table) == self.folders(table) for table in fixed)
+        )
+        if not can_continue:
             self.set_folders(derived, [])
             absorbed = Snapshot(self.spark, {}, {})
         ledger[derived.name] = {table.name: self.folders(table) for table in (*growing, *fixed)}
         return Snapshot(self.spark, ledger[derived.name], {}).since(absorbed)
 
-    def rebuild_derived(self) -> None:
-        """Have every derived table start over when it is next refreshed."""
-        for name in self.notes.pop("absorbed", {}):
-            self.tables[name] = []
+    def start_over(self, derived: Table) -> None:
+        """Have a derived table rebuilt when it is next refreshed. Until then it stays as it is."""
+        self.notes.get(_ABSORBED, {}).pop(derived.name, None)
 
     def publish(self) -> None:
         """Make every change visible at once."""
@@ -172,11 +192,6 @@ class Draft(Snapshot):
         if not self._store.files.create_text(self._store.manifest_path(self._version), manifest):
             raise StoreConflict(f"{self._store.root} changed while this job was running")
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self.new_folder(table)
-        rows.select(*table.columns).write.parquet(folder)
-        return folder
-
 
 class Store:
     """A store at ``root``. Any number of readers may use it, and one application that writes."""
@@ -217,6 +232,20 @@ class Store:
             raise MissingInput(f"there is no store at {self.root}")
         return Snapshot(self.spark, **json.loads(self.files.read_text(path)))
 
+    def unused_folders(self) -> list[str]:
+        """The store's own folders that its latest version doesn't list.
+
+        They hold earlier versions and refused or stopped jobs. Removing them is left to whoever
+        runs the store, once no reader or writer is at work.
+        """
+        used = {folder for folders in self.snapshot().tables.values() for folder in folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for table in self.files.entries(self.root):
+            for folder in self.files.entries(table):
+                unused += self.files.entries(folder) if folder in partly_used else [folder]
+        return _without(unused, used)
+
     def draft(self, reset: bool = False) -> Draft:
         """Begin the next version: from the latest, which must exist, or from nothing."""
         version = self.version()

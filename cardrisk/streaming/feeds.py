@@ -1,4 +1,4 @@
-"""The two live inputs of a store: arriving transactions, and analysts' decisions.
+"""The live inputs of a store: arriving transactions, and analysts' decisions.
 
 Each micro-batch runs the same job as a batch run would, and becomes one commit. There is no
 watermark, because the store accepts a row however late it is; the store itself is the state.
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardrisk.jobs.alerts import apply_reviews
 from cardrisk.jobs.append import append_transactions
+from cardrisk.jobs.runs import update_runs
 from cardrisk.operators.alerts import through_form
 from cardrisk.sources.scratch import scratch_scope
 from cardrisk.sources.store import Draft, Store
@@ -26,7 +27,7 @@ def ingest_transactions(
     feed: DataFrame, store: Store, refresh: Sequence[Refresh] = (), name: str = "transactions"
 ) -> DataStreamWriter:
     """Validate a stream of inserts, append the good rows, open their alerts and keep the rest."""
-    return commit_batches(feed, store, name, partial(append_transactions, indexed=True), refresh)
+    return commit_batches(feed, store, name, partial(append_transactions, frequent=True), refresh)
 
 
 def ingest_reviews(
@@ -36,6 +37,11 @@ def ingest_reviews(
     return commit_batches(through_form(commands), store, name, apply_reviews, refresh)
 
 
+def watch_bursts(transactions: DataFrame, store: Store, name: str = "bursts") -> DataStreamWriter:
+    """Merge a stream of transactions into the store's runs. Read them with ``current_bursts``."""
+    return commit_batches(transactions, store, name, update_runs)
+
+
 def commit_batches(
     stream: DataFrame,
     store: Store,
