@@ -9,5 +9,9 @@ class MissingInput(CardRiskError):
     """A file, table, column or store that the job needs is not there."""
 
 
+class Refused(CardRiskError):
+    """The input was read, but breaks a demand. Nothing was changed."""
+
+
 class StoreConflict(CardRiskError):
     """Another writer published first. Nothing was changed, and the job can be run again."""

@@ -21,8 +21,8 @@ REFUSED = Table("refused_transactions", {**FEED.columns, "outcome": "string"})
 TAKEN_IDS = Table("taken_transaction_ids", BLOCK_COLUMNS)
 
 
-def append_transactions(draft: Draft, feed: DataFrame, frequent: bool = False) -> None:
-    """Add the feed's acceptable rows, open their alerts, and set the other rows aside.
+def append_transactions(draft: Draft, feed: DataFrame, frequent: bool = False) -> DataFrame:
+    """Add the feed's acceptable rows, open their alerts, and set aside and return the others.
 
     Appending a feed again changes nothing, since its ids are taken by then. A ``frequent`` job
     keeps a packed list of the ids in use, so that it needn't read them from the history each time.
@@ -43,6 +43,7 @@ def append_transactions(draft: Draft, feed: DataFrame, frequent: bool = False) -
         if frequent:
             steps.append(partial(_list_taken_ids, draft))
         run_together(draft.spark, *steps)
+    return draft.read_folders(REFUSED, refused)
 
 
 def expand_transactions(draft: Draft, target: int) -> None:

@@ -79,6 +79,12 @@ def refresh_dashboard(draft: Draft) -> None:
     run_together(draft.spark, partial(_refresh_kpis, draft), partial(_refresh_queue, draft))
 
 
+def refresh_all(draft: Draft) -> None:
+    """Bring every table of this module up to date."""
+    steps = (refresh_latest_summary, refresh_dashboard)
+    run_together(draft.spark, *(partial(step, draft) for step in steps))
+
+
 def _refresh_kpis(draft: Draft) -> None:
     fresh = draft.catch_up(KPIS, growing=[TRANSACTIONS])
     figures = dashboard.portfolio_kpis(fresh.transactions, draft.alerts, earlier=draft.read(KPIS))

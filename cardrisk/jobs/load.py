@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import schema
+from cardrisk.errors import Refused
 from cardrisk.jobs.alerts import open_alerts
 from cardrisk.operators import ingest
 from cardrisk.operators.joins import union_all
@@ -36,6 +37,10 @@ class Parsed(NamedTuple):
     cards: DataFrame
     customers: DataFrame
 
+    def preview(self) -> DataFrame:
+        """A dry run: one row that says what a load would store and reject."""
+        return ingest.preview_load(self.lines, self.cards, self.customers)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -46,17 +51,24 @@ class Load:
         sizes: Their number of rows by table name.
         breaches: The ``table_name, row_id, demand`` of everything that stood in its way.
         refusals: The number of breaches by table name and demand; empty if it was published.
+        rejected: The number of unusable lines in the transactions file, which never refuse a load.
     """
 
     built: Snapshot
     sizes: dict[str, int]
     breaches: DataFrame
     refusals: dict[tuple[str, str], int]
+    rejected: int = 0
 
     @property
     def published(self) -> bool:
         return not self.refusals
 
+    def raise_if_refused(self) -> None:
+        if self.refusals:
+            broken = ", ".join(f"{demand} of {table}" for table, demand in self.refusals)
+            raise Refused(f"the load breaks {broken}")
+
 
 def parse_delivery(
     spark: SparkSession, delivery: Delivery, sampling: Sampling | None = None
@@ -81,10 +93,11 @@ def load_parsed(
 
     ``categories`` describes the category codes; without it a list of common ones is used.
     """
-    merchant_ids, cards = run_together(
+    merchant_ids, cards, line_count = run_together(
         store.spark,
         partial(ingest.number_merchants, parsed.lines),
         partial(materialize, parsed.cards),
+        parsed.lines.count,
     )
     known = common_categories(store.spark) if categories is None else categories
     tables = {
@@ -95,8 +108,9 @@ def load_parsed(
         schema.TRANSACTIONS: ingest.build_transactions(parsed.lines, cards, merchant_ids),
     }
     load = load_tables(store, tables, reset)
-    log.info("rejected %d lines", parsed.lines.count() - load.sizes[schema.TRANSACTIONS.name])
-    return load
+    rejected = line_count - load.sizes[schema.TRANSACTIONS.name]
+    log.info("rejected %d of %d lines", rejected, line_count)
+    return replace(load, rejected=rejected)
 
 
 def load_tables(store: Store, tables: Tables, reset: bool = False) -> Load:

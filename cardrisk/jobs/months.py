@@ -80,7 +80,7 @@ def _move_months(draft: Draft, archive: Store, old: list[date]) -> None:
         mark_known(draft.alerts, measured(alerted), "transaction_id", "is_old", "alert_id")
     )
     last_alert_id(draft)
-    with archive.commit() as shelf:
+    with archive.commit(reset=not archive.exists()) as shelf:
         run_together(
             draft.spark,
             partial(_archive_transactions, shelf, transactions, old),

@@ -19,10 +19,13 @@ from cardrisk.session import run_together
 from cardrisk.sources.positions import number_records, with_origin
 from cardrisk.sources.store import Draft, Snapshot, Store
 
+
+def summary_of(source: Snapshot) -> DataFrame:
+    return summary.monthly_fraud_summary(source.transactions, source.merchants)
+
+
 REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
-    "fraud_rate_change": lambda s: summary.fraud_rate_change(
-        summary.monthly_fraud_summary(s.transactions, s.merchants)
-    ),
+    "fraud_rate_change": lambda s: summary.fraud_rate_change(summary_of(s)),
     "top_fraud_merchants": lambda s: merchants.top_fraud_merchants(s.transactions, s.merchants),
     "spend_spikes": lambda s: customers.spend_spikes(s.transactions, s.cards, s.cardholders),
     "refunds_by_category": lambda s: merchants.refunds_by_category(
@@ -56,7 +59,7 @@ SUMMARY_EXPORT = Table("monthly_fraud_summary_json", summary.MONTHLY_SUMMARY.col
 def publish_report_pack(source: Snapshot, target: Store) -> DataFrame:
     """Write each report to its own folder, and return row counts and control totals as read back."""
     require_tables(source, *STORED_TABLES)
-    with target.commit(reset=not target.version()) as draft:
+    with target.commit(reset=not target.exists()) as draft:
         jobs = (partial(_publish_report, source, draft, name) for name in REPORTS)
         return union_all(run_together(source.spark, *jobs))
 
@@ -66,14 +69,14 @@ def read_report(target: Store, name: str) -> DataFrame:
     return target.spark.read.parquet(*target.snapshot().tables[name])
 
 
-def export_summary_json(monthly_summary: DataFrame, target: Store) -> str:
+def export_summary_json(source: Snapshot, target: Store) -> str:
     """Export the monthly summary as JSON lines by month and state, and return their folder.
 
     Amounts are written as exact decimal numbers, and a null state as an explicit null.
     """
-    with target.commit(reset=not target.version()) as draft:
+    with target.commit(reset=not target.exists()) as draft:
         folder = draft.new_folder(SUMMARY_EXPORT)
-        summary.in_calendar_order(monthly_summary).write.json(folder, ignoreNullFields=False)
+        summary.in_calendar_order(summary_of(source)).write.json(folder, ignoreNullFields=False)
         draft.set_folders(SUMMARY_EXPORT, [folder])
     return folder
 

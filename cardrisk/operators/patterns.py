@@ -48,6 +48,28 @@ def double_charges(transactions: DataFrame, within: timedelta = timedelta(minute
     )
 
 
+def card_testing(
+    transactions: DataFrame,
+    probe_below: int = 3,
+    strike_from: int = 100,
+    within: timedelta = timedelta(hours=1),
+) -> DataFrame:
+    """Large purchases that directly follow a tiny one elsewhere, as when a stolen card is tried."""
+    columns = ["transaction_id", "card_id", "merchant_id", "txn_timestamp", "amount", "is_fraud"]
+    purchases = transactions.where(is_purchase()).select(*columns)
+    return (
+        _soon_after_previous(purchases, ["card_id"], within, "merchant_id", "amount")
+        .where((F.col("previous.amount") < probe_below) & (F.col("amount") >= strike_from))
+        .where(F.col("previous.merchant_id") != F.col("merchant_id"))
+        .select(
+            *columns,
+            F.col("previous.transaction_id").alias("probe_id"),
+            F.col("previous.txn_timestamp").alias("probe_ts"),
+            F.col("previous.amount").alias("probe_amount"),
+        )
+    )
+
+
 def match_refunds(transactions: DataFrame) -> DataFrame:
     """Trace each refund to the latest purchase up to its time with the same card and merchant.
 
@@ -121,9 +143,9 @@ def common_purchase_points(
 
 
 def _soon_after_previous(
-    rows: DataFrame, keys: list[str], within: timedelta, detail: str
+    rows: DataFrame, keys: list[str], within: timedelta, *details: str
 ) -> DataFrame:
     """Rows at most ``within`` after the group's previous one, which is added as ``previous``."""
     order = ["txn_timestamp", "transaction_id"]
-    paired = look_back(rows, keys, order, previous=earlier_value(F.struct(*order, detail)))
+    paired = look_back(rows, keys, order, previous=earlier_value(F.struct(*order, *details)))
     return paired.where(F.col("previous.txn_timestamp") >= F.col("txn_timestamp") - F.lit(within))

@@ -92,13 +92,12 @@ def approx_hot_keys(transactions: DataFrame, share: float = 0.005) -> DataFrame:
             F.count("*").alias("txns"),
             *(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS {key}") for key in keys),
         )
-        .agg(
-            F.sum("txns").alias("total_txns"),
-            *(F.expr(f"approx_top_k_combine({key}, {tracked}) AS {key}") for key in keys),
-        )
+        .unpivot("txns", list(keys), "key_name", "sketch")
     )
+    merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
     return (
-        sketches.unpivot("total_txns", list(keys), "key_name", "sketch")
+        sketches.groupBy("key_name")
+        .agg(F.sum("txns").alias("total_txns"), merged.alias("sketch"))
         .selectExpr(
             "key_name",
             f"inline(approx_top_k_estimate(sketch, {reported})) AS (key_value, est_txns)",

@@ -58,17 +58,10 @@ def check_pending_ids(feed: DataFrame, transactions: DataFrame) -> DataFrame:
     return _repeated_keys(FEED, union_all([arrivals, stored]), ("transaction_id",))
 
 
-def check_references(tables: Tables, parents: Tables | None = None) -> DataFrame:
-    """One row for each reference to a row that is not in ``parents``, by default in ``tables``."""
-    parents = parents or tables
+def check_references(tables: Tables) -> DataFrame:
+    """One row for each reference to a row that isn't there."""
     return union_all(
-        lookup(rows, parents[parent].select(parent.key), parent.key, "left_anti", table.key)
-        .where(F.col(parent.key).isNotNull())
-        .select(
-            *_row_identity(table),
-            F.lit(parent.key).alias("column_name"),
-            F.col(parent.key).alias("missing_id"),
-        )
+        _orphans(table, rows, parent, tables[parent])
         for table, rows in tables.items()
         for parent in table.parents
     )
@@ -84,13 +77,11 @@ def find_breaches(offered: Tables, stored: Tables | None = None) -> DataFrame:
         table: union_all(side[table] for side in (offered, stored) if table in side)
         for table in {*offered, *stored}
     }
-    breaches = [
-        check_rows(offered).withColumn("demand", F.concat(F.lit("rule "), "rule")),
-        check_references(offered, combined).withColumn(
-            "demand", F.concat(F.lit("reference "), "column_name")
-        ),
-    ]
+    breaches = [check_rows(offered).withColumn("demand", F.concat(F.lit("rule "), "rule"))]
     for table, rows in offered.items():
+        for parent in table.parents:
+            orphans = _orphans(table, rows, parent, combined[parent])
+            breaches.append(orphans.withColumn("demand", F.lit(f"reference {parent.key}")))
         for key in _keys(table):
             shared = _key_counts(table, combined[table], key)
             if table in stored or key != (table.key,):
@@ -155,6 +146,14 @@ def _broken_rules(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
+def _orphans(table: Table, rows: DataFrame, parent: Table, parent_rows: DataFrame) -> DataFrame:
+    key = parent.key
+    referring = rows.where(F.col(key).isNotNull())
+    return lookup(referring, parent_rows.select(key), key, "left_anti", table.key).select(
+        *_row_identity(table), F.lit(key).alias("column_name"), F.col(key).alias("missing_id")
+    )
+
+
 def _repeated_keys(table: Table, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return _key_counts(table, rows, key).select(
         F.lit(table.name).alias("table_name"),

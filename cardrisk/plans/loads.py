@@ -18,6 +18,7 @@ from cardrisk.schema import RAW_CARDS, RAW_TRANSACTIONS, RAW_USERS, Table
 from cardrisk.session import run_together
 from cardrisk.sources.delivery import Delivery, write_delivery_file
 from cardrisk.sources.scratch import scratch_path
+from cardrisk.sources.store import Snapshot
 from cardrisk.sources.tables import read_table
 
 
@@ -90,8 +91,8 @@ def load_sampled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer five typed tables to an empty store, and count what breaks a demand and what is kept."""
     store = trial_store(spark)
-    offered = [table for table in schema.STORED_TABLES if table is not schema.ALERTS]
-    load = load_tables(store, {table: read_table(spark, data_dir, table) for table in offered})
+    data = Snapshot.open(spark, data_dir)
+    load = load_tables(store, {table: data.read(table) for table in schema.LOADED_TABLES})
     breaking = load.breaches.groupBy("table_name").agg(
         F.count_distinct("row_id").alias("rows_breaking")
     )

@@ -24,6 +24,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.double_charges(Snapshot.open(spark, data_dir).transactions)
 
 
+def card_testing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large purchases within an hour of a tiny one that may have tried the card out."""
+    return patterns.card_testing(Snapshot.open(spark, data_dir).transactions)
+
+
 def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the purchase it most likely returns, if there is one."""
     return patterns.match_refunds(Snapshot.open(spark, data_dir).transactions)

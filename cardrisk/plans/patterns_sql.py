@@ -33,6 +33,16 @@ WINDOW alike AS (PARTITION BY card_id, merchant_id, amount ORDER BY txn_timestam
 QUALIFY txn_timestamp <= lag(txn_timestamp) OVER alike + INTERVAL 5 MINUTE
 """
 
+CARD_TESTING = """
+SELECT transaction_id, card_id, merchant_id, txn_timestamp, amount, is_fraud,
+       lag(transaction_id) OVER card AS probe_id, lag(txn_timestamp) OVER card AS probe_ts,
+       lag(amount) OVER card AS probe_amount
+FROM card_transactions WHERE amount > 0
+WINDOW card AS (PARTITION BY card_id ORDER BY txn_timestamp, transaction_id)
+QUALIFY probe_amount < 3 AND amount >= 100 AND txn_timestamp <= probe_ts + INTERVAL 1 HOUR
+        AND lag(merchant_id) OVER card <> merchant_id
+"""
+
 MATCH_REFUNDS = """
 SELECT r.transaction_id AS refund_id, r.card_id, r.merchant_id, r.amount AS refund_amount,
        CASE WHEN p.amount IS NULL THEN 'none' WHEN p.amount = -r.amount THEN 'same_amount'

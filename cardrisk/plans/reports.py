@@ -116,7 +116,7 @@ def alert_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_monthly_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the monthly summary as ordered JSON, and read the export back."""
     target = trial_store(spark)
-    publish.export_summary_json(_summary(spark, data_dir), target)
+    publish.export_summary_json(Snapshot.open(spark, data_dir), target)
     return publish.read_summary_json(target)
 
 
@@ -126,5 +126,4 @@ def publish_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Snapshot.open(spark, data_dir)
-    return summary.monthly_fraud_summary(data.transactions, data.merchants)
+    return publish.summary_of(Snapshot.open(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 OPEN = "OPEN"
 CONFIRMED = "CONFIRMED"
@@ -166,8 +166,19 @@ ALERTS = Table(
     defaults={"alert_status": f"'{OPEN}'", "created_at": "localtimestamp()"},
 )
 
-# Parents come before the tables that refer to them.
-STORED_TABLES = (CATEGORIES, CARDHOLDERS, CARDS, MERCHANTS, TRANSACTIONS, ALERTS)
+# For audits that ask more of alerts than the store does.
+STRICT_ALERTS = replace(
+    ALERTS,
+    rules={
+        **ALERTS.rules,
+        "unreviewed": f"alert_status <> '{OPEN}' OR reviewed_by IS NULL AND reviewed_at IS NULL",
+        "reviewed_by": "trim(reviewed_by) <> ''",
+    },
+)
+
+# Parents come before the tables that refer to them. Alerts are opened, and never loaded.
+LOADED_TABLES = (CATEGORIES, CARDHOLDERS, CARDS, MERCHANTS, TRANSACTIONS)
+STORED_TABLES = (*LOADED_TABLES, ALERTS)
 
 # Decisions that closed an alert, at most one each. Readers see them laid over the alerts.
 REVIEWS = Table(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cardrisk.errors import MissingInput
 from cardrisk.functions.cells import WHITE_SPACE
 from cardrisk.sources.files import Files
 from cardrisk.sources.positions import (
@@ -35,23 +38,28 @@ _QUOTED = r'"(?:[^"]++|"")*+'
 _WELL_QUOTED = rf'^(?:(?:{_QUOTED}"|[^",]*+),)*+(?:{_QUOTED}(?:"\r?)?|[^",]*+)\z'
 
 
-def scan_csv(spark: SparkSession, path: str, split_large: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, split: bool = True) -> DataFrame:
     """Every cell exactly as written, under its stripped header name, tagged ``with_origin``.
 
-    No type is guessed, and an empty cell is empty text. Spark reads a CSV file whose cells may hold
-    line breaks in a single task, so files larger than ``spark.sql.files.maxPartitionBytes`` are
-    read as lines and put together again, unless ``split_large`` is false.
+    No type is guessed, and an empty cell is empty text. When cells may hold line breaks, Spark's
+    reader takes one task per file, and turns CRLF inside the cells of a CRLF file into LF. So such
+    files, and those larger than ``spark.sql.files.maxPartitionBytes``, are read as lines and put
+    together again. That needs strict quoting, and is left out if ``split`` is false.
     """
-    whole = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True)
-    cells = [f"cell_{n}" for n in range(len(whole.columns))]
-    if split_large and _has_large_file(spark, path):
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        raise MissingInput(f"{path} has no header")
+    header = next(csv.reader([first_line.value.removeprefix(_BYTE_ORDER_MARK)]))
+    cells = [f"cell_{n}" for n in range(len(header))]
+    if split and (first_line.value.endswith("\r") or _has_large_file(spark, path)):
         parsed = F.from_csv("value", ", ".join(f"{cell} string" for cell in cells), _DIALECT)
         records = _split_records(spark, path).select(parsed.alias("record"), *ORIGIN)
         records = records.select("record.*", *ORIGIN)
     else:
-        records = with_origin(whole).toDF(*cells, *ORIGIN)
-    names = [name.strip(WHITE_SPACE + _BYTE_ORDER_MARK) for name in whole.columns]
-    return records.fillna("", cells).toDF(*names, *ORIGIN)
+        columns = StructType([StructField(name, StringType()) for name in header])
+        reader = spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False)
+        records = with_origin(reader.csv(path, columns)).toDF(*cells, *ORIGIN)
+    return records.fillna("", cells).toDF(*(name.strip(WHITE_SPACE) for name in header), *ORIGIN)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -47,13 +47,13 @@ _OPTIONAL_COLUMNS = ("row_no", "errors")
 class Delivery:
     """The paths of a delivery's files; None for one that is absent.
 
-    ``split_large`` lets many tasks read one large file, which needs strict quoting.
+    ``split`` lets many tasks read one large file, which needs strict quoting.
     """
 
     transactions: str
     users: str | None = None
     cards: str | None = None
-    split_large: bool = True
+    split: bool = True
 
     @classmethod
     def find(
@@ -82,12 +82,12 @@ class Delivery:
 
     def scan_transactions(self, spark: SparkSession) -> DataFrame:
         """The transaction cells, still to be passed through ``with_row_no``."""
-        return _scan(spark, self.transactions, RAW_TRANSACTIONS, self.split_large)
+        return _scan(spark, self.transactions, RAW_TRANSACTIONS, self.split)
 
     def read_users(self, spark: SparkSession) -> DataFrame | None:
         if self.users is None:
             return None
-        return with_row_no(_scan(spark, self.users, RAW_USERS, self.split_large))
+        return with_row_no(_scan(spark, self.users, RAW_USERS, self.split))
 
     def read_cards(self, spark: SparkSession) -> DataFrame | None:
         """The cards, with numbers cut to their last four characters before anything is written.
@@ -96,7 +96,7 @@ class Delivery:
         """
         if self.cards is None:
             return None
-        cells = _scan(spark, self.cards, RAW_CARDS, split_large=False)
+        cells = _scan(spark, self.cards, RAW_CARDS, split=False)
         return with_row_no(cells.withColumn("card_number", F.right("card_number", F.lit(4))))
 
 
@@ -116,8 +116,8 @@ def write_delivery_file(raw: DataFrame, table: Table, folder: str) -> None:
     write_csv(ordered.drop("row_no") if is_position else ordered, f"{folder}/{FILE_NAMES[table][0]}")
 
 
-def _scan(spark: SparkSession, path: str, table: Table, split_large: bool) -> DataFrame:
-    cells = scan_csv(spark, path, split_large)
+def _scan(spark: SparkSession, path: str, table: Table, split: bool) -> DataFrame:
+    cells = scan_csv(spark, path, split)
     names = [HEADER_NAMES.get(name, name.lower().replace(" ", "_")) for name in cells.columns]
     cells = cells.toDF(*names)
     require_columns(cells, (name for name in table.columns if name not in _OPTIONAL_COLUMNS), path)

@@ -42,8 +42,8 @@ class Snapshot:
     def open(spark: SparkSession, location: str) -> Snapshot:
         """The latest version of a store, or a plain folder of ``<table>.parquet`` seen as one."""
         store = Store(spark, location)
-        if version := store.version():
-            return store.snapshot(version)
+        if store.exists():
+            return store.snapshot()
         tables = {table.name: [table_path(store.root, table)] for table in schema.STORED_TABLES}
         return Snapshot(spark, tables, {})
 
@@ -212,6 +212,9 @@ class Store:
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:012d}.json"
 
+    def exists(self) -> bool:
+        return self.files.exists(self.manifest_path(1))
+
     def version(self) -> int:
         """The number of the latest manifest, 0 if there is no store yet.
 

@@ -1,37 +1,21 @@
 """Every plan with an exact result gives what its DuckDB statement gives."""
 
-import inspect
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from cardrisk.errors import MissingInput
+from cardrisk.plans.catalog import all_plans
 from cardrisk.plans.layout import expand_transactions
 from tests.support import assert_matches_sql
 
-MODULES = (
-    "dashboard",
-    "ingest",
-    "investigation",
-    "layout",
-    "loads",
-    "patterns",
-    "profiles",
-    "quality",
-    "reports",
-    "streams",
-    "workflow",
-)
-
 
 def plans_with_sql():
-    for module in MODULES:
-        plans = import_module(f"cardrisk.plans.{module}")
-        statements = vars(import_module(f"cardrisk.plans.{module}_sql"))
-        for name, plan in inspect.getmembers(plans, inspect.isfunction):
-            is_plan = plan.__module__ == plans.__name__ and not name.startswith("_")
-            if is_plan and name.upper() in statements:
-                yield pytest.param(plan, statements[name.upper()], id=name)
+    for name, plan in all_plans().items():
+        beside = f"{plan.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(plan, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
