@@ -265,8 +265,7 @@ def _train(spark: SparkSession, args: Args) -> None:
 def _score(spark: SparkSession, args: Args) -> None:
     """Score a Parquet table of transactions with the store's fraud model."""
     snapshot = Store(spark, args.store).snapshot()
-    model = fraud_score.load_model(snapshot)
-    _deliver(fraud_score.score(snapshot, model, spark.read.parquet(args.transactions)), args)
+    _deliver(fraud_score.score(snapshot, spark.read.parquet(args.transactions)), args)
 
 
 @_command(

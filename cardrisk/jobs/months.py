@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import moment, month_of
 from cardrisk.jobs.alerts import last_alert_id
-from cardrisk.operators.joins import mark_known, matching, measured
+from cardrisk.operators.joins import mark_known, narrowed
 from cardrisk.schema import ALERTS, ARRIVED_TRANSACTIONS, REVIEWS, TRANSACTIONS
 from cardrisk.session import run_together
 from cardrisk.sources.scratch import materialize
@@ -75,10 +75,8 @@ def _move_months(draft: Draft, archive: Store, old: list[date]) -> None:
     months = monthly_folders(draft)
     leaving = [folder for month in old for folder in months[month]]
     transactions = draft.read_folders(ARRIVED_TRANSACTIONS, leaving)
-    alerted = matching(transactions.select("transaction_id"), draft.alerts, "transaction_id")
-    alerts = materialize(
-        mark_known(draft.alerts, measured(alerted), "transaction_id", "is_old", "alert_id")
-    )
+    alerted = narrowed(transactions.select("transaction_id"), draft.alerts, "transaction_id")
+    alerts = materialize(mark_known(draft.alerts, alerted, "transaction_id", "is_old", "alert_id"))
     last_alert_id(draft)
     with archive.commit(reset=not archive.exists()) as shelf:
         run_together(

@@ -11,12 +11,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.joins import lookup, matching, measured
-from cardrisk.operators.skew import find_hot_keys, shuffle_width
+from cardrisk.operators.joins import estimated_bytes, lookup, narrowed
+from cardrisk.operators.skew import find_hot_keys
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, TRANSACTIONS, Table
 from cardrisk.session import run_together
 from cardrisk.sources.store import Snapshot
 
+_FEWEST_SHARDS = 8
+_BYTES_PER_SHARD = 1 << 30
+
 
 class Shards:
     """Catalog tables named ``<prefix>_<table>``, all bucketed by ``key`` into ``count`` shards."""
@@ -25,7 +28,7 @@ class Shards:
         self.spark = snapshot.spark
         self.prefix = prefix
         self.key = key
-        self.count = count or max(2, shuffle_width(self.spark))
+        self.count = count or _shard_count(snapshot.transactions)
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(f"{self.prefix}_{table.name}")
@@ -84,8 +87,14 @@ def colocate_by_customer(
     return shards
 
 
+def _shard_count(transactions: DataFrame) -> int:
+    """A power of two that gives shards of one to two gigabytes."""
+    wanted = max(_FEWEST_SHARDS, estimated_bytes(transactions) // _BYTES_PER_SHARD)
+    return 1 << (wanted.bit_length() - 1)
+
+
 def _alerts_with_card(snapshot: Snapshot) -> DataFrame:
     alerts = snapshot.alerts
     cards_used = snapshot.transactions.select("transaction_id", "card_id")
-    alerted = matching(cards_used, alerts, "transaction_id")
-    return lookup(alerts, measured(alerted), "transaction_id", "left", "alert_id")
+    alerted = narrowed(cards_used, alerts, "transaction_id")
+    return lookup(alerts, alerted, "transaction_id", "left", "alert_id")

@@ -2,52 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
-from cardrisk.functions.exact import or_zero
 from cardrisk.models import features
-from cardrisk.models.classifier import fit_classifier, with_probability
-from cardrisk.schema import Table
+from cardrisk.models.scorecard import SCORECARD_COLUMNS, fit_scorecard, probability
+from cardrisk.schema import CATEGORIES, Table
 from cardrisk.sources.store import Draft, Snapshot
 
-# Where a store keeps its latest trained model, as a saved Spark ML pipeline.
-MODEL = Table("fraud_score_model", {})
+FRAUD_SCORECARD = Table("fraud_scorecard", SCORECARD_COLUMNS)
 
-_TRAITS = ("size", "time_of_day", "category", "channel_and_place", "terminal_error")
 
+def train(draft: Draft, labelled: DataFrame) -> None:
+    """Learn from labelled transactions, and save the model in the store for later scoring."""
+    scorecard = fit_scorecard(_with_traits(draft, labelled), list(_traits()), "is_fraud")
+    draft.replace(FRAUD_SCORECARD, scorecard)
 
-def train(draft: Draft, labelled: DataFrame) -> PipelineModel:
-    """Learn from labelled transactions, and keep the model in the store for later scoring."""
-    model = fit_classifier(_with_traits(draft, labelled), _TRAITS, "is_fraud")
-    folder = draft.new_folder(MODEL)
-    model.write().session(draft.spark).save(folder)
-    draft.set_folders(MODEL, [folder])
-    return model
 
-
-def load_model(snapshot: Snapshot) -> PipelineModel:
-    if not snapshot.folders(MODEL):
+def score(snapshot: Snapshot, transactions: DataFrame) -> DataFrame:
+    """Add ``fraud_score`` from the store's model. No label is read, and no card need be known."""
+    if not snapshot.folders(FRAUD_SCORECARD):
         raise MissingInput("the store has no trained fraud model")
-    return PipelineModel.read().session(snapshot.spark).load(snapshot.folders(MODEL)[0])
+    fraud_score = probability(snapshot.read(FRAUD_SCORECARD)).alias("fraud_score")
+    return _with_traits(snapshot, transactions).select(*transactions.columns, fraud_score)
 
 
-def score(snapshot: Snapshot, model: PipelineModel, transactions: DataFrame) -> DataFrame:
-    """Add ``fraud_score``. It reads no label, and copes with unknown cards and merchants."""
-    scored = with_probability(model, _with_traits(snapshot, transactions), "fraud_score")
-    return scored.select(*transactions.columns, "fraud_score")
+def _traits() -> dict[str, Column]:
+    method, place = features.entry_method(), features.is_away()
+    return {
+        "size": features.amount_band(),
+        "time_of_day": features.day_part(12),
+        "category": F.when(F.expr(CATEGORIES.rules["mcc"]), F.col("mcc")).otherwise(0),
+        "method_and_place": method * features.THREE_WAY_VALUES + place,
+        "terminal_error": features.three_way(F.col("error_flag")),
+    }
 
 
 def _with_traits(snapshot: Snapshot, transactions: DataFrame) -> DataFrame:
     located = features.with_merchant(transactions, snapshot.merchants)
-    values = (
-        features.amount_band(),
-        features.day_part(12),
-        or_zero("mcc"),
-        features.entry_method() * features.THREE_WAY_VALUES + features.is_away(),
-        F.col("error_flag").cast("int"),
-    )
-    owned = features.with_home(located, snapshot.cards, snapshot.cardholders)
-    return owned.withColumns(dict(zip(_TRAITS, values)))
+    return features.with_home(located, snapshot.cards, snapshot.cardholders).withColumns(_traits())

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.models import features
-from cardrisk.models.classifier import fit_classifier, with_probability
+from cardrisk.models.scorecard import fit_scorecard, probability
 from cardrisk.operators.alerts import is_open
 from cardrisk.operators.joins import lookup
 from cardrisk.schema import ALERT_STATUSES, CONFIRMED
 from cardrisk.sources.scratch import materialize
 
-_UNDECIDED = 0.5
-
 
 def triage_alerts(
     alerts: DataFrame, transactions: DataFrame, cards: DataFrame, merchants: DataFrame, cut: Column
@@ -24,19 +22,21 @@ def triage_alerts(
     result show how well the model does on cases that it has not seen.
     """
     cases = alerts.where(F.col("alert_status").isin(*ALERT_STATUSES))
-    cases = materialize(cases.join(transactions, "transaction_id"))
-    cases = features.with_merchant(cases, merchants)
+    cases = lookup(cases, transactions, "transaction_id", row_id="alert_id")
+    for key, table, detail in (("card_id", cards, "has_chip"), ("merchant_id", merchants, "zip")):
+        cases = lookup(cases, table.select(key, detail), key, "left", "alert_id")
     traits = {
         "size": features.amount_band(),
         "day_part": features.day_part(4),
         "channel": features.entry_method(),
-        "is_web_shop": features.three_way(F.col("merchant_state").isNull()),
+        "is_web_shop": features.three_way(F.col("zip").isNull()),
         "chip_card": features.three_way(F.col("has_chip")),
     }
-    cases = lookup(cases, cards.select("card_id", "has_chip"), "card_id", "left").withColumns(traits)
+    described = cases.withColumns(traits).select("alert_id", "alert_status", "created_at", *traits)
+    cases = materialize(described)
 
     is_history = ~is_open() & (F.col("created_at") < cut)
     history = cases.where(is_history).withColumn("confirmed", F.col("alert_status") == CONFIRMED)
-    model = fit_classifier(history, list(traits), "confirmed", fallback=_UNDECIDED)
-    scored = with_probability(model, cases.where(~is_history), "confirm_score")
-    return scored.select("alert_id", "alert_status", "confirm_score")
+    scorecard = fit_scorecard(history, list(traits), "confirmed", even_if_one_sided=True)
+    score = probability(scorecard).alias("confirm_score")
+    return cases.where(~is_history).select("alert_id", "alert_status", score)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators.id_blocks import bit_of, block_of, pack
-from cardrisk.operators.joins import lookup, mark_known, matching, measured
+from cardrisk.operators.joins import lookup, mark_known, matching, measured, narrowed
 from cardrisk.schema import TRANSACTIONS
 from cardrisk.sources.scratch import materialize
 
@@ -22,6 +22,8 @@ def judge_feed(
     duplicate_id, unknown_card, unknown_merchant and accepted. A refused row doesn't use up its id.
     ``stored_ids`` are the store's transaction ids as ``id_blocks``, packed or not.
     """
+    cards = narrowed(cards.select("card_id"), feed, "card_id")
+    merchants = narrowed(merchants.select("merchant_id"), feed, "merchant_id")
     rows = materialize(_with_faults(feed.distinct(), cards, merchants))
     contested = measured(_contested_ids(rows, stored_ids))
     is_taken = F.col("is_stored") | (F.col("first_valid") < F.col("arrival_no"))

@@ -24,7 +24,7 @@ def fraud_after_warning(transactions: DataFrame, alerts: DataFrame) -> DataFrame
     time = F.col("txn_timestamp")
     confirmation = F.when(F.col("alert_status") == CONFIRMED, F.col("reviewed_at"))
     warnings = (
-        alerts.join(transactions, "transaction_id")
+        lookup(alerts, transactions, "transaction_id", row_id="alert_id")
         .groupBy("card_id")
         .agg(F.min("created_at").alias("alerted_at"), F.min(confirmation).alias("confirmed_at"))
     )

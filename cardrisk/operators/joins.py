@@ -17,13 +17,18 @@ from cardrisk.operators.skew import find_hot_keys, shuffle_width
 from cardrisk.sources.scratch import materialize
 
 _SALT = "_salt"
-_SHORTLIST_FACTOR = 10
+_SHORTLIST_FACTOR = 4
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's size estimate, from the sizes of the files and the columns that are used."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -49,11 +54,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table that holds each key once.
 
-    A table too large to broadcast is shuffled, and the rows of hot keys are spread by ``row_id``.
+    If neither side can be broadcast, both are shuffled, and hot keys are spread by ``row_id``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(table) or (how == "inner" and fits_broadcast(rows)):
+        # Spark goes by the same limit, and picks the smaller side if both are within it.
+        return rows.join(table, keys, how)
     return ShuffledJoin(rows, keys, row_id).to(table, how)
 
 
@@ -130,6 +136,11 @@ def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(keys, key, "left_semi")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A table to look ``rows`` up in. A large one is cut down to their keys, and may then be small."""
+    return table if fits_broadcast(table) else measured(matching(table, rows, key))
+
+
 def mark_known(
     rows: DataFrame, table: DataFrame, key: str, flag: str, row_id: str = "transaction_id"
 ) -> DataFrame:

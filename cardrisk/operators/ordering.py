@@ -7,7 +7,6 @@ Every ``order`` must end in a row's id, so that results don't depend on where ra
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import or_zero
+from cardrisk.functions.literals import array_literal
 from cardrisk.operators.skew import find_hot_keys, shuffle_width
 from cardrisk.sources.scratch import materialize
 
@@ -109,7 +109,7 @@ def _rows_before_range(ranged: DataFrame) -> Column:
         return F.lit(0)
     sizes = dict(ranged.groupBy(_RANGE).count().collect())
     before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    return F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")[F.col(_RANGE)]
+    return array_literal(before, "bigint")[F.col(_RANGE)]
 
 
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

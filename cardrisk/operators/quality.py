@@ -14,6 +14,7 @@ from cardrisk.operators.joins import (
     mark_known,
     matching,
     measured,
+    narrowed,
     union_all,
 )
 from cardrisk.schema import ALERTS, FEED, TRANSACTIONS, Table
@@ -107,7 +108,7 @@ def judge_rows(table: Table, rows: DataFrame, kept: Tables) -> DataFrame:
     for parent in table.parents:
         if table is ALERTS:
             labels = kept[TRANSACTIONS].select("transaction_id", "is_fraud")
-            labels = measured(matching(labels, rows, "transaction_id"))
+            labels = narrowed(labels, rows, "transaction_id")
             marked = lookup(judged, labels, "transaction_id", "left", table.key)
             reason = F.when(F.col("is_fraud").isNull(), "parent").otherwise("not_fraud")
             judged = set_aside(marked, ~F.col("is_fraud").eqNullSafe(True), reason)

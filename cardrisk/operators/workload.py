@@ -19,7 +19,7 @@ def alert_workflow_report(alerts: DataFrame, transactions: DataFrame) -> DataFra
     reviewed_hours = F.count("reviewed_at").cast("decimal(19,0)") * MICROS_PER_HOUR
     mean_hours = rounded_ratio(waited, reviewed_hours, 2).cast("decimal(12,2)")
     return (
-        alerts.join(transactions, "transaction_id")
+        lookup(alerts, transactions, "transaction_id", row_id="alert_id")
         .groupBy("alert_status")
         .agg(
             F.count("*").alias("alert_count"),

@@ -20,8 +20,8 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     with trial_store(spark, data_dir).commit() as draft:
         transactions = draft.transactions
         is_recent = F.col("txn_timestamp") >= recent_start(transactions)
-        model = fraud_score.train(draft, transactions.where(~is_recent))
-    scored = fraud_score.score(draft, model, transactions.where(is_recent))
+        fraud_score.train(draft, transactions.where(~is_recent))
+    scored = fraud_score.score(draft, transactions.where(is_recent))
     return scored.select("transaction_id", "is_fraud", "fraud_score")
 
 

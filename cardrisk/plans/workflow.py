@@ -9,7 +9,7 @@ from cardrisk.jobs import append, live_views
 from cardrisk.jobs.alerts import apply_reviews, last_alert_id
 from cardrisk.operators import admission, alerts
 from cardrisk.operators.id_blocks import id_blocks
-from cardrisk.operators.joins import lookup, matching, measured
+from cardrisk.operators.joins import lookup, narrowed
 from cardrisk.operators.summary import MONTHLY_SUMMARY
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, COMMANDS, FEED
@@ -69,7 +69,7 @@ def alert_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = final.alerts.withColumn("is_new", F.col("alert_id") > last_old_id)
     alerted = final.transactions.select("transaction_id", "card_id", "merchant_id", "amount")
     context = {
-        "transaction_id": measured(matching(alerted, rows, "transaction_id")),
+        "transaction_id": narrowed(alerted, rows, "transaction_id"),
         "merchant_id": final.merchants.select("merchant_id", "merchant_name"),
         "card_id": final.cards.select("card_id", "customer_id"),
     }

@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cardrisk.errors import MissingInput
 from cardrisk.functions.cells import WHITE_SPACE
-from cardrisk.sources.files import Files
 from cardrisk.sources.positions import (
     FILE,
     ORIGIN,
@@ -31,7 +30,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _BYTE_ORDER_MARK = chr(0xFEFF)
-_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
 
 # A line whose quotes all open, close or double. Its last cell may be left open.
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -69,8 +68,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
     limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    sizes = Files(spark, path).sizes(path)
-    return any(size > limit and not name.endswith(_COMPRESSED) for name, size in sizes.items())
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).isEmpty()
 
 
 def _split_records(spark: SparkSession, path: str) -> DataFrame:

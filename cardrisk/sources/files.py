@@ -22,14 +22,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def sizes(self, path: str) -> dict[str, int]:
-        """Size in bytes by name, for a file or for the entries of a folder that Spark reads."""
-        entries = self._system.listStatus(self._path(path))
-        named = ((entry.getPath().getName(), entry) for entry in entries)
-        return {name: entry.getLen() for name, entry in named if name[0] not in "._"}
-
     def entries(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in sorted(self.sizes(folder))]
+        """The paths in a folder, in name order, without the hidden ones that Spark skips too."""
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return [f"{folder}/{name}" for name in sorted(names) if name[0] not in "._"]
 
     def move(self, source: str, target: str) -> None:
         self._system.mkdirs(self._path(target).getParent())

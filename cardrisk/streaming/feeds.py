@@ -55,10 +55,11 @@ def commit_batches(
     is recognised and skipped. The checkpoint lies in the store under ``name``, which therefore must
     not be shared by two streams.
     """
-    progress = f"last_batch_of_{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Batch numbers start again with a new checkpoint, and so does the query's id.
+        progress = f"last_batch_of_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         target = Store(spark, store.root)
         if batch_id <= target.snapshot().notes.get(progress, -1):
             return

@@ -36,7 +36,8 @@ def replay(
     checkpoint, as a scheduled one does. Rows that are equal in ``order`` share a batch.
     """
     spark = recorded.sparkSession
-    cuts = recorded.agg(F.percentile_approx(order, [n / batches for n in range(batches)])).scalar()
+    fractions = [n / batches for n in range(batches)]
+    cuts = recorded.agg(F.percentile_approx(order, fractions, accuracy=20 * batches)).scalar()
     passed = ((F.col(order) >= F.col("cuts")[n]).cast("int") for n in range(1, batches))
     folder = scratch_path(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"

@@ -106,7 +106,7 @@ def test_compaction_changes_no_row_and_forces_no_rebuild(spark, tmp_path):
 def test_shards_are_totalled_without_a_shuffle(spark, as_if_large, awkward_dir, empty_dir, plan, sql):
     totals = plan(spark, awkward_dir)
     assert_matches_sql(totals.drop("shard"), sql, awkward_dir)
-    assert set(values(totals, "shard")) == {0, 1, 2, 3}
+    assert set(values(totals, "shard")) == set(range(8))
     assert "Exchange" not in plan_of(totals)
     assert plan(spark, empty_dir).isEmpty()
 

@@ -49,26 +49,25 @@ def test_recent_labels_and_decisions_affect_no_score(spark, tmp_path_factory):
     assert scores(flip=True) == pytest.approx(scores(flip=False))
 
 
-def test_a_kept_model_scores_as_the_trained_one_even_without_labels(spark, small_dir):
+def test_a_saved_model_scores_later_without_labels(spark, small_dir):
     store = trial_store(spark, small_dir)
+    stranger = {"card_id": -1, "merchant_id": -1, "use_chip": None}
+    suspect = stranger | {"amount": 700, "txn_timestamp": after(hours=-9), "error_flag": True}
+    unlabelled = frame(spark, TRANSACTIONS, stranger, suspect).drop("is_fraud")
     with pytest.raises(MissingInput):
-        fraud_score.load_model(store.snapshot())
+        fraud_score.score(store.snapshot(), unlabelled)
     with store.commit() as draft:
-        trained = fraud_score.train(draft, draft.transactions)
-    stranger = {"card_id": -1, "merchant_id": -1, "use_chip": None}
-    unlabelled = frame(spark, TRANSACTIONS, {}, stranger).drop("is_fraud")
-    first, second = (
-        sorted(values(fraud_score.score(draft, model, unlabelled), "fraud_score"))
-        for model in (trained, fraud_score.load_model(store.snapshot()))
-    )
-    assert first == second and all(0 < score < 1 for score in first)
+        fraud_score.train(draft, draft.transactions)
+    scored = fraud_score.score(Snapshot.open(spark, store.root), unlabelled)
+    low, high = values(scored.orderBy("transaction_id"), "fraud_score")
+    assert 0 < low < high < 1
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([False], 0), ([True, True], 1)])
 def test_without_both_classes_the_score_is_the_fraud_share(spark, tmp_path, labels, score):
     with store_with(spark, tmp_path, [{"is_fraud": label} for label in labels]).commit() as draft:
         fraud_score.train(draft, draft.transactions)
-    scored = fraud_score.score(draft, fraud_score.load_model(draft), frame(spark, TRANSACTIONS, {}))
+    scored = fraud_score.score(draft, frame(spark, TRANSACTIONS, {}))
     assert values(scored, "fraud_score") == [score]
 
 

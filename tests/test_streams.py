@@ -54,6 +54,15 @@ def test_a_batch_that_is_replayed_counts_once(spark, tmp_path, monkeypatch, fail
     assert values(stored.read(live_views.LATEST_SUMMARY), "txn_count") == [1]
 
 
+def test_a_store_started_from_another_does_not_skip_its_own_first_batch(spark, tmp_path):
+    store = store_with(spark, tmp_path / "store0")
+    for n in (1, 2):
+        store = Store.create(spark, f"{tmp_path}/store{n}", store.snapshot())
+        frame(spark, FEED, fraud(n)).write.parquet(f"{tmp_path}/inbox{n}")
+        drain(feeds.ingest_transactions(read_inbox(spark, f"{tmp_path}/inbox{n}", FEED), store))
+    assert sorted(values(store.snapshot().alerts, "alert_id", "transaction_id")) == [(1, 1), (2, 2)]
+
+
 def test_both_streams_can_run_on_one_store_at_once(spark, tmp_path):
     store = store_with(spark, tmp_path / "store", [{"is_fraud": True}], [{}])
     arrivals = {
