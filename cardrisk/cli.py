@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 from cardrisk import schema
 from cardrisk.errors import CardRiskError, Refused
 from cardrisk.functions.clock import moment
-from cardrisk.jobs import alerts, append, audit, compact, live_views, load, months, publish, sharding
+from cardrisk.jobs import (
+    alerts,
+    append,
+    audit,
+    compact,
+    live_views,
+    load,
+    months,
+    publish,
+    sharding,
+)
 from cardrisk.models import fraud_score
 from cardrisk.operators import investigation
 from cardrisk.operators.alerts import APPLIED, through_form
@@ -220,7 +230,8 @@ def _compact(spark: SparkSession, args: Args) -> None:
 @_command("retire", "store", "archive", keep=_number(12, "the number of months that stay live"))
 def _retire(spark: SparkSession, args: Args) -> None:
     """Move old months, with their alerts, to an archive store."""
-    moved = months.retire_old_months(Store(spark, args.store), Store(spark, args.archive), args.keep)
+    live, archive = Store(spark, args.store), Store(spark, args.archive)
+    moved = months.retire_old_months(live, archive, args.keep)
     print(f"archived {len(moved)} months")
 
 

@@ -69,7 +69,10 @@ def quarantine_and_repair(draft: Draft) -> DataFrame:
     if opened.folders(ALERTS):
         # These alerts come later than their transactions, which a plain refresh wouldn't find.
         draft.start_over(ALERT_DETAILS)
-    actions = [_actions(t, set_aside.read(quarantine_of(t)), F.col("reason")) for t in STORED_TABLES]
+    actions = [
+        _actions(table, set_aside.read(quarantine_of(table)), F.col("reason"))
+        for table in STORED_TABLES
+    ]
     return union_all([*actions, _actions(TRANSACTIONS, opened.alerts, F.lit("alert_opened"))])
 
 

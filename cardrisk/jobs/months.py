@@ -33,7 +33,7 @@ def arrange_by_month(draft: Draft) -> None:
     """
     loose = _loose_folders(draft)
     if loose:
-        # Rebalancing splits a large month over many files, and sorting lets a card lookup skip rows.
+        # Rebalancing splits a large month over many files; sorting lets a card lookup skip rows.
         arranged = (
             draft.read_folders(ARRIVED_TRANSACTIONS, loose)
             .withColumn(MONTH_PARTITION, month_of("txn_timestamp"))

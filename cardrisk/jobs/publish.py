@@ -57,7 +57,7 @@ SUMMARY_EXPORT = Table("monthly_fraud_summary_json", summary.MONTHLY_SUMMARY.col
 
 
 def publish_report_pack(source: Snapshot, target: Store) -> DataFrame:
-    """Write each report to its own folder, and return row counts and control totals as read back."""
+    """Write each report to its own folder; return row counts and control totals as read back."""
     require_tables(source, *STORED_TABLES)
     with target.commit(reset=not target.exists()) as draft:
         jobs = (partial(_publish_report, source, draft, name) for name in REPORTS)

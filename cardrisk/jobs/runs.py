@@ -26,7 +26,8 @@ def update_runs(draft: Draft, transactions: DataFrame) -> None:
     runs = bursts.initial_runs(transactions)
     if draft.folders(RUN_CHANGES):
         reach = F.to_date(F.min("txn_timestamp") - F.lit(bursts.LONGEST_PAUSE))
-        recent = draft.read(RUN_CHANGES).where(F.col("last_day") >= transactions.agg(reach).scalar())
+        first_day = transactions.agg(reach).scalar()
+        recent = draft.read(RUN_CHANGES).where(F.col("last_day") >= first_day)
         superseded = _standing(bursts.runs_near(recent, transactions))
         withdrawn = draft.append(RUN_CHANGES, _as_changes(superseded, WITHDRAWN))
         runs = runs.unionByName(withdrawn.select(*bursts.RUN_COLUMNS))

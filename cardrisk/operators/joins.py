@@ -87,7 +87,8 @@ class ShuffledJoin:
     def to(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot:
             # Hot keys are known by their hash, and equal numbers only hash alike in one type.
-            alike = {key: F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys}
+            fields = self._rows.schema
+            alike = {key: F.col(key).try_cast(fields[key].dataType) for key in self._keys}
             table = table.withColumns(alike).withColumn(_SALT, self._hot.every_salt())
         return self._rows.join(table, self._on, how).drop(_SALT)
 
@@ -137,7 +138,7 @@ def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """A table to look ``rows`` up in. A large one is cut down to their keys, and may then be small."""
+    """A table to look ``rows`` up in. A large one is cut down to their keys first."""
     return table if fits_broadcast(table) else measured(matching(table, rows, key))
 
 
@@ -190,10 +191,10 @@ def top_matches(
         size = n * _SHORTLIST_FACTOR
         first_key = next(iter(tables))
         found = materialize(rows.orderBy(*order).limit(size))
-        listed, lowest, highest = found.agg(F.count("*"), F.min(first_key), F.max(first_key)).first()
+        listed, low, high = found.agg(F.count("*"), F.min(first_key), F.max(first_key)).first()
         for key, table in tables.items():
             found = F.broadcast(found).join(table, key)
-        found = materialize(found.where(F.col(first_key).between(lowest, highest)))
+        found = materialize(found.where(F.col(first_key).between(low, high)))
         if listed < size or found.count() >= n:
             return found.orderBy(*order).limit(n)
     for key, table in tables.items():

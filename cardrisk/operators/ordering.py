@@ -80,7 +80,7 @@ def earlier_value(value: Column) -> Trail:
 def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **trails: Trail
 ) -> DataFrame:
-    """Add one column per trail, over the rows with equal ``keys`` that come earlier in ``order``."""
+    """Add a column per trail, over the rows with equal ``keys`` that come earlier in ``order``."""
     hot = find_hot_keys(rows, keys, row_id=order[-1])
     if hot is None:
         ranged, window = rows, _earlier_rows(keys, order)

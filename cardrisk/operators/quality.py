@@ -41,7 +41,7 @@ def conform(batch: DataFrame, table: Table, carry: Sequence[str] = ()) -> DataFr
 
 
 def check_rows(tables: Tables) -> DataFrame:
-    """One row for each value rule that a row breaks, and for each required column it leaves null."""
+    """One row for each value rule that a row breaks, and each required column it leaves null."""
     return union_all(_broken_rules(table, rows) for table, rows in tables.items())
 
 

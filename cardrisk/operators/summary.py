@@ -47,7 +47,7 @@ def monthly_fraud_summary(transactions: DataFrame, merchants: DataFrame) -> Data
 
 
 def merge_into_summary(summary: DataFrame, change: DataFrame) -> DataFrame:
-    """Add the summary of further transactions, and return all rows of the months that it touches."""
+    """Add the summary of further transactions, and return all rows of the months it touches."""
     return (
         union_all([summary, change.withColumn("is_change", F.lit(True))])
         .repartition(_MERGE_TASKS, "month")

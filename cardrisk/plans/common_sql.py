@@ -9,7 +9,8 @@ def rounded(dividend: str, divisor: str, places: int = 2) -> str:
     """The exact quotient rounded half away from zero, in integers since DuckDB divides doubles."""
     top = f"(({dividend}) * 100)::HUGEINT * {10**places}"
     bottom = f"nullif((({divisor}) * 100)::HUGEINT, 0)"
-    units = f"sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
+    size = f"((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
+    units = f"sign({top}) * sign({bottom}) * {size}"
     return f"(({units})::DECIMAL(30,0) * {10**-places:.{places}f})"
 
 

@@ -6,7 +6,8 @@ from cardrisk.plans.common_sql import FRAUD_COUNT, monthly_summary, percent, tot
 def kpis(transactions: str, alerts: str) -> str:
     return f"""
 SELECT count(*) AS txns, {FRAUD_COUNT} AS fraud,
-       coalesce({percent(FRAUD_COUNT, places=1)}, 0)::DECIMAL(4,1) AS fraud_pct, {total()} AS volume,
+       coalesce({percent(FRAUD_COUNT, places=1)}, 0)::DECIMAL(4,1) AS fraud_pct,
+       {total()} AS volume,
        (SELECT count(*) FILTER (alert_status = 'OPEN') FROM {alerts}) AS open_alerts
 FROM {transactions}
 """
@@ -52,7 +53,9 @@ FROM (
     SELECT 'kpis' AS panel, 1 AS line_no, txns AS txn_count, fraud AS fraud_count, fraud_pct,
            volume AS amount, open_alerts
     FROM ({PORTFOLIO_KPIS})
-    UNION ALL BY NAME SELECT 'monthly' AS panel, total_amount AS amount, * FROM ({_NUMBERED_SUMMARY})
-    UNION ALL BY NAME SELECT 'alerts' AS panel, * FROM ({_NUMBERED_QUEUE})
+    UNION ALL BY NAME
+    SELECT 'monthly' AS panel, total_amount AS amount, * FROM ({_NUMBERED_SUMMARY})
+    UNION ALL BY NAME
+    SELECT 'alerts' AS panel, * FROM ({_NUMBERED_QUEUE})
 )
 """

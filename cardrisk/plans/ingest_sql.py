@@ -27,7 +27,8 @@ def _money(cell: str, digits: int) -> str:
 
 def _yes_no(cell: str) -> str:
     word = f"lower({_stripped(cell)})"
-    return f"if({word} IN ('yes', 'true', 'y'), true, if({word} IN ('no', 'false', 'n'), false, NULL))"
+    return f"""CASE WHEN {word} IN ('yes', 'true', 'y') THEN true
+                    WHEN {word} IN ('no', 'false', 'n') THEN false END"""
 
 
 def _content(cell: str) -> str:

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import month_of
-from cardrisk.functions.exact import money_total
+from cardrisk.functions.exact import money_total, or_zero
 from cardrisk.jobs import append, months, sharding
 from cardrisk.operators.alerts import is_open
-from cardrisk.operators.joins import union_all
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, TRANSACTIONS
 from cardrisk.sources.scratch import scratch_path
@@ -48,21 +47,15 @@ def retire_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all but the last twelve months, and show where each month ends up."""
     live, archive = trial_store(spark, data_dir), trial_store(spark)
     months.retire_old_months(live, archive)
-    places = {"live": live.snapshot(), "archive": archive.snapshot()}
-    return union_all(
-        held.transactions.join(held.alerts.groupBy("transaction_id").count(), "transaction_id", "left")
-        .groupBy(_month(), F.lit(place).alias("place"))
-        .agg(*_count_and_amount(), F.sum("count").alias("alert_count"))
-        for place, held in places.items()
-    ).fillna(0)
+    return _months_held(live.snapshot(), "live").union(_months_held(archive.snapshot(), "archive"))
 
 
 def colocate_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard cards, transactions and alerts by card, and total each card within its shard."""
     shards = _colocate(spark, data_dir, sharding.colocate_by_card)
     spending = shards.read(TRANSACTIONS).groupBy("card_id").agg(*_count_and_amount())
-    alerts = shards.read(ALERTS).groupBy("card_id")
-    alerts = alerts.agg(F.count("*").alias("alert_count"), F.count_if(is_open()).alias("open_alerts"))
+    alert_counts = F.count("*").alias("alert_count"), F.count_if(is_open()).alias("open_alerts")
+    alerts = shards.read(ALERTS).groupBy("card_id").agg(*alert_counts)
     activity = spending.join(alerts, "card_id", "left")
     return (
         shards.read(CARDS)
@@ -104,6 +97,15 @@ def _count_and_amount(count: str = "txn_count", amount: str = "total_amount") ->
     return [F.count("*").alias(count), money_total("amount").alias(amount)]
 
 
+def _months_held(snapshot: Snapshot, place: str) -> DataFrame:
+    alerts = snapshot.alerts.groupBy("transaction_id").count()
+    return (
+        snapshot.transactions.join(alerts, "transaction_id", "left")
+        .groupBy(_month(), F.lit(place).alias("place"))
+        .agg(*_count_and_amount(), or_zero(F.sum("count")).alias("alert_count"))
+    )
+
+
 def _colocate(
     spark: SparkSession, data_dir: str, job: Callable[..., sharding.Shards]
 ) -> sharding.Shards:

@@ -43,7 +43,9 @@ GROUP BY ALL
 EXPAND_TRANSACTIONS = """
 WITH size AS (SELECT count(*) AS n, max(transaction_id) AS highest FROM card_transactions),
 copies AS (SELECT *, unnest(generate_series(1, 5 * n // 2 - n)) AS k FROM size),
-placed AS (SELECT *, row_number() OVER (ORDER BY transaction_id) - 1 AS place FROM card_transactions)
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY transaction_id) - 1 AS place FROM card_transactions
+)
 SELECT * FROM card_transactions
 UNION ALL
 SELECT highest + k, card_id, merchant_id,

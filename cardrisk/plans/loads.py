@@ -89,7 +89,7 @@ def load_sampled_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer five typed tables to an empty store, and count what breaks a demand and what is kept."""
+    """Offer five typed tables to an empty store; count what breaks a demand and what is kept."""
     store = trial_store(spark)
     data = Snapshot.open(spark, data_dir)
     load = load_tables(store, {table: data.read(table) for table in schema.LOADED_TABLES})

@@ -101,7 +101,8 @@ WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING row_count > 1
 
 RECONCILE_ALERTS = f"""
 WITH named AS (
-    SELECT is_fraud, (SELECT count(*) FROM fraud_alerts WHERE transaction_id = t.transaction_id) AS n
+    SELECT is_fraud,
+           (SELECT count(*) FROM fraud_alerts WHERE transaction_id = t.transaction_id) AS n
     FROM card_transactions t
 ), counts AS (
     SELECT {FRAUD_COUNT} AS fraud_txns, (SELECT count(*) FROM fraud_alerts) AS alerts,
@@ -113,7 +114,8 @@ WITH named AS (
     FROM named
 )
 SELECT *, fraud_txns = alerts AS counts_match,
-       fraud_without_alert + fraud_with_several + legit_with_alert + alerts_without_txn = 0 AS passed
+       fraud_without_alert + fraud_with_several + legit_with_alert + alerts_without_txn = 0
+           AS passed
 FROM counts
 """
 
@@ -170,7 +172,8 @@ _ALERT_VERDICTS = _verdicts(
 )
 
 _SET_ASIDE = "\nUNION ALL ".join(
-    f"SELECT '{table}' AS table_name, {key} AS row_id, action FROM judged_{table} WHERE action <> ''"
+    f"""SELECT '{table}' AS table_name, {key} AS row_id, action
+        FROM judged_{table} WHERE action IS NOT NULL"""
     for table, key in KEYS.items()
 )
 

@@ -99,7 +99,8 @@ WITH marked AS (
     FROM marked GROUP BY ALL
 )
 SELECT *, fraud_count / txn_count
-          / nullif(sum(fraud_count) OVER category / sum(txn_count) OVER category, 0) AS category_lift
+          / nullif(sum(fraud_count) OVER category / sum(txn_count) OVER category, 0)
+              AS category_lift
 FROM scores WINDOW category AS (PARTITION BY mcc)
 """
 

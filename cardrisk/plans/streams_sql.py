@@ -30,7 +30,8 @@ WITH paused AS (
     SELECT *, txn_timestamp > lag(txn_timestamp) OVER card + INTERVAL 30 MINUTE AS after_pause
     FROM card_transactions WINDOW card AS (PARTITION BY card_id ORDER BY txn_timestamp)
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY card_id ORDER BY txn_timestamp) AS run
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY card_id ORDER BY txn_timestamp) AS run
     FROM paused
 )
 SELECT card_id, min(txn_timestamp) AS burst_start, max(txn_timestamp) AS burst_end,

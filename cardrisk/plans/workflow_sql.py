@@ -59,8 +59,8 @@ def _outcome(signature: str) -> str:
 CASE WHEN coalesce(decision, '') NOT IN ('CONFIRMED', 'DISMISSED') THEN 'invalid_decision'
      WHEN alert_status IS NULL THEN 'not_found'
      WHEN alert_status <> 'OPEN'
-          OR bool_or(decision IN ('CONFIRMED', 'DISMISSED') AND {signature} IS NOT NULL) OVER earlier
-          THEN 'already_reviewed'
+          OR bool_or(decision IN ('CONFIRMED', 'DISMISSED') AND {signature} IS NOT NULL)
+             OVER earlier THEN 'already_reviewed'
      WHEN {signature} IS NULL THEN 'missing_reviewer' ELSE 'applied' END"""
 
 

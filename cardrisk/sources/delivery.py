@@ -101,7 +101,7 @@ class Delivery:
 
 
 def with_row_no(records: DataFrame) -> DataFrame:
-    """Materialize scanned records with ``row_no``: the file's own column, or else their position."""
+    """Materialize scanned records with ``row_no``: the file's own, or else their position."""
     if "row_no" in records.columns:
         numbered = records.drop(*ORIGIN).withColumn("row_no", F.col("row_no").cast("bigint"))
         return materialize(numbered)
@@ -112,8 +112,9 @@ def write_delivery_file(raw: DataFrame, table: Table, folder: str) -> None:
     """Write a raw table as the file it stands for. ``row_no`` is kept only if it has gaps."""
     size, first, last = raw.agg(F.count("*"), F.min("row_no"), F.max("row_no")).first()
     ordered = raw.orderBy("row_no")
-    is_position = (first, last) == (0, size - 1)
-    write_csv(ordered.drop("row_no") if is_position else ordered, f"{folder}/{FILE_NAMES[table][0]}")
+    if (first, last) == (0, size - 1):
+        ordered = ordered.drop("row_no")
+    write_csv(ordered, f"{folder}/{FILE_NAMES[table][0]}")
 
 
 def _scan(spark: SparkSession, path: str, table: Table, split: bool) -> DataFrame:

@@ -16,7 +16,8 @@ NO_BREAK = "\xa0"
 STATES = ["AV", "AV", "BX", "CY", "av", "AV ", "", "NA", "Italy", "ÖÜ", chr(0x1F600) * 2, None]
 METHODS = [*schema.ENTRY_METHODS * 5, None, "", "chip transaction", "Swipe Transaction "]
 AMOUNTS = ["10.00"] * 6 + ["-10.00", "-10.00", "25.50", "-3.33", "0", "0.01", "9999999999.99"]
-NAMES = ["Shop", " Shop\t", "shop", "", None, "nan", 'The "Mill", Ltd', "a\\", "two\nlines", "c\r\nr"]
+NAMES = ["Shop", " Shop\t", "shop", "", None, "nan"]
+NAMES += ['The "Mill", Ltd', "a\\", "two\nlines", "c\r\nr"]
 STARTS = [
     datetime(1969, 12, 31, 23, 30),
     datetime(2024, 2, 29, 23, 30),
@@ -87,7 +88,7 @@ def awkward_rows(seed):
             "card_brand": "Plain",
             "card_type": rarely(pick(schema.CARD_TYPES), "credit", "Debit "),
             "card_number_masked": rarely("****0000", None, "*****0000"),
-            "expires": rarely("01/2030", None, "01/2030 "),
+            "expires": rarely(pick(["01/2030", "06/2025", "13/2020"]), None, "01/2030 "),
             "has_chip": chance.random() < 0.8,
             "credit_limit": rarely("100", None, "-1"),
         }
@@ -101,11 +102,12 @@ def awkward_rows(seed):
 
     def alert():
         status = pick(["OPEN", "OPEN", "CONFIRMED", "DISMISSED", rarely("OPEN", "open")])
+        busy_night = STARTS[3] + pick(STEPS)
         return {
             "transaction_id": rarely(pick(fraud_ids), 900, 901, 5000, *range(20)),
             "alert_status": status,
             "reviewed_by": rarely(None if status == "OPEN" else "kim", None, "Kim", ""),
-            "reviewed_at": rarely(None if status == "OPEN" else STARTS[3] + pick(STEPS), None, time()),
+            "reviewed_at": rarely(None if status == "OPEN" else busy_night, None, time()),
             "created_at": time(),
         }
 

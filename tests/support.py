@@ -51,7 +51,12 @@ _SOUND_ROW = {
     schema.TRANSACTIONS: _SOUND_TRANSACTION,
     schema.FEED: _SOUND_TRANSACTION,
     schema.ALERTS: {"transaction_id": 1, "alert_status": "OPEN", "created_at": NOON},
-    schema.COMMANDS: {"alert_id": 1, "reviewer": "kim", "decision": "CONFIRMED", "command_ts": NOON},
+    schema.COMMANDS: {
+        "alert_id": 1,
+        "reviewer": "kim",
+        "decision": "CONFIRMED",
+        "command_ts": NOON,
+    },
 }
 
 
@@ -95,6 +100,11 @@ def values(rows, *columns):
     return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
 
 
+def ordered(rows, *columns):
+    """Like ``values``, but sorted. Without column names, all are taken."""
+    return sorted(values(rows, *(columns or rows.columns)))
+
+
 def bag(rows, *columns):
     """Like ``values``, but without regard to order."""
     return Counter(values(rows, *(columns or rows.columns)))

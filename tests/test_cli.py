@@ -5,7 +5,7 @@ import pytest
 from cardrisk.cli import main
 from cardrisk.schema import COMMANDS, FEED
 from cardrisk.sources.store import Snapshot
-from tests.support import frame, values
+from tests.support import frame, ordered
 from tests.test_load import deliver
 
 
@@ -42,7 +42,7 @@ def test_from_delivery_to_archive(spark, run, tmp_path):
     assert "14.50" in run("sql", store, "SELECT sum(total_amount) FROM monthly_fraud_summary")
     assert "cross_state_fraud" in run("publish", store, tmp_path / "reports")
     run("run", "monthly_trend", store, "--output", tmp_path / "trend")
-    assert sorted(values(spark.read.parquet(f"{tmp_path}/trend"), "txn_count")) == [1, 2]
+    assert ordered(spark.read.parquet(f"{tmp_path}/trend"), "txn_count") == [1, 2]
     run("train", store)
     assert "fraud_score" in run("score", store, tmp_path / "feed")
 

@@ -30,7 +30,8 @@ def test_active_cards(spark, data_dir):
 def test_amount_percentiles(spark, data_dir):
     exact = duck(data_dir).sql(
         """SELECT (mcc, is_fraud), list(amount ORDER BY amount)
-           FROM card_transactions JOIN merchants USING (merchant_id) WHERE amount > 0 GROUP BY ALL"""
+           FROM card_transactions JOIN merchants USING (merchant_id)
+           WHERE amount > 0 GROUP BY ALL"""
     )
     groups = dict(exact.fetchall())
     for row in profiles.approx_amount_percentiles(spark, data_dir).collect():

@@ -38,7 +38,7 @@ def test_ratios_sort_exactly_even_where_doubles_tie(spark):
     pairs = [(huge + n + 1, sign * (huge + n)) for n in range(20) for sign in (1, -1)]
     pairs += [(chance.randint(1, 10**20), chance.randint(1, 10**6)) for _ in range(50)]
     rows = spark.createDataFrame(
-        [(n, Decimal(top).scaleb(-2), Decimal(low).scaleb(-2)) for n, (top, low) in enumerate(pairs)],
+        [(n, *(Decimal(cents).scaleb(-2) for cents in pair)) for n, pair in enumerate(pairs)],
         "n int, total decimal(22,2), balance decimal(14,2)",
     )
     ordered = rows.orderBy(ratio_sort_key(F.col("total"), F.col("balance")))

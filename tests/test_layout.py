@@ -15,7 +15,7 @@ from cardrisk.plans import layout, layout_sql
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, CARDS, COMMANDS, FEED, TRANSACTIONS
 from cardrisk.sources.store import Draft, Snapshot, Store
-from tests.support import assert_matches_sql, bag, frame, plan_of, settings, store_with, values
+from tests.support import assert_matches_sql, bag, frame, ordered, plan_of, store_with, values
 
 
 def test_a_time_range_reads_only_its_months(spark, awkward_dir):
@@ -28,9 +28,10 @@ def test_a_time_range_reads_only_its_months(spark, awkward_dir):
 
     span = datetime(2025, 6, 30, 23, 35), datetime(2025, 8, 1)
     part = months.transactions_between(store.snapshot(), *span)
-    assert {Path(name).parent.name[-10:] for name in part.inputFiles()} == {"2025-06-01", "2025-07-01"}
-    times = [time for time in values(loose.transactions, "txn_timestamp") if span[0] <= time < span[1]]
-    assert sorted(values(part, "txn_timestamp")) == sorted(times)
+    read = {Path(name).parent.name for name in part.inputFiles()}
+    assert read == {"txn_month=2025-06-01", "txn_month=2025-07-01"}
+    times = [t for t in values(loose.transactions, "txn_timestamp") if span[0] <= t < span[1]]
+    assert ordered(part, "txn_timestamp") == sorted(times)
     assert bag(months.transactions_between(loose, *span)) == bag(part)
 
 
@@ -64,7 +65,7 @@ def test_retention_survives_a_stop_between_its_two_commits(spark, tmp_path, monk
 
     with live.commit() as draft:
         append_transactions(draft, frame(spark, FEED, {"transaction_id": 4, "is_fraud": True}))
-    assert sorted(values(live.snapshot().alerts, "alert_id", "alert_status")) == [
+    assert ordered(live.snapshot().alerts, "alert_id", "alert_status") == [
         (1, "CONFIRMED"),
         (2, "OPEN"),
         (4, "OPEN"),
@@ -88,7 +89,8 @@ def test_compaction_changes_no_row_and_forces_no_rebuild(spark, tmp_path):
         assert bag(compacted.read(table)) == bag(before.read(table))
 
     with store.commit() as draft:
-        refused = append_transactions(draft, frame(spark, FEED, {"transaction_id": 2}), frequent=True)
+        retry = frame(spark, FEED, {"transaction_id": 2})
+        refused = append_transactions(draft, retry, frequent=True)
         assert values(refused, "outcome") == ["duplicate_id"]
         assert live_views.refresh_summary(draft) == []
         live_views.refresh_alert_details(draft)
@@ -103,7 +105,9 @@ def test_compaction_changes_no_row_and_forces_no_rebuild(spark, tmp_path):
         pytest.param(layout.colocate_by_customer, layout_sql.CUSTOMER_TOTALS, id="customer"),
     ],
 )
-def test_shards_are_totalled_without_a_shuffle(spark, as_if_large, awkward_dir, empty_dir, plan, sql):
+def test_shards_are_totalled_without_a_shuffle(
+    spark, as_if_large, awkward_dir, empty_dir, plan, sql
+):
     totals = plan(spark, awkward_dir)
     assert_matches_sql(totals.drop("shard"), sql, awkward_dir)
     assert set(values(totals, "shard")) == set(range(8))
@@ -111,7 +115,7 @@ def test_shards_are_totalled_without_a_shuffle(spark, as_if_large, awkward_dir,
     assert plan(spark, empty_dir).isEmpty()
 
 
-def test_a_card_lies_in_one_shard_and_is_read_from_it_alone(spark, as_if_large, awkward_dir, tmp_path):
+def test_a_card_is_read_from_its_one_shard_alone(spark, as_if_large, awkward_dir, tmp_path):
     source = Snapshot.open(spark, awkward_dir)
     shards = sharding.colocate_by_card(source, str(tmp_path), prefix="lookup_test", count=5)
     in_file = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c", 1).cast("int")
@@ -125,5 +129,4 @@ def test_a_card_lies_in_one_shard_and_is_read_from_it_alone(spark, as_if_large,
         if int(re.search(r"_([0-9]+)\.c", path.name)[1]) != home:
             # Corrupted on purpose, so that reading any other shard would fail.
             path.write_bytes(bytes(path.stat().st_size))
-    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "false"}):
-        assert bag(shards.rows_of(TRANSACTIONS, 1)) == bag(source.transactions.where("card_id = 1"))
+    assert bag(shards.rows_of(TRANSACTIONS, 1)) == bag(source.transactions.where("card_id = 1"))

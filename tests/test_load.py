@@ -13,7 +13,7 @@ from cardrisk.jobs.load import load_parsed, load_tables, parse_delivery, table_s
 from cardrisk.operators.sampling import Sampling
 from cardrisk.sources.delivery import FILE_NAMES, Delivery
 from cardrisk.sources.store import Store
-from tests.support import bag, frame, store_with, values
+from tests.support import frame, ordered, store_with, values
 
 CARD_NUMBER = "0000987654321234"
 
@@ -70,26 +70,26 @@ def test_a_delivery_becomes_six_tables(spark, store, load, tmp_path):
     stored = store.snapshot()
     assert result.published and result.rejected == 3
     assert result.sizes == dict(table_sizes(stored).collect())
-    assert sorted(bag(stored.transactions)) == [
+    assert ordered(stored.transactions) == [
         (1, 2, 1, datetime(2025, 3, 9, 2, 30), Decimal(10), "Chip Transaction", False, False),
         (4, 1, 1, datetime(2025, 3, 10, 4), Decimal("-5.5"), None, True, True),
     ]
-    assert list(bag(stored.alerts)) == [(1, 4, "OPEN", None, None, datetime(2025, 3, 10, 4))]
-    assert sorted(values(stored.merchants, "merchant_id", "merchant_name", "mcc")) == [
+    assert ordered(stored.alerts) == [(1, 4, "OPEN", None, None, datetime(2025, 3, 10, 4))]
+    assert ordered(stored.merchants, "merchant_id", "merchant_name", "mcc") == [
         (1, "Shop", 5411),
         (2, "Only Rejected", 9999),
         (3, "Unknown Merchant", 1234),
     ]
-    assert sorted(bag(stored.categories)) == [
+    assert ordered(stored.categories) == [
         (1234, "MCC 1234"),
         (5411, "Grocery Stores/Supermarkets"),
         (9999, "MCC 9999"),
     ]
-    assert sorted(bag(stored.cards)) == [
+    assert ordered(stored.cards) == [
         (1, 1, 0, "Plain", "Debit", "****1234", "01/2030", True, Decimal(900)),
         (2, 0, 0, "Unknown", "Credit", "****12", None, False, None),
     ]
-    assert sorted(values(stored.cardholders, "customer_id", "city", "state", "zipcode")) == [
+    assert ordered(stored.cardholders, "customer_id", "city", "state", "zipcode") == [
         (0, "Two\nLines", "NA", "00501"),
         (1, None, None, None),
     ]
@@ -116,8 +116,8 @@ def test_a_refused_reload_names_the_rule_and_keeps_the_store(store, load):
 
 def test_real_customers_stay_when_only_the_cards_file_is_absent(load):
     result = load({table: FILES[table] for table in (schema.RAW_USERS, schema.RAW_TRANSACTIONS)})
-    assert sorted(values(result.built.cardholders, "customer_id", "state")) == [(0, "NA"), (1, None)]
-    assert sorted(values(result.built.cards, "card_id", "customer_id")) == [(1, 0), (2, 7), (3, 1)]
+    assert ordered(result.built.cardholders, "customer_id", "state") == [(0, "NA"), (1, None)]
+    assert ordered(result.built.cards, "card_id", "customer_id") == [(1, 0), (2, 7), (3, 1)]
     assert result.refusals == {("cards", "reference customer_id"): 1}
 
 
@@ -125,7 +125,7 @@ def test_a_head_sample_of_a_file_without_errors(store, load):
     without_errors = TRANSACTIONS.replace("Errors?", "Remarks")
     load({schema.RAW_TRANSACTIONS: without_errors}, Sampling(size=4, method="head"))
     stored = store.snapshot()
-    assert sorted(values(stored.transactions, "transaction_id", "error_flag")) == [
+    assert ordered(stored.transactions, "transaction_id", "error_flag") == [
         (n, False) for n in (1, 2, 4)
     ]
     assert stored.merchants.count() == 2
@@ -144,14 +144,15 @@ def test_without_reset_the_store_must_exist(spark, store):
 def test_without_reset_stored_rows_are_parents_and_hold_their_keys(spark, tmp_path):
     store = store_with(spark, tmp_path, [{"is_fraud": True}], [{"alert_id": 40}])
 
-    def offer(transaction_id):
-        rows = frame(spark, schema.TRANSACTIONS, {"transaction_id": transaction_id, "is_fraud": True})
-        return load_tables(store, {schema.TRANSACTIONS: rows})
+    def offer(table, key):
+        return load_tables(store, {table: frame(spark, table, {table.key: key, "is_fraud": True})})
 
-    assert offer(1).refusals == {("card_transactions", "unique transaction_id"): 1}
-    assert offer(2).published
-    assert sorted(values(store.snapshot().alerts, "alert_id", "transaction_id")) == [(40, 1), (41, 2)]
-    assert load_tables(store, {schema.CATEGORIES: frame(spark, schema.CATEGORIES, {"mcc": 2})}).published
+    assert offer(schema.TRANSACTIONS, 1).refusals == {
+        ("card_transactions", "unique transaction_id"): 1
+    }
+    assert offer(schema.TRANSACTIONS, 2).published
+    assert ordered(store.snapshot().alerts, "alert_id", "transaction_id") == [(40, 1), (41, 2)]
+    assert offer(schema.CATEGORIES, 2).published
 
 
 def test_reset_replaces_everything(spark, tmp_path):

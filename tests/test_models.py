@@ -87,7 +87,8 @@ def test_triage_is_undecided_without_both_decisions(spark):
 @pytest.mark.parametrize("size", ["small_dir", "medium_dir"])
 def test_segments_are_tight_and_settled(spark, request, size):
     customers = models.customer_segments(spark, request.getfixturevalue(size))
-    table = np.array(values(customers, F.ln("purchases"), F.ln("mean_amount"), "online_share", "segment"))
+    axes = F.ln("purchases"), F.ln("mean_amount"), "online_share"
+    table = np.array(values(customers, *axes, "segment"))
     points, labels = table[:, :3], table[:, 3].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == {0, 1, 2, 3}
@@ -100,8 +101,9 @@ def test_segments_are_tight_and_settled(spark, request, size):
 
 @pytest.mark.parametrize(("amounts", "groups"), [([7, 7, 7], 1), ([7, 7, 900], 2)])
 def test_equal_customers_share_a_segment(spark, amounts, groups):
+    purchases = ({"card_id": n, "amount": amount} for n, amount in enumerate(amounts, 1))
     found = segments.customer_segments(
-        frame(spark, TRANSACTIONS, *({"card_id": n, "amount": a} for n, a in enumerate(amounts, 1))),
+        frame(spark, TRANSACTIONS, *purchases),
         frame(spark, CARDS, *({"customer_id": n} for n in (1, 2, 3))),
         frame(spark, CARDHOLDERS, {}, {}, {}),
     )

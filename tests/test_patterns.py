@@ -10,7 +10,7 @@ from cardrisk.operators.bursts import card_bursts
 from cardrisk.operators.network import connected_components, fraud_rings, fraud_risk_propagation
 from cardrisk.operators.velocity import card_velocity
 from cardrisk.schema import ALERTS, MERCHANTS, TRANSACTIONS
-from tests.support import NOON, after, frame, values
+from tests.support import NOON, after, frame, ordered, values
 
 
 def at(minutes, micros=0, **changes):
@@ -25,7 +25,7 @@ def test_exactly_five_minutes_is_still_a_double_charge(spark):
 
 def test_a_flood_of_copies_forms_one_chain_across_tasks(spark, as_if_large):
     found = patterns.double_charges(frame(spark, TRANSACTIONS, *[{}] * 200))
-    assert sorted(values(found, "transaction_id", "previous_transaction_id")) == [
+    assert ordered(found, "transaction_id", "previous_transaction_id") == [
         (n + 1, n) for n in range(1, 200)
     ]
 
@@ -33,7 +33,8 @@ def test_a_flood_of_copies_forms_one_chain_across_tasks(spark, as_if_large):
 def test_online_purchases_do_not_hide_a_change_of_state(spark):
     online = at(10, merchant_id=2, use_chip="Online Transaction")
     rows = frame(spark, TRANSACTIONS, at(0), online, at(60, merchant_id=2), at(120, 1))
-    found = patterns.rapid_state_changes(rows, frame(spark, MERCHANTS, {}, {"merchant_state": "BX"}))
+    merchants = frame(spark, MERCHANTS, {}, {"merchant_state": "BX"})
+    found = patterns.rapid_state_changes(rows, merchants)
     assert values(found, "transaction_id", "previous_transaction_id") == [(3, 1)]
 
 
@@ -41,7 +42,7 @@ def test_a_refund_prefers_an_older_purchase_of_its_own_amount(spark):
     purchases = [at(0, amount=7), at(5, amount=9)]
     refunds = [at(9, amount=-7), at(5, amount=-1, transaction_id=0), at(-1, amount=-7)]
     matches = patterns.match_refunds(frame(spark, TRANSACTIONS, *purchases, *refunds))
-    assert sorted(values(matches, "refund_id", "match_kind", "purchase_id")) == [
+    assert ordered(matches, "refund_id", "match_kind", "purchase_id") == [
         (0, "other_amount", 2),
         (3, "same_amount", 1),
         (5, "none", None),
@@ -75,7 +76,7 @@ def test_the_velocity_of_a_hot_card_equals_brute_force(spark, as_if_large, days)
 
 def test_exactly_thirty_minutes_continues_a_burst(spark):
     rows = frame(spark, TRANSACTIONS, at(0), at(30, amount=-1), at(60), at(90, 1), at(91))
-    assert [tuple(row) for row in card_bursts(rows).collect()] == [(1, NOON, after(hours=1), 3, 19, 0)]
+    assert ordered(card_bursts(rows)) == [(1, NOON, after(hours=1), 3, 19, 0)]
 
 
 def test_long_chains_are_components(spark):
@@ -94,7 +95,7 @@ def test_a_card_and_a_merchant_with_one_number_are_different_things(spark):
     links = [(1, 2), (2, 3), (3, 3), (3, 3)]
     fraud = ({"card_id": card, "merchant_id": shop, "is_fraud": True} for card, shop in links)
     rings = fraud_rings(frame(spark, TRANSACTIONS, *fraud, {"card_id": 1, "merchant_id": 3}))
-    assert sorted(values(rings, "card_id", "ring_id", "ring_merchants", "ring_txns")) == [
+    assert ordered(rings, "card_id", "ring_id", "ring_merchants", "ring_txns") == [
         (1, 1, 1, 1),
         (2, 2, 1, 3),
         (3, 2, 1, 3),

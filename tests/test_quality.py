@@ -12,7 +12,7 @@ from cardrisk.jobs.audit import quarantine_and_repair, quarantine_of, validate_s
 from cardrisk.operators.quality import check_rows, check_unique, conform, find_breaches
 from cardrisk.plans.trial import trial_store
 from cardrisk.sources.store import Snapshot
-from tests.support import NOON, bag, frame, values
+from tests.support import NOON, bag, frame, ordered, values
 
 
 def test_only_omitted_columns_take_defaults(spark):
@@ -32,19 +32,19 @@ def test_a_required_column_without_default_must_be_there(spark):
 
 def test_ranges_include_their_ends_and_null_passes(spark):
     ages = frame(spark, schema.CARDHOLDERS, *({"current_age": n} for n in (None, 17, 18, 120, 121)))
-    assert sorted(values(check_rows({schema.CARDHOLDERS: ages}), "row_id")) == [2, 5]
+    assert ordered(check_rows({schema.CARDHOLDERS: ages}), "row_id") == [2, 5]
 
 
 def test_a_null_in_a_required_column_is_reported_under_its_name(spark):
     rows = frame(spark, schema.TRANSACTIONS, {"amount": None, "card_id": None, "use_chip": None})
-    assert sorted(values(check_rows({schema.TRANSACTIONS: rows}), "rule")) == ["amount", "card_id"]
+    assert ordered(check_rows({schema.TRANSACTIONS: rows}), "rule") == ["amount", "card_id"]
 
 
 def test_only_the_strict_rules_mind_signed_open_alerts_and_blank_names(spark):
     blank = {"alert_status": "CONFIRMED", "reviewed_by": " ", "reviewed_at": NOON}
     alerts = frame(spark, schema.ALERTS, {}, {"reviewed_by": "kim"}, blank)
     assert check_rows({schema.ALERTS: alerts}).isEmpty()
-    assert sorted(values(check_rows({schema.STRICT_ALERTS: alerts}), "row_id", "rule")) == [
+    assert ordered(check_rows({schema.STRICT_ALERTS: alerts}), "row_id", "rule") == [
         (2, "unreviewed"),
         (3, "reviewed_by"),
     ]

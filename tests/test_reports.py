@@ -13,7 +13,7 @@ from cardrisk.plans import investigation as investigation_plans
 from cardrisk.plans import reports
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, CATEGORIES, MERCHANTS, TRANSACTIONS
 from cardrisk.sources.store import Snapshot, Store
-from tests.support import NOON, after, bag, frame, values
+from tests.support import NOON, after, bag, frame, ordered, values
 
 
 @pytest.fixture
@@ -60,19 +60,20 @@ def test_codes_with_one_description_share_their_refunds(rows):
         rows(MERCHANTS, {}, {"mcc": 2}),
         rows(CATEGORIES, {}, {}),
     )
-    assert list(bag(report)) == [("Groceries", 2, 0, -3, None, 100)]
+    assert ordered(report) == [("Groceries", 2, 0, -3, None, 100)]
 
 
 def test_hours_to_review_are_fractional(rows):
     alerts = rows(ALERTS, {}, {"alert_status": "CONFIRMED", "reviewed_at": after(minutes=90)})
     report = workload.alert_workflow_report(alerts, rows(TRANSACTIONS, {}))
-    assert values(report, "alert_status", "avg_hours_to_review") == [("CONFIRMED", 1.5), ("OPEN", None)]
+    hours = values(report, "alert_status", "avg_hours_to_review")
+    assert hours == [("CONFIRMED", 1.5), ("OPEN", None)]
 
 
 def test_a_null_entry_method_is_a_channel(rows):
     transactions = rows(TRANSACTIONS, *({"amount": a, "use_chip": None} for a in ("1.00", "1.01")))
     report = customers.card_channel_risk(transactions, rows(CARDS, {}))
-    assert list(bag(report)) == [("Credit", None, 2, 0, 0, Decimal("1.01"), None)]
+    assert ordered(report) == [("Credit", None, 2, 0, 0, Decimal("1.01"), None)]
 
 
 def test_a_customer_without_income_heads_the_top_decile(rows):
@@ -82,7 +83,8 @@ def test_a_customer_without_income_heads_the_top_decile(rows):
         rows(CARDS, *({"customer_id": n} for n in ids)),
         rows(CARDHOLDERS, *({"yearly_income": 0 if n == 4 else 3} for n in ids)),
     )
-    assert values(report, "customer_id", "spend_income_ratio") == [(4, None), (11, Decimal("3.6667"))]
+    ratios = values(report, "customer_id", "spend_income_ratio")
+    assert ratios == [(4, None), (11, Decimal("3.6667"))]
 
 
 def test_a_state_pair_needs_two_known_states_and_three_rows(rows):
@@ -97,7 +99,7 @@ def test_a_state_pair_needs_two_known_states_and_three_rows(rows):
 
 
 def test_an_empty_portfolio_is_one_row_of_zeros(rows):
-    assert list(bag(dashboard.portfolio_kpis(rows(TRANSACTIONS), rows(ALERTS)))) == [(0,) * 5]
+    assert ordered(dashboard.portfolio_kpis(rows(TRANSACTIONS), rows(ALERTS))) == [(0,) * 5]
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -124,7 +126,7 @@ def test_tables_and_summary_can_be_queried_by_name(spark, small_dir):
     assert len(set(counts.first())) == 1
 
 
-def test_an_export_keeps_nulls_and_cents_and_replaces_the_last(spark, small_dir, awkward_dir, tmp_path):
+def test_an_export_loses_nothing_and_replaces_the_last(spark, small_dir, awkward_dir, tmp_path):
     target = Store(spark, str(tmp_path))
     publish.export_summary_json(Snapshot.open(spark, small_dir), target)
     source = Snapshot.open(spark, awkward_dir)
@@ -138,7 +140,8 @@ def test_a_second_report_pack_replaces_the_first(spark, small_dir, empty_dir, tm
     target = Store(spark, str(tmp_path))
     source = Snapshot.open(spark, small_dir)
     publish.publish_report_pack(source, target)
-    assert bag(publish.read_report(target, "spend_spikes")) == bag(reports.spend_spikes(spark, small_dir))
+    spikes = reports.spend_spikes(spark, small_dir)
+    assert bag(publish.read_report(target, "spend_spikes")) == bag(spikes)
     publish.publish_report_pack(Snapshot.open(spark, empty_dir), target)
     for name, report in publish.REPORTS.items():
         published = publish.read_report(target, name)

@@ -2,12 +2,13 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
 from cardrisk.operators.sampling import Sampling, sample_head
 from cardrisk.plans import ingest_sql, loads
-from tests.support import duck, values
+from tests.support import duck, ordered
 
 
 def lines(spark, size):
@@ -15,7 +16,7 @@ def lines(spark, size):
 
 
 def drawn(sample):
-    return sorted(values(sample, "row_no"))
+    return ordered(sample, "row_no")
 
 
 @pytest.mark.parametrize("size", [0, 1, 137, 450, 600, 700])
@@ -32,7 +33,7 @@ def test_a_random_sample_is_trimmed_to_size_and_repeatable(spark):
     sample = drawn(sampling.apply(lines(spark, 20_000)))
     assert len(set(sample)) == 1000
     assert sample == drawn(sampling.apply(lines(spark, 20_000).repartition(5)))
-    assert sample != drawn(Sampling(1000, seed=1, estimated_lines=20_000).apply(lines(spark, 20_000)))
+    assert sample != drawn(replace(sampling, seed=1).apply(lines(spark, 20_000)))
 
 
 def test_a_random_sample_covers_the_file_evenly(spark):
@@ -49,7 +50,8 @@ def test_an_empty_draw_falls_back_on_the_head(spark):
 
 def test_a_sampled_load_numbers_its_lines_anew_and_judges_them_as_a_full_one(spark, medium_dir):
     sample = loads.load_sampled_files(spark, medium_dir).orderBy("row_no").collect()
-    full = dict(duck(medium_dir).sql(f"FROM ({ingest_sql.BUILD_TRANSACTIONS}) SELECT #1, #5").fetchall())
+    accepted = f"SELECT transaction_id, amount FROM ({ingest_sql.BUILD_TRANSACTIONS})"
+    full = dict(duck(medium_dir).sql(accepted).fetchall())
     assert 150 < len(sample) < 290
     assert [line.transaction_id for line in sample] == list(range(1, len(sample) + 1))
     for line in sample:

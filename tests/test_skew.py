@@ -64,7 +64,7 @@ def test_subtotals_before_a_join_change_no_sum(as_if_large, skewed, labels):
     assert bag(summed) == bag(plain.toDF("label", "n", "time"))
 
 
-def test_a_repeated_lookup_shuffles_its_rows_once_and_frees_them(spark, as_if_large, skewed, labels):
+def test_a_repeated_lookup_caches_its_rows_and_frees_them(spark, as_if_large, skewed, labels):
     cached_before = spark.sparkContext._jsc.getPersistentRDDs().size()
     with joins.repeated_lookup(skewed, "key", "transaction_id") as look_up:
         assert bag(look_up(labels)) == bag(skewed.join(labels, "key"))

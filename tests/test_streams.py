@@ -18,7 +18,7 @@ from cardrisk.sources.store import Draft, Store
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import feeds
 from cardrisk.streaming.inbox import read_inbox, replay
-from tests.support import NOON, after, assert_matches_sql, frame, store_with, values
+from tests.support import NOON, after, assert_matches_sql, frame, ordered, store_with, values
 
 
 def drain(writer):
@@ -33,7 +33,8 @@ def fraud(transaction_id, **changes):
 def test_a_batch_that_is_replayed_counts_once(spark, tmp_path, monkeypatch, fails):
     store, inbox = store_with(spark, tmp_path / "store"), str(tmp_path / "inbox")
     frame(spark, FEED, fraud(1), fraud(2, amount=0)).write.parquet(f"{inbox}/first")
-    writer = feeds.ingest_transactions(read_inbox(spark, inbox, FEED), store, [live_views.refresh_all])
+    feed = read_inbox(spark, inbox, FEED)
+    writer = feeds.ingest_transactions(feed, store, [live_views.refresh_all])
     publish = Draft.publish
 
     def failing(draft):
@@ -60,7 +61,7 @@ def test_a_store_started_from_another_does_not_skip_its_own_first_batch(spark, t
         store = Store.create(spark, f"{tmp_path}/store{n}", store.snapshot())
         frame(spark, FEED, fraud(n)).write.parquet(f"{tmp_path}/inbox{n}")
         drain(feeds.ingest_transactions(read_inbox(spark, f"{tmp_path}/inbox{n}", FEED), store))
-    assert sorted(values(store.snapshot().alerts, "alert_id", "transaction_id")) == [(1, 1), (2, 2)]
+    assert ordered(store.snapshot().alerts, "alert_id", "transaction_id") == [(1, 1), (2, 2)]
 
 
 def test_both_streams_can_run_on_one_store_at_once(spark, tmp_path):
@@ -91,7 +92,8 @@ def test_results_do_not_depend_on_where_batches_fall(spark, awkward_dir, batches
         (COMMANDS, "command_ts", feeds.ingest_reviews),
         (FEED, "arrival_no", feeds.ingest_transactions),
     ):
-        replay(read_table(spark, awkward_dir, table), table, order, partial(job, store=store), batches)
+        recorded = read_table(spark, awkward_dir, table)
+        replay(recorded, table, order, partial(job, store=store), batches)
     added = store.snapshot().since(before)
     assert store.version() > batches + 1
     assert_matches_sql(added.read(REVIEWS), streams_sql.STREAM_REVIEWS, awkward_dir)
@@ -115,7 +117,7 @@ def test_later_batches_read_no_history_and_rewrite_only_their_months(spark, tmp_
     assert batch(fraud(1), fraud(4, txn_timestamp=after(days=-365))) == ["2024-01-01"]
 
     stored = store.snapshot()
-    assert sorted(values(stored.read(MONTHLY_SUMMARY), "month", "txn_count", "fraud_pct")) == [
+    assert ordered(stored.read(MONTHLY_SUMMARY), "month", "txn_count", "fraud_pct") == [
         (date(2024, 1, 1), 2, 50),
         (date(2025, 1, 1), 2, 50),
     ]
@@ -140,7 +142,8 @@ def test_a_late_row_joins_two_runs_and_supersedes_them(spark):
         rows = frame(spark, TRANSACTIONS, *({"txn_timestamp": after(minutes=n)} for n in minutes))
         with store.commit() as draft:
             runs.update_runs(draft, rows)
-        return values(runs.current_bursts(store.snapshot()), "burst_start", "burst_end", "txn_count")
+        bursts = runs.current_bursts(store.snapshot())
+        return values(bursts, "burst_start", "burst_end", "txn_count")
 
     assert bursts_after(0, 60, 70, 80, 5000) == [(after(minutes=60), after(minutes=80), 3)]
     assert bursts_after(30) == [(NOON, after(minutes=80), 5)]

@@ -7,7 +7,7 @@ from cardrisk.jobs.append import REFUSED, append_transactions, expand_transactio
 from cardrisk.jobs.audit import validate_store
 from cardrisk.operators.alerts import judge_commands, review_outcomes
 from cardrisk.schema import ALERTS, COMMANDS, FEED
-from tests.support import NOON, after, bag, frame, store_with, values
+from tests.support import NOON, after, bag, frame, ordered, store_with, values
 
 
 def commit(store, job, *args, **options):
@@ -35,9 +35,10 @@ def test_each_insert_succeeds_or_fails_alone_and_only_once(spark, tmp_path, freq
     feed = frame(spark, FEED, *inserts.values(), *good, {"transaction_id": 3, "is_fraud": True})
     first = commit(store, append_transactions, feed.union(feed), frequent)
 
-    assert sorted(values(first.transactions, "transaction_id")) == [1, 2, 3, 4]
-    assert values(first.read(REFUSED).orderBy("arrival_no"), "outcome") == [*inserts, "duplicate_id"]
-    assert sorted(values(first.alerts, "alert_id", "transaction_id", "created_at")) == [
+    assert ordered(first.transactions, "transaction_id") == [1, 2, 3, 4]
+    refused = first.read(REFUSED).orderBy("arrival_no")
+    assert values(refused, "outcome") == [*inserts, "duplicate_id"]
+    assert ordered(first.alerts, "alert_id", "transaction_id", "created_at") == [
         (7, 1, NOON),
         (8, 4, after(days=-400)),
         (9, 2, NOON),
@@ -63,7 +64,7 @@ def test_an_alert_is_reviewed_once_and_for_good(spark, tmp_path):
         {"decision": "confirmed"},
     )
     first = commit(store, apply_reviews, commands)
-    assert list(bag(first.alerts)) == [(1, 1, "DISMISSED", "lee", after(hours=1), NOON)]
+    assert ordered(first.alerts) == [(1, 1, "DISMISSED", "lee", after(hours=1), NOON)]
     assert values(first.transactions, "is_fraud") == [True]
     assert values(first.read(COMMAND_LOG).orderBy("command_id"), "outcome") == [
         "already_reviewed",
@@ -76,7 +77,8 @@ def test_an_alert_is_reviewed_once_and_for_good(spark, tmp_path):
 
 
 def test_the_form_signs_for_an_analyst_who_gives_no_name(spark):
-    commands = frame(spark, COMMANDS, {"reviewer": None}, {}, {"alert_id": None}, {"decision": None})
+    requests = {"reviewer": None}, {}, {"alert_id": None}, {"decision": None}
+    commands = frame(spark, COMMANDS, *requests)
     outcomes = review_outcomes(frame(spark, ALERTS, {}), commands).orderBy("command_id")
     assert values(outcomes, "outcome", "form_outcome") == [
         ("missing_reviewer", "applied"),
@@ -89,7 +91,8 @@ def test_the_form_signs_for_an_analyst_who_gives_no_name(spark):
 @pytest.mark.parametrize(("strict", "outcome"), [(False, "applied"), (True, "missing_reviewer")])
 def test_a_blank_name_passes_unless_strict(spark, strict, outcome):
     commands = frame(spark, COMMANDS, {"reviewer": " "})
-    assert values(judge_commands(frame(spark, ALERTS, {}), commands, strict), "outcome") == [outcome]
+    judged = judge_commands(frame(spark, ALERTS, {}), commands, strict)
+    assert values(judged, "outcome") == [outcome]
 
 
 def test_copies_are_shifted_and_open_alerts_after_the_stored_ones(spark, tmp_path):
@@ -97,7 +100,7 @@ def test_copies_are_shifted_and_open_alerts_after_the_stored_ones(spark, tmp_pat
     store = store_with(spark, tmp_path, rows, [{"alert_id": 5, "transaction_id": 10}])
     assert commit(store, expand_transactions, 2).tables == store.snapshot(version=1).tables
     grown = commit(store, expand_transactions, 5)
-    assert sorted(values(grown.transactions, "transaction_id", "txn_timestamp"))[2:] == [
+    assert ordered(grown.transactions, "transaction_id", "txn_timestamp")[2:] == [
         (20 + k, after(days=k, minutes=k)) for k in (1, 2, 3)
     ]
-    assert sorted(values(grown.alerts, "alert_id", "transaction_id")) == [(5, 10), (6, 21), (7, 23)]
+    assert ordered(grown.alerts, "alert_id", "transaction_id") == [(5, 10), (6, 21), (7, 23)]
