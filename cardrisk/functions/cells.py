@@ -125,9 +125,9 @@ def _integer_part(numeral: Column) -> tuple[Column, Column]:
     """
     sign, before, after, exponent = (F.regexp_extract(numeral, _NUMBER, n) for n in (1, 2, 3, 4))
     zero = F.lit("0")
-    digits = F.ltrim(F.concat(before, after), zero)
+    digits = F.regexp_replace(F.concat(before, after), "^0+", "")
     shift = F.when(exponent == "", 0).otherwise(exponent.cast("double"))
     point = F.length(digits) - F.length(after) + shift
     width = F.least(F.greatest(point, F.lit(0)), F.lit(_TOO_MANY_DIGITS)).cast("int")
-    is_whole = F.length(F.rtrim(digits, zero)) <= width
+    is_whole = F.length(F.btrim(digits, zero)) <= width
     return F.concat(sign, zero, F.rpad(digits, width, zero)), is_whole

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.jobs.alerts import open_alerts
+from cardrisk.jobs.derived import catch_up
 from cardrisk.jobs.reruns import is_first_sight
 from cardrisk.operators.admission import ACCEPTED, judge_feed
 from cardrisk.operators.expansion import shifted_copies
@@ -54,7 +55,7 @@ def expand_transactions(draft: Draft, target: int) -> None:
 
 
 def _list_taken_ids(draft: Draft) -> DataFrame:
-    unlisted = draft.catch_up(TAKEN_IDS, growing=[TRANSACTIONS])
+    unlisted = catch_up(draft, TAKEN_IDS, growing=[TRANSACTIONS])
     if unlisted.folders(TRANSACTIONS):
         draft.append(TAKEN_IDS, pack(id_blocks(unlisted.transactions)))
     return draft.read(TAKEN_IDS)

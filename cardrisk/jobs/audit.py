@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
 from cardrisk.jobs.alerts import last_alert_id, open_alerts
+from cardrisk.jobs.derived import start_over
 from cardrisk.jobs.live_views import ALERT_DETAILS
 from cardrisk.operators import reconcile
 from cardrisk.operators.joins import union_all
@@ -56,6 +57,7 @@ def quarantine_and_repair(draft: Draft) -> DataFrame:
     Returns what was done, as ``table_name, row_id, action``. A sound table keeps its files.
     """
     before = draft.copy()
+    # Noted before alerts are set aside, so that their ids aren't given out again.
     last_alert_id(draft)
     pending = list(STORED_TABLES)
     while pending:
@@ -68,7 +70,7 @@ def quarantine_and_repair(draft: Draft) -> DataFrame:
     set_aside, opened = cleaned.since(before), draft.since(cleaned)
     if opened.folders(ALERTS):
         # These alerts come later than their transactions, which a plain refresh wouldn't find.
-        draft.start_over(ALERT_DETAILS)
+        start_over(draft, ALERT_DETAILS)
     actions = [
         _actions(table, set_aside.read(quarantine_of(table)), F.col("reason"))
         for table in STORED_TABLES

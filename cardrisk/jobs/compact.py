@@ -6,6 +6,7 @@ from functools import partial
 
 from cardrisk.jobs.alerts import COMMAND_LOG
 from cardrisk.jobs.append import REFUSED, TAKEN_IDS
+from cardrisk.jobs.derived import swap_folders
 from cardrisk.jobs.live_views import ALERT_DETAILS
 from cardrisk.jobs.months import arrange_by_month
 from cardrisk.jobs.runs import RUN_CHANGES, live_changes
@@ -30,6 +31,7 @@ def compact(draft: Draft) -> None:
 
 
 def _rewrite(draft: Draft, table: Table) -> None:
+    """Logs stay in the order of their ids, so that a lookup of recent ones skips the old files."""
     rows = draft.read(table)
-    merged = _CONDENSE[table](rows) if table in _CONDENSE else rows.hint("rebalance", table.key)
-    draft.swap_folders(table, draft.folders(table), [draft.write(table, merged)])
+    merged = _CONDENSE[table](rows) if table in _CONDENSE else rows.orderBy(table.key)
+    swap_folders(draft, table, draft.folders(table), [draft.write(table, merged)])

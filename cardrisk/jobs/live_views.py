@@ -11,6 +11,7 @@ from itertools import chain
 
 from pyspark.sql import functions as F
 
+from cardrisk.jobs.derived import catch_up
 from cardrisk.jobs.months import MONTH_PARTITION
 from cardrisk.operators import dashboard, summary
 from cardrisk.operators.summary import MONTHLY_SUMMARY
@@ -46,7 +47,7 @@ KPIS = Table(
 
 def refresh_summary(draft: Draft) -> list[str]:
     """Bring the stored monthly summary up to date, and return the months that were rewritten."""
-    fresh = draft.catch_up(MONTHLY_SUMMARY, growing=[TRANSACTIONS], fixed=[MERCHANTS])
+    fresh = catch_up(draft, MONTHLY_SUMMARY, growing=[TRANSACTIONS], fixed=[MERCHANTS])
     if not fresh.folders(TRANSACTIONS):
         return []
     months = partitions(draft.folders(MONTHLY_SUMMARY), MONTH_PARTITION)
@@ -66,7 +67,7 @@ def refresh_latest_summary(draft: Draft) -> None:
 
 def refresh_alert_details(draft: Draft) -> None:
     """Store what analysts see beside each new alert. It was committed with its transaction."""
-    fresh = draft.catch_up(ALERT_DETAILS, [ALERTS, TRANSACTIONS], fixed=[MERCHANTS, CARDS])
+    fresh = catch_up(draft, ALERT_DETAILS, [ALERTS, TRANSACTIONS], fixed=[MERCHANTS, CARDS])
     if fresh.folders(ALERTS):
         details = dashboard.alert_details(
             fresh.alerts, fresh.transactions, draft.merchants, draft.cards
@@ -86,7 +87,7 @@ def refresh_all(draft: Draft) -> None:
 
 
 def _refresh_kpis(draft: Draft) -> None:
-    fresh = draft.catch_up(KPIS, growing=[TRANSACTIONS])
+    fresh = catch_up(draft, KPIS, growing=[TRANSACTIONS])
     figures = dashboard.portfolio_kpis(fresh.transactions, draft.alerts, earlier=draft.read(KPIS))
     draft.replace(KPIS, figures)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import moment, month_of
 from cardrisk.jobs.alerts import last_alert_id
+from cardrisk.jobs.derived import swap_folders
 from cardrisk.operators.joins import mark_known, narrowed
 from cardrisk.schema import ALERTS, ARRIVED_TRANSACTIONS, REVIEWS, TRANSACTIONS
 from cardrisk.session import run_together
@@ -40,7 +41,7 @@ def arrange_by_month(draft: Draft) -> None:
             .hint("rebalance", MONTH_PARTITION)
             .sortWithinPartitions(MONTH_PARTITION, "card_id")
         )
-        draft.swap_folders(TRANSACTIONS, loose, _write_months(draft, arranged))
+        swap_folders(draft, TRANSACTIONS, loose, _write_months(draft, arranged))
 
 
 def transactions_between(snapshot: Snapshot, start: datetime, end: datetime) -> DataFrame:
@@ -77,6 +78,7 @@ def _move_months(draft: Draft, archive: Store, old: list[date]) -> None:
     transactions = draft.read_folders(ARRIVED_TRANSACTIONS, leaving)
     alerted = narrowed(transactions.select("transaction_id"), draft.alerts, "transaction_id")
     alerts = materialize(mark_known(draft.alerts, alerted, "transaction_id", "is_old", "alert_id"))
+    # Noted before alerts leave, so that their ids aren't given out again.
     last_alert_id(draft)
     with archive.commit(reset=not archive.exists()) as shelf:
         run_together(

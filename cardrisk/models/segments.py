@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,10 +13,13 @@ from cardrisk.functions.exact import percent
 from cardrisk.operators.joins import sum_by
 from cardrisk.operators.measures import is_purchase, one_if, one_if_fraud
 from cardrisk.schema import ONLINE_METHOD
+from cardrisk.session import run_together
 from cardrisk.sources.scratch import materialize
 
 # Below this, a spread is only the rounding noise of equal values.
 _NO_SPREAD = 1e-12
+# K-means can settle in a poor division, so the tightest of several starts is kept.
+_STARTS = 3
 
 
 def customer_segments(
@@ -43,8 +48,13 @@ def customer_segments(
     if point is None:
         return usage.withColumn("segment", F.lit(0))
     points = usage.withColumn("features", point)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    starts = (
+        KMeans(k=k, seed=seed + n, maxIter=50, tol=0.01, predictionCol="segment")
+        for n in range(_STARTS)
+    )
+    models = run_together(usage.sparkSession, *(partial(start.fit, points) for start in starts))
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost, 6))
+    return tightest.transform(points).drop("features")
 
 
 def segment_report(segments: DataFrame) -> DataFrame:

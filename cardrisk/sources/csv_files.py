@@ -114,7 +114,7 @@ def _split_records(spark: SparkSession, path: str) -> DataFrame:
         .select(*ORIGIN, "value")
         .union(rejoined.select(*ORIGIN, "value"))
         .where((F.col(SPLIT) > 0) | (F.col(PLACE) > 1))
-        .withColumn("value", F.rtrim(line, F.lit("\r")))
+        .withColumn("value", F.regexp_replace(line, r"\r\z", ""))
     )
 
 

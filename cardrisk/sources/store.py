@@ -8,12 +8,14 @@ step that readers can see. A job that is refused or stopped before that step has
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +26,25 @@ from cardrisk.schema import Table
 from cardrisk.sources.files import Files
 from cardrisk.sources.tables import table_path
 
-# The note that lists, for each derived table, the source folders that it has absorbed.
-_ABSORBED = "absorbed"
+Folders = dict[str, list[str]]
+
+_WRITTEN_FOLDER = re.compile(r"/v[0-9]+-[0-9a-f]{12}$")
 
 _write_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 class Snapshot:
-    """All tables of a store as they stood at one moment."""
+    """All tables of a store as they stood at one moment.
+
+    Attributes:
+        tables: The folders of each table, by its name.
+        notes: Small values that jobs publish with the data, such as a stream's last batch.
+    """
 
-    def __init__(self, spark: SparkSession, tables: dict[str, list[str]], notes: dict):
+    def __init__(self, spark: SparkSession, tables: Folders, notes: dict | None = None):
         self.spark = spark
         self.tables = tables
-        self.notes = notes
+        self.notes = notes or {}
 
     @staticmethod
     def open(spark: SparkSession, location: str) -> Snapshot:
@@ -45,7 +53,7 @@ class Snapshot:
         if store.exists():
             return store.snapshot()
         tables = {table.name: [table_path(store.root, table)] for table in schema.STORED_TABLES}
-        return Snapshot(spark, tables, {})
+        return Snapshot(spark, tables)
 
     def copy(self) -> Snapshot:
         return Snapshot(self.spark, deepcopy(self.tables), deepcopy(self.notes))
@@ -73,7 +81,7 @@ class Snapshot:
             name: _without(folders, earlier.tables.get(name, ()))
             for name, folders in self.tables.items()
         }
-        return Snapshot(self.spark, added, {})
+        return Snapshot(self.spark, added)
 
     def create_views(self) -> None:
         """Make the six stored tables available to SQL under their names."""
@@ -145,7 +153,7 @@ class Draft(Snapshot):
         written = self.write_partitions(table, marked, "passed")
         return written["true"], written["false"]
 
-    def write_partitions(self, table: Table, rows: DataFrame, name: str) -> dict[str, list[str]]:
+    def write_partitions(self, table: Table, rows: DataFrame, name: str) -> Folders:
         """Write all columns of ``rows`` in one pass, partitioned by the column ``name``.
 
         Returns the folders by its value as text, for the caller to assign to tables.
@@ -154,41 +162,10 @@ class Draft(Snapshot):
         rows.write.partitionBy(name).parquet(folder)
         return partitions(self._store.files.entries(folder), name)
 
-    def swap_folders(self, table: Table, old: Sequence[str], new: Sequence[str]) -> None:
-        """Exchange folders for others with the same rows. Derived tables stay up to date."""
-        for listing in (self.tables, *self.notes.get(_ABSORBED, {}).values()):
-            folders = listing.get(table.name, [])
-            if set(old) <= set(folders):
-                listing[table.name] = [*_without(folders, old), *new]
-
-    def catch_up(
-        self, derived: Table, growing: Sequence[Table], fixed: Sequence[Table] = ()
-    ) -> Snapshot:
-        """The rows of the ``growing`` tables that the caller must now merge into ``derived``.
-
-        Each row is handed out once, since this bookkeeping is published with the merge. If rows
-        were taken away, or a ``fixed`` table changed, ``derived`` is emptied and starts over.
-        """
-        ledger = self.notes.setdefault(_ABSORBED, {})
-        absorbed = Snapshot(self.spark, ledger.get(derived.name, {}), {})
-        can_continue = (
-            derived.name in ledger
-            and all(set(absorbed.folders(table)) <= set(self.folders(table)) for table in growing)
-            and all(absorbed.folders(table) == self.folders(table) for table in fixed)
-        )
-        if not can_continue:
-            self.set_folders(derived, [])
-            absorbed = Snapshot(self.spark, {}, {})
-        ledger[derived.name] = {table.name: self.folders(table) for table in (*growing, *fixed)}
-        return Snapshot(self.spark, ledger[derived.name], {}).since(absorbed)
-
-    def start_over(self, derived: Table) -> None:
-        """Have a derived table rebuilt when it is next refreshed. Until then it stays as it is."""
-        self.notes.get(_ABSORBED, {}).pop(derived.name, None)
-
     def publish(self) -> None:
         """Make every change visible at once."""
-        manifest = json.dumps({"tables": self.tables, "notes": self.notes}, indent=1)
+        content = {"tables": self.tables, "notes": self.notes}
+        manifest = json.dumps(_rebased(content, self._store.root, "."), indent=1, sort_keys=True)
         if not self._store.files.create_text(self._store.manifest_path(self._version), manifest):
             raise StoreConflict(f"{self._store.root} changed while this job was running")
 
@@ -205,7 +182,7 @@ class Store:
     def create(cls, spark: SparkSession, root: str, start: Snapshot | None = None) -> Store:
         """A store of six empty tables, or one that shares the files of ``start``."""
         store = cls(spark, root)
-        empty = Snapshot(spark, {table.name: [] for table in schema.STORED_TABLES}, {})
+        empty = Snapshot(spark, {table.name: [] for table in schema.STORED_TABLES})
         Draft(store, 1, start or empty).publish()
         return store
 
@@ -233,7 +210,8 @@ class Store:
         path = self.manifest_path(self.version() if version is None else version)
         if not self.files.exists(path):
             raise MissingInput(f"there is no store at {self.root}")
-        return Snapshot(self.spark, **json.loads(self.files.read_text(path)))
+        content = json.loads(self.files.read_text(path))
+        return Snapshot(self.spark, **_rebased(content, ".", self.root))
 
     def unused_folders(self) -> list[str]:
         """The store's own folders that its latest version doesn't list.
@@ -243,11 +221,11 @@ class Store:
         """
         used = {folder for folders in self.snapshot().tables.values() for folder in folders}
         partly_used = {folder.rpartition("/")[0] for folder in used}
-        unused = []
+        written = []
         for table in self.files.entries(self.root):
-            for folder in self.files.entries(table):
-                unused += self.files.entries(folder) if folder in partly_used else [folder]
-        return _without(unused, used)
+            for folder in filter(_WRITTEN_FOLDER.search, self.files.entries(table)):
+                written += self.files.entries(folder) if folder in partly_used else [folder]
+        return _without(written, used)
 
     def draft(self, reset: bool = False) -> Draft:
         """Begin the next version: from the latest, which must exist, or from nothing."""
@@ -284,6 +262,16 @@ def partitions(folders: Iterable[str], name: str) -> dict[str | None, list[str]]
     return grouped
 
 
+def _rebased(value: Any, old: str, new: str) -> Any:
+    """Move all paths from one root to another. Manifests are relative, so a store can be moved."""
+    if isinstance(value, dict):
+        return {key: _rebased(item, old, new) for key, item in value.items()}
+    if isinstance(value, list):
+        return [_rebased(item, old, new) for item in value]
+    is_path = isinstance(value, str) and value.startswith(f"{old}/")
+    return new + value[len(old) :] if is_path else value
+
+
 def _without(folders: Iterable[str], excluded: Iterable[str]) -> list[str]:
     excluded = set(excluded)
     return [folder for folder in folders if folder not in excluded]

@@ -1,5 +1,6 @@
 """Commits are whole, and scratch space is shared and freed."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,6 +42,13 @@ def test_a_stopped_job_changes_nothing_and_leaves_an_unused_folder(spark, tmp_pa
     assert store.unused_folders() == draft.folders(TRANSACTIONS)
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, tmp_path):
+    store_with(spark, tmp_path / "first", [{}])
+    copy = Store(spark, str(shutil.copytree(tmp_path / "first", tmp_path / "with blank")))
+    assert all(copy.root in folder for folder in copy.snapshot().folders(TRANSACTIONS))
+    assert (copy.snapshot().transactions.count(), copy.unused_folders()) == (1, [])
+
+
 def test_the_second_of_two_rival_writers_is_turned_away(spark, tmp_path):
     store = Store.create(spark, str(tmp_path))
     first, second = store.draft(), store.draft()
