@@ -37,10 +37,10 @@ def text(cell: Column) -> Column:
 
 def content(cell: Column) -> Column:
     """The stripped cell, in which ``nan``, an exporter's mark for no value, counts as empty."""
-    has_plain_ends = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
-    return F.when(has_plain_ends & (cell != "nan"), cell).otherwise(
-        F.regexp_replace(stripped(cell), r"^nan\z", "")
-    )
+    last_byte = F.substring(cell.cast("binary"), -1, 1)
+    has_plain_ends = cell.between("!", "~") & last_byte.between(b"!", b"~")
+    is_plain = (has_plain_ends & (cell != "nan")) | (cell == "")
+    return F.when(is_plain, cell).otherwise(F.regexp_replace(stripped(cell), r"^nan\z", ""))
 
 
 def has_content(cell: Column) -> Column:

@@ -23,14 +23,13 @@ _LAST_ALERT_ID = "last_alert_id"
 def last_alert_id(draft: Draft) -> int:
     """The highest id given out. It is kept, so it isn't reused when its alert leaves the store."""
     if _LAST_ALERT_ID not in draft.notes:
-        draft.notes[_LAST_ALERT_ID] = _highest_id(draft.read_folders(ALERTS, draft.folders(ALERTS)))
+        draft.notes[_LAST_ALERT_ID] = _highest_id(draft.alerts_as_opened)
     return draft.notes[_LAST_ALERT_ID] or 0
 
 
 def open_alerts(draft: Draft, transactions: DataFrame, order: str = "transaction_id") -> None:
     """Add an alert for each of the given fraud transactions that has none, numbered in order."""
-    folders = draft.folders(ALERTS)
-    existing = draft.read_folders(ALERTS, folders) if folders else None
+    existing = draft.alerts_as_opened if draft.folders(ALERTS) else None
     opened = alerts.open_alerts(transactions, existing, last_alert_id(draft) + 1, order)
     highest = _highest_id(opened)
     if highest is not None:
@@ -43,7 +42,7 @@ def apply_reviews(draft: Draft, commands: DataFrame, strict: bool = False) -> Da
 
     Only the decisions are written, so a review never rewrites the alert table.
     """
-    commands = conform(commands, COMMANDS)
+    commands = conform(commands, COMMANDS, lenient=True)
     judged = alerts.as_reviews(alerts.judge_commands(draft.alerts, commands, strict))
     (applied, others), is_new = run_together(
         draft.spark,

@@ -28,7 +28,7 @@ def append_transactions(draft: Draft, feed: DataFrame, frequent: bool = False) -
     Appending a feed again changes nothing, since its ids are taken by then. A ``frequent`` job
     keeps a packed list of the ids in use, so that it needn't read them from the history each time.
     """
-    feed = conform(feed, TRANSACTIONS, carry=["arrival_no"])
+    feed = conform(feed, TRANSACTIONS, carry=["arrival_no"], lenient=True)
     stored_ids = _list_taken_ids(draft) if frequent else id_blocks(draft.transactions)
     judged, is_new = run_together(
         draft.spark,

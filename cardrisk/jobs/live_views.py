@@ -66,11 +66,14 @@ def refresh_latest_summary(draft: Draft) -> None:
 
 
 def refresh_alert_details(draft: Draft) -> None:
-    """Store what analysts see beside each new alert. It was committed with its transaction."""
+    """Store what analysts see beside the alerts of new transactions.
+
+    An alert is committed with its transaction, or was there before it, so no older one is needed.
+    """
     fresh = catch_up(draft, ALERT_DETAILS, [ALERTS, TRANSACTIONS], fixed=[MERCHANTS, CARDS])
-    if fresh.folders(ALERTS):
+    if fresh.folders(TRANSACTIONS):
         details = dashboard.alert_details(
-            fresh.alerts, fresh.transactions, draft.merchants, draft.cards
+            draft.alerts_as_opened, fresh.transactions, draft.merchants, draft.cards
         )
         draft.append(ALERT_DETAILS, details)
 

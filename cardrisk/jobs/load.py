@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -43,22 +43,16 @@ class Parsed(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Load:
-    """What came of a load.
+class Verdict:
+    """What stood in the way of a load. It is published exactly if nothing did.
 
     Attributes:
-        built: The tables that it wrote, which readers of the store see only if it was published.
-        sizes: Their number of rows by table name.
-        breaches: The ``table_name, row_id, demand`` of everything that stood in its way.
-        refusals: The number of breaches by table name and demand; empty if it was published.
-        rejected: The number of unusable lines in the transactions file, which never refuse a load.
+        refusals: The number of offending rows by table name and demand.
+        breaking_rows: The number of rows that break any demand, by table name.
     """
 
-    built: Snapshot
-    sizes: dict[str, int]
-    breaches: DataFrame
     refusals: dict[tuple[str, str], int]
-    rejected: int = 0
+    breaking_rows: dict[str, int]
 
     @property
     def published(self) -> bool:
@@ -66,10 +60,25 @@ class Load:
 
     def raise_if_refused(self) -> None:
         if self.refusals:
-            broken = ", ".join(f"{demand} of {table}" for table, demand in self.refusals)
+            broken = ", ".join(f"{demand} of {table}" for table, demand in sorted(self.refusals))
             raise Refused(f"the load breaks {broken}")
 
 
+@dataclass(frozen=True)
+class Load(Verdict):
+    """What came of loading a delivery.
+
+    Attributes:
+        built: The tables that it wrote, which readers of the store see only if it was published.
+        sizes: Their number of rows by table name.
+        rejected: The number of unusable lines in the transactions file, which never refuse a load.
+    """
+
+    built: Snapshot
+    sizes: dict[str, int]
+    rejected: int
+
+
 def parse_delivery(
     spark: SparkSession, delivery: Delivery, sampling: Sampling | None = None
 ) -> Parsed:
@@ -91,57 +100,43 @@ def load_parsed(
 ) -> Load:
     """Normalise a parsed delivery into the six tables, leaving out unusable lines, and load them.
 
-    ``categories`` describes the category codes; without it a list of common ones is used.
+    ``categories`` describes the category codes; without it a list of common ones is used. The
+    tables are written before they are checked, so that they are only built once. For ``reset``,
+    see ``load_tables``.
     """
-    merchant_ids, cards, line_count = run_together(
-        store.spark,
-        partial(ingest.number_merchants, parsed.lines),
-        partial(materialize, parsed.cards),
+    spark = store.spark
+    draft = store.draft(reset)
+    before = draft.copy()
+    known = common_categories(spark) if categories is None else categories
+    written = _write_tables(draft, _build_tables(parsed, known))
+    verdict, sizes, line_count = run_together(
+        spark,
+        partial(_check, written, before),
+        partial(_open_alerts_and_count, draft, before),
         parsed.lines.count,
     )
-    known = common_categories(store.spark) if categories is None else categories
-    tables = {
-        schema.CATEGORIES: ingest.build_categories(merchant_ids, known),
-        schema.CARDHOLDERS: parsed.customers,
-        schema.CARDS: cards,
-        schema.MERCHANTS: ingest.build_merchants(merchant_ids),
-        schema.TRANSACTIONS: ingest.build_transactions(parsed.lines, cards, merchant_ids),
-    }
-    load = load_tables(store, tables, reset)
-    rejected = line_count - load.sizes[schema.TRANSACTIONS.name]
+    rejected = line_count - sizes[schema.TRANSACTIONS.name]
     log.info("rejected %d of %d lines", rejected, line_count)
-    return replace(load, rejected=rejected)
+    if verdict.published:
+        draft.publish()
+    return Load(verdict.refusals, verdict.breaking_rows, draft.since(before), sizes, rejected)
 
 
-def load_tables(store: Store, tables: Tables, reset: bool = False) -> Load:
+def load_tables(store: Store, tables: Tables, reset: bool = False) -> Verdict:
     """Add typed tables to a store, with an alert for each fraud row, unless a row breaks a demand.
 
     With ``reset`` they replace the store, or start one. Without it, the store must exist. Either
     way, a load that is refused or stopped leaves the store as it was.
     """
-    spark = store.spark
     draft = store.draft(reset)
     before = draft.copy()
-    writes = (partial(draft.append, table, conform(rows, table)) for table, rows in tables.items())
-    offered = dict(zip(tables, run_together(spark, *writes)))
-    stored = {
-        table: before.read(table)
-        for table in schema.STORED_TABLES
-        if before.folders(table) or table not in offered
-    }
-    breaches, sizes = run_together(
-        spark,
-        lambda: materialize(find_breaches(offered, stored)),
-        partial(_open_alerts_and_count, draft, before),
-    )
-    counted = breaches.groupBy("table_name", "demand").count().collect()
-    refusals = {(name, demand): count for name, demand, count in sorted(counted)}
-    log.info("built %s", ", ".join(f"{size} {name}" for name, size in sizes.items()))
-    for (name, demand), count in refusals.items():
-        log.warning("load refused: %s of %s is broken %d times", demand, name, count)
-    if not refusals:
+    offered = {table: conform(rows, table) for table, rows in tables.items()}
+    verdict = _check(offered, before)
+    if verdict.published:
+        _write_tables(draft, offered)
+        _open_alerts_and_count(draft, before)
         draft.publish()
-    return Load(draft.since(before), sizes, breaches, refusals)
+    return verdict
 
 
 def table_sizes(snapshot: Snapshot) -> DataFrame:
@@ -162,6 +157,47 @@ def _read_lines(spark: SparkSession, delivery: Delivery, sampling: Sampling | No
     return number_rows(ingest.type_lines(sample), ["source_row_no"], "row_no", start=0)
 
 
+def _build_tables(parsed: Parsed, known_categories: DataFrame) -> Tables:
+    merchant_ids, cards = run_together(
+        parsed.lines.sparkSession,
+        partial(ingest.number_merchants, parsed.lines),
+        partial(materialize, parsed.cards),
+    )
+    return {
+        schema.CATEGORIES: ingest.build_categories(merchant_ids, known_categories),
+        schema.CARDHOLDERS: parsed.customers,
+        schema.CARDS: cards,
+        schema.MERCHANTS: ingest.build_merchants(merchant_ids),
+        schema.TRANSACTIONS: ingest.build_transactions(parsed.lines, cards, merchant_ids),
+    }
+
+
+def _write_tables(draft: Draft, tables: Tables) -> Tables:
+    writes = (partial(draft.append, table, rows) for table, rows in tables.items())
+    return dict(zip(tables, run_together(draft.spark, *writes)))
+
+
+def _check(offered: Tables, before: Snapshot) -> Verdict:
+    stored = {
+        table: before.read(table)
+        for table in schema.STORED_TABLES
+        if before.folders(table) or table not in offered
+    }
+    levels = [["table_name"], ["table_name", "demand"]]
+    counts = (
+        find_breaches(offered, stored)
+        .groupingSets(levels, "table_name", "demand")
+        .agg(F.count_distinct(F.struct("row_id")))
+        .collect()
+    )
+    refusals = {(name, demand): rows for name, demand, rows in counts if demand}
+    for (name, demand), rows in sorted(refusals.items()):
+        log.warning("load refused: %d rows of %s break %s", rows, name, demand)
+    return Verdict(refusals, {name: rows for name, demand, rows in counts if not demand})
+
+
 def _open_alerts_and_count(draft: Draft, before: Snapshot) -> dict[str, int]:
     open_alerts(draft, draft.since(before).transactions)
-    return dict(table_sizes(draft.since(before)).collect())
+    sizes = dict(table_sizes(draft.since(before)).collect())
+    log.info("built %s", ", ".join(f"{size} {name}" for name, size in sizes.items()))
+    return sizes

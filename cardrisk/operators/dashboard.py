@@ -71,7 +71,7 @@ def alert_details(
     """What an analyst sees beside each alert. No review changes it, so it can be stored."""
     details = alerts.select("alert_id", "transaction_id")
     for key, table in _context(transactions, merchants, cards).items():
-        details = lookup(details, table, key)
+        details = lookup(details, table, key, row_id="alert_id")
     return details
 
 

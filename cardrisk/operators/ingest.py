@@ -26,13 +26,18 @@ MASK = "****"
 
 _CARD_SLOT = ("customer_id", "card_index")
 _MERCHANT_PLACE = ("merchant_city", "merchant_state", "zip")
-_MERCHANT_KEY = ("merchant_name", *_MERCHANT_PLACE, "mcc")
 _TIME_CELLS = ("txn_year", "txn_month", "txn_day", "txn_time")
 
 long_integer: Kind = partial(cells.integer, sql_type="bigint")
 _balance: Kind = partial(cells.money, sql_type=schema.BALANCE)
 _degrees: Kind = partial(cells.decimal, sql_type=schema.DEGREES)
 
+_MERCHANT_KINDS: dict[str, Kind] = {
+    **dict.fromkeys(("merchant_name", *_MERCHANT_PLACE), cells.content),
+    "mcc": lambda cell: F.coalesce(cells.truncated(cell), F.lit(UNKNOWN_MCC)),
+}
+_MERCHANT_KEY = tuple(_MERCHANT_KINDS)
+
 
 def normalize_columns(raw: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
     """Type each named text column with its reader from ``functions.cells``; keep the others."""
@@ -76,8 +81,7 @@ def type_lines(raw_transactions: DataFrame) -> DataFrame:
         "card_index": cells.integer,
         "amount": cells.money,
         "use_chip": cells.text,
-        **dict.fromkeys(("merchant_name", *_MERCHANT_PLACE), cells.content),
-        "mcc": lambda cell: F.coalesce(cells.truncated(cell), F.lit(UNKNOWN_MCC)),
+        **_MERCHANT_KINDS,
         "errors": cells.has_content,
         "is_fraud": cells.yes_no,
     }
@@ -89,6 +93,15 @@ def type_lines(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
+def merchant_lines(raw_transactions: DataFrame) -> DataFrame:
+    """The merchant cells of only the first line with each spelling, typed as by ``type_lines``.
+
+    They stand in for all lines where only merchants matter, and are far fewer to read.
+    """
+    spellings = raw_transactions.groupBy(*_MERCHANT_KEY).agg(F.min("row_no").alias("row_no"))
+    return normalize_columns(spellings, _MERCHANT_KINDS)
+
+
 def build_categories(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The codes in the ``mcc`` column of lines or merchants, described as in ``known``."""
     fallback = F.concat(F.lit("MCC "), F.col("mcc").cast("string"))
@@ -167,10 +180,15 @@ def rejected_transactions(raw_transactions: DataFrame, cards: DataFrame) -> Data
     return lines.where(F.col("reason").isNotNull()).select("row_no", "reason", "written.*")
 
 
-def preview_load(lines: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row with the size of every table that a load would build, and its rejected lines."""
+def preview_load(
+    lines: DataFrame, cards: DataFrame, customers: DataFrame, spellings: DataFrame | None = None
+) -> DataFrame:
+    """One row with the size of every table that a load would build, and its rejected lines.
+
+    ``spellings`` are the ``merchant_lines``, if those are cheaper to read than all ``lines``.
+    """
     is_accepted = F.col("reason").isNull()
-    merchants = lines.select(*_MERCHANT_KEY).distinct()
+    merchants = (lines if spellings is None else spellings).select(*_MERCHANT_KEY).distinct()
     sizes = F.struct(F.count_distinct("mcc").alias("categories"), F.count("*").alias("merchants"))
     return (
         judge_lines(lines, cards)

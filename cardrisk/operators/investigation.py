@@ -23,13 +23,10 @@ from cardrisk.schema import TRANSACTIONS
 RECENT = timedelta(days=90)
 
 
-def busiest(transactions: DataFrame, key: str) -> Column:
-    """A subquery for the value of ``key`` with the most rows, as a struct of ``id`` and ``txns``.
-
-    The lowest id wins a tie.
-    """
-    counts = transactions.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("txns"))
-    return counts.orderBy(F.desc("txns"), "id").limit(1).select(F.struct("id", "txns")).scalar()
+def busiest(transactions: DataFrame, key: str) -> int | None:
+    """The value of ``key`` with the most rows, the lowest on a tie; None if there are no rows."""
+    top = _most_rows(transactions, key).first()
+    return top and top.id
 
 
 def recent_start(
@@ -45,7 +42,10 @@ def recent_start(
 
 def investigation_parameters(transactions: DataFrame, length: timedelta = RECENT) -> DataFrame:
     """One row: the busiest card, the busiest merchant, the time span and its recent part."""
-    card, merchant = busiest(transactions, "card_id"), busiest(transactions, "merchant_id")
+    card, merchant = (
+        _most_rows(transactions, key).select(F.struct("id", "txns")).scalar()
+        for key in ("card_id", "merchant_id")
+    )
     span = transactions.agg(
         F.min("txn_timestamp").alias("min_ts"), F.max("txn_timestamp").alias("max_ts")
     )
@@ -61,7 +61,7 @@ def investigation_parameters(transactions: DataFrame, length: timedelta = RECENT
 
 
 def card_history(
-    transactions: DataFrame, merchants: DataFrame, card_id: int | Column, n: int = 100
+    transactions: DataFrame, merchants: DataFrame, card_id: int, n: int = 100
 ) -> DataFrame:
     """A card's latest ``n`` transactions at known merchants."""
     own = transactions.where(F.col("card_id") == card_id)
@@ -70,7 +70,7 @@ def card_history(
     )
 
 
-def merchant_history(transactions: DataFrame, merchant_id: int | Column, n: int = 100) -> DataFrame:
+def merchant_history(transactions: DataFrame, merchant_id: int, n: int = 100) -> DataFrame:
     """A merchant's latest ``n`` transactions."""
     return (
         transactions.where(F.col("merchant_id") == merchant_id)
@@ -177,6 +177,11 @@ def enriched_transactions(
     )
 
 
+def _most_rows(transactions: DataFrame, key: str) -> DataFrame:
+    counts = transactions.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("txns"))
+    return counts.orderBy(F.desc("txns"), "id").limit(1)
+
+
 def _latest_first() -> list[Column]:
     return [F.desc("txn_timestamp"), F.asc("transaction_id")]
 

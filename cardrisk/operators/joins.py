@@ -13,7 +13,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.skew import find_hot_keys, shuffle_width
+from cardrisk.operators.skew import find_hot_keys
+from cardrisk.session import broadcast_limit, shuffle_width
 from cardrisk.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -27,8 +28,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import or_zero
 from cardrisk.functions.literals import array_literal
-from cardrisk.operators.skew import find_hot_keys, shuffle_width
+from cardrisk.operators.skew import find_hot_keys
+from cardrisk.session import shuffle_width
 from cardrisk.sources.scratch import materialize
 
 _RANGE = "_range"

@@ -24,17 +24,21 @@ from cardrisk.sources.tables import require_columns
 Tables = Mapping[Table, DataFrame]
 
 
-def conform(batch: DataFrame, table: Table, carry: Sequence[str] = ()) -> DataFrame:
+def conform(
+    batch: DataFrame, table: Table, carry: Sequence[str] = (), lenient: bool = False
+) -> DataFrame:
     """Bring a batch to a table's columns and types, after the columns to ``carry`` along.
 
     An omitted column takes its default, or null if it is optional; otherwise that is an error. A
-    null that the batch states is never defaulted, and a value that doesn't fit becomes null.
+    null that the batch states is never defaulted. A value that doesn't fit its type fails as in any
+    cast, or becomes null if ``lenient``.
     """
     needed = (name for name in table.required if name not in table.defaults)
     require_columns(batch, [*carry, *needed], f"the batch for {table.name}")
     sources = table.defaults | {name: name for name in batch.columns}
+    cast = "try_cast" if lenient else "cast"
     casts = (
-        f"try_cast({sources.get(name, 'NULL')} AS {sql_type}) AS {name}"
+        f"{cast}({sources.get(name, 'NULL')} AS {sql_type}) AS {name}"
         for name, sql_type in table.columns.items()
     )
     return batch.selectExpr(*carry, *casts)

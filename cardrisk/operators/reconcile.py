@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import month_of
 from cardrisk.functions.exact import money_total, or_zero
-from cardrisk.operators.joins import lookup, union_all
+from cardrisk.operators.joins import mark_known, union_all
 from cardrisk.schema import TOTAL
 
 
@@ -79,10 +79,10 @@ def validate(
     summary_check = reconcile_summary(transactions, summary).agg(
         F.count_if(~F.col("matches")).alias("summary_reconciles")
     )
-    orphan_check = union_all(
-        lookup(transactions.select("transaction_id", key), parent.select(key), key, "left_anti")
-        for key, parent in (("card_id", cards), ("merchant_id", merchants))
-    ).agg(F.count_distinct("transaction_id").alias("no_orphans"))
+    marked = mark_known(transactions, cards, "card_id", "has_card")
+    orphan_check = mark_known(marked, merchants, "merchant_id", "has_merchant").agg(
+        F.count_if(~(F.col("has_card") & F.col("has_merchant"))).alias("no_orphans")
+    )
     return union_all(
         checks.unpivot([], checks.columns, "check_name", "violations")
         for checks in (alert_checks, summary_check, orphan_check)

@@ -10,9 +10,11 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.session import shuffle_width
+
 # A key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.cardrisk.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -41,11 +43,6 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self.ways - 1))
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys | None:
     """The hot keys among ``rows``, or None if there are none.
 

@@ -41,19 +41,22 @@ def ingest_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant categories that occur in the transactions file."""
-    return ingest.build_categories(_lines(spark, data_dir), read_table(spark, data_dir, CATEGORIES))
+    lines = ingest.type_lines(read_table(spark, data_dir, RAW_TRANSACTIONS))
+    return ingest.build_categories(lines, read_table(spark, data_dir, CATEGORIES))
 
 
 def build_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants of the transactions file, numbered in order of first appearance."""
-    return ingest.build_merchants(ingest.number_merchants(_lines(spark, data_dir)))
+    raw = read_table(spark, data_dir, RAW_TRANSACTIONS)
+    return ingest.build_merchants(ingest.number_merchants(ingest.merchant_lines(raw)))
 
 
 def build_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of the transactions file, typed, with card and merchant resolved."""
-    lines = _lines(spark, data_dir)
+    raw = read_table(spark, data_dir, RAW_TRANSACTIONS)
+    merchant_ids = ingest.number_merchants(ingest.merchant_lines(raw))
     cards = ingest_cards(spark, data_dir)
-    return ingest.build_transactions(lines, cards, ingest.number_merchants(lines))
+    return ingest.build_transactions(ingest.type_lines(raw), cards, merchant_ids)
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +67,6 @@ def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would store and reject. No store is touched."""
-    return ingest.preview_load(
-        _lines(spark, data_dir), ingest_cards(spark, data_dir), ingest_customers(spark, data_dir)
-    )
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.type_lines(read_table(spark, data_dir, RAW_TRANSACTIONS))
+    raw = read_table(spark, data_dir, RAW_TRANSACTIONS)
+    cards, customers = ingest_cards(spark, data_dir), ingest_customers(spark, data_dir)
+    return ingest.preview_load(ingest.type_lines(raw), cards, customers, ingest.merchant_lines(raw))

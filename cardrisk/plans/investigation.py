@@ -17,14 +17,14 @@ def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred transactions of the busiest card."""
     data = Snapshot.open(spark, data_dir)
     card = investigation.busiest(data.transactions, "card_id")
-    return investigation.card_history(data.transactions, data.merchants, card["id"])
+    return investigation.card_history(data.transactions, data.merchants, card)
 
 
 def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred transactions at the busiest merchant."""
     transactions = Snapshot.open(spark, data_dir).transactions
     merchant = investigation.busiest(transactions, "merchant_id")
-    return investigation.merchant_history(transactions, merchant["id"])
+    return investigation.merchant_history(transactions, merchant)
 
 
 def recent_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,30 +1,30 @@
-"""Whole loads into a new store, each with a view of what it built."""
+"""Whole loads into a new store, each with a view of what it built.
 
-from __future__ import annotations
+The raw tables are first written out, unchanged, as the CSV files that they stand for.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.functions.exact import or_zero
-from cardrisk.jobs.load import Load, Parsed, load_parsed, load_tables, parse_delivery, table_sizes
+from cardrisk.jobs.load import Load, load_parsed, load_tables, parse_delivery
 from cardrisk.operators.investigation import enriched_transactions
-from cardrisk.operators.joins import mark_known, sum_by
+from cardrisk.operators.joins import mark_known, sum_by, union_all
 from cardrisk.operators.sampling import Sampling
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import RAW_CARDS, RAW_TRANSACTIONS, RAW_USERS, Table
-from cardrisk.session import run_together
-from cardrisk.sources.delivery import Delivery, write_delivery_file
-from cardrisk.sources.scratch import scratch_path
+from cardrisk.sources.delivery import Delivery, write_delivery
+from cardrisk.sources.scratch import scratch_path, scratch_scope
 from cardrisk.sources.store import Snapshot
 from cardrisk.sources.tables import read_table
 
 
 def load_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three CSV files, and show each transaction with its customer, category and alert."""
-    _, load = _load(spark, data_dir, [RAW_USERS, RAW_CARDS, RAW_TRANSACTIONS])
+    load = _load(spark, data_dir, [RAW_USERS, RAW_CARDS, RAW_TRANSACTIONS])
     built = load.built
     return enriched_transactions(
         built.transactions,
@@ -42,7 +42,7 @@ def load_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_transactions_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transactions file alone, and show the placeholder cards with their activity."""
-    _, load = _load(spark, data_dir, [RAW_TRANSACTIONS])
+    load = _load(spark, data_dir, [RAW_TRANSACTIONS])
     activity = (
         load.built.transactions.join(load.built.alerts, "transaction_id", "left")
         .groupBy("card_id")
@@ -57,7 +57,7 @@ def load_transactions_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_without_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load without a users file, and show the placeholder customers with their activity."""
-    _, load = _load(spark, data_dir, [RAW_CARDS, RAW_TRANSACTIONS])
+    load = _load(spark, data_dir, [RAW_CARDS, RAW_TRANSACTIONS])
     built = load.built
     wallets = built.cards.groupBy("customer_id").agg(F.count("*").alias("card_count"))
     activity = sum_by(
@@ -81,7 +81,10 @@ def load_without_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sampled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a repeatable random sample of the transactions, and show what became of each line."""
-    parsed, load = _load(spark, data_dir, [RAW_USERS, RAW_CARDS, RAW_TRANSACTIONS], Sampling())
+    delivery = _delivery(spark, data_dir, [RAW_USERS, RAW_CARDS, RAW_TRANSACTIONS])
+    parsed = parse_delivery(spark, delivery, Sampling())
+    categories = read_table(spark, data_dir, schema.CATEGORIES)
+    load = load_parsed(trial_store(spark), parsed, categories, reset=True)
     lines = parsed.lines.selectExpr("row_no + 1 AS transaction_id", "source_row_no", "amount")
     return mark_known(lines, load.built.transactions, "transaction_id", "accepted").selectExpr(
         "source_row_no AS row_no", "transaction_id", "amount", "accepted"
@@ -92,29 +95,26 @@ def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer five typed tables to an empty store; count what breaks a demand and what is kept."""
     store = trial_store(spark)
     data = Snapshot.open(spark, data_dir)
-    load = load_tables(store, {table: data.read(table) for table in schema.LOADED_TABLES})
-    breaking = load.breaches.groupBy("table_name").agg(
-        F.count_distinct("row_id").alias("rows_breaking")
-    )
-    return (
-        table_sizes(load.built)
-        .toDF("table_name", "rows_offered")
-        .join(breaking, "table_name", "left")
-        .fillna(0)
-        .join(table_sizes(store.snapshot()).toDF("table_name", "rows_stored"), "table_name")
+    verdict = load_tables(store, {table: data.read(table) for table in schema.LOADED_TABLES})
+    stored = store.snapshot()
+    fraud = data.transactions.where("is_fraud")
+    return union_all(
+        (fraud if table is schema.ALERTS else data.read(table))
+        .agg(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_offered"))
+        .withColumn("rows_breaking", F.lit(verdict.breaking_rows.get(table.name, 0)).cast("bigint"))
+        .withColumn("rows_stored", stored.read(table).agg(F.count("*")).scalar())
+        for table in schema.STORED_TABLES
     )
 
 
-def _load(
-    spark: SparkSession, data_dir: str, files: list[Table], sampling: Sampling | None = None
-) -> tuple[Parsed, Load]:
-    """Write raw tables out as the CSV files they stand for, and load these into a new store."""
-    folder = scratch_path(spark, "delivery")
-    writes = (
-        partial(write_delivery_file, read_table(spark, data_dir, table), table, folder)
-        for table in files
-    )
-    run_together(spark, *writes)
-    parsed = parse_delivery(spark, Delivery.find(spark, folder), sampling)
+def _load(spark: SparkSession, data_dir: str, files: list[Table]) -> Load:
+    store = trial_store(spark)
     categories = read_table(spark, data_dir, schema.CATEGORIES)
-    return parsed, load_parsed(trial_store(spark), parsed, categories, reset=True)
+    with scratch_scope(spark):
+        parsed = parse_delivery(spark, _delivery(spark, data_dir, files))
+        return load_parsed(store, parsed, categories, reset=True)
+
+
+def _delivery(spark: SparkSession, data_dir: str, files: list[Table]) -> Delivery:
+    raw = {table: read_table(spark, data_dir, table) for table in files}
+    return write_delivery(raw, scratch_path(spark, "delivery"))

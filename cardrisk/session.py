@@ -1,4 +1,4 @@
-"""A session with the recommended settings, and running independent Spark actions side by side."""
+"""Start a session, read its settings, and run independent Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -31,6 +31,21 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def split_size(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions at once, so that a small one doesn't leave the cluster idle.
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cardrisk.errors import MissingInput
 from cardrisk.functions.cells import WHITE_SPACE
+from cardrisk.session import split_size
 from cardrisk.sources.positions import (
     FILE,
     ORIGIN,
@@ -67,7 +68,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    limit = split_size(spark)
     files = spark.read.format("binaryFile").load(path)
     return not files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).isEmpty()
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
 from cardrisk.schema import RAW_CARDS, RAW_TRANSACTIONS, RAW_USERS, Table
+from cardrisk.session import run_together, shuffle_width
 from cardrisk.sources.csv_files import scan_csv, write_csv
 from cardrisk.sources.files import Files
 from cardrisk.sources.positions import ORIGIN, number_records
@@ -41,6 +44,7 @@ HEADER_NAMES = {
 }
 
 _OPTIONAL_COLUMNS = ("row_no", "errors")
+_LEAST_ROWS_PER_PART = 10_000
 
 
 @dataclass(frozen=True)
@@ -108,13 +112,21 @@ def with_row_no(records: DataFrame) -> DataFrame:
     return number_records(records, "row_no")
 
 
-def write_delivery_file(raw: DataFrame, table: Table, folder: str) -> None:
-    """Write a raw table as the file it stands for. ``row_no`` is kept only if it has gaps."""
+def write_delivery(raw_tables: Mapping[Table, DataFrame], folder: str) -> Delivery:
+    """Write raw tables as the files they stand for. ``row_no`` is kept only if it has gaps."""
+    spark = raw_tables[RAW_TRANSACTIONS].sparkSession
+    writes = (partial(_write_file, raw, table, folder) for table, raw in raw_tables.items())
+    run_together(spark, *writes)
+    return Delivery.find(spark, folder)
+
+
+def _write_file(raw: DataFrame, table: Table, folder: str) -> None:
     size, first, last = raw.agg(F.count("*"), F.min("row_no"), F.max("row_no")).first()
-    ordered = raw.orderBy("row_no")
     if (first, last) == (0, size - 1):
-        ordered = ordered.drop("row_no")
-    write_csv(ordered, f"{folder}/{FILE_NAMES[table][0]}")
+        parts = min(shuffle_width(raw.sparkSession), math.ceil(size / _LEAST_ROWS_PER_PART))
+        part = F.expr(f"int(row_no DIV {math.ceil(size / parts)})")
+        raw = raw.repartitionById(parts, part).sortWithinPartitions("row_no").drop("row_no")
+    write_csv(raw, f"{folder}/{FILE_NAMES[table][0]}")
 
 
 def _scan(spark: SparkSession, path: str, table: Table, split: bool) -> DataFrame:

@@ -112,6 +112,11 @@ class Snapshot:
     def alerts(self) -> DataFrame:
         return self.read(schema.ALERTS)
 
+    @property
+    def alerts_as_opened(self) -> DataFrame:
+        """The alerts without the latest reviews, which is cheaper where only their ids matter."""
+        return self.read_folders(schema.ALERTS, self.folders(schema.ALERTS))
+
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own changes; nobody else does until ``publish``."""
@@ -175,8 +180,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.files = Files(spark, root)
-        self.root = self.files.resolve(root)
+        self.files = Files(spark, str(root))
+        self.root = self.files.resolve(str(root))
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, start: Snapshot | None = None) -> Store:

@@ -104,7 +104,7 @@ def awkward_rows(seed):
         status = pick(["OPEN", "OPEN", "CONFIRMED", "DISMISSED", rarely("OPEN", "open")])
         busy_night = STARTS[3] + pick(STEPS)
         return {
-            "transaction_id": rarely(pick(fraud_ids), 900, 901, 5000, *range(20)),
+            "transaction_id": rarely(pick(fraud_ids), 5000, *range(20), *range(890, 930)),
             "alert_status": status,
             "reviewed_by": rarely(None if status == "OPEN" else "kim", None, "Kim", ""),
             "reviewed_at": rarely(None if status == "OPEN" else busy_night, None, time()),

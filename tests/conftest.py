@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from cardrisk.operators.skew import HOT_KEY_ROWS_SETTING
 from cardrisk.session import build_session
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small tables down the paths for large ones: nothing is broadcast, and keys run hot."""
-    strain = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        HOT_KEY_ROWS_SETTING: "20",
-    }
-    with settings(spark, strain):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

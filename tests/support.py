@@ -11,10 +11,19 @@ import pyarrow as pa
 import pytest
 
 from cardrisk import schema
+from cardrisk.operators.skew import HOT_KEY_ROWS_SETTING
 from cardrisk.sources.store import Store
 
 NOON = datetime(2025, 1, 15, 12)
 
+# These send small tables down the paths for large ones: nothing is broadcast, and keys run hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    HOT_KEY_ROWS_SETTING: "20",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -113,7 +122,7 @@ def bag(rows, *columns):
 def plan_of(rows):
     """The physical plan as text, after adaptive execution has had its say."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
 @contextmanager

@@ -1,5 +1,9 @@
-"""Every plan with an exact result gives what its DuckDB statement gives."""
+"""Every plan with an exact result gives what its DuckDB statement gives.
 
+That is checked on sample tables, on empty ones, and on awkward ones that are treated as large.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,31 +11,39 @@ import pytest
 
 from cardrisk.errors import MissingInput
 from cardrisk.plans.catalog import all_plans
-from cardrisk.plans.layout import expand_transactions
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+
+PLANS = all_plans()
 
 
-def plans_with_sql():
-    for name, plan in all_plans().items():
-        beside = f"{plan.__module__}_sql"
-        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
-            yield pytest.param(plan, sql, id=name)
+def statement_of(name):
+    beside = f"{PLANS[name].__module__}_sql"
+    return find_spec(beside) and getattr(import_module(beside), name.upper(), None)
 
 
-pytestmark = pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def tables(request):
+    return request.param
 
 
-def test_on_sample_tables(spark, small_dir, plan, sql):
-    assert_matches_sql(plan(spark, small_dir), sql, small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected plans' comparisons, run side by side since one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["tables"] == tables]
 
+    def compare(name):
+        assert_matches_sql(PLANS[name](spark, data_dir), statement_of(name), data_dir)
 
-def test_on_awkward_tables_taken_as_large(spark, as_if_large, awkward_dir, plan, sql):
-    assert_matches_sql(plan(spark, awkward_dir), sql, awkward_dir)
+    with settings(spark, AS_IF_LARGE if tables == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-def test_on_empty_tables(spark, empty_dir, plan, sql):
-    if plan is expand_transactions:
+@pytest.mark.parametrize("name", [name for name in PLANS if statement_of(name)])
+def test_plan_matches_sql(comparisons, tables, name):
+    if (tables, name) == ("empty", "expand_transactions"):
         with pytest.raises(MissingInput, match="no transactions"):
-            plan(spark, empty_dir)
+            comparisons[name].result()
     else:
-        assert_matches_sql(plan(spark, empty_dir), sql, empty_dir)
+        comparisons[name].result()

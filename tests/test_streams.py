@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardrisk.jobs import live_views, runs
 from cardrisk.jobs.append import REFUSED, append_transactions
+from cardrisk.jobs.audit import quarantine_and_repair
 from cardrisk.jobs.compact import compact
 from cardrisk.jobs.months import retire_old_months
 from cardrisk.operators.summary import MONTHLY_SUMMARY
@@ -124,6 +125,20 @@ def test_later_batches_read_no_history_and_rewrite_only_their_months(spark, tmp_
     assert values(stored.read(live_views.KPIS), "txns", "fraud", "volume") == [(4, 2, 40)]
 
 
+def test_an_alert_joins_the_queue_whether_it_or_its_transaction_comes_first(spark, tmp_path):
+    store = store_with(spark, tmp_path, [fraud(1)], [{"transaction_id": 2}])
+
+    def queue_after(job, *args):
+        with store.commit() as draft:
+            job(draft, *args)
+            live_views.refresh_dashboard(draft)
+        return ordered(store.snapshot().read(live_views.ALERT_QUEUE), "alert_id")
+
+    assert queue_after(append_transactions, frame(spark, FEED)) == []
+    assert queue_after(append_transactions, frame(spark, FEED, fraud(2))) == [1]
+    assert queue_after(quarantine_and_repair) == [1, 2]
+
+
 def test_live_views_start_over_when_rows_leave_the_store(spark, tmp_path):
     store = store_with(spark, tmp_path / "live", [{}, {"txn_timestamp": after(days=-900)}])
     with store.commit() as draft:
