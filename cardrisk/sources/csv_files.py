@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardrisk.errors import MissingInput
+from cardrisk.errors import MissingInput, Refused
 from cardrisk.functions.cells import WHITE_SPACE
-from cardrisk.session import split_size
+from cardrisk.session import shuffle_width, split_size
 from cardrisk.sources.positions import (
     FILE,
     ORIGIN,
@@ -32,6 +32,7 @@ _DIALECT = {
 }
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+_STRAY_QUOTE = " has a stray quote, so it can only be read unsplit"
 
 # A line whose quotes all open, close or double. Its last cell may be left open.
 _QUOTED = r'"(?:[^"]++|"")*+'
@@ -76,52 +77,60 @@ def _has_large_file(spark: SparkSession, path: str) -> bool:
 def _split_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every record but the header, read by as many tasks as the size calls for.
 
-    A line continues a record exactly if an odd number of quotes comes before it. So each split only
-    has to know how many lines with an odd number of quotes, called turns, the earlier ones hold.
+    A line with an odd number of quotes, called a turn, begins or ends a record of several lines.
+    So a line continues a record exactly if an odd number of turns comes before it.
     """
     line = F.col("value")
-    turn = (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2
-    lines = materialize(with_origin(spark.read.text(path, lineSep="\n")).withColumn("turn", turn))
-    splits = in_file_order(lines.groupBy(FILE, SPLIT).agg(F.sum("turn").alias("turns")))
-    earlier = list(accumulate((split.turns for split in splits), initial=0))[:-1]
-
-    so_far = Window.partitionBy(FILE, SPLIT).orderBy(PLACE)
+    so_far = Window.partitionBy("split_no").orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     continues = (F.col("turns") - F.col("turn")) % 2 == 1
+    records_begun = F.count_if(~continues).over(so_far)
     lines = (
-        with_split_values(lines, splits, "turns", earlier)
-        .withColumn("turns", F.col("turns") + F.sum("turn").over(so_far))
+        _read_lines(spark, path)
+        .withColumn("turns", F.col("earlier_turns") + F.sum("turn").over(so_far))
         .where(continues | ~line.isin("", "\r"))
-        .withColumns(
-            {
-                "line_no": F.struct(SPLIT, PLACE),
-                PLACE: F.count_if(~continues).over(so_far),
-                "value": _checked(line, continues),
-            }
-        )
+        .withColumns({"line_no": F.struct(SPLIT, PLACE), PLACE: records_begun})
+        .withColumn("value", _checked(line, continues))
     )
     is_fragment = continues | (F.col("turn") == 1)
     fragments = F.sort_array(F.collect_list(F.struct("line_no", "value")))
     rejoined = (
         lines.where(is_fragment)
-        .groupBy(FILE, F.shiftright(F.col("turns") + 1, 1))
+        .groupBy(FILE, F.expr("(turns + 1) DIV 2"))
         .agg(
             F.min(SPLIT).alias(SPLIT),
             F.min_by(PLACE, "line_no").alias(PLACE),
             F.array_join(fragments["value"], "\n").alias("value"),
         )
     )
+    is_header = (F.col(SPLIT) == 0) & (F.col(PLACE) == 1)
     return (
         lines.where(~is_fragment)
         .select(*ORIGIN, "value")
         .union(rejoined.select(*ORIGIN, "value"))
-        .where((F.col(SPLIT) > 0) | (F.col(PLACE) > 1))
+        .where(~is_header)
         .withColumn("value", F.regexp_replace(line, r"\r\z", ""))
     )
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its ``turn``, its ``split_no`` and the turns in all splits before its own."""
+    line = F.col("value")
+    turn = (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2
+    lines = materialize(with_origin(spark.read.text(path, lineSep="\n")).withColumn("turn", turn))
+    splits = in_file_order(lines.groupBy(FILE, SPLIT).agg(F.sum("turn").alias("turns")))
+    *earlier, total = accumulate((split.turns for split in splits), initial=0)
+    if total % 2:
+        raise Refused(f"{path}{_STRAY_QUOTE}")
+    return (
+        with_split_values(lines, splits, earlier_turns=earlier, split_no=range(len(splits)))
+        .withColumn("split_no", F.col("split_no").cast("int"))
+        .repartitionById(min(len(splits), shuffle_width(spark)), "split_no")
+    )
+
+
 def _checked(line: Column, continues: Column) -> Column:
     """The line itself, or a clear error if a stray quote would throw the count off."""
     from_outside = F.when(continues, F.concat(F.lit('"'), line)).otherwise(line)
-    complaint = F.concat(FILE, F.lit(" has a stray quote, so it can only be read unsplit"))
+    complaint = F.concat(FILE, F.lit(_STRAY_QUOTE))
     is_sound = ~line.contains('"') | from_outside.rlike(_WELL_QUOTED)
     return F.when(is_sound, line).otherwise(F.raise_error(complaint))

@@ -40,8 +40,8 @@ def number_records(records: DataFrame, name: str, start: int = 0) -> DataFrame:
     for split in splits:
         shifts.append(start - split.first)
         start += split.size
-    shifted = with_split_values(records, splits, name, shifts)
-    return shifted.withColumn(name, F.col(name) + F.col(PLACE)).drop(*ORIGIN)
+    shifted = with_split_values(records, splits, _shift=shifts)
+    return shifted.withColumn(name, F.col("_shift") + F.col(PLACE)).drop("_shift", *ORIGIN)
 
 
 def in_file_order(splits: DataFrame) -> list[Row]:
@@ -55,15 +55,13 @@ def in_file_order(splits: DataFrame) -> list[Row]:
     return sorted(splits.collect(), key=order)
 
 
-def with_split_values(
-    rows: DataFrame, splits: Sequence[Row], name: str, values: Sequence[int]
-) -> DataFrame:
-    """Give each row the value of its split. What is broadcast has one row per read task."""
+def with_split_values(rows: DataFrame, splits: list[Row], **columns: Sequence[int]) -> DataFrame:
+    """Give each row the values of its split. What is broadcast has one row per read task."""
+    numbers = {SPLIT: [split[SPLIT] for split in splits], **columns}
     table = pa.table(
         {
             FILE: pa.array([split[FILE] for split in splits], pa.string()),
-            SPLIT: pa.array([split[SPLIT] for split in splits], pa.int64()),
-            name: pa.array(values, pa.int64()),
+            **{name: pa.array(values, pa.int64()) for name, values in numbers.items()},
         }
     )
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(table)), [FILE, SPLIT])

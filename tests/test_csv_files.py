@@ -70,11 +70,12 @@ def test_a_compressed_file_is_read_whole(spark, tmp_path, reading):
     assert read_back(spark, tmp_path / "packed.csv.gz")[-1] == ("899", "808201")
 
 
-def test_a_stray_quote_stops_a_split_read_but_not_a_whole_one(spark, tmp_path):
+@pytest.mark.parametrize(("strays", "error"), [(1, Refused), (2, PySparkException)])
+def test_a_stray_quote_stops_a_split_read_but_not_a_whole_one(spark, tmp_path, strays, error):
     path = tmp_path / "stray.csv"
-    path.write_text('a,b\n5" nails,x\n' + "plain,line\n" * 200)
+    path.write_text("a,b\n" + ('5" nails,x\n' + "plain,line\n" * 100) * strays)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        with pytest.raises(PySparkException, match="stray quote"):
+        with pytest.raises(error, match="stray quote"):
             read_back(spark, path)
         assert read_back(spark, path, split=False)[:2] == [('5" nails', "x"), ("plain", "line")]
 
