@@ -324,7 +324,7 @@ def _sql(spark: SparkSession, args: Args) -> None:
     """Run Spark SQL over the six tables and the view monthly_fraud_summary."""
     snapshot = Snapshot.open(spark, args.store)
     snapshot.create_views()
-    publish.summary_of(snapshot).createOrReplaceTempView("monthly_fraud_summary")
+    live_views.summary_of(snapshot).createOrReplaceTempView("monthly_fraud_summary")
     _deliver(spark.sql(args.statement), args)
 
 

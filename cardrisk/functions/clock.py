@@ -23,8 +23,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
 
 
-def moment(value: datetime | Column) -> Column:
-    """A point in time as a zoneless column. ``lit`` would read a datetime in the local zone."""
-    if isinstance(value, Column):
-        return value
+def moment(value: datetime) -> Column:
+    """A point in time as a zoneless constant. ``lit`` would read a datetime in the local zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from cardrisk.errors import MissingInput
 from cardrisk.jobs.alerts import last_alert_id, open_alerts
 from cardrisk.jobs.derived import start_over
-from cardrisk.jobs.live_views import ALERT_DETAILS
+from cardrisk.jobs.live_views import ALERT_DETAILS, summary_of
 from cardrisk.operators import reconcile
 from cardrisk.operators.joins import union_all
 from cardrisk.operators.quality import judge_rows
-from cardrisk.operators.summary import monthly_fraud_summary
 from cardrisk.schema import ALERTS, CARDS, MERCHANTS, REVIEWS, STORED_TABLES, TRANSACTIONS, Table
 from cardrisk.session import run_together
 from cardrisk.sources.store import Draft, Snapshot
@@ -41,9 +40,8 @@ def require_tables(snapshot: Snapshot, *tables: Table) -> None:
 def validate_store(snapshot: Snapshot) -> DataFrame:
     """The verdict of each check of the validation suite. Nothing is changed."""
     require_tables(snapshot, TRANSACTIONS, ALERTS, CARDS, MERCHANTS)
-    transactions, merchants = snapshot.transactions, snapshot.merchants
-    summary = monthly_fraud_summary(transactions, merchants)
-    return reconcile.validate(transactions, snapshot.alerts, snapshot.cards, merchants, summary)
+    tables = snapshot.transactions, snapshot.alerts, snapshot.cards, snapshot.merchants
+    return reconcile.validate(*tables, summary_of(snapshot))
 
 
 def quarantine_of(table: Table) -> Table:

@@ -35,6 +35,14 @@ def catch_up(
     return sources
 
 
+def is_current(snapshot: Snapshot, derived: Table) -> bool:
+    """Whether a derived table has absorbed exactly what its sources hold now."""
+    sources = snapshot.notes.get(_ABSORBED, {}).get(derived.name)
+    return sources is not None and all(
+        set(folders) == set(snapshot.tables.get(name, ())) for name, folders in sources.items()
+    )
+
+
 def start_over(draft: Draft, derived: Table) -> None:
     """Have a derived table rebuilt when it is next refreshed. Until then it stays as it is."""
     draft.notes.get(_ABSORBED, {}).pop(derived.name, None)

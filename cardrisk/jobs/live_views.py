@@ -11,13 +11,13 @@ from itertools import chain
 
 from pyspark.sql import functions as F
 
-from cardrisk.jobs.derived import catch_up
+from cardrisk.jobs.derived import catch_up, is_current
 from cardrisk.jobs.months import MONTH_PARTITION
 from cardrisk.operators import dashboard, summary
 from cardrisk.operators.summary import MONTHLY_SUMMARY
 from cardrisk.schema import ALERTS, AMOUNT, CARDS, MERCHANTS, TOTAL, TRANSACTIONS, Table
 from cardrisk.session import run_together
-from cardrisk.sources.store import Draft, partitions
+from cardrisk.sources.store import Draft, Snapshot, partitions
 
 _SHOWN_WITH_ALERT = {
     "txn_timestamp": "timestamp_ntz",
@@ -45,6 +45,13 @@ KPIS = Table(
 )
 
 
+def summary_of(snapshot: Snapshot) -> DataFrame:
+    """The monthly summary: the stored one if it is up to date, or else from the transactions."""
+    if is_current(snapshot, MONTHLY_SUMMARY):
+        return snapshot.read(MONTHLY_SUMMARY)
+    return summary.monthly_fraud_summary(snapshot.transactions, snapshot.merchants)
+
+
 def refresh_summary(draft: Draft) -> list[str]:
     """Bring the stored monthly summary up to date, and return the months that were rewritten."""
     fresh = catch_up(draft, MONTHLY_SUMMARY, growing=[TRANSACTIONS], fixed=[MERCHANTS])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions.clock import moment, month_of
 from cardrisk.jobs.alerts import last_alert_id
 from cardrisk.jobs.derived import swap_folders
+from cardrisk.operators.investigation import RECENT, recent_start
 from cardrisk.operators.joins import mark_known, narrowed
 from cardrisk.schema import ALERTS, ARRIVED_TRANSACTIONS, REVIEWS, TRANSACTIONS
 from cardrisk.session import run_together
@@ -54,6 +55,14 @@ def transactions_between(snapshot: Snapshot, start: datetime, end: datetime) ->
     return rows.where((time >= moment(start)) & (time < moment(end)))
 
 
+def recent_period(snapshot: Snapshot, length: timedelta = RECENT) -> tuple[datetime, DataFrame]:
+    """The start and the transactions of the last ``length`` of data. No older month is read."""
+    months = monthly_folders(snapshot)
+    newest = _loose_folders(snapshot) + (months[max(months)] if months else [])
+    start = recent_start(snapshot.read_folders(TRANSACTIONS, newest), length=length)
+    return start, transactions_between(snapshot, start, datetime.max)
+
+
 def retire_old_months(live: Store, archive: Store, keep: int = 12) -> list[date]:
     """Move all but the last ``keep`` calendar months, with their alerts, to an archive store.
 

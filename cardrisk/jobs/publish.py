@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardrisk.jobs.audit import require_tables
+from cardrisk.jobs.live_views import summary_of
 from cardrisk.operators import customers, merchants, summary, workload
 from cardrisk.operators.joins import union_all
 from cardrisk.schema import STORED_TABLES, Table
@@ -19,11 +20,6 @@ from cardrisk.session import run_together
 from cardrisk.sources.positions import number_records, with_origin
 from cardrisk.sources.store import Draft, Snapshot, Store
 
-
-def summary_of(source: Snapshot) -> DataFrame:
-    return summary.monthly_fraud_summary(source.transactions, source.merchants)
-
-
 REPORTS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "fraud_rate_change": lambda s: summary.fraud_rate_change(summary_of(s)),
     "top_fraud_merchants": lambda s: merchants.top_fraud_merchants(s.transactions, s.merchants),

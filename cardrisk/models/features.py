@@ -14,11 +14,13 @@ ENTRY_METHOD_VALUES = len(ENTRY_METHODS) + 1
 
 
 def with_merchant(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Add ``merchant_state`` and ``mcc``, null for an unknown merchant."""
     places = merchants.select("merchant_id", "merchant_state", "mcc")
     return lookup(transactions, places, "merchant_id", "left")
 
 
 def with_home(transactions: DataFrame, cards: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """Add ``customer_id`` and ``home_state``, null for an unknown card or customer."""
     owners = cards.select("card_id", "customer_id")
     homes = cardholders.select("customer_id", F.col("state").alias("home_state"))
     return lookup_with_parent(transactions, owners, "card_id", homes, "customer_id")

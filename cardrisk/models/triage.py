@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.clock import moment
 from cardrisk.models import features
 from cardrisk.models.scorecard import fit_scorecard, probability
 from cardrisk.operators.alerts import is_open
@@ -14,7 +17,11 @@ from cardrisk.sources.scratch import materialize
 
 
 def triage_alerts(
-    alerts: DataFrame, transactions: DataFrame, cards: DataFrame, merchants: DataFrame, cut: Column
+    alerts: DataFrame,
+    transactions: DataFrame,
+    cards: DataFrame,
+    merchants: DataFrame,
+    cut: datetime,
 ) -> DataFrame:
     """Score open alerts, and those created from ``cut`` on, by the decisions on earlier ones.
 
@@ -35,7 +42,7 @@ def triage_alerts(
     described = cases.withColumns(traits).select("alert_id", "alert_status", "created_at", *traits)
     cases = materialize(described)
 
-    is_history = ~is_open() & (F.col("created_at") < cut)
+    is_history = ~is_open() & (F.col("created_at") < moment(cut))
     history = cases.where(is_history).withColumn("confirmed", F.col("alert_status") == CONFIRMED)
     scorecard = fit_scorecard(history, list(traits), "confirmed", even_if_one_sided=True)
     score = probability(scorecard).alias("confirm_score")

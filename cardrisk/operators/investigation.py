@@ -31,13 +31,13 @@ def busiest(transactions: DataFrame, key: str) -> int | None:
 
 def recent_start(
     rows: DataFrame, time: str = "txn_timestamp", length: timedelta = RECENT
-) -> Column:
+) -> datetime:
     """The time ``length`` before the latest row. The data decides it and not today's date.
 
-    It is worked out now, so that later filters compare with a constant.
+    Without rows any time will do, and the earliest there is comes back.
     """
-    start = rows.agg((F.max(time) - F.lit(length)).cast("string")).first()[0]
-    return F.lit(start).cast("timestamp_ntz")
+    latest = rows.agg(F.max(time)).first()[0] or datetime.min
+    return max(latest, datetime.min + length) - length
 
 
 def investigation_parameters(transactions: DataFrame, length: timedelta = RECENT) -> DataFrame:
@@ -84,7 +84,7 @@ def recent_fraud(
     transactions: DataFrame,
     cards: DataFrame,
     merchants: DataFrame,
-    since: datetime | Column,
+    since: datetime,
     n: int = 100,
 ) -> DataFrame:
     """The latest ``n`` fraud transactions from ``since`` on, with customer and merchant."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import moment, month_of
@@ -86,7 +86,7 @@ def in_calendar_order(summary: DataFrame) -> DataFrame:
 
 
 def monthly_state_report(
-    transactions: DataFrame, merchants: DataFrame, since: datetime | Column
+    transactions: DataFrame, merchants: DataFrame, since: datetime
 ) -> DataFrame:
     """Volume and fraud per month and state from ``since`` on, so the first month may be partial."""
     recent = transactions.where(F.col("txn_timestamp") >= moment(since))

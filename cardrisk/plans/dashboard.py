@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.jobs.live_views import summary_of
 from cardrisk.operators import dashboard, summary
 from cardrisk.sources.store import Snapshot
 
@@ -16,9 +17,7 @@ def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen newest and busiest month and state groups."""
-    data = Snapshot.open(spark, data_dir)
-    monthly = summary.monthly_fraud_summary(data.transactions, data.merchants)
-    return summary.latest_summary(monthly).drop("line_no")
+    return summary.latest_summary(summary_of(Snapshot.open(spark, data_dir))).drop("line_no")
 
 
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:

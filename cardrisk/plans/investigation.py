@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.jobs.months import recent_period
 from cardrisk.operators import investigation
 from cardrisk.sources.store import Snapshot
 
@@ -30,8 +31,8 @@ def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred fraud transactions of the last 90 days of data."""
     data = Snapshot.open(spark, data_dir)
-    since = investigation.recent_start(data.transactions)
-    return investigation.recent_fraud(data.transactions, data.cards, data.merchants, since)
+    since, recent = recent_period(data)
+    return investigation.recent_fraud(recent, data.cards, data.merchants, since)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardrisk.functions.clock import moment
 from cardrisk.models import anomalies, fraud_score, segments, triage
 from cardrisk.operators.investigation import recent_start
 from cardrisk.plans.trial import trial_store
@@ -19,7 +20,7 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the last 90 days of transactions with a model trained on the days before."""
     with trial_store(spark, data_dir).commit() as draft:
         transactions = draft.transactions
-        is_recent = F.col("txn_timestamp") >= recent_start(transactions)
+        is_recent = F.col("txn_timestamp") >= moment(recent_start(transactions))
         fraud_score.train(draft, transactions.where(~is_recent))
     scored = fraud_score.score(draft, transactions.where(is_recent))
     return scored.select("transaction_id", "is_fraud", "fraud_score")

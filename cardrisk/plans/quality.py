@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.jobs import audit
+from cardrisk.jobs.live_views import summary_of
 from cardrisk.operators import quality, reconcile
-from cardrisk.operators.summary import monthly_fraud_summary
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import FEED, STORED_TABLES, TRANSACTIONS
 from cardrisk.sources.store import Snapshot
@@ -39,8 +39,7 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month of the fraud summary adds up to the transaction table."""
     data = Snapshot.open(spark, data_dir)
-    summary = monthly_fraud_summary(data.transactions, data.merchants)
-    return reconcile.reconcile_summary(data.transactions, summary)
+    return reconcile.reconcile_summary(data.transactions, summary_of(data))
 
 
 def validate_store(spark: SparkSession, data_dir: str) -> DataFrame:

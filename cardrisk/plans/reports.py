@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.jobs import publish
+from cardrisk.jobs.live_views import summary_of
+from cardrisk.jobs.months import recent_period
 from cardrisk.operators import customers, merchants, summary, workload
-from cardrisk.operators.investigation import recent_start
 from cardrisk.plans.trial import trial_store
 from cardrisk.sources.store import Snapshot
 
@@ -31,8 +32,8 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud per month and merchant state over the last 90 days of data."""
     data = Snapshot.open(spark, data_dir)
-    since = recent_start(data.transactions)
-    return summary.monthly_state_report(data.transactions, data.merchants, since)
+    since, recent = recent_period(data)
+    return summary.monthly_state_report(recent, data.merchants, since)
 
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +127,4 @@ def publish_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish.summary_of(Snapshot.open(spark, data_dir))
+    return summary_of(Snapshot.open(spark, data_dir))

@@ -11,7 +11,7 @@ from cardrisk.jobs import live_views, months, sharding
 from cardrisk.jobs.alerts import COMMAND_LOG, apply_reviews
 from cardrisk.jobs.append import REFUSED, TAKEN_IDS, append_transactions
 from cardrisk.jobs.compact import compact
-from cardrisk.plans import layout, layout_sql
+from cardrisk.plans import layout, layout_sql, reports
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, CARDS, COMMANDS, FEED, TRANSACTIONS
 from cardrisk.sources.store import Draft, Snapshot, Store
@@ -35,6 +35,24 @@ def test_a_time_range_reads_only_its_months(spark, awkward_dir):
     assert bag(months.transactions_between(loose, *span)) == bag(part)
 
 
+def test_reports_use_a_stores_months_and_its_summary_while_that_is_current(spark, small_dir):
+    store = trial_store(spark, small_dir)
+    with store.commit() as draft:
+        live_views.refresh_summary(draft)
+        months.arrange_by_month(draft)
+
+    def months_read(plan):
+        rows = plan(spark, store.root)
+        assert bag(rows) == bag(plan(spark, small_dir))
+        return len({Path(name).parent for name in rows.inputFiles() if TRANSACTIONS.name in name})
+
+    assert months_read(reports.monthly_state_report) == 4
+    assert months_read(reports.fraud_rate_change) == 0
+    with store.commit() as draft:
+        draft.append(TRANSACTIONS, frame(spark, TRANSACTIONS, {"txn_timestamp": datetime.max}))
+    assert date(9999, 12, 1) in values(reports.monthly_trend(spark, store.root), "month")
+
+
 def test_retention_survives_a_stop_between_its_two_commits(spark, tmp_path, monkeypatch):
     times = [datetime(2024, 1, 31, 23, 59), datetime(2024, 2, 1), datetime(2025, 1, 1)]
     alerts = [{"transaction_id": 3}, {"transaction_id": 99}, {"transaction_id": 1}]

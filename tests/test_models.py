@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
-from cardrisk.functions.clock import moment
 from cardrisk.models import anomalies, fraud_score, segments, triage
 from cardrisk.plans import models
 from cardrisk.plans.trial import trial_store
@@ -80,7 +79,7 @@ def test_triage_ranks_unseen_decisions(spark, medium_dir):
 def test_triage_is_undecided_without_both_decisions(spark):
     alerts = frame(spark, ALERTS, {"alert_status": "CONFIRMED"}, {}, {"transaction_id": 9})
     tables = (frame(spark, table, {}) for table in (TRANSACTIONS, CARDS, MERCHANTS))
-    scored = triage.triage_alerts(alerts, *tables, cut=moment(after(days=1)))
+    scored = triage.triage_alerts(alerts, *tables, cut=after(days=1))
     assert values(scored, "alert_id", "confirm_score") == [(2, 0.5)]
 
 

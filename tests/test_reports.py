@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from cardrisk.jobs import publish
+from cardrisk.jobs.live_views import summary_of
 from cardrisk.operators import customers, dashboard, investigation, merchants, summary, workload
 from cardrisk.plans import investigation as investigation_plans
 from cardrisk.plans import reports
@@ -133,7 +134,7 @@ def test_an_export_loses_nothing_and_replaces_the_last(spark, small_dir, awkward
     folder = Path(publish.export_summary_json(source, target).removeprefix("file:"))
     lines = [line for part in sorted(folder.glob("*.json")) for line in part.open(encoding="utf-8")]
     assert all(list(json.loads(line)) == list(summary.MONTHLY_SUMMARY.columns) for line in lines)
-    assert bag(publish.read_summary_json(target).drop("line_no")) == bag(publish.summary_of(source))
+    assert bag(publish.read_summary_json(target).drop("line_no")) == bag(summary_of(source))
 
 
 def test_a_second_report_pack_replaces_the_first(spark, small_dir, empty_dir, tmp_path):
