@@ -243,7 +243,7 @@ def _retire(spark: SparkSession, args: Args) -> None:
     count=_number(None, "the number of shards"),
 )
 def _shard(spark: SparkSession, args: Args) -> None:
-    """Copy the tables into catalog tables bucketed by card or by customer."""
+    """Copy the tables, bucketed by card or by customer. Spark needs a lasting catalog for this."""
     job = sharding.colocate_by_card if args.by == "card" else sharding.colocate_by_customer
     job(Snapshot.open(spark, args.store), args.folder, count=args.count)
 

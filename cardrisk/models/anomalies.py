@@ -21,14 +21,15 @@ def score_departures(
 ) -> DataFrame:
     """Add ``anomaly_score`` and the ``main_reason`` for it.
 
-    The score adds up how surprising a transaction's place, time of day, entry method and amount
-    are, in nats, given the card's other transactions. A card with a short history is judged mostly
-    by the habits of all cards. A profile is one row of sums, however busy the card is.
+    The score adds up how surprising a transaction's amount and each of its habits are, in nats,
+    given the card's other transactions. A card with a short history is judged mostly by the habits
+    of all cards. A profile is one row of sums, however busy the card is.
     """
     habits = {
         "place": (features.is_away(), features.THREE_WAY_VALUES),
         "time_of_day": (features.day_part(_DAY_PARTS), _DAY_PARTS),
         "entry_method": (features.entry_method(), features.ENTRY_METHOD_VALUES),
+        "terminal_error": (F.col("error_flag").cast("int"), 2),
     }
     size = F.log1p(F.abs("amount"))
     summands = {"txns": F.lit(1), "sizes": size, "squares": size * size}

@@ -38,7 +38,11 @@ def test_from_delivery_to_archive(spark, run, tmp_path):
 
     run("validate", store)
     assert "card_transactions" in run("compact", store)
-    assert "-5.50" in run("history", store, "--of", "card-fraud", "--id", 1)
+    assert "alert_opened" not in run("repair", store)
+    for subject in ("card", "merchant", "customer", "card-fraud"):
+        assert "-5.50" in run("history", store, "--of", subject, "--id", 1)
+    run("shard", store, tmp_path / "shards", "--by", "customer", "--count", 2)
+    assert spark.table("by_customer_card_transactions").count() == 3
     assert "14.50" in run("sql", store, "SELECT sum(total_amount) FROM monthly_fraud_summary")
     assert "cross_state_fraud" in run("publish", store, tmp_path / "reports")
     run("run", "monthly_trend", store, "--output", tmp_path / "trend")
