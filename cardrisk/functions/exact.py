@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cardrisk.schema import AMOUNT, TOTAL
 
 _OPERAND = "decimal(30,2)"
 _LIMB = 10**15
+_LOW_BITS = 20
 
 
 def or_zero(value: Column | str) -> Column:
@@ -16,9 +19,26 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def sum_amounts(amount: Column | str) -> Column:
+    """Aggregate: the exact sum of single transactions' amounts, null if there are none.
+
+    Spark would add them in a decimal too wide for a machine word, which is slow. So cents are added
+    as two integers, of which neither can overflow within eight trillion rows.
+    """
+    cents = ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint")
+    high = F.sum(F.shiftright(cents, _LOW_BITS)).cast("decimal(19,0)")
+    low = F.sum(cents.bitwiseAND((1 << _LOW_BITS) - 1))
+    return ((high * (1 << _LOW_BITS) + low) * F.lit(Decimal("0.01"))).cast(TOTAL)
+
+
 def money_total(amount: Column | str) -> Column:
-    """Aggregate: the signed sum of amounts, 0 if there are none."""
-    return or_zero(F.sum(amount)).cast(TOTAL)
+    """Aggregate: like ``sum_amounts``, but 0 if there are none."""
+    return or_zero(sum_amounts(amount)).cast(TOTAL)
+
+
+def grand_total(total: str) -> Column:
+    """Aggregate: the sum of totals, 0 if there are none."""
+    return or_zero(F.sum(total)).cast(TOTAL)
 
 
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.exact import money_total
+from cardrisk.functions.exact import grand_total
 from cardrisk.operators.joins import measured
 from cardrisk.operators.skew import find_hot_keys
 from cardrisk.schema import TOTAL
@@ -92,6 +92,6 @@ def _run_totals() -> list[Column]:
         F.min("burst_start").alias("burst_start"),
         F.max("burst_end").alias("burst_end"),
         F.sum("txn_count").alias("txn_count"),
-        money_total("total_amount").alias("total_amount"),
+        grand_total("total_amount").alias("total_amount"),
         F.sum("fraud_count").alias("fraud_count"),
     ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.exact import money_total, or_zero, percent
+from cardrisk.functions.exact import grand_total, money_total, or_zero, percent
 from cardrisk.operators.alerts import is_open
 from cardrisk.operators.joins import lookup, top_matches, union_all
 from cardrisk.operators.ordering import rank_top
@@ -38,7 +38,7 @@ def portfolio_kpis(
         totals = union_all([totals, earlier]).agg(
             F.sum("txns").alias("txns"),
             F.sum("fraud").alias("fraud"),
-            money_total("volume").alias("volume"),
+            grand_total("volume").alias("volume"),
         )
     rate = or_zero(percent(F.col("fraud"), F.col("txns"), places=1))
     return totals.select(

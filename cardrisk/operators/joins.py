@@ -13,7 +13,9 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.exact import sum_amounts
 from cardrisk.operators.skew import find_hot_keys
+from cardrisk.schema import AMOUNT
 from cardrisk.session import broadcast_limit, shuffle_width
 from cardrisk.sources.scratch import materialize
 
@@ -161,7 +163,12 @@ def sum_by(
     Before a table that is too large to broadcast, the rows are added up per key. Only subtotals
     are shuffled then, and a hot key shrinks to a few rows in every task that reads it.
     """
-    sums = [F.sum(name).alias(name) for name in measures]
+
+    def add_up(parts: DataFrame, groups: Iterable[str]) -> DataFrame:
+        types = dict(parts.dtypes)
+        sums = ((sum_amounts if types[n] == AMOUNT else F.sum)(n).alias(n) for n in measures)
+        return parts.groupBy(*groups).agg(*sums)
+
     rows = rows.withColumns(measures)
     keys = list(tables)
     for step, (key, table) in enumerate(tables.items()):
@@ -170,9 +177,9 @@ def sum_by(
         if fits_broadcast(table):
             table = F.broadcast(table)
         else:
-            rows = rows.groupBy(*(name for name in rows.columns if name in needed)).agg(*sums)
+            rows = add_up(rows, (name for name in rows.columns if name in needed))
         rows = rows.join(table, key)
-    return rows.groupBy(*by).agg(*sums)
+    return add_up(rows, by)
 
 
 def top_matches(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.exact import money_total, or_zero
+from cardrisk.functions.exact import grand_total, or_zero
 from cardrisk.operators.alerts import confirmed_transaction_ids
 from cardrisk.operators.joins import ShuffledJoin, lookup, matching, measured, repeated_lookup
 from cardrisk.sources.scratch import materialize
@@ -68,7 +68,7 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
         F.count("*").alias("ring_cards"),
         F.sum("merchants").alias("ring_merchants"),
         F.sum("txns").alias("ring_txns"),
-        money_total("amount").alias("ring_amount"),
+        grand_total("amount").alias("ring_amount"),
     )
     cards = members.select("card_id", "component")
     return lookup(cards, rings, "component", row_id="card_id").drop("component")

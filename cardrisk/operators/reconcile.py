@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import month_of
-from cardrisk.functions.exact import money_total, or_zero
+from cardrisk.functions.exact import grand_total, money_total, or_zero
 from cardrisk.operators.joins import mark_known, union_all
 from cardrisk.schema import TOTAL
 
@@ -49,7 +49,7 @@ def reconcile_summary(transactions: DataFrame, summary: DataFrame) -> DataFrame:
     )
     summed = summary.groupBy("month").agg(
         F.sum("txn_count").alias("summary_txns"),
-        money_total("total_amount").alias("summary_amount"),
+        grand_total("total_amount").alias("summary_amount"),
         F.sum("fraud_count").alias("summary_fraud"),
     )
     types = {"txns": "bigint", "amount": TOTAL, "fraud": "bigint"}

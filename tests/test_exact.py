@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import MICROS_PER_HOUR, micros_between, moment, month_of
-from cardrisk.functions.exact import percent, ratio_sort_key, rounded_ratio
+from cardrisk.functions.exact import percent, ratio_sort_key, rounded_ratio, sum_amounts
 from tests.support import values
 
 
@@ -32,6 +32,12 @@ def test_one_in_32_is_3_13_percent(spark):
     assert values(spark.range(1), percent(F.lit(1), F.lit(32))) == [Decimal("3.13")]
 
 
+@pytest.mark.parametrize("amount", ["9999999999.99", "-9999999999.99", "-0.01"])
+def test_amounts_add_up_exactly_beyond_64_bits_of_cents(spark, amount):
+    rows = spark.range(10_000_000).select(F.lit(Decimal(amount)).alias("amount"))
+    assert rows.agg(sum_amounts("amount")).first()[0] == Decimal(amount) * 10_000_000
+
+
 def test_ratios_sort_exactly_even_where_doubles_tie(spark):
     chance = random.Random(5)
     huge = 10**14 - 100
