@@ -105,20 +105,22 @@ def load_parsed(
     see ``load_tables``.
     """
     spark = store.spark
-    draft = store.draft(reset)
-    before = draft.copy()
     known = common_categories(spark) if categories is None else categories
-    written = _write_tables(draft, _build_tables(parsed, known))
-    verdict, sizes, line_count = run_together(
-        spark,
-        partial(_check, written, before),
-        partial(_open_alerts_and_count, draft, before),
-        parsed.lines.count,
-    )
+    tables = _build_tables(parsed, known)
+    with store.write_lock:
+        draft = store.draft(reset)
+        before = draft.copy()
+        written = _write_tables(draft, tables)
+        verdict, sizes, line_count = run_together(
+            spark,
+            partial(_check, written, before),
+            partial(_open_alerts_and_count, draft, before),
+            parsed.lines.count,
+        )
+        if verdict.published:
+            draft.publish()
     rejected = line_count - sizes[schema.TRANSACTIONS.name]
     log.info("rejected %d of %d lines", rejected, line_count)
-    if verdict.published:
-        draft.publish()
     return Load(verdict.refusals, verdict.breaking_rows, draft.since(before), sizes, rejected)
 
 
@@ -128,14 +130,15 @@ def load_tables(store: Store, tables: Tables, reset: bool = False) -> Verdict:
     With ``reset`` they replace the store, or start one. Without it, the store must exist. Either
     way, a load that is refused or stopped leaves the store as it was.
     """
-    draft = store.draft(reset)
-    before = draft.copy()
     offered = {table: conform(rows, table) for table, rows in tables.items()}
-    verdict = _check(offered, before)
-    if verdict.published:
-        _write_tables(draft, offered)
-        _open_alerts_and_count(draft, before)
-        draft.publish()
+    with store.write_lock:
+        draft = store.draft(reset)
+        before = draft.copy()
+        verdict = _check(offered, before)
+        if verdict.published:
+            _write_tables(draft, offered)
+            _open_alerts_and_count(draft, before)
+            draft.publish()
     return verdict
 
 

@@ -29,6 +29,7 @@ class Shards:
         self.prefix = prefix
         self.key = key
         self.count = count or _shard_count(snapshot.transactions)
+        self._skewed_folders: dict[Table, str] = {}
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(f"{self.prefix}_{table.name}")
@@ -37,6 +38,17 @@ class Shards:
         """The rows of one card or customer, read from its shard alone."""
         return self.read(table).where(F.col(self.key) == key_value)
 
+    def totals(self, table: Table, *aggregates: Column) -> DataFrame:
+        """Aggregate a table per key, which takes one task for each shard and no shuffle.
+
+        A shard with a hot key would hold that up. A table that has one is read file by file
+        instead, and only its subtotals are moved.
+        """
+        rows = self.read(table)
+        if table in self._skewed_folders:
+            rows = self.spark.read.schema(rows.schema).parquet(self._skewed_folders[table])
+        return rows.groupBy(self.key).agg(*aggregates)
+
     def shard_no(self) -> Column:
         """The bucket in which Spark keeps a row."""
         return F.pmod(F.hash(self.key), F.lit(self.count))
@@ -47,13 +59,15 @@ class Shards:
 
     def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         """One task writes each shard, but many share the rows of a hot key, a file each."""
+        path = f"{folder}/{table.name}"
         hot = None if table.key == self.key else find_hot_keys(rows, [self.key], table.key)
         if hot is None:
             placed = rows.repartition(self.count, self.key)
         else:
             placed = rows.repartitionById(self.count, self.shard_no() + hot.salt(table.key))
+            self._skewed_folders[table] = path
         writer = placed.write.bucketBy(self.count, self.key).sortBy(self.key).format("parquet")
-        writer.saveAsTable(f"{self.prefix}_{table.name}", path=f"{folder}/{table.name}")
+        writer.saveAsTable(f"{self.prefix}_{table.name}", path=path)
 
 
 def colocate_by_card(

@@ -53,9 +53,9 @@ def retire_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocate_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard cards, transactions and alerts by card, and total each card within its shard."""
     shards = _colocate(spark, data_dir, sharding.colocate_by_card)
-    spending = shards.read(TRANSACTIONS).groupBy("card_id").agg(*_count_and_amount())
+    spending = shards.totals(TRANSACTIONS, *_count_and_amount())
     alert_counts = F.count("*").alias("alert_count"), F.count_if(is_open()).alias("open_alerts")
-    alerts = shards.read(ALERTS).groupBy("card_id").agg(*alert_counts)
+    alerts = shards.totals(ALERTS, *alert_counts)
     activity = spending.join(alerts, "card_id", "left")
     return (
         shards.read(CARDS)
@@ -69,9 +69,9 @@ def colocate_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard four tables by customer, and total each customer within their shard."""
     shards = _colocate(spark, data_dir, sharding.colocate_by_customer)
     key = shards.key
-    wallets = shards.read(CARDS).groupBy(key).agg(F.count("*").alias("card_count"))
-    spending = shards.read(TRANSACTIONS).groupBy(key).agg(*_count_and_amount())
-    alerts = shards.read(ALERTS).groupBy(key).agg(F.count("*").alias("alert_count"))
+    wallets = shards.totals(CARDS, F.count("*").alias("card_count"))
+    spending = shards.totals(TRANSACTIONS, *_count_and_amount())
+    alerts = shards.totals(ALERTS, F.count("*").alias("alert_count"))
     activity = wallets.join(spending, key, "left").join(alerts, key, "left")
     return (
         shards.read(CARDHOLDERS)

@@ -182,6 +182,7 @@ class Store:
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.resolve(str(root))
+        self.write_lock = _write_locks[self.root]
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, start: Snapshot | None = None) -> Store:
@@ -241,7 +242,7 @@ class Store:
     @contextmanager
     def commit(self, reset: bool = False) -> Iterator[Draft]:
         """A draft that is published if the block ends without an error. Threads take turns."""
-        with _write_locks[self.root]:
+        with self.write_lock:
             draft = self.draft(reset)
             yield draft
             draft.publish()

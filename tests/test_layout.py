@@ -15,7 +15,16 @@ from cardrisk.plans import layout, layout_sql, reports
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, CARDS, COMMANDS, FEED, TRANSACTIONS
 from cardrisk.sources.store import Draft, Snapshot, Store
-from tests.support import assert_matches_sql, bag, frame, ordered, plan_of, store_with, values
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    frame,
+    ordered,
+    plan_of,
+    settings,
+    store_with,
+    values,
+)
 
 
 def test_a_time_range_reads_only_its_months(spark, awkward_dir):
@@ -116,20 +125,28 @@ def test_compaction_changes_no_row_and_forces_no_rebuild(spark, tmp_path):
             assert draft.folders(table) == compacted.folders(table)
 
 
-@pytest.mark.parametrize(
+both_shard_keys = pytest.mark.parametrize(
     ("plan", "sql"),
     [
         pytest.param(layout.colocate_by_card, layout_sql.CARD_TOTALS, id="card"),
         pytest.param(layout.colocate_by_customer, layout_sql.CUSTOMER_TOTALS, id="customer"),
     ],
 )
-def test_shards_are_totalled_without_a_shuffle(
-    spark, as_if_large, awkward_dir, empty_dir, plan, sql
-):
+
+
+@both_shard_keys
+def test_even_shards_are_totalled_without_a_shuffle(spark, small_dir, plan, sql):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        totals = plan(spark, small_dir)
+        assert "Exchange" not in plan_of(totals)
+    assert_matches_sql(totals.drop("shard"), sql, small_dir)
+
+
+@both_shard_keys
+def test_hot_and_empty_shards_are_totalled(spark, as_if_large, awkward_dir, empty_dir, plan, sql):
     totals = plan(spark, awkward_dir)
     assert_matches_sql(totals.drop("shard"), sql, awkward_dir)
     assert set(values(totals, "shard")) == set(range(8))
-    assert "Exchange" not in plan_of(totals)
     assert plan(spark, empty_dir).isEmpty()
 
 
@@ -140,6 +157,8 @@ def test_a_card_is_read_from_its_one_shard_alone(spark, as_if_large, awkward_dir
     for table in (CARDS, TRANSACTIONS, ALERTS):
         assert bag(shards.read(table), *table.columns) == bag(source.read(table))
         assert all(values(shards.read(table), in_file == shards.shard_no()))
+    joined = shards.read(TRANSACTIONS).join(shards.read(CARDS), "card_id")
+    assert "Exchange" not in plan_of(joined.join(shards.read(ALERTS), "card_id", "left_semi"))
 
     (home,) = set(values(shards.rows_of(TRANSACTIONS, 1), shards.shard_no()))
     assert len(set(values(shards.rows_of(TRANSACTIONS, 1), "_metadata.file_name"))) > 1
