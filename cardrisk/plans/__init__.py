@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of tables.
 
 Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. ``data_dir`` holds one
-``<table>.parquet`` per table of :mod:`cardrisk.schema` and is only read. A plan that writes works
-on a trial store in shared scratch space, and returns what it reads back from there.
+``<table>.parquet`` per table of :mod:`cardrisk.schema`; for plans that need only the six stored
+tables it may be a store. It is only read. A plan that writes works on a trial store in shared
+scratch space, and returns what it reads back from there.
 """

@@ -72,7 +72,7 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transactions in id order, and return the bursts of use found on each card."""
     store = trial_store(spark)
-    recorded = read_table(spark, data_dir, TRANSACTIONS)
+    recorded = Snapshot.open(spark, data_dir).transactions
     replay(recorded, TRANSACTIONS, "transaction_id", partial(feeds.watch_bursts, store=store))
     return runs.current_bursts(store.snapshot())
 

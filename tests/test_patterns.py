@@ -38,6 +38,12 @@ def test_online_purchases_do_not_hide_a_change_of_state(spark):
     assert values(found, "transaction_id", "previous_transaction_id") == [(3, 1)]
 
 
+def test_a_tiny_purchase_at_the_same_merchant_is_no_probe(spark):
+    tries = at(0, amount=1), at(5, amount=500), at(10, amount=1), at(70, amount=100, merchant_id=2)
+    found = patterns.card_testing(frame(spark, TRANSACTIONS, *tries))
+    assert values(found, "transaction_id", "probe_id") == [(4, 3)]
+
+
 def test_a_refund_prefers_an_older_purchase_of_its_own_amount(spark):
     purchases = [at(0, amount=7), at(5, amount=9)]
     refunds = [at(9, amount=-7), at(5, amount=-1, transaction_id=0), at(-1, amount=-7)]
