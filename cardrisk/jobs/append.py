@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.jobs.alerts import open_alerts
+from cardrisk.jobs.alerts import last_alert_id, open_alerts
 from cardrisk.jobs.derived import catch_up
 from cardrisk.jobs.reruns import is_first_sight
 from cardrisk.operators.admission import ACCEPTED, judge_feed
@@ -30,10 +30,11 @@ def append_transactions(draft: Draft, feed: DataFrame, frequent: bool = False) -
     """
     feed = conform(feed, TRANSACTIONS, carry=["arrival_no"], lenient=True)
     stored_ids = _list_taken_ids(draft) if frequent else id_blocks(draft.transactions)
-    judged, is_new = run_together(
+    judged, is_new, _ = run_together(
         draft.spark,
         partial(judge_feed, feed, stored_ids, draft.cards, draft.merchants),
         partial(is_first_sight, draft, feed),
+        partial(last_alert_id, draft),
     )
     accepted, refused = draft.write_split(TRANSACTIONS, judged, F.col("outcome") == ACCEPTED)
     draft.add_folders(TRANSACTIONS, accepted)

@@ -61,6 +61,7 @@ def merge_runs(runs: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
 
 
 def is_burst(size: int = BURST_SIZE) -> Column:
+    """Whether a run is long enough to report."""
     return F.col("txn_count") >= size
 
 

@@ -14,10 +14,12 @@ BLOCK_COLUMNS = {"id_block": "bigint", "taken": "bigint"}
 
 
 def block_of(key: str) -> Column:
+    """The ``id_block`` that holds an id."""
     return F.shiftright(key, 6).alias("id_block")
 
 
 def bit_of(key: str) -> Column:
+    """The bit of ``taken`` that stands for an id."""
     return F.expr(f"1L << int({key} & 63)")
 
 

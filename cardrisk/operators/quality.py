@@ -90,7 +90,7 @@ def find_breaches(offered: Tables, stored: Tables | None = None) -> DataFrame:
         for key in _keys(table):
             shared = _key_counts(table, combined[table], key)
             if table in stored or key != (table.key,):
-                shared = rows.join(shared, list(key), "left_semi")
+                shared = lookup(rows, measured(shared.drop("count")), key, "left_semi", table.key)
             demand = F.lit(f"unique {','.join(key)}").alias("demand")
             breaches.append(shared.select(*_row_identity(table), demand))
     return union_all(found.select("table_name", "row_id", "demand") for found in breaches)

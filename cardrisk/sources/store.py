@@ -223,7 +223,7 @@ class Store:
         """The store's own folders that its latest version doesn't list.
 
         They hold earlier versions and refused or stopped jobs. Removing them is left to whoever
-        runs the store, once no reader or writer is at work.
+        runs the store, once no job is at work and no store started from this one needs them.
         """
         used = {folder for folders in self.snapshot().tables.values() for folder in folders}
         partly_used = {folder.rpartition("/")[0] for folder in used}
