@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.session import shuffle_width
@@ -43,6 +43,11 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self.ways - 1))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The least number of rows for which a key is worth splitting."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys | None:
     """The hot keys among ``rows``, or None if there are none.
 
@@ -50,7 +55,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys
     down to the scan, so any joins that lead up to ``rows`` only see the sample.
     """
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    least_rows = hot_key_rows(spark)
     stride = max(1, least_rows // _SAMPLED_ROWS_PER_HOT_KEY)
     most_keys = int(shuffle_width(spark) / _HOT_PART_OF_TASK)
     fingerprint = F.xxhash64(*keys)
