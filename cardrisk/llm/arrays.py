@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -68,10 +68,12 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
-def by_text_size(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``limit`` bytes of ``text`` to bound a task's memory. Rows stay whole."""
+def by_text_size(
+    batches: Iterable[pa.RecordBatch], limit: int, texts: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``limit`` bytes of text, to bound a task's memory. Rows stay whole."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in texts)
         heads = run_heads(offsets_of(sizes)[:-1] // limit)
         for start, length in zip(np.flatnonzero(heads), run_lengths(heads)):
             yield batch.slice(start, length)

@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import or_zero
-from cardrisk.llm import bpe, decontamination, language_id, sharding, url_filter
+from cardrisk.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    language_id,
+    passage_dedup,
+    sharding,
+    suffix_dedup,
+    url_filter,
+)
 
 SHARDS = 16
 FOLDS = 5
@@ -89,5 +99,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of 50 words or more that an earlier document holds word for word."""
+    return suffix_dedup.repeated_spans(read(spark, data_dir, "documents"))
+
+
+def similar_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of 50 words or more that an earlier document holds with at most a few changes."""
+    return passage_dedup.similar_passages(read(spark, data_dir, "documents"))
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.98 within its label, and whether it is kept."""
+    return embedding_dedup.near_duplicate_classes(read(spark, data_dir, "embeddings"))
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_join.similarity_classes(read(spark, data_dir, "documents"))
+
+
 def _digest(texts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(texts, separator), 256)
