@@ -41,13 +41,13 @@ class Words:
 def split_words(texts: pa.Array, fold_case: bool) -> Words:
     """The words of each text. Null has none, and ``fold_case`` lower-cases A to Z."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
-    if fold_case:
-        texts = pc.ascii_lower(texts.view(pa.large_string())).view(pa.large_binary())
     # Eight blanks keep texts apart, and let the last word be read as whole 8-byte chunks.
     padding = (pa.scalar(part, pa.large_binary()) for part in (b" " * 8, b""))
     _, offsets, data = pc.binary_join_element_wise(texts, *padding).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
     data = np.frombuffer(data, np.uint8, bounds[-1])
+    if fold_case:
+        data = data + (data - np.uint8(ord("A")) < 26) * np.uint8(ord("a") - ord("A"))
     inside = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     begins, ends = edges[::2], edges[1::2]
