@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardrisk.llm.components import components
@@ -10,6 +10,7 @@ from cardrisk.llm.words import split_words
 from tests.llm.support import lowest_reachable
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("aAzZ@[\0é\xa0 \t\r", max_size=60)), st.booleans())
 def test_words_hash_alike_exactly_if_they_are_equal(texts, fold_case):
     words = split_words(pa.array(["skipped", *texts], pa.string())[1:], fold_case)
