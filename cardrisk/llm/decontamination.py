@@ -32,8 +32,52 @@ _SIEVE_ROWS = 1 << 19
 _CANDIDATE = ["doc_id", "window", "origin"]
 
 
-def build_index(documents: DataFrame, terms: DataFrame | None = None) -> DataFrame:
-    """The postings ``term, doc_id, position``: of all words, or only of the given terms.
+class Windows:
+    """Every run of ``window_words`` words of each benchmark item.
+
+    A shorter item is one window, and one without words or without an id has none.
+
+    Attributes:
+        items: Each ``window`` id with each ``item_id`` that holds it.
+        words: Each distinct ``window`` with its ``length`` and each ``term`` at its ``offset``.
+    """
+
+    def __init__(
+        self,
+        benchmark: DataFrame,
+        window_words: int = WINDOW_WORDS,
+        broadcast_rows: int = BROADCAST_ROWS,
+    ):
+        if window_words < 1:
+            raise ValueError("window_words must be at least 1")
+        hashed = F.transform(_words("text"), lambda word: F.xxhash64(word))
+        items = benchmark.where("item_id IS NOT NULL").select("item_id", hashed.alias("all_terms"))
+        starts = F.sequence(F.lit(1), F.greatest(F.size("all_terms") - window_words + 1, F.lit(1)))
+        runs = F.transform(starts, lambda start: F.slice("all_terms", start, window_words))
+        windows = checkpoint(
+            items.select("item_id", F.explode(runs).alias("terms"))
+            .withColumns({"window": F.xxhash64("terms"), "length": F.size("terms")})
+            .where("length > 0")
+        )
+        self._is_small = (windows.agg(F.sum("length")).first()[0] or 0) <= broadcast_rows
+        windows = self.gathered(windows)
+        self.items = windows.select("window", "item_id").distinct()
+        words = F.posexplode("terms").alias("offset", "term")
+        self.words = windows.select("window", "length", words).distinct()
+
+    def gathered(self, table: DataFrame) -> DataFrame:
+        """A table with at most a row per window word, in one piece if it is to be broadcast."""
+        return table.coalesce(1) if self._is_small else table
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Join ``rows`` to such a table: by broadcast if it is small, or else with salted keys."""
+        if self._is_small:
+            return rows.join(F.broadcast(table), key)
+        return lookup(rows, table, key, row_id="doc_id")
+
+
+def build_index(documents: DataFrame, only_for: Windows | None = None) -> DataFrame:
+    """The postings ``term, doc_id, position``: of all words, or only of those in some windows.
 
     Store the full index to search it for many benchmarks. A repeated ``doc_id`` is one document,
     with its greatest text, and rows without an id are left out.
@@ -44,31 +88,14 @@ def build_index(documents: DataFrame, terms: DataFrame | None = None) -> DataFra
         .select("doc_id", F.posexplode_outer(words).alias("position", "word"))
         .select(F.xxhash64("word").alias("term"), "doc_id", "position")
     )
-    if terms is None:
+    if only_for is None:
         return postings
-    end = terms.sparkSession.range(1, numPartitions=1).select(F.xxhash64(F.lit(_END_WORD)))
-    return _join_benchmark(postings, checkpoint(terms.select("term").union(end).distinct()), "term")
-
+    end = documents.sparkSession.range(1, numPartitions=1).select(F.xxhash64(F.lit(_END_WORD)))
+    terms = only_for.words.select("term").distinct().union(end)
+    return only_for.join(postings, terms, "term")
 
-def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Every run of ``window_words`` words of each item: ``item_id``, its ``terms``, a ``window`` id.
 
-    A shorter item is one window, and one without words or without an id has none.
-    """
-    if window_words < 1:
-        raise ValueError("window_words must be at least 1")
-    hashed = F.transform(_words("text"), lambda word: F.xxhash64(word))
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", hashed.alias("all_terms"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("all_terms") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("all_terms", start, window_words))
-    return checkpoint(
-        items.select("item_id", F.explode(windows).alias("terms"))
-        .where(F.size("terms") > 0)
-        .withColumn("window", F.xxhash64("terms"))
-    )
-
-
-def find_matches(postings: DataFrame, windows: DataFrame, slop: int = 0) -> DataFrame:
+def find_matches(postings: DataFrame, windows: Windows, slop: int = 0) -> DataFrame:
     """Each occurrence of a window: ``doc_id``, ``window``, and words ``start`` to before ``end``.
 
     With ``slop`` 0 these are exact phrases. Otherwise they are proximity matches: the window's words
@@ -77,14 +104,15 @@ def find_matches(postings: DataFrame, windows: DataFrame, slop: int = 0) -> Data
     if slop < 0:
         raise ValueError("slop must not be negative")
     probes = _ranked_probes(postings, windows)
-    rarest = _join_benchmark(postings, probes.where("rank = 1"), "term")
+    rarest = windows.join(postings, probes.where("rank = 1"), "term")
     candidates = rarest.select("doc_id", "window", F.expr("position - offset").alias("origin"))
 
     second = probes.where(F.col("rank") == F.least("length", F.lit(2)))
-    lists = _join_benchmark(postings, second.select("term").distinct(), "term")
-    candidates = checkpoint(_intersect(candidates, second, lists, slop).select(_CANDIDATE).distinct())
+    lists = windows.join(postings, windows.gathered(second).select("term").distinct(), "term")
+    found = _intersect(windows.join(candidates, second, "window"), lists, slop)
+    candidates = checkpoint(found.select(_CANDIDATE).distinct())
 
-    found = _intersect(candidates, probes, _sieve(postings, candidates), slop)
+    found = _intersect(windows.join(candidates, probes, "window"), _sieve(postings, candidates), slop)
     complete = (
         found.groupBy(*_CANDIDATE, "length")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "position"))).alias("found"))
@@ -105,15 +133,13 @@ def contamination(
     text has no words, and with an empty benchmark nothing is hit. A repeated ``doc_id`` is one
     document, with its greatest text. Rows without an id and other columns are ignored.
     """
-    windows = benchmark_windows(benchmark, window_words)
-    postings = checkpoint(build_index(documents, windows.select(F.explode("terms").alias("term"))))
-    matches = checkpoint(find_matches(postings, windows, slop))
-
+    windows = Windows(benchmark, window_words)
+    postings = checkpoint(build_index(documents, windows))
     earlier = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     newly_hit = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0))
     hits = (
-        _join_benchmark(matches, windows.select("window", "item_id").distinct(), "window")
+        windows.join(find_matches(postings, windows, slop), windows.items, "window")
         .withColumn("n_hit", newly_hit)
         .groupBy("doc_id")
         .agg(F.sum("n_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -146,30 +172,19 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _join_benchmark(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Join to a table made from the benchmark: broadcast if it is small, else with salted keys."""
-    if table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key)
-    return lookup(rows, table, key, row_id="doc_id")
-
-
-def _ranked_probes(postings: DataFrame, windows: DataFrame) -> DataFrame:
-    """Each word of each distinct window, with its ``rank`` from the rarest in the documents."""
-    words = windows.select(
-        "window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-    ).distinct()
-    counts = checkpoint(postings.groupBy("term").count())
+def _ranked_probes(postings: DataFrame, windows: Windows) -> DataFrame:
+    """Each word of each window, with its ``rank`` from the rarest in the documents."""
+    terms = windows.words.select("term").distinct()
+    counts = windows.join(postings, terms, "term").groupBy("term").count()
     rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
-    counted = lookup(words, counts, "term", "left", row_id="window")
+    counted = windows.gathered(windows.words.join(counts, "term", "left"))
     return checkpoint(counted.withColumn("rank", F.row_number().over(rarity)).drop("count"))
 
 
-def _intersect(candidates: DataFrame, probes: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+def _intersect(probes: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """The postings that lie where a candidate expects a probed word, give or take ``slop``."""
     expected = F.col("origin") + F.col("offset")
-    places = _join_benchmark(candidates, probes, "window").withColumn(
-        "position", F.explode(F.sequence(expected - slop, expected + slop))
-    )
+    places = probes.withColumn("position", F.explode(F.sequence(expected - slop, expected + slop)))
     return places.join(postings, ["doc_id", "position", "term"])
 
 
