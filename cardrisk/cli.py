@@ -7,8 +7,9 @@ import logging
 import sys
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from cardrisk.jobs import (
     append,
     audit,
     compact,
+    lifecycle,
     live_views,
     load,
     months,
@@ -83,6 +85,7 @@ def _number(default: int | None, purpose: str) -> dict:
 
 
 _RESET = _switch("replace the store, or start one; otherwise it must exist")
+_CATEGORIES = {"help": "a Parquet table that describes the category codes"}
 _OUTPUT = {"help": "write the result to this new Parquet folder instead of printing it"}
 
 
@@ -93,12 +96,11 @@ _OUTPUT = {"help": "write the result to this new Parquet folder instead of print
     transactions={"help": "the transactions file's name"},
     users={"help": "the users file's name"},
     cards={"help": "the cards file's name"},
-    categories={"help": "a Parquet table that describes the category codes"},
+    categories=_CATEGORIES,
     sample={"choices": ["bernoulli", "head"], "help": "load a sample of the transactions"},
     sample_size=_number(Sampling.size, "the most lines in the sample"),
     seed=_number(Sampling.seed, "the seed of a bernoulli sample"),
     estimated_lines=_number(Sampling.estimated_lines, "about how many lines the file has"),
-    no_split=_switch("read each file in one task, which tolerates stray quotes"),
     reset=_RESET,
     dry_run=_switch("only report what would be stored and rejected"),
 )
@@ -108,9 +110,7 @@ def _load(spark: SparkSession, args: Args) -> None:
         raise Refused("name a --store, or ask for a --dry-run")
     delivery = Delivery.find(spark, args.folder, args.transactions, args.users, args.cards)
     sampling = Sampling(args.sample_size, args.sample, args.seed, args.estimated_lines)
-    parsed = load.parse_delivery(
-        spark, replace(delivery, split=not args.no_split), sampling if args.sample else None
-    )
+    parsed = load.parse_delivery(spark, delivery, sampling if args.sample else None)
     if args.dry_run:
         _deliver(parsed.preview(), args)
     else:
@@ -118,6 +118,14 @@ def _load(spark: SparkSession, args: Args) -> None:
         load.load_parsed(Store(spark, args.store), parsed, known, args.reset).raise_if_refused()
 
 
+@_command("add", "store", "file", categories=_CATEGORIES)
+def _add(spark: SparkSession, args: Args) -> None:
+    """Add a later CSV file of transactions to a loaded store, all or nothing."""
+    known = spark.read.parquet(args.categories) if args.categories else None
+    delivery = Delivery.find(spark, ".", args.file)
+    load.load_next_delivery(Store(spark, args.store), delivery, known).raise_if_refused()
+
+
 @_command("import", "folder", "store", reset=_RESET)
 def _import(spark: SparkSession, args: Args) -> None:
     """Load five typed Parquet tables into a store, all or nothing."""
@@ -149,6 +157,13 @@ def _review(spark: SparkSession, args: Args) -> None:
     _deliver(outcomes.groupBy("outcome").count(), args)
 
 
+@_command("process", "store", "feed", "commands", output=_OUTPUT)
+def _process(spark: SparkSession, args: Args) -> None:
+    """Insert a feed, apply review commands, and list all alerts. Run it again to resume."""
+    inputs = (spark.read.parquet(path) for path in (args.feed, args.commands))
+    _deliver(lifecycle.run_alert_lifecycle(Store(spark, args.store), *inputs), args)
+
+
 @_command("decide", "store", "alert_id", "decision", by={"default": "", "help": "who decides"})
 def _decide(spark: SparkSession, args: Args) -> None:
     """Close one open alert now, as CONFIRMED or DISMISSED."""
@@ -166,6 +181,7 @@ def _decide(spark: SparkSession, args: Args) -> None:
     transactions={"help": "the folder where new transactions arrive"},
     reviews={"help": "the folder where review commands arrive"},
     seconds=_number(4, "the time between batches"),
+    score=_switch("also score each accepted transaction with the store's fraud model"),
     once=_switch("take what has arrived, transactions first, and stop"),
 )
 def _stream(spark: SparkSession, args: Args) -> None:
@@ -173,7 +189,8 @@ def _stream(spark: SparkSession, args: Args) -> None:
     store, writers = Store(spark, args.store), []
     if args.transactions:
         feed = read_inbox(spark, args.transactions, schema.FEED)
-        writers.append(feeds.ingest_transactions(feed, store, [live_views.refresh_all]))
+        job = feeds.score_transactions if args.score else feeds.ingest_transactions
+        writers.append(job(feed, store, [live_views.refresh_all]))
     if args.reviews:
         commands = read_inbox(spark, args.reviews, schema.COMMANDS)
         writers.append(feeds.ingest_reviews(commands, store, [live_views.refresh_dashboard]))
@@ -220,7 +237,7 @@ def _repair(spark: SparkSession, args: Args) -> None:
 
 @_command("compact", "store")
 def _compact(spark: SparkSession, args: Args) -> None:
-    """Arrange transactions by month, merge small folders, and list those no longer in use."""
+    """Merge small folders, fold reviews into the alerts, and list folders no longer in use."""
     store = Store(spark, args.store)
     with store.commit() as draft:
         compact.compact(draft)
@@ -243,11 +260,23 @@ def _retire(spark: SparkSession, args: Args) -> None:
     count=_number(None, "the number of shards"),
 )
 def _shard(spark: SparkSession, args: Args) -> None:
-    """Copy the tables, bucketed by card or by customer. Spark needs a lasting catalog for this."""
+    """Copy the tables, bucketed by card or by customer, in place of any earlier shards there."""
     job = sharding.colocate_by_card if args.by == "card" else sharding.colocate_by_customer
     job(Snapshot.open(spark, args.store), args.folder, count=args.count)
 
 
+@_command(
+    "lookup",
+    "shards",
+    card={"type": int, "required": True},
+    rows=_number(None, "only this many of the latest transactions"),
+    output=_OUTPUT,
+)
+def _lookup(spark: SparkSession, args: Args) -> None:
+    """Show a card's history, owner and alerts, read from its shard alone."""
+    _deliver(sharding.Shards(spark, args.shards).card_dossier(args.card, args.rows), args)
+
+
 @_command("expand", "store", "new_store", rows={"type": int, "required": True})
 def _expand(spark: SparkSession, args: Args) -> None:
     """Start a new store from another, grown to a number of transactions with shifted copies."""
@@ -290,12 +319,13 @@ def _score(spark: SparkSession, args: Args) -> None:
 def _history(spark: SparkSession, args: Args) -> None:
     """Show the latest transactions of a card, merchant or customer, or a card's fraud case file."""
     data = Snapshot.open(spark, args.store)
-    if args.of == "card":
-        rows = investigation.card_history(data.transactions, data.merchants, args.id, args.rows)
-    elif args.of == "merchant":
-        rows = investigation.merchant_history(data.transactions, args.id, args.rows)
-    elif args.of == "customer":
-        rows = investigation.customer_history(data.transactions, data.cards, args.id, args.rows)
+    histories = {
+        "card": partial(investigation.card_history, merchants=data.merchants, card_id=args.id),
+        "merchant": partial(investigation.merchant_history, merchant_id=args.id),
+        "customer": partial(investigation.customer_history, cards=data.cards, customer_id=args.id),
+    }
+    if args.of in histories:
+        rows = months.from_latest_months(data, partial(histories[args.of], n=args.rows), args.rows)
     else:
         rows = investigation.card_investigation(
             data.transactions, data.alerts, data.merchants, args.id
@@ -310,13 +340,23 @@ def _plans(spark: SparkSession, args: Args) -> None:
         print(f"{name:28} {plan.__doc__.splitlines()[0]}")
 
 
-@_command("run", "plan", "store", output=_OUTPUT)
+@_command(
+    "run",
+    "plan",
+    "store",
+    since={"type": datetime.fromisoformat, "help": "where a recent report starts"},
+    rows=_number(None, "where a ranking ends"),
+    output=_OUTPUT,
+)
 def _run(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query over a store or a folder of Parquet tables."""
     plans = all_plans()
     if args.plan not in plans:
         raise Refused(f"there is no plan {args.plan}; see the command 'plans'")
-    _deliver(plans[args.plan](spark, args.store), args)
+    given = {name: value for name in ("since", "rows") if (value := vars(args)[name]) is not None}
+    if unknown := given.keys() - signature(plans[args.plan]).parameters.keys():
+        raise Refused(f"{args.plan} takes no --{min(unknown)}")
+    _deliver(plans[args.plan](spark, args.store, **given), args)
 
 
 @_command("sql", "store", "statement", output=_OUTPUT)

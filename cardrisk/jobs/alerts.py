@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.jobs.reruns import is_first_sight
+from cardrisk.jobs.reruns import is_all_new, unlogged
 from cardrisk.operators import alerts
 from cardrisk.operators.quality import conform
 from cardrisk.schema import ALERTS, COMMANDS, REVIEWS, Table
@@ -15,7 +15,9 @@ from cardrisk.session import run_together
 from cardrisk.sources.store import Draft
 
 # Every command that a store was sent. Those that were applied are also its REVIEWS.
-COMMAND_LOG = Table("review_outcomes", {**REVIEWS.columns, "outcome": "string"})
+COMMAND_LOG = Table(
+    "review_outcomes", {"command_id": "bigint", **REVIEWS.columns, "outcome": "string"}
+)
 
 _LAST_ALERT_ID = "last_alert_id"
 
@@ -40,17 +42,25 @@ def open_alerts(draft: Draft, transactions: DataFrame, order: str = "transaction
 def apply_reviews(draft: Draft, commands: DataFrame, strict: bool = False) -> DataFrame:
     """Close open alerts with their first valid command, and log and return every outcome.
 
-    Only the decisions are written, so a review never rewrites the alert table.
+    Only the decisions are written, so a review never rewrites the alert table. A command that is
+    delivered again, in this batch or any later one, is neither applied nor logged twice.
     """
-    commands = conform(commands, COMMANDS, lenient=True)
+    commands = conform(commands, COMMANDS, lenient=True).distinct()
     judged = alerts.as_reviews(alerts.judge_commands(draft.alerts, commands, strict))
-    (applied, others), is_new = run_together(
+    (applied, others), all_new = run_together(
         draft.spark,
         partial(draft.write_split, COMMAND_LOG, judged, F.col("outcome") == alerts.APPLIED),
-        partial(is_first_sight, draft, commands),
+        partial(is_all_new, draft, commands, "command_id"),
     )
+    if all_new:
+        draft.add_folders(COMMAND_LOG, others)
+    elif others:
+        rows, fields = draft.read_folders(COMMAND_LOG, others), alerts.as_reviews(commands).columns
+        new = unlogged(rows, draft.read(COMMAND_LOG), "command_id", fields)
+        if not new.isEmpty():
+            draft.append(COMMAND_LOG, new)
     draft.add_folders(REVIEWS, applied)
-    draft.add_folders(COMMAND_LOG, applied + others if is_new else applied)
+    draft.add_folders(COMMAND_LOG, applied)
     return draft.read_folders(COMMAND_LOG, applied + others)
 
 

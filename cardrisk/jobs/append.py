@@ -3,51 +3,86 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.clock import month_of
 from cardrisk.jobs.alerts import last_alert_id, open_alerts
 from cardrisk.jobs.derived import catch_up
-from cardrisk.jobs.reruns import is_first_sight
+from cardrisk.jobs.months import MONTH_PARTITION, RETIRED_IDS
+from cardrisk.jobs.reruns import is_all_new, unlogged
 from cardrisk.operators.admission import ACCEPTED, judge_feed
 from cardrisk.operators.expansion import shifted_copies
 from cardrisk.operators.id_blocks import BLOCK_COLUMNS, id_blocks, pack
+from cardrisk.operators.joins import in_key_ranges
 from cardrisk.operators.quality import conform
 from cardrisk.schema import FEED, TRANSACTIONS, Table
 from cardrisk.session import run_together
-from cardrisk.sources.store import Draft
+from cardrisk.sources.store import Draft, Snapshot
 
 REFUSED = Table("refused_transactions", {**FEED.columns, "outcome": "string"})
+# Tells the redelivery of an accepted insert from a refusal. It begins as the inserts' own files.
+RECEIPTS = Table("insert_receipts", {"transaction_id": "bigint", "receipt": "bigint"})
 TAKEN_IDS = Table("taken_transaction_ids", BLOCK_COLUMNS)
 
+# The arrival_no of all rows of a batch that has none.
+UNORDERED = -1
 
-def append_transactions(draft: Draft, feed: DataFrame, frequent: bool = False) -> DataFrame:
-    """Add the feed's acceptable rows, open their alerts, and set aside and return the others.
+_REFUSED_PARTITION = "refused"
 
-    Appending a feed again changes nothing, since its ids are taken by then. A ``frequent`` job
-    keeps a packed list of the ids in use, so that it needn't read them from the history each time.
+
+def append_transactions(draft: Draft, batch: DataFrame, frequent: bool = False) -> DataFrame:
+    """Add the acceptable rows to their months, open their alerts, and log and return the others.
+
+    A feed's rows are inserted by ``arrival_no``. A plain batch without that column has no order, so
+    different valid rows with one id are all refused. Offering rows again changes no table or log.
+    A ``frequent`` job keeps a packed list of the ids in use, so that it never opens the history.
     """
-    feed = conform(feed, TRANSACTIONS, carry=["arrival_no"], lenient=True)
-    stored_ids = _list_taken_ids(draft) if frequent else id_blocks(draft.transactions)
-    judged, is_new, _ = run_together(
+    if "arrival_no" not in batch.columns:
+        batch = batch.withColumn("arrival_no", F.lit(UNORDERED))
+    feed = conform(batch, TRANSACTIONS, carry=["arrival_no"], lenient=True)
+    feed = feed.withColumn("arrival_no", F.col("arrival_no").try_cast("bigint"))
+    listed = _list_taken_ids(draft) if frequent else None
+    judged, all_new, _ = run_together(
         draft.spark,
-        partial(judge_feed, feed, stored_ids, draft.cards, draft.merchants),
-        partial(is_first_sight, draft, feed),
+        partial(judge_inserts, draft, feed, listed),
+        partial(is_all_new, draft, feed, "arrival_no"),
         partial(last_alert_id, draft),
     )
-    accepted, refused = draft.write_split(TRANSACTIONS, judged, F.col("outcome") == ACCEPTED)
-    draft.add_folders(TRANSACTIONS, accepted)
-    if is_new:
+    month = F.when(F.col("outcome") == ACCEPTED, month_of("txn_timestamp").cast("string"))
+    placed = judged.withColumns(
+        {"receipt": _receipt(), MONTH_PARTITION: month.otherwise(_REFUSED_PARTITION)}
+    )
+    written = draft.write_partitions(TRANSACTIONS, placed, MONTH_PARTITION)
+    refused = written.pop(_REFUSED_PARTITION, [])
+    accepted = list(chain.from_iterable(written.values()))
+
+    steps = []
+    if all_new:
         draft.add_folders(REFUSED, refused)
+    elif refused:
+        steps.append(partial(_log_new_refusals, draft, refused))
     if accepted:
-        steps = [partial(open_alerts, draft, draft.read_folders(FEED, accepted), "arrival_no")]
+        draft.add_folders(TRANSACTIONS, accepted)
+        draft.add_folders(RECEIPTS, accepted)
+        steps.append(partial(open_alerts, draft, draft.read_folders(FEED, accepted), "arrival_no"))
         if frequent:
             steps.append(partial(_list_taken_ids, draft))
-        run_together(draft.spark, *steps)
+    run_together(draft.spark, *steps)
     return draft.read_folders(REFUSED, refused)
 
 
+def judge_inserts(store: Snapshot, feed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Each insert's ``outcome``. Archived ids are taken, and so are stored or ``listed`` ones."""
+    if listed is None:
+        listed = id_blocks(store.transactions.where(in_key_ranges(feed, "transaction_id")))
+    if store.folders(RETIRED_IDS):
+        listed = listed.union(store.read(RETIRED_IDS))
+    return judge_feed(feed, listed, store.cards, store.merchants)
+
+
 def expand_transactions(draft: Draft, target: int) -> None:
     """Grow the transaction table to ``target`` rows with copies. Fraud copies open alerts."""
     copies = shifted_copies(draft.transactions, target)
@@ -55,6 +90,19 @@ def expand_transactions(draft: Draft, target: int) -> None:
         open_alerts(draft, draft.append(TRANSACTIONS, copies))
 
 
+def _receipt() -> Column:
+    """A hash of the whole insert. The hash alone would pass over nulls."""
+    return F.xxhash64(*FEED.columns, *map(F.isnull, FEED.columns))
+
+
+def _log_new_refusals(draft: Draft, folders: list[str]) -> None:
+    rows = draft.read_folders(REFUSED, folders).withColumn("receipt", _receipt())
+    for log, columns in ((RECEIPTS, RECEIPTS.columns), (REFUSED, FEED.columns)):
+        rows = unlogged(rows, draft.read(log), log.key, list(columns))
+    if not rows.isEmpty():
+        draft.append(REFUSED, rows)
+
+
 def _list_taken_ids(draft: Draft) -> DataFrame:
     unlisted = catch_up(draft, TAKEN_IDS, growing=[TRANSACTIONS])
     if unlisted.folders(TRANSACTIONS):

@@ -12,12 +12,13 @@ from cardrisk.errors import MissingInput
 from cardrisk.jobs.alerts import last_alert_id, open_alerts
 from cardrisk.jobs.derived import start_over
 from cardrisk.jobs.live_views import ALERT_DETAILS, summary_of
+from cardrisk.jobs.months import arrange_by_month, monthly_folders
 from cardrisk.operators import reconcile
 from cardrisk.operators.joins import union_all
 from cardrisk.operators.quality import judge_rows
 from cardrisk.schema import ALERTS, CARDS, MERCHANTS, REVIEWS, STORED_TABLES, TRANSACTIONS, Table
 from cardrisk.session import run_together
-from cardrisk.sources.store import Draft, Snapshot
+from cardrisk.sources.store import UNCHECKED, Draft, Snapshot
 from cardrisk.sources.tables import require_columns
 
 
@@ -62,6 +63,9 @@ def quarantine_and_repair(draft: Draft) -> DataFrame:
         ready = [table for table in pending if not set(table.parents) & set(pending)]
         run_together(draft.spark, *(partial(_quarantine, draft, table) for table in ready))
         pending = [table for table in pending if table not in ready]
+    draft.notes.pop(UNCHECKED, None)
+    if monthly_folders(before) and not monthly_folders(draft):
+        arrange_by_month(draft)
 
     cleaned = draft.copy()
     open_alerts(draft, draft.transactions)

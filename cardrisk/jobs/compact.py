@@ -2,36 +2,110 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardrisk.errors import Refused
 from cardrisk.jobs.alerts import COMMAND_LOG
-from cardrisk.jobs.append import REFUSED, TAKEN_IDS
-from cardrisk.jobs.derived import swap_folders
+from cardrisk.jobs.append import RECEIPTS, REFUSED, TAKEN_IDS
+from cardrisk.jobs.derived import fold_reviews, swap_folders
 from cardrisk.jobs.live_views import ALERT_DETAILS
-from cardrisk.jobs.months import arrange_by_month
-from cardrisk.jobs.runs import RUN_CHANGES, live_changes
+from cardrisk.jobs.months import MONTH_PARTITION, rearrange
+from cardrisk.jobs.runs import RUN_CHANGES, net_changes
+from cardrisk.models.fraud_score import FRAUD_SCORES
 from cardrisk.operators.id_blocks import pack
-from cardrisk.schema import ALERTS, REVIEWS, Table
+from cardrisk.schema import ALERTS, ARRIVED_TRANSACTIONS, REVIEWS, TRANSACTIONS, Table
 from cardrisk.session import run_together
-from cardrisk.sources.store import Draft
+from cardrisk.sources.files import Files
+from cardrisk.sources.store import Draft, Snapshot, partitions
+
+log = logging.getLogger(__name__)
+
+# A stream merges a table's latest folders once there are this many, each below this size.
+MOST_SMALL_FOLDERS = 16
+_SMALL_BYTES = 128 << 20
 
 # Tables that have a shorter form with the same meaning.
-_CONDENSE = {TAKEN_IDS: pack, RUN_CHANGES: live_changes}
+_CONDENSE = {TAKEN_IDS: pack, RUN_CHANGES: net_changes}
+_LOGS = (ALERT_DETAILS, COMMAND_LOG, FRAUD_SCORES, RECEIPTS, REFUSED, *_CONDENSE)
+
+
+class Compacted(NamedTuple):
+    """What compaction did to one table."""
+
+    table_name: str
+    rows_before: int
+    rows_after: int
+    files_before: int
+    files_after: int
+
+
+def compact(draft: Draft) -> list[Compacted]:
+    """Leave one folder per log and month of transactions, and fold the reviews into the alerts.
+
+    All rewritten rows are compared before and after by count and checksum. If they differ, the job
+    is refused, so that nothing is published.
+    """
+    before = draft.copy()
+    months = partitions(draft.folders(TRANSACTIONS), MONTH_PARTITION)
+    scattered = [f for month, own in months.items() if month is None or len(own) > 1 for f in own]
+    logs = (table for table in _LOGS if len(draft.folders(table)) > 1)
+    steps = {table: partial(_merge, draft, table, draft.folders(table)) for table in logs}
+    if scattered:
+        steps[ARRIVED_TRANSACTIONS] = partial(rearrange, draft, scattered)
+    run_together(draft.spark, *steps.values())
+    rewritten = list(steps)
+    if len(draft.folders(ALERTS)) > 1 or draft.folders(REVIEWS):
+        fold_reviews(draft, [draft.write(ALERTS, draft.alerts.orderBy("alert_id"))])
+        rewritten.append(ALERTS)
+    return run_together(draft.spark, *(partial(_compare, before, draft, t) for t in rewritten))
+
+
+def merge_small_folders(draft: Draft, most: int = MOST_SMALL_FOLDERS) -> None:
+    """Merge the latest folders of each log or month once there are ``most`` small ones.
+
+    The work is bounded whatever the store holds, so a stream can do it after every batch.
+    """
+
+    def small_tail(folders: list[str]) -> list[str]:
+        tail = folders[-most:]
+        sizes = (Files(draft.spark, folder).size(folder) for folder in tail)
+        return tail if len(tail) == most and max(sizes) < _SMALL_BYTES else []
+
+    tails = {table: small_tail(draft.folders(table)) for table in (ALERTS, REVIEWS, *_LOGS)}
+    steps = [partial(_merge, draft, table, tail) for table, tail in tails.items() if tail]
+    months = partitions(draft.folders(TRANSACTIONS), MONTH_PARTITION)
+    if due := list(chain.from_iterable(map(small_tail, months.values()))):
+        steps.append(partial(rearrange, draft, due))
+    run_together(draft.spark, *steps)
+
+
+def _merge(draft: Draft, table: Table, folders: list[str]) -> None:
+    """Logs stay in the order of their lookups, so that those of recent rows skip the old files."""
+    merged = _condensed(table, draft.read_folders(table, folders))
+    order = "last_day" if table is RUN_CHANGES else table.key
+    swap_folders(draft, table, folders, [draft.write(table, merged.orderBy(order))])
+
 
+def _condensed(table: Table, rows: DataFrame) -> DataFrame:
+    return _CONDENSE[table](rows) if table in _CONDENSE else rows
 
-def compact(draft: Draft) -> None:
-    """Put new transactions in their months, fold reviews into alerts, and merge logs' folders."""
-    logs = (ALERTS, ALERT_DETAILS, COMMAND_LOG, REFUSED, *_CONDENSE)
-    scattered = {table for table in logs if len(draft.folders(table)) > 1}
-    if draft.folders(REVIEWS):
-        scattered.add(ALERTS)
-    rewrites = (partial(_rewrite, draft, table) for table in scattered)
-    run_together(draft.spark, partial(arrange_by_month, draft), *rewrites)
-    draft.set_folders(REVIEWS, [])
 
+def _compare(before: Snapshot, after: Snapshot, table: Table) -> Compacted:
+    def checksum(part: Snapshot) -> tuple:
+        row = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+        rows = _condensed(table, part.read(table))
+        return tuple(rows.agg(F.count("*"), F.sum(row.cast("decimal(20,0)"))).first())
 
-def _rewrite(draft: Draft, table: Table) -> None:
-    """Logs stay in the order of their ids, so that a lookup of recent ones skips the old files."""
-    rows = draft.read(table)
-    merged = _CONDENSE[table](rows) if table in _CONDENSE else rows.orderBy(table.key)
-    swap_folders(draft, table, draft.folders(table), [draft.write(table, merged)])
+    if checksum(before.since(after)) != checksum(after.since(before)):
+        raise Refused(f"compaction would change rows of {table.name}")
+    old, new = before.read(table), after.read(table)
+    files = len(old.inputFiles()), len(new.inputFiles())
+    result = Compacted(table.name, old.count(), new.count(), *files)
+    log.info("%s: %d rows before and %d after, in %d files before and %d after", *result)
+    return result

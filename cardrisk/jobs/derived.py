@@ -7,30 +7,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from cardrisk.schema import Table
-from cardrisk.sources.store import Draft, Snapshot
+from cardrisk.operators.joins import matching
+from cardrisk.schema import ALERTS, REVIEWS, STORED_TABLES, Table
+from cardrisk.sources.store import UNCHECKED, Draft, Snapshot
 
 _ABSORBED = "absorbed"
 
 
 def catch_up(
-    draft: Draft, derived: Table, growing: Sequence[Table], fixed: Sequence[Table] = ()
+    draft: Draft, derived: Table, growing: Sequence[Table], parents: Sequence[Table] = ()
 ) -> Snapshot:
     """The rows of the ``growing`` tables that the caller must now merge into ``derived``.
 
-    If rows were taken away, or a ``fixed`` table changed, ``derived`` is emptied and gets them all.
+    If rows were taken away, ``derived`` is emptied and gets them all. New rows of ``parents`` do
+    that only if rows that were absorbed earlier had been waiting for them.
     """
     ledger = draft.notes.setdefault(_ABSORBED, {})
     absorbed = Snapshot(draft.spark, ledger.get(derived.name, {}))
+    tables = (*growing, *parents)
+    sources = Snapshot(draft.spark, {table.name: draft.folders(table) for table in tables})
+    fresh = sources.since(absorbed)
     can_continue = (
         derived.name in ledger
-        and all(set(absorbed.folders(table)) <= set(draft.folders(table)) for table in growing)
-        and all(absorbed.folders(table) == draft.folders(table) for table in fixed)
+        and all(set(absorbed.folders(table)) <= set(draft.folders(table)) for table in tables)
+        and not any(_adopts_orphans(draft, fresh, parent) for parent in parents)
     )
-    ledger[derived.name] = {table.name: draft.folders(table) for table in (*growing, *fixed)}
-    sources = Snapshot(draft.spark, ledger[derived.name]).copy()
+    ledger[derived.name] = sources.copy().tables
     if can_continue:
-        return sources.since(absorbed)
+        return fresh
     draft.set_folders(derived, [])
     return sources
 
@@ -38,9 +42,7 @@ def catch_up(
 def is_current(snapshot: Snapshot, derived: Table) -> bool:
     """Whether a derived table has absorbed exactly what its sources hold now."""
     sources = snapshot.notes.get(_ABSORBED, {}).get(derived.name)
-    return sources is not None and all(
-        set(folders) == set(snapshot.tables.get(name, ())) for name, folders in sources.items()
-    )
+    return sources is not None and _lists_all(snapshot, sources)
 
 
 def start_over(draft: Draft, derived: Table) -> None:
@@ -55,3 +57,27 @@ def swap_folders(draft: Draft, table: Table, old: Sequence[str], new: Sequence[s
         folders = listing.get(table.name, [])
         if leaving <= set(folders):
             listing[table.name] = [*(folder for folder in folders if folder not in leaving), *new]
+
+
+def fold_reviews(draft: Draft, reviewed_alerts: Sequence[str]) -> None:
+    """Exchange the alerts and their reviews for folders that hold the alerts as reviewed."""
+    ledger = draft.notes.get(_ABSORBED, {})
+    for name, sources in list(ledger.items()):
+        if REVIEWS.name in sources and not _lists_all(draft, sources):
+            del ledger[name]
+    swap_folders(draft, ALERTS, draft.folders(ALERTS), reviewed_alerts)
+    if draft.folders(REVIEWS):
+        swap_folders(draft, REVIEWS, draft.folders(REVIEWS), [])
+
+
+def _lists_all(snapshot: Snapshot, sources: dict[str, list[str]]) -> bool:
+    return all(set(own) == set(snapshot.tables.get(name, ())) for name, own in sources.items())
+
+
+def _adopts_orphans(draft: Draft, fresh: Snapshot, parent: Table) -> bool:
+    """Whether earlier rows refer to a new parent, which only unchecked files can bring about."""
+    if not (fresh.folders(parent) and draft.notes.get(UNCHECKED)):
+        return False
+    (child,) = (table for table in STORED_TABLES if parent in table.parents)
+    earlier = draft.since(fresh).read(child)
+    return not matching(earlier, fresh.read(parent), parent.key).isEmpty()

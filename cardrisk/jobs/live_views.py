@@ -9,16 +9,29 @@ from __future__ import annotations
 from functools import partial
 from itertools import chain
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.jobs.derived import catch_up, is_current
 from cardrisk.jobs.months import MONTH_PARTITION
 from cardrisk.operators import dashboard, summary
+from cardrisk.operators.joins import narrowed
 from cardrisk.operators.summary import MONTHLY_SUMMARY
-from cardrisk.schema import ALERTS, AMOUNT, CARDS, MERCHANTS, TOTAL, TRANSACTIONS, Table
+from cardrisk.schema import (
+    ALERTS,
+    AMOUNT,
+    CARDHOLDERS,
+    CARDS,
+    MERCHANTS,
+    REVIEWS,
+    TOTAL,
+    TRANSACTIONS,
+    Table,
+)
 from cardrisk.session import run_together
-from cardrisk.sources.store import Draft, Snapshot, partitions
+from cardrisk.sources.store import Draft, Snapshot, partitions, with_reviews
 
+_HEAD_HOLDS_ALL = "queue_head_holds_all_alerts"
 _SHOWN_WITH_ALERT = {
     "txn_timestamp": "timestamp_ntz",
     "amount": AMOUNT,
@@ -33,6 +46,7 @@ ALERT_QUEUE = Table(
     "alert_queue",
     {"alert_id": "bigint", "alert_status": "string", **_SHOWN_WITH_ALERT, "line_no": "int"},
 )
+QUEUE_HEAD = Table("alert_queue_head", {**ALERT_QUEUE.columns, "created_at": "timestamp_ntz"})
 KPIS = Table(
     "portfolio_kpis",
     {
@@ -54,7 +68,7 @@ def summary_of(snapshot: Snapshot) -> DataFrame:
 
 def refresh_summary(draft: Draft) -> list[str]:
     """Bring the stored monthly summary up to date, and return the months that were rewritten."""
-    fresh = catch_up(draft, MONTHLY_SUMMARY, growing=[TRANSACTIONS], fixed=[MERCHANTS])
+    fresh = catch_up(draft, MONTHLY_SUMMARY, growing=[TRANSACTIONS], parents=[MERCHANTS])
     if not fresh.folders(TRANSACTIONS):
         return []
     months = partitions(draft.folders(MONTHLY_SUMMARY), MONTH_PARTITION)
@@ -77,17 +91,21 @@ def refresh_alert_details(draft: Draft) -> None:
 
     An alert is committed with its transaction, or was there before it, so no older one is needed.
     """
-    fresh = catch_up(draft, ALERT_DETAILS, [ALERTS, TRANSACTIONS], fixed=[MERCHANTS, CARDS])
+    fresh = catch_up(draft, ALERT_DETAILS, [ALERTS, TRANSACTIONS], parents=[MERCHANTS, CARDS])
     if fresh.folders(TRANSACTIONS):
-        details = dashboard.alert_details(
-            draft.alerts_as_opened, fresh.transactions, draft.merchants, draft.cards
-        )
+        ids = draft.alerts_as_opened.select("alert_id", "transaction_id")
+        alerts = narrowed(ids, fresh.transactions, "transaction_id")
+        details = dashboard.alert_details(alerts, fresh.transactions, draft.merchants, draft.cards)
         draft.append(ALERT_DETAILS, details)
 
 
-def refresh_dashboard(draft: Draft) -> None:
-    """Bring the headline figures and the alert queue up to date."""
-    run_together(draft.spark, partial(_refresh_kpis, draft), partial(_refresh_queue, draft))
+def refresh_dashboard(draft: Draft, length: int = 100, reserve: int = 2000) -> None:
+    """Bring the headline figures and the queue of ``length`` alerts up to date.
+
+    ``reserve`` more alerts are kept ready to move up as those in the queue are closed.
+    """
+    steps = partial(_refresh_kpis, draft), partial(_refresh_queue, draft, length, reserve)
+    run_together(draft.spark, *steps)
 
 
 def refresh_all(draft: Draft) -> None:
@@ -97,12 +115,35 @@ def refresh_all(draft: Draft) -> None:
 
 
 def _refresh_kpis(draft: Draft) -> None:
-    fresh = catch_up(draft, KPIS, growing=[TRANSACTIONS])
-    figures = dashboard.portfolio_kpis(fresh.transactions, draft.alerts, earlier=draft.read(KPIS))
-    draft.replace(KPIS, figures)
+    fresh = catch_up(draft, KPIS, growing=[TRANSACTIONS, ALERTS, REVIEWS])
+    changes = fresh.transactions, fresh.alerts_as_opened, fresh.read(REVIEWS)
+    draft.replace(KPIS, dashboard.updated_kpis(draft.read(KPIS), *changes))
 
 
-def _refresh_queue(draft: Draft) -> None:
+def _refresh_queue(draft: Draft, length: int, reserve: int) -> None:
+    """Serve the queue from a stored head that is longer, and read all alerts only to refill that.
+
+    An alert only ever moves back in the queue. So what is still ahead of the head's last alert,
+    together with the new alerts ahead of it, is again the true start of the queue.
+    """
     refresh_alert_details(draft)
-    queue = dashboard.queue_from_details(draft.alerts, draft.read(ALERT_DETAILS), draft.cardholders)
-    draft.replace(ALERT_QUEUE, queue)
+    fresh = catch_up(draft, QUEUE_HEAD, [ALERTS, ALERT_DETAILS, REVIEWS], parents=[CARDHOLDERS])
+    size, holds_all, kept = length + reserve, False, 0
+    if draft.folders(QUEUE_HEAD):
+        head, holds_all = draft.read(QUEUE_HEAD), draft.notes[_HEAD_HOLDS_ALL]
+        queue = with_reviews(head, fresh.read(REVIEWS))
+        if fresh.folders(ALERT_DETAILS):
+            details = fresh.read(ALERT_DETAILS)
+            alerts = narrowed(draft.alerts, details, "alert_id")
+            arrived = dashboard.queue_from_details(alerts, details, draft.cardholders, size)
+            queue = queue.unionByName(arrived)
+        if not holds_all:
+            queue = dashboard.ahead_of(queue, head.orderBy(F.desc("line_no")).first())
+        draft.replace(QUEUE_HEAD, dashboard.renumbered(queue, size))
+        kept = draft.read(QUEUE_HEAD).count()
+    if kept < length and not holds_all:
+        sources = draft.alerts, draft.read(ALERT_DETAILS), draft.cardholders
+        draft.replace(QUEUE_HEAD, dashboard.queue_from_details(*sources, size))
+        holds_all, kept = True, draft.read(QUEUE_HEAD).count()
+    draft.notes[_HEAD_HOLDS_ALL] = holds_all and kept < size
+    draft.replace(ALERT_QUEUE, draft.read(QUEUE_HEAD).where(F.col("line_no") <= length))

@@ -1,4 +1,7 @@
-"""Fill a store from a delivery of CSV files or from typed tables, all or nothing."""
+"""Fill a store from a delivery of CSV files or from typed tables, all or nothing.
+
+Transactions go straight into monthly partitions, sorted by card.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.errors import Refused
+from cardrisk.functions.exact import or_zero
 from cardrisk.jobs.alerts import open_alerts
+from cardrisk.jobs.months import RETIRED_IDS, append_by_month
 from cardrisk.operators import ingest
 from cardrisk.operators.joins import union_all
 from cardrisk.operators.ordering import number_rows
@@ -20,12 +25,16 @@ from cardrisk.operators.quality import Tables, conform, find_breaches
 from cardrisk.operators.sampling import Sampling
 from cardrisk.session import run_together
 from cardrisk.sources.category_names import common_categories
-from cardrisk.sources.delivery import Delivery, with_row_no
+from cardrisk.sources.delivery import Delivery
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.store import Draft, Snapshot, Store
 
 log = logging.getLogger(__name__)
 
+# What a later delivery needs to know: the files so far, and which merchants came without a name.
+DELIVERIES = schema.Table("deliveries", dict.fromkeys(["last_id", "lines", "checksum"], "bigint"))
+UNNAMED = schema.Table("unnamed_merchants", {"merchant_id": "bigint"})
+
 
 class Parsed(NamedTuple):
     """A delivery's typed lines, cards and customers, with placeholders for absent files.
@@ -104,24 +113,56 @@ def load_parsed(
     tables are written before they are checked, so that they are only built once. For ``reset``,
     see ``load_tables``.
     """
-    spark = store.spark
-    known = common_categories(spark) if categories is None else categories
-    tables = _build_tables(parsed, known)
+    merchant_ids, cards = run_together(
+        store.spark,
+        partial(ingest.number_merchants, parsed.lines),
+        partial(materialize, parsed.cards),
+    )
+    tables = {
+        schema.CATEGORIES: _described_codes(merchant_ids, categories),
+        schema.CARDHOLDERS: parsed.customers,
+        schema.CARDS: cards,
+        schema.MERCHANTS: ingest.build_merchants(merchant_ids),
+        schema.TRANSACTIONS: ingest.build_transactions(parsed.lines, cards, merchant_ids),
+    }
     with store.write_lock:
-        draft = store.draft(reset)
-        before = draft.copy()
-        written = _write_tables(draft, tables)
-        verdict, sizes, line_count = run_together(
-            spark,
-            partial(_check, written, before),
-            partial(_open_alerts_and_count, draft, before),
-            parsed.lines.count,
+        return _load_built(store.draft(reset), tables, merchant_ids, _describe(parsed.lines))
+
+
+def load_next_delivery(
+    store: Store, delivery: Delivery, categories: DataFrame | None = None
+) -> Load:
+    """Add a later transactions file to a store, all or nothing, without changing a stored row.
+
+    Lines name the store's cards, and merchants that it knows keep their ids. All other ids go on
+    from the last one given out, so the result is that of loading both files as one. A file with
+    the same lines as one that is already loaded adds nothing.
+    """
+    lines = delivery.read_transactions(store.spark, ingest.type_lines)
+    record = materialize(_describe(lines))
+    with store.write_lock:
+        draft = store.draft()
+        if not draft.read(DELIVERIES).join(record, ["lines", "checksum"]).isEmpty():
+            log.info("%s is already loaded", delivery.transactions)
+            sizes = dict.fromkeys((table.name for table in schema.STORED_TABLES), 0)
+            return Load({}, {}, draft.since(draft), sizes, rejected=0)
+        known, last_merchant, last_id = run_together(
+            store.spark,
+            partial(materialize, ingest.known_merchant_ids(draft.merchants, draft.read(UNNAMED))),
+            partial(_highest, draft.merchants.select("merchant_id")),
+            partial(_last_transaction_id, draft),
         )
-        if verdict.published:
-            draft.publish()
-    rejected = line_count - sizes[schema.TRANSACTIONS.name]
-    log.info("rejected %d of %d lines", rejected, line_count)
-    return Load(verdict.refusals, verdict.breaking_rows, draft.since(before), sizes, rejected)
+        new = ingest.number_new_merchants(lines, known, last_merchant + 1)
+        lines = lines.withColumn("row_no", F.col("row_no") + last_id)
+        merchant_ids = known.unionByName(new)
+        new_codes = new.join(draft.categories, "mcc", "left_anti")
+        tables = {
+            schema.CATEGORIES: _described_codes(new_codes, categories),
+            schema.MERCHANTS: ingest.build_merchants(new),
+            schema.TRANSACTIONS: ingest.build_transactions(lines, draft.cards, merchant_ids),
+        }
+        record = record.withColumn("last_id", F.col("last_id") + last_id)
+        return _load_built(draft, tables, new, record)
 
 
 def load_tables(store: Store, tables: Tables, reset: bool = False) -> Verdict:
@@ -153,30 +194,66 @@ def table_sizes(snapshot: Snapshot) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, delivery: Delivery, sampling: Sampling | None) -> DataFrame:
-    cells = delivery.scan_transactions(spark)
     if sampling is None:
-        return with_row_no(ingest.type_lines(cells))
-    sample = sampling.apply(with_row_no(cells)).withColumnRenamed("row_no", "source_row_no")
-    return number_rows(ingest.type_lines(sample), ["source_row_no"], "row_no", start=0)
+        return delivery.read_transactions(spark, ingest.type_lines)
+    sample = sampling.apply(delivery.read_transactions(spark))
+    lines = ingest.type_lines(sample.withColumnRenamed("row_no", "source_row_no"))
+    return number_rows(lines, ["source_row_no"], "row_no", start=0)
 
 
-def _build_tables(parsed: Parsed, known_categories: DataFrame) -> Tables:
-    merchant_ids, cards = run_together(
-        parsed.lines.sparkSession,
-        partial(ingest.number_merchants, parsed.lines),
-        partial(materialize, parsed.cards),
+def _described_codes(merchant_ids: DataFrame, categories: DataFrame | None) -> DataFrame:
+    known = common_categories(merchant_ids.sparkSession) if categories is None else categories
+    return ingest.build_categories(merchant_ids, known)
+
+
+def _describe(lines: DataFrame) -> DataFrame:
+    """The lines' row for ``DELIVERIES``."""
+    return lines.agg(
+        or_zero(F.max("row_no") + 1).alias("last_id"),
+        F.count("*").alias("lines"),
+        or_zero(F.bit_xor(F.xxhash64(*sorted(lines.columns)))).alias("checksum"),
     )
-    return {
-        schema.CATEGORIES: ingest.build_categories(merchant_ids, known_categories),
-        schema.CARDHOLDERS: parsed.customers,
-        schema.CARDS: cards,
-        schema.MERCHANTS: ingest.build_merchants(merchant_ids),
-        schema.TRANSACTIONS: ingest.build_transactions(parsed.lines, cards, merchant_ids),
-    }
+
+
+def _highest(ids: DataFrame) -> int:
+    return ids.agg(or_zero(F.max(*ids.columns))).first()[0]
+
+
+def _last_transaction_id(store: Snapshot) -> int:
+    """The highest id that a line was given, even a rejected one, or that is stored or archived."""
+    archived = store.read(RETIRED_IDS).selectExpr("id_block * 64 + length(bin(taken)) - 1")
+    stored = store.transactions.select("transaction_id")
+    return _highest(store.read(DELIVERIES).select("last_id").union(stored).union(archived))
+
+
+def _load_built(draft: Draft, tables: Tables, merchant_ids: DataFrame, record: DataFrame) -> Load:
+    before = draft.copy()
+    written, recorded, _ = run_together(
+        draft.spark,
+        partial(_write_tables, draft, tables),
+        partial(draft.append, DELIVERIES, record),
+        partial(draft.append, UNNAMED, ingest.unnamed_merchants(merchant_ids)),
+    )
+    verdict, sizes, delivery = run_together(
+        draft.spark,
+        partial(_check, written, before),
+        partial(_open_alerts_and_count, draft, before),
+        recorded.first,
+    )
+    if verdict.published:
+        draft.publish()
+    rejected = delivery.lines - sizes[schema.TRANSACTIONS.name]
+    log.info("rejected %d of %d lines", rejected, delivery.lines)
+    return Load(verdict.refusals, verdict.breaking_rows, draft.since(before), sizes, rejected)
 
 
 def _write_tables(draft: Draft, tables: Tables) -> Tables:
-    writes = (partial(draft.append, table, rows) for table, rows in tables.items())
+    def write(table: schema.Table, rows: DataFrame) -> DataFrame:
+        if table is schema.TRANSACTIONS:
+            return append_by_month(draft, rows)
+        return draft.append(table, rows)
+
+    writes = (partial(write, table, rows) for table, rows in tables.items())
     return dict(zip(tables, run_together(draft.spark, *writes)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import chain
@@ -12,37 +13,43 @@ from pyspark.sql import functions as F
 from cardrisk.functions.clock import moment, month_of
 from cardrisk.jobs.alerts import last_alert_id
 from cardrisk.jobs.derived import swap_folders
-from cardrisk.operators.investigation import RECENT, recent_start
+from cardrisk.operators.id_blocks import BLOCK_COLUMNS, id_blocks, pack
+from cardrisk.operators.investigation import recent_start
 from cardrisk.operators.joins import mark_known, narrowed
-from cardrisk.schema import ALERTS, ARRIVED_TRANSACTIONS, REVIEWS, TRANSACTIONS
+from cardrisk.schema import ALERTS, ARRIVED_TRANSACTIONS, REVIEWS, TRANSACTIONS, Table
 from cardrisk.session import run_together
 from cardrisk.sources.scratch import materialize
 from cardrisk.sources.store import Draft, Snapshot, Store, partitions
 
 MONTH_PARTITION = "txn_month"
 
+# The ids of archived transactions, which no insert may use again.
+RETIRED_IDS = Table("retired_transaction_ids", BLOCK_COLUMNS)
+
 
 def monthly_folders(snapshot: Snapshot) -> dict[date, list[str]]:
-    """The transaction folders of each month. Rows appended since the last arrangement have none."""
+    """The transaction folders of each month. Rows that came as plain files have none."""
     months = partitions(snapshot.folders(TRANSACTIONS), MONTH_PARTITION)
     return {date.fromisoformat(month): folders for month, folders in months.items() if month}
 
 
+def append_by_month(draft: Draft, transactions: DataFrame) -> DataFrame:
+    """Add transactions to their monthly partitions, and return them as read back."""
+    folders = _write_months(draft, _arranged(transactions))
+    draft.add_folders(TRANSACTIONS, folders)
+    return draft.read_folders(TRANSACTIONS, folders)
+
+
 def arrange_by_month(draft: Draft) -> None:
-    """Move all transactions that aren't in a monthly partition into one.
+    """Move all transactions that aren't in a monthly partition into one."""
+    if loose := _loose_folders(draft):
+        rearrange(draft, loose)
 
-    Run now and then, this also gathers the many small folders that a stream leaves behind.
-    """
-    loose = _loose_folders(draft)
-    if loose:
-        # Rebalancing splits a large month over many files; sorting lets a card lookup skip rows.
-        arranged = (
-            draft.read_folders(ARRIVED_TRANSACTIONS, loose)
-            .withColumn(MONTH_PARTITION, month_of("txn_timestamp"))
-            .hint("rebalance", MONTH_PARTITION)
-            .sortWithinPartitions(MONTH_PARTITION, "card_id")
-        )
-        swap_folders(draft, TRANSACTIONS, loose, _write_months(draft, arranged))
+
+def rearrange(draft: Draft, folders: list[str]) -> None:
+    """Rewrite some transaction folders as one for each month."""
+    arranged = _arranged(draft.read_folders(ARRIVED_TRANSACTIONS, folders))
+    swap_folders(draft, TRANSACTIONS, folders, _write_months(draft, arranged))
 
 
 def transactions_between(snapshot: Snapshot, start: datetime, end: datetime) -> DataFrame:
@@ -55,12 +62,34 @@ def transactions_between(snapshot: Snapshot, start: datetime, end: datetime) ->
     return rows.where((time >= moment(start)) & (time < moment(end)))
 
 
-def recent_period(snapshot: Snapshot, length: timedelta = RECENT) -> tuple[datetime, DataFrame]:
-    """The start and the transactions of the last ``length`` of data. No older month is read."""
-    months = monthly_folders(snapshot)
-    newest = _loose_folders(snapshot) + (months[max(months)] if months else [])
-    start = recent_start(snapshot.read_folders(TRANSACTIONS, newest), length=length)
-    return start, transactions_between(snapshot, start, datetime.max)
+def recent_period(snapshot: Snapshot, since: datetime | None = None) -> tuple[datetime, DataFrame]:
+    """The start and the transactions from ``since`` on, by default of the last 90 days of data.
+
+    No older month is read.
+    """
+    if since is None:
+        months = monthly_folders(snapshot)
+        newest = _loose_folders(snapshot) + (months[max(months)] if months else [])
+        since = recent_start(snapshot.read_folders(TRANSACTIONS, newest))
+    return since, transactions_between(snapshot, since, datetime.max)
+
+
+def from_latest_months(
+    snapshot: Snapshot, history: Callable[[DataFrame], DataFrame], n: int = 100
+) -> DataFrame:
+    """A ``history`` of the latest ``n`` rows of some kind, from only as many months as it needs.
+
+    It tries the newest month and then four times as many each time, until there are enough rows.
+    """
+    starts = sorted(monthly_folders(snapshot), reverse=True)
+    months = 1
+    while months < len(starts):
+        since = datetime.combine(starts[months - 1], datetime.min.time())
+        rows = history(transactions_between(snapshot, since, datetime.max))
+        if rows.count() >= n:
+            return rows
+        months *= 4
+    return history(snapshot.transactions)
 
 
 def retire_old_months(live: Store, archive: Store, keep: int = 12) -> list[date]:
@@ -95,6 +124,7 @@ def _move_months(draft: Draft, archive: Store, old: list[date]) -> None:
             partial(_archive_transactions, shelf, transactions, old),
             partial(_archive_alerts, shelf, alerts.where("is_old")),
             partial(draft.replace, ALERTS, alerts.where("NOT is_old")),
+            partial(draft.append, RETIRED_IDS, pack(id_blocks(transactions))),
         )
     draft.set_folders(TRANSACTIONS, (f for f in draft.folders(TRANSACTIONS) if f not in leaving))
     draft.set_folders(REVIEWS, [])
@@ -104,7 +134,8 @@ def _archive_transactions(shelf: Draft, transactions: DataFrame, months: list[da
     shelved = monthly_folders(shelf)
     held = [folder for month in months for folder in shelved.get(month, ())]
     if held:
-        transactions = transactions.subtract(shelf.read_folders(ARRIVED_TRANSACTIONS, held))
+        archived = shelf.read_folders(TRANSACTIONS, held)
+        transactions = transactions.join(archived, "transaction_id", "left_anti")
     dated = transactions.withColumn(MONTH_PARTITION, month_of("txn_timestamp"))
     shelf.add_folders(TRANSACTIONS, _write_months(shelf, dated))
 
@@ -118,6 +149,15 @@ def _archive_alerts(shelf: Draft, alerts: DataFrame) -> None:
         shelf.replace(ALERTS, others.unionByName(alerts.select(*others.columns)))
 
 
+def _arranged(transactions: DataFrame) -> DataFrame:
+    """Rebalancing splits a large month over many files; sorting lets a card lookup skip rows."""
+    return (
+        transactions.withColumn(MONTH_PARTITION, month_of("txn_timestamp"))
+        .hint("rebalance", MONTH_PARTITION)
+        .sortWithinPartitions(MONTH_PARTITION, "card_id")
+    )
+
+
 def _write_months(draft: Draft, dated: DataFrame) -> list[str]:
     written = draft.write_partitions(TRANSACTIONS, dated, MONTH_PARTITION)
     return list(chain.from_iterable(written.values()))

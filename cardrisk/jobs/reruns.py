@@ -1,25 +1,32 @@
-"""Recognise a batch that is offered again, so that it isn't written to an audit log twice."""
+"""Keep a row that is offered again out of an audit log, however late it comes and in what batch."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.operators.joins import in_key_ranges
 from cardrisk.sources.store import Draft
 
-_RECENT_BATCHES = "recent_batches"
-_BATCHES_REMEMBERED = 500
-
 
-def is_first_sight(draft: Draft, batch: DataFrame) -> bool:
-    """Note the batch's fingerprint, and tell whether it differs from those of recent batches.
+def is_all_new(draft: Draft, batch: DataFrame, order: str) -> bool:
+    """Whether the whole batch comes later in ``order`` than anything the store was offered.
 
-    Only logs rely on this. Transactions and reviews are kept from repeating by their keys.
+    That is the usual case, and saves looking its rows up. The store notes the highest value.
     """
-    size, checksum = batch.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first()
-    fingerprint = f"{size}:{checksum}"
-    recent = draft.notes.get(_RECENT_BATCHES, [])
-    if fingerprint in recent:
-        return False
-    draft.notes[_RECENT_BATCHES] = [*recent, fingerprint][-_BATCHES_REMEMBERED:]
-    return True
+    lowest, highest, unordered = batch.agg(
+        F.min(order), F.max(order), F.count_if(F.isnull(order))
+    ).first()
+    before = draft.notes.get(f"highest_{order}")
+    if highest is not None:
+        draft.notes[f"highest_{order}"] = highest if before is None else max(before, highest)
+    return not unordered and (before is None or lowest is None or lowest > before)
+
+
+def unlogged(rows: DataFrame, log: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The rows that no log entry equals in ``columns``. Only their ``key`` ranges are read."""
+    whole = F.struct(*columns).alias("whole")
+    logged = log.where(in_key_ranges(rows, key) | F.isnull(key)).select(whole)
+    return rows.select("*", whole).join(logged, "whole", "left_anti").drop("whole")

@@ -1,37 +1,39 @@
 """Keep every card's runs of use current in a store, while transactions arrive in any order.
 
 A late row may extend a run or join two. So runs are stored as a log of changes: a batch withdraws
-the runs near its rows and adds what they merge into. It writes in proportion to its own size, and
-a reader nets the log out.
+only the runs within a pause of its rows and adds what they merge into. A reader nets the log out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.operators import bursts
+from cardrisk.operators.joins import key_ranges
 from cardrisk.schema import Table
+from cardrisk.sources.scratch import materialize
 from cardrisk.sources.store import Draft, Snapshot
 
 ADDED = 1
 WITHDRAWN = -1
 
-# Spark skips Parquet row groups by a date, as in ``last_day``, but not by a zoneless timestamp.
-RUN_CHANGES = Table("card_run_changes", {**bursts.RUN_COLUMNS, "last_day": "date", "change": "int"})
+# Spark skips Parquet row groups by a date, but not by a zoneless timestamp.
+RUN_CHANGES = Table(
+    "card_run_changes",
+    {**bursts.RUN_COLUMNS, "first_day": "date", "last_day": "date", "change": "int"},
+)
 
 
 def update_runs(draft: Draft, transactions: DataFrame) -> None:
     """Merge a batch of transactions into the stored runs."""
-    runs = bursts.initial_runs(transactions)
+    runs = bursts.merge_runs(bursts.initial_runs(transactions))
     if draft.folders(RUN_CHANGES):
-        reach = F.to_date(F.min("txn_timestamp") - F.lit(bursts.LONGEST_PAUSE))
-        first_day = transactions.agg(reach).scalar()
-        recent = draft.read(RUN_CHANGES).where(F.col("last_day") >= first_day)
-        superseded = _standing(bursts.runs_near(recent, transactions))
-        withdrawn = draft.append(RUN_CHANGES, _as_changes(superseded, WITHDRAWN))
-        runs = runs.unionByName(withdrawn.select(*bursts.RUN_COLUMNS))
-    draft.append(RUN_CHANGES, _as_changes(bursts.merge_runs(runs), ADDED))
+        runs = materialize(runs)
+        nearby = bursts.runs_near(draft.read(RUN_CHANGES).where(_on_days_of(runs)), runs)
+        withdrawn = draft.append(RUN_CHANGES, _as_changes(_standing(nearby), F.lit(WITHDRAWN)))
+        runs = bursts.merge_runs(runs.unionByName(withdrawn.select(*bursts.RUN_COLUMNS)))
+    draft.append(RUN_CHANGES, _as_changes(runs, F.lit(ADDED)))
 
 
 def current_bursts(snapshot: Snapshot) -> DataFrame:
@@ -39,15 +41,30 @@ def current_bursts(snapshot: Snapshot) -> DataFrame:
     return _standing(snapshot.read(RUN_CHANGES).where(bursts.is_burst()))
 
 
-def live_changes(changes: DataFrame) -> DataFrame:
-    """The log without the runs that were withdrawn again."""
-    return _as_changes(_standing(changes), ADDED)
+def net_changes(changes: DataFrame) -> DataFrame:
+    """A stretch of the log without the runs that it both adds and withdraws."""
+    balances = _balances(changes).where("balance <> 0")
+    return _as_changes(balances, F.col("balance").cast("int")).drop("balance")
 
 
-def _as_changes(runs: DataFrame, change: int) -> DataFrame:
-    return runs.withColumns({"last_day": F.to_date("burst_end"), "change": F.lit(change)})
+def _on_days_of(runs: DataFrame) -> Column:
+    """Whether a stored run lies on a day that these could reach. A late row adds only its own."""
+    days = bursts.days_within_reach(runs).select(F.unix_date("day").alias("day"))
+    overlaps = (
+        f"last_day >= date_from_unix_date({first}) AND first_day <= date_from_unix_date({last})"
+        for first, last in key_ranges(days, "day", cell_bits=0)
+    )
+    return F.expr(" OR ".join(overlaps) or "false")
+
+
+def _as_changes(runs: DataFrame, change: Column) -> DataFrame:
+    days = {"first_day": F.to_date("burst_start"), "last_day": F.to_date("burst_end")}
+    return runs.withColumns({**days, "change": change})
+
+
+def _balances(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*bursts.RUN_COLUMNS).agg(F.sum("change").alias("balance"))
 
 
 def _standing(changes: DataFrame) -> DataFrame:
-    balance = changes.groupBy(*bursts.RUN_COLUMNS).agg(F.sum("change").alias("balance"))
-    return balance.where("balance > 0").drop("balance")
+    return _balances(changes).where("balance > 0").drop("balance")

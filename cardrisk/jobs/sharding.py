@@ -7,32 +7,50 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.operators.joins import estimated_bytes, lookup, narrowed
+from cardrisk.errors import MissingInput, Refused
+from cardrisk.operators.alerts import alerted_transactions
+from cardrisk.operators.investigation import card_dossier
+from cardrisk.operators.joins import estimated_bytes, lookup
 from cardrisk.operators.skew import find_hot_keys
-from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, TRANSACTIONS, Table
+from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, MERCHANTS, TRANSACTIONS, Table
 from cardrisk.session import run_together
-from cardrisk.sources.store import Snapshot
+from cardrisk.sources.store import Draft, Snapshot, Store
 
+_LAYOUT = "shard_layout"
 _FEWEST_SHARDS = 8
 _BYTES_PER_SHARD = 1 << 30
 
 
 class Shards:
-    """Catalog tables named ``<prefix>_<table>``, all bucketed by ``key`` into ``count`` shards."""
+    """The tables at ``location``, all bucketed by ``key`` into ``count`` shards.
 
-    def __init__(self, snapshot: Snapshot, prefix: str, key: str, count: int | None):
-        self.spark = snapshot.spark
-        self.prefix = prefix
-        self.key = key
-        self.count = count or _shard_count(snapshot.transactions)
-        self._skewed_folders: dict[Table, str] = {}
+    The layout is kept beside the data, so any session can open them. They also become SQL views
+    such as ``by_card_fraud_alerts``. The merchants come along unsharded.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._stored = Store(spark, location).snapshot()
+        if _LAYOUT not in self._stored.notes:
+            raise MissingInput(f"there are no shards at {location}")
+        self.key, self.count, self._tables = self._stored.notes[_LAYOUT]
+        for name, details in self._tables.items():
+            self._register(name, details["columns"])
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.table(f"{self.prefix}_{table.name}")
+        return self.spark.table(_catalog_name(*self._stored.folders(table)))
+
+    def card_dossier(self, card_id: int | None, n: int | None = None) -> DataFrame:
+        """A card's transactions, all or the latest ``n``, from one shard of each table."""
+        if self.key != CARDS.key:
+            raise Refused(f"these shards are by {self.key}, not by card")
+        own = (self.rows_of(table, card_id) for table in (TRANSACTIONS, CARDS, ALERTS))
+        return card_dossier(*own, self._stored.merchants, n)
 
     def rows_of(self, table: Table, key_value: int) -> DataFrame:
         """The rows of one card or customer, read from its shard alone."""
@@ -45,50 +63,38 @@ class Shards:
         instead, and only its subtotals are moved.
         """
         rows = self.read(table)
-        if table in self._skewed_folders:
-            rows = self.spark.read.schema(rows.schema).parquet(self._skewed_folders[table])
+        if self._tables[table.name]["is_skewed"]:
+            rows = self.spark.read.schema(rows.schema).parquet(*self._stored.folders(table))
         return rows.groupBy(self.key).agg(*aggregates)
 
     def shard_no(self) -> Column:
         """The bucket in which Spark keeps a row."""
-        return F.pmod(F.hash(self.key), F.lit(self.count))
-
-    def write(self, tables: Mapping[Table, DataFrame], folder: str) -> None:
-        writes = (partial(self._write, table, rows, folder) for table, rows in tables.items())
-        run_together(self.spark, *writes)
-
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
-        """One task writes each shard, but many share the rows of a hot key, a file each."""
-        path = f"{folder}/{table.name}"
-        hot = None if table.key == self.key else find_hot_keys(rows, [self.key], table.key)
-        if hot is None:
-            placed = rows.repartition(self.count, self.key)
-        else:
-            placed = rows.repartitionById(self.count, self.shard_no() + hot.salt(table.key))
-            self._skewed_folders[table] = path
-        writer = placed.write.bucketBy(self.count, self.key).sortBy(self.key).format("parquet")
-        writer.saveAsTable(f"{self.prefix}_{table.name}", path=path)
-
-
-def colocate_by_card(
-    snapshot: Snapshot, folder: str, prefix: str = "by_card", count: int | None = None
-) -> Shards:
+        return _shard_no(self.key, self.count)
+
+    def _register(self, name: str, columns: str) -> None:
+        (folder,) = self._stored.tables[name]
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_catalog_name(folder)} ({columns}) USING parquet "
+            f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS "
+            f"LOCATION '{location}'"
+        )
+        view = f"by_{self.key.removesuffix('_id')}_{name}"
+        self.spark.table(_catalog_name(folder)).createOrReplaceTempView(view)
+
+
+def colocate_by_card(snapshot: Snapshot, location: str, count: int | None = None) -> Shards:
     """Shard cards, transactions and alerts by card. An alert takes its transaction's card."""
-    shards = Shards(snapshot, prefix, "card_id", count)
     tables = {
         CARDS: snapshot.cards,
         TRANSACTIONS: snapshot.transactions,
         ALERTS: _alerts_with_card(snapshot),
     }
-    shards.write(tables, folder)
-    return shards
+    return _write_shards(snapshot, tables, location, "card_id", count)
 
 
-def colocate_by_customer(
-    snapshot: Snapshot, folder: str, prefix: str = "by_customer", count: int | None = None
-) -> Shards:
+def colocate_by_customer(snapshot: Snapshot, location: str, count: int | None = None) -> Shards:
     """Shard customers, cards, transactions and alerts by customer, null where there is none."""
-    shards = Shards(snapshot, prefix, "customer_id", count)
     owners = snapshot.cards.select("card_id", "customer_id")
     alerts = lookup(_alerts_with_card(snapshot), owners, "card_id", "left", "alert_id")
     tables = {
@@ -97,8 +103,45 @@ def colocate_by_customer(
         TRANSACTIONS: lookup(snapshot.transactions, owners, "card_id", "left"),
         ALERTS: alerts.drop("card_id"),
     }
-    shards.write(tables, folder)
-    return shards
+    return _write_shards(snapshot, tables, location, "customer_id", count)
+
+
+def _write_shards(
+    source: Snapshot, tables: Mapping[Table, DataFrame], location: str, key: str, count: int | None
+) -> Shards:
+    """Replace any earlier shards at ``location``, all tables at once."""
+    store, count = Store(source.spark, location), count or _shard_count(source.transactions)
+    if store.exists() and _LAYOUT not in store.snapshot().notes:
+        raise Refused(f"{location} holds a store, which shards would replace")
+    with store.commit(reset=True) as draft:
+        writes = (partial(_write_table, draft, *entry, key, count) for entry in tables.items())
+        copy_merchants = partial(draft.append, MERCHANTS, source.merchants)
+        details = run_together(draft.spark, *writes, copy_merchants)
+        draft.notes[_LAYOUT] = [key, count, {t.name: own for t, own in zip(tables, details)}]
+    return Shards(source.spark, location)
+
+
+def _write_table(draft: Draft, table: Table, rows: DataFrame, key: str, count: int) -> dict:
+    """One task writes each shard, but many share the rows of a hot key, a file each."""
+    hot = None if table.key == key else find_hot_keys(rows, [key], table.key)
+    if hot is None:
+        placed = rows.repartition(count, key)
+    else:
+        placed = rows.repartitionById(count, _shard_no(key, count) + hot.salt(table.key))
+    folder = draft.new_folder(table)
+    writer = placed.write.bucketBy(count, key).sortBy(key).format("parquet")
+    writer.saveAsTable(_catalog_name(folder), path=folder)
+    draft.set_folders(table, [folder])
+    return {"columns": rows.schema.toNullable().toDDL(), "is_skewed": hot is not None}
+
+
+def _catalog_name(folder: str) -> str:
+    """Only a table in Spark's catalog can be bucketed. A folder never changes, so it names one."""
+    return f"cardrisk_shards_{sha256(folder.encode()).hexdigest()[:24]}"
+
+
+def _shard_no(key: str, count: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(count))
 
 
 def _shard_count(transactions: DataFrame) -> int:
@@ -109,6 +152,6 @@ def _shard_count(transactions: DataFrame) -> int:
 
 def _alerts_with_card(snapshot: Snapshot) -> DataFrame:
     alerts = snapshot.alerts
-    cards_used = snapshot.transactions.select("transaction_id", "card_id")
-    alerted = narrowed(cards_used, alerts, "transaction_id")
+    cards_used = snapshot.transactions.select("transaction_id", "card_id", "is_fraud")
+    alerted = alerted_transactions(cards_used, alerts).drop("is_fraud")
     return lookup(alerts, alerted, "transaction_id", "left", "alert_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.models import features
 from cardrisk.operators.joins import lookup
-from cardrisk.operators.ordering import rank_top
+from cardrisk.operators.ordering import number_rows, rank_top
 from cardrisk.sources.scratch import materialize
 
 # A card's profile starts out as the portfolio's, with the weight of this many transactions.
@@ -37,13 +37,10 @@ def score_departures(
         summands |= {f"{habit}_{n}": (F.col(habit) == n).cast("int") for n in range(choices)}
     traits = {habit: trait for habit, (trait, _) in habits.items()}
 
-    located = features.with_merchant(transactions, merchants)
-    profiles = materialize(
-        features.with_home(located, cards, cardholders)
-        .withColumns(traits)
-        .groupBy("card_id", "home_state")
-        .agg(*(F.sum(summand).alias(name) for name, summand in summands.items()))
-    )
+    placed = features.with_home(features.with_merchant(transactions, merchants), cards, cardholders)
+    described = materialize(placed.withColumns(traits).select(*transactions.columns, *traits))
+    sums = (F.sum(summand).alias(name) for name, summand in summands.items())
+    profiles = materialize(described.groupBy("card_id").agg(*sums))
     portfolio = profiles.agg(*((F.sum(n) / F.sum("txns")).alias(n) for n in summands)).first()
     blended = {name: F.col(name) + _PRIOR_WEIGHT * (portfolio[name] or 0) for name in summands}
 
@@ -56,8 +53,7 @@ def score_departures(
         alike = F.array(*(blended[f"{habit}_{n}"] for n in range(choices)))[F.col(habit)]
         surprises[habit] = -F.ln((alike - 1) / others)
     return (
-        lookup(located, profiles, "card_id")
-        .withColumns(traits)
+        lookup(described, profiles, "card_id")
         .select(*transactions.columns, *(nats.alias(f"by_{n}") for n, nats in surprises.items()))
         .select(*transactions.columns, *_score_and_reason(list(surprises)))
     )
@@ -68,12 +64,17 @@ def unusual_transactions(
     cards: DataFrame,
     cardholders: DataFrame,
     merchants: DataFrame,
-    n: int = 1000,
+    n: int | None = None,
 ) -> DataFrame:
-    """The ``n`` transactions that depart most from their card's habits, with ``anomaly_rank``."""
+    """Every transaction, or the first ``n``, by ``anomaly_rank``: the most unusual comes first."""
     scored = score_departures(transactions, cards, cardholders, merchants)
     order = [F.desc("anomaly_score"), F.asc("transaction_id")]
-    return rank_top(scored, order, n, "anomaly_rank").select("anomaly_rank", *scored.columns)
+    if n is None:
+        # Written out first, since choosing the ranges to sort would score all rows once more.
+        ranked = number_rows(materialize(scored), order, "anomaly_rank")
+    else:
+        ranked = rank_top(scored, order, n, "anomaly_rank")
+    return ranked.select(F.col("anomaly_rank").cast("bigint"), *scored.columns)
 
 
 def _score_and_reason(reasons: list[str]) -> list[Column]:

@@ -12,6 +12,16 @@ from cardrisk.schema import CATEGORIES, Table
 from cardrisk.sources.store import Draft, Snapshot
 
 FRAUD_SCORECARD = Table("fraud_scorecard", SCORECARD_COLUMNS)
+# The scores that a stream gave to arriving transactions. A later model doesn't change them.
+FRAUD_SCORES = Table(
+    "fraud_scores",
+    {
+        "transaction_id": "bigint",
+        "arrival_no": "bigint",
+        "is_fraud": "boolean",
+        "fraud_score": "double",
+    },
+)
 
 
 def train(draft: Draft, labelled: DataFrame) -> None:

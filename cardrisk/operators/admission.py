@@ -12,6 +12,8 @@ from cardrisk.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
+_ROW_ID = "row_id"
+
 
 def judge_feed(
     feed: DataFrame, stored_ids: DataFrame, cards: DataFrame, merchants: DataFrame
@@ -19,7 +21,10 @@ def judge_feed(
     """Every distinct feed row with its ``outcome``, as if they were inserted in order of arrival.
 
     The outcome is the first that applies of missing_field, zero_amount, bad_entry_method,
-    duplicate_id, unknown_card, unknown_merchant and accepted. A refused row doesn't use up its id.
+    duplicate_id, unknown_card, unknown_merchant, conflicting_id and accepted. A refused row doesn't
+    use up its id, except that valid rows which arrive first together all conflict and hold it for
+    this feed. A row without an ``arrival_no`` misses a field.
+
     ``stored_ids`` are the store's transaction ids as ``id_blocks``, packed or not.
     """
     cards = narrowed(cards.select("card_id"), feed, "card_id")
@@ -28,16 +33,20 @@ def judge_feed(
     contested = measured(_contested_ids(rows, stored_ids))
     is_taken = F.col("is_stored") | (F.col("first_valid") < F.col("arrival_no"))
     outcome = F.coalesce(
-        "own_fault", F.when(is_taken, "duplicate_id"), "parent_fault", F.lit(ACCEPTED)
+        "own_fault",
+        F.when(is_taken, "duplicate_id"),
+        "parent_fault",
+        F.when(F.col("is_tied"), "conflicting_id"),
+        F.lit(ACCEPTED),
     )
-    return lookup(rows, contested, "transaction_id", "left", "arrival_no").select(
+    return lookup(rows, contested, "transaction_id", "left", _ROW_ID).select(
         *feed.columns, outcome.alias("outcome")
     )
 
 
 def _with_faults(feed: DataFrame, cards: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add what is wrong with each row whatever else arrives: ``own_fault`` and ``parent_fault``."""
-    incomplete = " OR ".join(f"{name} IS NULL" for name in TRANSACTIONS.required)
+    incomplete = " OR ".join(f"{name} IS NULL" for name in ("arrival_no", *TRANSACTIONS.required))
     own_fault = (
         F.when(F.expr(incomplete), "missing_field")
         .when(~F.expr(TRANSACTIONS.rules["amount"]), "zero_amount")
@@ -46,30 +55,35 @@ def _with_faults(feed: DataFrame, cards: DataFrame, merchants: DataFrame) -> Dat
     parent_fault = F.when(~F.col("has_card"), "unknown_card").when(
         ~F.col("has_merchant"), "unknown_merchant"
     )
-    rows = mark_known(feed, cards, "card_id", "has_card", "arrival_no")
-    rows = mark_known(rows, merchants, "merchant_id", "has_merchant", "arrival_no")
+    rows = feed.withColumn(_ROW_ID, F.xxhash64("*"))
+    rows = mark_known(rows, cards, "card_id", "has_card", _ROW_ID)
+    rows = mark_known(rows, merchants, "merchant_id", "has_merchant", _ROW_ID)
     return rows.select(
-        *feed.columns, own_fault.alias("own_fault"), parent_fault.alias("parent_fault")
+        *feed.columns, _ROW_ID, own_fault.alias("own_fault"), parent_fault.alias("parent_fault")
     )
 
 
 def _contested_ids(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """The ids that are stored, or come again after their ``first_valid`` arrival.
+    """The ids that are stored, or come again with or after their ``first_valid`` arrival.
 
     These are usually few, so the feed's rows can meet them without another shuffle.
     """
     key = "transaction_id"
     is_valid = F.coalesce("own_fault", "parent_fault").isNull()
     nearby = pack(matching(stored_ids, rows.select(block_of(key)), "id_block"))
+    valid_arrival = F.when(F.col("valid_rows") > 0, F.col("arrival_no"))
     return (
-        rows.groupBy(key)
+        rows.groupBy(key, "arrival_no")
+        .agg(F.count_if(is_valid).alias("valid_rows"))
+        .groupBy(key)
         .agg(
-            F.min(F.when(is_valid, F.col("arrival_no"))).alias("first_valid"),
+            F.min(valid_arrival).alias("first_valid"),
+            (F.min_by("valid_rows", valid_arrival) > 1).alias("is_tied"),
             F.max("arrival_no").alias("last_try"),
         )
         .select("*", block_of(key))
         .join(nearby, "id_block", "left")
         .withColumn("is_stored", F.col("taken").bitwiseAND(bit_of(key)) != 0)
-        .where("is_stored OR first_valid < last_try")
-        .select(key, "is_stored", "first_valid")
+        .where("is_stored OR is_tied OR first_valid < last_try")
+        .select(key, "is_stored", "is_tied", "first_valid")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import cells
-from cardrisk.operators.joins import lookup, matching, measured
+from cardrisk.operators.joins import fits_broadcast, lookup, matching, measured
 from cardrisk.operators.ordering import number_rows
 from cardrisk.schema import CONFIRMED, DECISIONS, OPEN
 
@@ -31,6 +31,18 @@ def first_alerts(alerts: DataFrame, *columns: str) -> DataFrame:
     return alerts.groupBy("transaction_id").agg(first).select("transaction_id", "alert.*")
 
 
+def alerted_transactions(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Transactions to look alerts up in: a large table is cut down before it would be shuffled.
+
+    Nearly every alert names a fraud row, so only the few others are sought among the rest.
+    """
+    if fits_broadcast(transactions):
+        return transactions
+    fraud = transactions.where("is_fraud")
+    strays = alerts.select("transaction_id").join(fraud, "transaction_id", "left_anti")
+    return fraud.unionByName(matching(transactions.where("NOT is_fraud"), strays, "transaction_id"))
+
+
 def open_alerts(
     transactions: DataFrame,
     existing: DataFrame | None = None,
@@ -49,7 +61,7 @@ def open_alerts(
         # Narrowing the existing alerts first lets a small batch pass them without a shuffle.
         named = matching(existing.select("transaction_id"), fraud, "transaction_id")
         fraud = fraud.join(named, "transaction_id", "left_anti")
-    return number_rows(fraud, ["position"], "alert_id", first_id).select(
+    return number_rows(fraud, ["position", "transaction_id"], "alert_id", first_id).select(
         "alert_id",
         "transaction_id",
         F.lit(OPEN).alias("alert_status"),
@@ -76,19 +88,22 @@ def judge_commands(alerts: DataFrame, commands: DataFrame, strict: bool = False)
     """Every command with its alert's ``transaction_id`` and its ``outcome``.
 
     Commands take effect one after another, by time and then by id. The outcome is the first that
-    applies of invalid_decision, not_found, already_reviewed, missing_reviewer and applied. All it
-    takes is each alert's first valid command, so a flood of commands for one alert is never sorted.
+    applies of missing_field (no time or id), invalid_decision, not_found, already_reviewed,
+    missing_reviewer and applied. All it takes is each alert's first valid command, so a flood of
+    commands for one alert is never sorted. No command may be given twice.
 
     Any text passes as a name, unless ``strict`` refuses blank ones.
     """
-    turn = F.struct("command_ts", "command_id")
+    turn = F.struct("command_ts", "command_id", "decision", "reviewer")
+    is_placed = F.col("command_ts").isNotNull() & F.col("command_id").isNotNull()
     winners = commands.groupBy("alert_id").agg(
-        F.min(F.when(_is_decision() & _is_signed(strict), turn)).alias("winner")
+        F.min(F.when(is_placed & _is_decision() & _is_signed(strict), turn)).alias("winner")
     )
     before = alerts.select("alert_id", "transaction_id", is_open().alias("was_open"))
     states = measured(matching(before, commands, "alert_id").join(winners, "alert_id"))
     outcome = (
-        F.when(~_is_decision(), "invalid_decision")
+        F.when(~is_placed, "missing_field")
+        .when(~_is_decision(), "invalid_decision")
         .when(F.col("was_open").isNull(), "not_found")
         .when(~F.col("was_open") | (F.col("winner") < turn), "already_reviewed")
         .when(~_is_signed(strict), "missing_reviewer")

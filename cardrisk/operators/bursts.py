@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.exact import grand_total
-from cardrisk.operators.joins import measured
 from cardrisk.operators.skew import find_hot_keys
 from cardrisk.schema import TOTAL
 
@@ -72,22 +71,30 @@ def card_bursts(
     return merge_runs(initial_runs(transactions, pause), pause).where(is_burst(size))
 
 
-def runs_near(
-    runs: DataFrame, transactions: DataFrame, pause: timedelta = LONGEST_PAUSE
-) -> DataFrame:
-    """The runs that new transactions might extend: those within reach of their card's new span."""
-    spans = transactions.groupBy("card_id").agg(
-        (F.min("txn_timestamp") - F.lit(pause)).alias("earliest"),
-        (F.max("txn_timestamp") + F.lit(pause)).alias("latest"),
-    )
-    # Pauses part a card's runs, so the calendar bounds how many of them share a key.
-    return (
-        runs.join(measured(spans), "card_id")
-        .where("burst_end >= earliest AND burst_start <= latest")
-        .select(*runs.columns)
+def days_within_reach(runs: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """The ``earliest`` and ``latest`` time that would join each run, once for each ``day``."""
+    earliest, latest = F.col("burst_start") - F.lit(pause), F.col("burst_end") + F.lit(pause)
+    return runs.select(
+        "card_id", earliest.alias("earliest"), latest.alias("latest"), _each_day(earliest, latest)
     )
 
 
+def runs_near(stored: DataFrame, new: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
+    """The stored runs within a pause of a new, merged one, once for each day on which they meet.
+
+    Pauses part a card's runs, so only a few dozen of them share a card and a day.
+    """
+    reach = days_within_reach(new, pause).toDF("new_card", "earliest", "latest", "new_day")
+    meets = F.expr("card_id = new_card AND day = new_day")
+    touches = F.expr("burst_end >= earliest AND burst_start <= latest")
+    by_day = stored.select("*", _each_day(F.col("burst_start"), F.col("burst_end")))
+    return by_day.join(reach, meets & touches, "left_semi").drop("day")
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day")
+
+
 def _run_totals() -> list[Column]:
     return [
         F.min("burst_start").alias("burst_start"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardrisk.functions.clock import moment
 from cardrisk.functions.exact import grand_total, money_total, or_zero, percent
 from cardrisk.operators.alerts import is_open
 from cardrisk.operators.joins import lookup, top_matches, union_all
 from cardrisk.operators.ordering import rank_top
 from cardrisk.operators.summary import latest_summary, monthly_fraud_summary
+from cardrisk.schema import OPEN
 
 QUEUE_COLUMNS = (
     "alert_id",
@@ -22,32 +24,25 @@ QUEUE_COLUMNS = (
 )
 
 
-def portfolio_kpis(
-    transactions: DataFrame, alerts: DataFrame, earlier: DataFrame | None = None
-) -> DataFrame:
-    """One row of transactions, fraud, fraud rate, net volume and open alerts; zeros when empty.
-
-    Given the ``earlier`` figures, ``transactions`` need only be those that came since.
-    """
+def portfolio_kpis(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row of transactions, fraud, fraud rate, net volume and open alerts; zeros when empty."""
     totals = transactions.agg(
         F.count("*").alias("txns"),
         F.count_if("is_fraud").alias("fraud"),
         money_total("amount").alias("volume"),
     )
-    if earlier is not None:
-        totals = union_all([totals, earlier]).agg(
-            F.sum("txns").alias("txns"),
-            F.sum("fraud").alias("fraud"),
-            grand_total("volume").alias("volume"),
-        )
-    rate = or_zero(percent(F.col("fraud"), F.col("txns"), places=1))
-    return totals.select(
-        "txns",
-        "fraud",
-        rate.cast("decimal(4,1)").alias("fraud_pct"),
-        "volume",
-        alerts.where(is_open()).agg(F.count("*")).scalar().alias("open_alerts"),
+    return _with_rate(totals, alerts.where(is_open()).agg(F.count("*")).scalar())
+
+
+def updated_kpis(
+    earlier: DataFrame, transactions: DataFrame, alerts: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """The ``earlier`` figures after more transactions, alerts, and reviews that close one each."""
+    totals = union_all([portfolio_kpis(transactions, alerts), earlier]).agg(
+        *(F.sum(name).alias(name) for name in ("txns", "fraud", "open_alerts")),
+        grand_total("volume").alias("volume"),
     )
+    return _with_rate(totals, F.col("open_alerts") - reviews.agg(F.count("*")).scalar())
 
 
 def alert_queue(
@@ -62,7 +57,8 @@ def alert_queue(
 
     An alert whose transaction, merchant, card or customer is missing takes no place.
     """
-    return _queue(alerts, _context(transactions, merchants, cards), cardholders, n)
+    queue = _queue(alerts, _context(transactions, merchants, cards), cardholders, n)
+    return queue.drop("created_at")
 
 
 def alert_details(
@@ -78,10 +74,22 @@ def alert_details(
 def queue_from_details(
     alerts: DataFrame, details: DataFrame, cardholders: DataFrame, n: int = 100
 ) -> DataFrame:
-    """The same as ``alert_queue``, from stored ``alert_details`` instead of all transactions."""
+    """``alert_queue`` with ``created_at``, from stored ``alert_details`` alone."""
     return _queue(alerts, {"alert_id": details}, cardholders, n)
 
 
+def ahead_of(queue: DataFrame, last: Row) -> DataFrame:
+    """The alerts that come no later in the queue than ``last`` did."""
+    created, cut = F.col("created_at"), moment(last.created_at)
+    is_newer = (created > cut) | (created == cut) & (F.col("alert_id") <= last.alert_id)
+    return queue.where(is_open() & is_newer if last.alert_status == OPEN else is_open() | is_newer)
+
+
+def renumbered(queue: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` of some queued alerts, with their place in ``line_no``."""
+    return rank_top(queue, _queue_order(), n, "line_no")
+
+
 def open_alert_queue(
     alerts: DataFrame, transactions: DataFrame, merchants: DataFrame, cards: DataFrame, n: int = 100
 ) -> DataFrame:
@@ -144,7 +152,17 @@ def _context(
 def _queue(
     alerts: DataFrame, context: dict[str, DataFrame], cardholders: DataFrame, n: int
 ) -> DataFrame:
-    order: list[Column] = [is_open().desc(), F.desc("created_at"), F.asc("alert_id")]
     tables = {**context, "customer_id": cardholders.select("customer_id")}
-    top = top_matches(alerts, tables, order, n, "alert_id")
-    return rank_top(top, order, n, "line_no").select(*QUEUE_COLUMNS, "line_no")
+    top = top_matches(alerts, tables, _queue_order(), n, "alert_id")
+    return renumbered(top, n).select(*QUEUE_COLUMNS, "line_no", "created_at")
+
+
+def _queue_order() -> list[Column]:
+    return [is_open().desc(), F.desc("created_at"), F.asc("alert_id")]
+
+
+def _with_rate(totals: DataFrame, open_alerts: Column) -> DataFrame:
+    rate = or_zero(percent(F.col("fraud"), F.col("txns"), places=1)).cast("decimal(4,1)")
+    return totals.select(
+        "txns", "fraud", rate.alias("fraud_pct"), "volume", open_alerts.alias("open_alerts")
+    )

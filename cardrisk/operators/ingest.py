@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk import schema
 from cardrisk.functions import cells
 from cardrisk.functions.exact import or_zero
-from cardrisk.operators.joins import lookup, measured
+from cardrisk.operators.joins import lookup, mark_known, measured
 from cardrisk.operators.ordering import number_rows
 from cardrisk.operators.quality import conform
 
@@ -118,6 +118,26 @@ def number_merchants(lines: DataFrame) -> DataFrame:
     return _number_by_first_line(lines, _MERCHANT_KEY, "merchant_id")
 
 
+def unnamed_merchants(merchant_ids: DataFrame) -> DataFrame:
+    """The ids of the merchants whose name the merchant table only fills in."""
+    return merchant_ids.where(F.col("merchant_name") == "").select("merchant_id")
+
+
+def known_merchant_ids(merchants: DataFrame, unnamed: DataFrame) -> DataFrame:
+    """Stored merchants as ``number_merchants`` gave them. Of equal ones, the first counts."""
+    marked = mark_known(merchants, unnamed, "merchant_id", "is_unnamed", "merchant_id")
+    name = F.when(F.col("is_unnamed"), "").otherwise(F.col("merchant_name"))
+    spelled = marked.withColumn("merchant_name", name).fillna("", _MERCHANT_PLACE)
+    return spelled.groupBy(*_MERCHANT_KEY).agg(F.min("merchant_id").alias("merchant_id"))
+
+
+def number_new_merchants(lines: DataFrame, known: DataFrame, first_id: int) -> DataFrame:
+    """``number_merchants`` for those that aren't among the ``known_merchant_ids``."""
+    firsts = lines.groupBy(*_MERCHANT_KEY).agg(F.min("row_no").alias("row_no"))
+    new = firsts.join(known, list(_MERCHANT_KEY), "left_anti")
+    return number_rows(new, ["row_no"], "merchant_id", first_id).drop("row_no")
+
+
 def build_merchants(merchant_ids: DataFrame) -> DataFrame:
     """The merchant table from ``number_merchants``. Gaps are filled only now, so ids stay apart."""
     return merchant_ids.select(

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.clock import moment
+from cardrisk.functions.clock import micros_between, moment
 from cardrisk.operators.alerts import first_alerts
 from cardrisk.operators.joins import (
     fits_broadcast,
@@ -15,13 +15,16 @@ from cardrisk.operators.joins import (
     lookup_with_parent,
     matching,
     measured,
+    narrowed,
     top_matches,
 )
-from cardrisk.operators.ordering import number_within
+from cardrisk.operators.ordering import number_rows, number_within, rank_top
 from cardrisk.schema import TRANSACTIONS
 
 RECENT = timedelta(days=90)
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def busiest(transactions: DataFrame, key: str) -> int | None:
     """The value of ``key`` with the most rows, the lowest on a tie; None if there are no rows."""
@@ -152,6 +155,34 @@ def card_investigation(
     )
 
 
+def card_dossier(
+    transactions: DataFrame,
+    cards: DataFrame,
+    alerts: DataFrame,
+    merchants: DataFrame,
+    n: int | None = None,
+) -> DataFrame:
+    """One card's transactions, all or the latest ``n``, with rank, owner, merchant and first alert.
+
+    The first three tables hold only that card's rows. What is unknown is null.
+    """
+    if n is None:
+        ranked = number_rows(transactions, _latest_first(), "recency_rank")
+    else:
+        ranked = rank_top(transactions, _latest_first(), n, "recency_rank")
+    names = narrowed(_names(merchants), ranked, "merchant_id")
+    return (
+        lookup(ranked, names, "merchant_id", "left")
+        .join(first_alerts(alerts, "alert_status"), "transaction_id", "left")
+        .select(
+            F.col("recency_rank").cast("bigint"),
+            *("transaction_id", "card_id", "txn_timestamp", "amount", "is_fraud"),
+            cards.agg(F.min("customer_id")).scalar().alias("customer_id"),
+            *("merchant_name", "merchant_state", "alert_id", "alert_status"),
+        )
+    )
+
+
 def enriched_transactions(
     transactions: DataFrame,
     cards: DataFrame,
@@ -187,8 +218,15 @@ def _latest_first() -> list[Column]:
 
 
 def _latest_per(transactions: DataFrame, key: str, n: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*_latest_first()))
-    return transactions.withColumn("recency_rank", rank).where(F.col("recency_rank") <= n)
+    """Spark limits groups before the shuffle up to some ``n``. Beyond it, hot ones are split."""
+    if n <= int(transactions.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        rank = F.row_number().over(Window.partitionBy(key).orderBy(*_latest_first()))
+        return transactions.withColumn("recency_rank", rank).where(F.col("recency_rank") <= n)
+    age = micros_between(F.col("txn_timestamp"), moment(datetime.min))
+    aged = transactions.drop("recency_rank").withColumn("age", age)
+    ranked = number_within(aged, [key], ["age", "transaction_id"], "recency_rank")
+    kept = ranked.where(F.col("recency_rank") <= n)
+    return kept.withColumn("recency_rank", F.col("recency_rank").cast("int")).drop("age")
 
 
 def _names(merchants: DataFrame) -> DataFrame:

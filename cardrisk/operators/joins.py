@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cache, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from cardrisk.sources.scratch import materialize
 
 _SALT = "_salt"
 _SHORTLIST_FACTOR = 4
+_MOST_CELLS = 4096
+_MOST_RANGES = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -123,17 +126,37 @@ def repeated_lookup(
         yield look_up
 
 
-def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of a table whose key occurs in ``rows``.
+def key_ranges(rows: DataFrame, key: str, cell_bits: int = 16) -> list[tuple[int, int]]:
+    """A few ranges that cover all values of an integer key, leaving out the widest gaps.
+
+    Values are gathered in cells of ``2 ** cell_bits``, or larger ones if there would be too many.
+    """
+    cell = F.shiftright(F.col(key).cast("bigint"), cell_bits)
+    cells = rows.where(F.col(key).isNotNull()).groupBy(cell).agg(F.min(key), F.max(key))
+    found = sorted((low, high) for _, low, high in cells.take(_MOST_CELLS + 1))
+    if len(found) > _MOST_CELLS:
+        return key_ranges(rows, key, cell_bits + 8)
+    gaps = sorted(range(1, len(found)), key=lambda n: found[n - 1][1] - found[n][0])
+    wide = (n for n in gaps[: _MOST_RANGES - 1] if found[n][0] - found[n - 1][1] > 1 << cell_bits)
+    cuts = sorted({0, *wide, len(found)})
+    return [(found[first][0], found[after - 1][1]) for first, after in pairwise(cuts)]
+
 
-    A large table is also given the range of those keys. Ids grow with time, so a recent batch then
-    skips the files of the history.
+def in_key_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter that passes at least the keys of ``rows``, and that a Parquet scan can skip by.
+
+    Ids grow with time, so a recent batch skips the history, even if it repeats a few old ids.
     """
+    ranges = (f"{key} BETWEEN {low}L AND {high}L" for low, high in key_ranges(rows, key))
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def matching(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a table whose key occurs in ``rows``. A large one is read ``in_key_ranges``."""
     keys = rows.select(key)
     if not fits_broadcast(table):
         keys = measured(keys.distinct())
-        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-        table = table.where(F.col(key).between(lowest, highest))
+        table = table.where(in_key_ranges(keys, key))
     elif not fits_broadcast(keys):
         keys = keys.distinct()
     return table.join(keys, key, "left_semi")

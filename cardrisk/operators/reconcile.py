@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import month_of
 from cardrisk.functions.exact import grand_total, money_total, or_zero
-from cardrisk.operators.joins import mark_known, union_all
+from cardrisk.operators.joins import mark_known, measured, union_all
 from cardrisk.schema import TOTAL
+from cardrisk.sources.scratch import materialize
 
 
 def reconcile_alerts(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -42,25 +43,8 @@ def reconcile_alerts(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def reconcile_summary(transactions: DataFrame, summary: DataFrame) -> DataFrame:
     """Month by month, the transactions' totals beside a monthly summary's, and if they match."""
-    base = transactions.groupBy(month_of("txn_timestamp").alias("month")).agg(
-        F.count("*").alias("base_txns"),
-        money_total("amount").alias("base_amount"),
-        F.count_if("is_fraud").alias("base_fraud"),
-    )
-    summed = summary.groupBy("month").agg(
-        F.sum("txn_count").alias("summary_txns"),
-        grand_total("total_amount").alias("summary_amount"),
-        F.sum("fraud_count").alias("summary_fraud"),
-    )
-    types = {"txns": "bigint", "amount": TOTAL, "fraud": "bigint"}
-    figures = (
-        or_zero(f"{side}_{figure}").cast(sql_type).alias(f"{side}_{figure}")
-        for side in ("base", "summary")
-        for figure, sql_type in types.items()
-    )
-    matches = F.expr(" AND ".join(f"base_{figure} = summary_{figure}" for figure in types))
-    both = base.join(summed, "month", "full")
-    return both.select("month", *figures).withColumn("matches", matches)
+    base = transactions.groupBy(month_of("txn_timestamp").alias("month")).agg(*_base_totals())
+    return _beside_summary(base, summary)
 
 
 def validate(
@@ -70,20 +54,62 @@ def validate(
     merchants: DataFrame,
     summary: DataFrame,
 ) -> DataFrame:
-    """The validation suite: one row per check, with its number of violations and its verdict."""
+    """The validation suite: one row per check, with its number of violations and its verdict.
+
+    One pass adds the transactions up per month, card and merchant. They are searched for orphans
+    only if a card or merchant turns out to be missing.
+    """
     alert_checks = reconcile_alerts(transactions, alerts).selectExpr(
         "abs(alerts - fraud_txns) AS alert_count",
         "legit_with_alert AS no_legitimate_alert",
         "fraud_without_alert + fraud_with_several AS one_alert_per_fraud",
     )
-    summary_check = reconcile_summary(transactions, summary).agg(
-        F.count_if(~F.col("matches")).alias("summary_reconciles")
+    keys = ["month", "card_id", "merchant_id"]
+    subtotals = materialize(
+        transactions.withColumn("month", month_of("txn_timestamp"))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(*_base_totals(), *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys))
     )
-    marked = mark_known(transactions, cards, "card_id", "has_card")
-    orphan_check = mark_known(marked, merchants, "merchant_id", "has_merchant").agg(
-        F.count_if(~(F.col("has_card") & F.col("has_merchant"))).alias("no_orphans")
+    summary_check = _beside_summary(subtotals.where("by_month"), summary).agg(
+        F.count_if(~F.col("matches")).alias("summary_reconciles")
     )
+    missing = {
+        key: measured(subtotals.where(f"by_{key}").select(key).join(table, key, "left_anti"))
+        for key, table in (("card_id", cards), ("merchant_id", merchants))
+    }
+    suspects = transactions
+    if all(ids.isEmpty() for ids in missing.values()):
+        suspects = transactions.limit(0)
+    for key, ids in missing.items():
+        suspects = mark_known(suspects, ids, key, f"lacks_{key}")
+    is_orphan = F.expr(" OR ".join(f"lacks_{key} OR {key} IS NULL" for key in missing))
+    orphan_check = suspects.agg(F.count_if(is_orphan).alias("no_orphans"))
     return union_all(
         checks.unpivot([], checks.columns, "check_name", "violations")
         for checks in (alert_checks, summary_check, orphan_check)
     ).withColumn("passed", F.col("violations") == 0)
+
+
+def _base_totals() -> list[Column]:
+    return [
+        F.count("*").alias("base_txns"),
+        money_total("amount").alias("base_amount"),
+        F.count_if("is_fraud").alias("base_fraud"),
+    ]
+
+
+def _beside_summary(base: DataFrame, summary: DataFrame) -> DataFrame:
+    summed = summary.groupBy("month").agg(
+        F.sum("txn_count").alias("summary_txns"),
+        grand_total("total_amount").alias("summary_amount"),
+        F.sum("fraud_count").alias("summary_fraud"),
+    )
+    types = {"txns": "bigint", "amount": TOTAL, "fraud": "bigint"}
+    figures = (
+        or_zero(f"{side}_{figure}").cast(sql_type).alias(f"{side}_{figure}")
+        for side in ("base", "summary")
+        for figure, sql_type in types.items()
+    )
+    matches = F.expr(" AND ".join(f"base_{figure} = summary_{figure}" for figure in types))
+    both = base.join(summed, "month", "full")
+    return both.select("month", *figures).withColumn("matches", matches)

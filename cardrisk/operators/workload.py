@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.clock import MICROS_PER_HOUR, micros_between, month_of
 from cardrisk.functions.exact import mean_amount, rounded_ratio
-from cardrisk.operators.alerts import is_open
+from cardrisk.operators.alerts import alerted_transactions, is_open
 from cardrisk.operators.joins import lookup, measured
 from cardrisk.operators.ordering import number_within
 from cardrisk.schema import CONFIRMED, DECISIONS, DISMISSED
@@ -18,8 +18,9 @@ def alert_workflow_report(alerts: DataFrame, transactions: DataFrame) -> DataFra
     waited = F.sum(_wait().cast("decimal(19,0)"))
     reviewed_hours = F.count("reviewed_at").cast("decimal(19,0)") * MICROS_PER_HOUR
     mean_hours = rounded_ratio(waited, reviewed_hours, 2).cast("decimal(12,2)")
+    facts = transactions.select("transaction_id", "amount", "is_fraud", "error_flag")
     return (
-        lookup(alerts, transactions, "transaction_id", row_id="alert_id")
+        lookup(alerts, alerted_transactions(facts, alerts), "transaction_id", row_id="alert_id")
         .groupBy("alert_status")
         .agg(
             F.count("*").alias("alert_count"),

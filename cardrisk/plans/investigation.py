@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.jobs.months import recent_period
+from cardrisk.jobs.months import from_latest_months, recent_period
 from cardrisk.operators import investigation
 from cardrisk.sources.store import Snapshot
 
@@ -18,20 +21,21 @@ def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred transactions of the busiest card."""
     data = Snapshot.open(spark, data_dir)
     card = investigation.busiest(data.transactions, "card_id")
-    return investigation.card_history(data.transactions, data.merchants, card)
+    history = partial(investigation.card_history, merchants=data.merchants, card_id=card)
+    return from_latest_months(data, history)
 
 
 def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest hundred transactions at the busiest merchant."""
-    transactions = Snapshot.open(spark, data_dir).transactions
-    merchant = investigation.busiest(transactions, "merchant_id")
-    return investigation.merchant_history(transactions, merchant)
+    data = Snapshot.open(spark, data_dir)
+    merchant = investigation.busiest(data.transactions, "merchant_id")
+    return from_latest_months(data, partial(investigation.merchant_history, merchant_id=merchant))
 
 
-def recent_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest hundred fraud transactions of the last 90 days of data."""
+def recent_fraud(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """The latest hundred fraud transactions since a time, by default of the last 90 days."""
     data = Snapshot.open(spark, data_dir)
-    since, recent = recent_period(data)
+    since, recent = recent_period(data, since)
     return investigation.recent_fraud(recent, data.cards, data.merchants, since)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -13,6 +12,9 @@ from cardrisk.functions.clock import month_of
 from cardrisk.functions.exact import money_total, or_zero
 from cardrisk.jobs import append, months, sharding
 from cardrisk.operators.alerts import is_open
+from cardrisk.operators.dashboard import open_alert_queue
+from cardrisk.operators.investigation import busiest
+from cardrisk.operators.joins import union_all
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, TRANSACTIONS
 from cardrisk.sources.scratch import scratch_path
@@ -81,6 +83,23 @@ def colocate_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sharded_card_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard by card, reopen the shards, and fetch the busiest card and that of the newest alert."""
+    data, location = Snapshot.open(spark, data_dir), scratch_path(spark, "shards")
+    sharding.colocate_by_card(data, location)
+    head = open_alert_queue(data.alerts, data.transactions, data.merchants, data.cards, n=1).first()
+    behind_head = data.transactions.where(F.col("transaction_id") == (head and head.transaction_id))
+    cards = {
+        "busiest": busiest(data.transactions, "card_id"),
+        "queue_head": busiest(behind_head, "card_id"),
+    }
+    shards = sharding.Shards(spark, location)
+    return union_all(
+        shards.card_dossier(card).select(F.lit(name).alias("lookup"), "*")
+        for name, card in cards.items()
+    )
+
+
 def expand_transactions(spark: SparkSession, data_dir: str, factor: float = 2.5) -> DataFrame:
     """The transaction table grown to ``factor`` times its size with time-shifted copies."""
     store = trial_store(spark, data_dir)
@@ -109,5 +128,4 @@ def _months_held(snapshot: Snapshot, place: str) -> DataFrame:
 def _colocate(
     spark: SparkSession, data_dir: str, job: Callable[..., sharding.Shards]
 ) -> sharding.Shards:
-    data = Snapshot.open(spark, data_dir)
-    return job(data, scratch_path(spark, "shards"), prefix=f"trial_{uuid.uuid4().hex[:12]}")
+    return job(Snapshot.open(spark, data_dir), scratch_path(spark, "shards"))

@@ -3,7 +3,7 @@
 Shard numbers come from Spark's own hash, so the two sharded layouts are stated without them.
 """
 
-from cardrisk.plans.common_sql import MONTH, total
+from cardrisk.plans.common_sql import FIRST_ALERTS, MONTH, total
 
 _IN_RANGE = "txn_timestamp >= '2025-07-01' AND txn_timestamp < '2025-08-01'"
 
@@ -53,3 +53,21 @@ SELECT highest + k, card_id, merchant_id,
        amount, use_chip, is_fraud, error_flag
 FROM copies JOIN placed ON place = (k - 1) % n
 """
+
+SHARDED_CARD_LOOKUP = f"""
+WITH lookups AS (
+    (SELECT 'busiest' AS lookup, card_id FROM card_transactions
+     GROUP BY card_id ORDER BY count(*) DESC, card_id LIMIT 1)
+    UNION ALL
+    (SELECT 'queue_head', card_id
+     FROM fraud_alerts JOIN card_transactions USING (transaction_id)
+          JOIN merchants USING (merchant_id) JOIN cards USING (card_id)
+     WHERE alert_status = 'OPEN' ORDER BY created_at DESC, alert_id LIMIT 1)
+)
+SELECT lookup, row_number() OVER latest_first AS recency_rank, transaction_id, card_id,
+       txn_timestamp, amount, is_fraud, customer_id, merchant_name, merchant_state,
+       alert_id, alert_status
+FROM lookups JOIN card_transactions USING (card_id) LEFT JOIN cards USING (card_id)
+     LEFT JOIN merchants USING (merchant_id) LEFT JOIN {FIRST_ALERTS} USING (transaction_id)
+WINDOW latest_first AS (PARTITION BY lookup ORDER BY txn_timestamp DESC, transaction_id)
+"""

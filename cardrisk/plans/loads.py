@@ -5,19 +5,24 @@ The raw tables are first written out, unchanged, as the CSV files that they stan
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.functions.exact import or_zero
-from cardrisk.jobs.load import Load, load_parsed, load_tables, parse_delivery
-from cardrisk.operators.investigation import enriched_transactions
+from cardrisk.jobs.load import Load, Parsed, load_parsed, load_tables, parse_delivery
+from cardrisk.jobs.months import recent_period
+from cardrisk.operators.investigation import enriched_transactions, recent_fraud
 from cardrisk.operators.joins import mark_known, sum_by, union_all
+from cardrisk.operators.ordering import number_rows
 from cardrisk.operators.sampling import Sampling
+from cardrisk.operators.summary import monthly_state_report
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import RAW_CARDS, RAW_TRANSACTIONS, RAW_USERS, Table
-from cardrisk.sources.delivery import Delivery, write_delivery
-from cardrisk.sources.scratch import scratch_path, scratch_scope
+from cardrisk.sources.delivery import as_delivery
+from cardrisk.sources.scratch import scratch_scope
 from cardrisk.sources.store import Snapshot
 from cardrisk.sources.tables import read_table
 
@@ -81,8 +86,7 @@ def load_without_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sampled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a repeatable random sample of the transactions, and show what became of each line."""
-    delivery = _delivery(spark, data_dir, [RAW_USERS, RAW_CARDS, RAW_TRANSACTIONS])
-    parsed = parse_delivery(spark, delivery, Sampling())
+    parsed = _parse(spark, data_dir, [RAW_USERS, RAW_CARDS, RAW_TRANSACTIONS], Sampling())
     categories = read_table(spark, data_dir, schema.CATEGORIES)
     load = load_parsed(trial_store(spark), parsed, categories, reset=True)
     lines = parsed.lines.selectExpr("row_no + 1 AS transaction_id", "source_row_no", "amount")
@@ -107,14 +111,33 @@ def load_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_and_report_since(
+    spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 7, 15, 12)
+) -> DataFrame:
+    """Load the CSV files by month, and give both recent reports from a chosen time on."""
+    load = _load(spark, data_dir, [RAW_USERS, RAW_CARDS, RAW_TRANSACTIONS])
+    built = load.built
+    _, recent = recent_period(built, since)
+    monthly = monthly_state_report(recent, built.merchants, since)
+    fraud = recent_fraud(recent, built.cards, built.merchants, since)
+    reports = {
+        "monthly": number_rows(monthly, ["month", F.asc_nulls_last("merchant_state")], "line_no"),
+        "fraud": number_rows(fraud, [F.desc("txn_timestamp"), "transaction_id"], "line_no"),
+    }
+    lines = union_all(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    columns = dict.fromkeys(["report", "line_no", *monthly.columns, *fraud.columns])
+    return lines.select(*columns, F.lit(load.published).alias("published"))
+
+
 def _load(spark: SparkSession, data_dir: str, files: list[Table]) -> Load:
     store = trial_store(spark)
     categories = read_table(spark, data_dir, schema.CATEGORIES)
     with scratch_scope(spark):
-        parsed = parse_delivery(spark, _delivery(spark, data_dir, files))
-        return load_parsed(store, parsed, categories, reset=True)
+        return load_parsed(store, _parse(spark, data_dir, files), categories, reset=True)
 
 
-def _delivery(spark: SparkSession, data_dir: str, files: list[Table]) -> Delivery:
-    raw = {table: read_table(spark, data_dir, table) for table in files}
-    return write_delivery(raw, scratch_path(spark, "delivery"))
+def _parse(
+    spark: SparkSession, data_dir: str, files: list[Table], sampling: Sampling | None = None
+) -> Parsed:
+    with as_delivery({table: read_table(spark, data_dir, table) for table in files}) as delivery:
+        return parse_delivery(spark, delivery, sampling)

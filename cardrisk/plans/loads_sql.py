@@ -1,6 +1,6 @@
 """Whole loads as DuckDB SQL."""
 
-from cardrisk.plans.common_sql import FRAUD_COUNT, total
+from cardrisk.plans.common_sql import FRAUD_COUNT, MONTH, total
 from cardrisk.plans.ingest_sql import built_tables
 from cardrisk.plans.quality_sql import KEYS, breaking_rows
 
@@ -62,3 +62,25 @@ SELECT *, (SELECT count(*) FROM breaking WHERE table_name = offered.table_name)
        if(EXISTS (FROM breaking), 0, rows_offered) AS rows_stored
 FROM offered
 """
+
+LOAD_AND_REPORT_SINCE = f"""
+WITH {built_tables()}, recent AS (
+    FROM built_card_transactions JOIN built_merchants USING (merchant_id)
+         JOIN built_cards USING (card_id)
+    WHERE txn_timestamp >= TIMESTAMP '2025-07-15 12:00:00'
+), monthly AS (
+    SELECT {MONTH} AS month, merchant_state, count(*) AS txn_count, {total()} AS total_amount,
+           {FRAUD_COUNT} AS fraud_count
+    FROM recent GROUP BY ALL
+), reports AS (
+    SELECT 'monthly' AS report,
+           row_number() OVER (ORDER BY month, merchant_state NULLS LAST) AS line_no, *
+    FROM monthly
+    UNION ALL BY NAME
+    SELECT 'fraud' AS report,
+           row_number() OVER (ORDER BY txn_timestamp DESC, transaction_id) AS line_no,
+           transaction_id, txn_timestamp, amount, customer_id, merchant_name, merchant_state
+    FROM recent WHERE is_fraud QUALIFY line_no <= 100
+)
+SELECT *, {PUBLISHED} AS published FROM reports
+"""

@@ -42,9 +42,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers
 
 
-def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand transactions that depart most from their card's habits."""
+def unusual_transactions(spark: SparkSession, data_dir: str, rows: int | None = None) -> DataFrame:
+    """All transactions, or the first ``rows``, ranked by how far they depart from their card."""
     data = Snapshot.open(spark, data_dir)
     return anomalies.unusual_transactions(
-        data.transactions, data.cards, data.cardholders, data.merchants
+        data.transactions, data.cards, data.cardholders, data.merchants, rows
     )

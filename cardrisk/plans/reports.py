@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.jobs import publish
@@ -29,10 +31,12 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.monthly_trend(_summary(spark, data_dir))
 
 
-def monthly_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and fraud per month and merchant state over the last 90 days of data."""
+def monthly_state_report(
+    spark: SparkSession, data_dir: str, since: datetime | None = None
+) -> DataFrame:
+    """Volume and fraud per month and state since a time, by default over the last 90 days."""
     data = Snapshot.open(spark, data_dir)
-    since, recent = recent_period(data)
+    since, recent = recent_period(data, since)
     return summary.monthly_state_report(recent, data.merchants, since)
 
 

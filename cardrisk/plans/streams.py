@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.jobs import live_views, runs
+from cardrisk.models import fraud_score
 from cardrisk.operators.summary import MONTHLY_SUMMARY
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ARRIVED_TRANSACTIONS, COMMANDS, FEED, REVIEWS, TRANSACTIONS
@@ -77,6 +78,16 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.current_bursts(store.snapshot())
 
 
+def stream_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the stored transactions, and score each that the feed adds as it streams in."""
+    store = trial_store(spark, data_dir)
+    with store.commit() as draft:
+        fraud_score.train(draft, draft.transactions)
+    job = partial(feeds.score_transactions, store=store)
+    replay(read_table(spark, data_dir, FEED), FEED, "arrival_no", job)
+    return store.snapshot().read(fraud_score.FRAUD_SCORES)
+
+
 def _published(store: Store, refresh: feeds.Refresh) -> Snapshot:
     """The store's last version. If no batch came at all, the refresh still has to run once."""
     if store.version() == 1:

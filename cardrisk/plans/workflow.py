@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.jobs import append, live_views
-from cardrisk.jobs.alerts import apply_reviews, last_alert_id
-from cardrisk.operators import admission, alerts
-from cardrisk.operators.id_blocks import id_blocks
-from cardrisk.operators.joins import lookup, narrowed
+from cardrisk.jobs.alerts import apply_reviews
+from cardrisk.jobs.compact import compact
+from cardrisk.jobs.lifecycle import run_alert_lifecycle
+from cardrisk.operators import alerts
+from cardrisk.operators.joins import union_all
 from cardrisk.operators.summary import MONTHLY_SUMMARY
 from cardrisk.plans.trial import trial_store
-from cardrisk.schema import ALERTS, COMMANDS, FEED
+from cardrisk.schema import ALERTS, COMMANDS, FEED, TRANSACTIONS
+from cardrisk.sources.scratch import scratch_scope
 from cardrisk.sources.store import Snapshot
 from cardrisk.sources.tables import read_table
+from cardrisk.streaming.inbox import in_batches
 
 
 def append_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every insert in the feed, whether the store accepts it or what refuses it."""
-    data = Snapshot.open(spark, data_dir)
-    feed = read_table(spark, data_dir, FEED)
-    stored_ids = id_blocks(data.transactions)
-    judged = admission.judge_feed(feed, stored_ids, data.cards, data.merchants)
+    judged = append.judge_inserts(Snapshot.open(spark, data_dir), read_table(spark, data_dir, FEED))
     return judged.select("arrival_no", "transaction_id", "outcome")
 
 
@@ -54,28 +54,30 @@ def review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the feed, then apply the reviews from the form, and return every alert in context.
+    """Insert the feed, then apply the reviews from the form, and return every alert in context."""
+    inputs = (read_table(spark, data_dir, table) for table in (FEED, COMMANDS))
+    return run_alert_lifecycle(trial_store(spark, data_dir), *inputs)
 
-    Both steps do nothing the second time, so the process can be run again after a stop.
-    """
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit the feed and the reviews in many batches, compact, and return both tables' rows."""
     store = trial_store(spark, data_dir)
+    for table, order, count, job in (
+        (FEED, "arrival_no", 8, append.append_transactions),
+        (COMMANDS, "command_ts", 4, apply_reviews),
+    ):
+        for batch in in_batches(read_table(spark, data_dir, table), order, count):
+            with scratch_scope(spark), store.commit() as draft:
+                job(draft, batch)
     with store.commit() as draft:
-        last_old_id = last_alert_id(draft)
-        append.append_transactions(draft, read_table(spark, data_dir, FEED))
-    with store.commit() as draft:
-        apply_reviews(draft, alerts.through_form(read_table(spark, data_dir, COMMANDS)))
-
-    final = store.snapshot()
-    rows = final.alerts.withColumn("is_new", F.col("alert_id") > last_old_id)
-    alerted = final.transactions.select("transaction_id", "card_id", "merchant_id", "amount")
-    context = {
-        "transaction_id": narrowed(alerted, rows, "transaction_id"),
-        "merchant_id": final.merchants.select("merchant_id", "merchant_name"),
-        "card_id": final.cards.select("card_id", "customer_id"),
-    }
-    for key, table in context.items():
-        rows = lookup(rows, table, key, "left", "alert_id")
-    return rows.select(*ALERTS.columns, "is_new", "amount", "merchant_name", "customer_id")
+        compact(draft)
+    compacted = store.snapshot()
+    return union_all(
+        compacted.read(table).select(
+            F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "*"
+        )
+        for table in (TRANSACTIONS, ALERTS)
+    )
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,10 @@ WITH {AFTER_FEED}
 SELECT *, month IN (SELECT {MONTH} FROM accepted) AS refreshed
 FROM ({monthly_summary("all_transactions")})
 """
+
+COMPACT_STORE = f"""
+WITH {AFTER_FEED}, final AS ({reviewed_alerts("all_alerts", AS_GIVEN)})
+SELECT 'card_transactions' AS table_name, transaction_id AS row_id, {TRANSACTION_COLUMNS}
+FROM all_transactions
+UNION ALL BY NAME SELECT 'fraud_alerts' AS table_name, alert_id AS row_id, * FROM final
+"""

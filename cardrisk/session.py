@@ -41,11 +41,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def split_size(spark: SparkSession) -> int:
-    """``spark.sql.files.maxPartitionBytes`` in bytes."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions at once, so that a small one doesn't leave the cluster idle.
 

@@ -1,17 +1,30 @@
-"""Headed CSV as plain text cells. A "file" may be one file or a folder of parts in name order."""
+"""Headed CSV as plain text cells. A "file" may be one file or a folder of parts in name order.
+
+The rules are those of RFC 4180, and the same at every size and for LF and CRLF:
+
+- A cell that begins with a quote runs to its closing quote, and may hold commas, line breaks and
+  doubled quotes. In any other cell a quote is ordinary text, as backslashes and blanks always are.
+- Empty lines are skipped, and cells that a record lacks at its end are empty.
+- The file is refused if a part has another header than the first, a quoted cell is never closed
+  or has text after its closing quote, or a record has surplus cells or is longer than 16 MiB.
+
+Spark's own reader takes one task per file once cells may hold line breaks, and passes over such
+faults in silence. So files are read as lines, by any number of tasks, and put together again.
+"""
 
 from __future__ import annotations
 
 import csv
-from itertools import accumulate
+import secrets
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cardrisk.errors import MissingInput, Refused
 from cardrisk.functions.cells import WHITE_SPACE
-from cardrisk.session import shuffle_width, split_size
+from cardrisk.session import shuffle_width
 from cardrisk.sources.positions import (
     FILE,
     ORIGIN,
@@ -23,7 +36,8 @@ from cardrisk.sources.positions import (
 )
 from cardrisk.sources.scratch import materialize
 
-# RFC 4180: a quote is escaped by doubling it, and backslashes and blanks are ordinary text.
+LONGEST_RECORD = 16 << 20
+
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -31,36 +45,41 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _BYTE_ORDER_MARK = chr(0xFEFF)
-_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
-_STRAY_QUOTE = " has a stray quote, so it can only be read unsplit"
+_TOO_LONG = "has a record that is too long; a quote may have been left open"
 
-# A line whose quotes all open, close or double. Its last cell may be left open.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_WELL_QUOTED = rf'^(?:(?:{_QUOTED}"|[^",]*+),)*+(?:{_QUOTED}(?:"\r?)?|[^",]*+)\z'
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPEN_CELL}"|(?!")[^,]*+)'
+_ENDS_OPEN = rf"^(?:{_CELL},)*+{_OPEN_CELL}\z"
 
 
-def scan_csv(spark: SparkSession, path: str, split: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, secret: bool = False) -> DataFrame:
     """Every cell exactly as written, under its stripped header name, tagged ``with_origin``.
 
-    No type is guessed, and an empty cell is empty text. When cells may hold line breaks, Spark's
-    reader takes one task per file, and turns CRLF inside the cells of a CRLF file into LF. So such
-    files, and those larger than ``spark.sql.files.maxPartitionBytes``, are read as lines and put
-    together again. That needs strict quoting, and is left out if ``split`` is false.
+    No type is guessed, and an empty cell is empty text. A faulty record is refused when the result
+    goes through ``number_records``. The lines of a ``secret`` file reach scratch space and shuffles
+    only encrypted, with a key that is made for this one scan.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise MissingInput(f"{path} has no header")
-    header = next(csv.reader([first_line.value.removeprefix(_BYTE_ORDER_MARK)]))
+    cipher = _Cipher(secret)
+    lines = materialize(_read_lines(spark, path, cipher))
+    splits = in_file_order(_describe_splits(lines, cipher))
+    header = _common_header(splits, path)
+    records = _records(with_split_values(lines, splits, **_link_splits(splits)), splits, cipher)
+
+    text = F.regexp_replace("text", r"\r\z", "")
+    is_sound = text.rlike(rf"^{_CELL}(?:,{_CELL}){{0,{len(header) - 1}}}+\z")
     cells = [f"cell_{n}" for n in range(len(header))]
-    if split and (first_line.value.endswith("\r") or _has_large_file(spark, path)):
-        parsed = F.from_csv("value", ", ".join(f"{cell} string" for cell in cells), _DIALECT)
-        records = _split_records(spark, path).select(parsed.alias("record"), *ORIGIN)
-        records = records.select("record.*", *ORIGIN)
-    else:
-        columns = StructType([StructField(name, StringType()) for name in header])
-        reader = spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False)
-        records = with_origin(reader.csv(path, columns)).toDF(*cells, *ORIGIN)
-    return records.fillna("", cells).toDF(*(name.strip(WHITE_SPACE) for name in header), *ORIGIN)
+    parsed = F.from_csv(text, ", ".join(f"{cell} string" for cell in cells), _DIALECT)
+    # Not a filter, which Spark would move ahead to lines that are only parts of records.
+    passes = _demand(F.octet_length("text") <= LONGEST_RECORD, _TOO_LONG) & _demand(
+        is_sound, "has a record with surplus cells or text after a closing quote"
+    )
+    return (
+        records.withColumn(PLACE, F.when(passes, F.col(PLACE)))
+        .select(parsed.alias("record"), *ORIGIN)
+        .select("record.*", *ORIGIN)
+        .fillna("", cells)
+        .toDF(*header, *ORIGIN)
+    )
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -68,69 +87,163 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path, header=True, emptyValue="", lineSep="\n")
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = split_size(spark)
-    files = spark.read.format("binaryFile").load(path)
-    return not files.where((F.col("length") > limit) & ~F.col("path").rlike(_COMPRESSED)).isEmpty()
+class _Cipher:
+    """Encrypts text with a throwaway key, or leaves it as it is."""
 
+    def __init__(self, active: bool):
+        self._key = F.lit(secrets.token_bytes(32)) if active else None
 
-def _split_records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every record but the header, read by as many tasks as the size calls for.
+    def seal(self, text: Column) -> Column:
+        return text if self._key is None else F.aes_encrypt(text, self._key)
 
-    A line with an odd number of quotes, called a turn, begins or ends a record of several lines.
-    So a line continues a record exactly if an odd number of turns comes before it.
-    """
+    def open(self, sealed: Column) -> Column:
+        return sealed if self._key is None else F.aes_decrypt(sealed, self._key).cast("string")
+
+
+def _read_lines(spark: SparkSession, path: str, cipher: _Cipher) -> DataFrame:
+    """Each line with whether it ends in an open cell: if it begins outside one, and if inside."""
     line = F.col("value")
-    so_far = Window.partitionBy("split_no").orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
-    continues = (F.col("turns") - F.col("turn")) % 2 == 1
-    records_begun = F.count_if(~continues).over(so_far)
-    lines = (
-        _read_lines(spark, path)
-        .withColumn("turns", F.col("earlier_turns") + F.sum("turn").over(so_far))
-        .where(continues | ~line.isin("", "\r"))
-        .withColumns({"line_no": F.struct(SPLIT, PLACE), PLACE: records_begun})
-        .withColumn("value", _checked(line, continues))
+    has_quote = line.contains('"')
+    return with_origin(spark.read.text(path, lineSep="\n")).select(
+        *ORIGIN,
+        cipher.seal(line).alias("line"),
+        F.octet_length(line).alias("bytes"),
+        line.isin("", "\r").alias("is_empty"),
+        (has_quote & line.rlike(_ENDS_OPEN)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)).alias("keeps_open"),
     )
-    is_fragment = continues | (F.col("turn") == 1)
-    fragments = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+
+
+def _settles() -> Column:
+    """Whether a line ends the same way however it begins."""
+    return F.col("opens") == F.col("keeps_open")
+
+
+def _flips() -> Column:
+    """Whether a line ends in an open cell exactly if it doesn't begin in one."""
+    return F.col("opens") & ~F.col("keeps_open")
+
+
+def _describe_splits(lines: DataFrame, cipher: _Cipher) -> DataFrame:
+    """What each split does to an open cell: its last ``settled`` state, and the ``flips`` since."""
+    leads_file = (F.col(SPLIT) == 0) & ~F.col("is_empty")
+    described = lines.groupBy(FILE, SPLIT).agg(
+        F.min(F.when(leads_file, F.struct(PLACE, "line"))).alias("first"),
+        F.max(F.when(_settles(), F.struct(PLACE, "opens"))).alias("last"),
+        F.collect_list(F.when(_flips(), F.col(PLACE))).alias("flips"),
+        F.bool_or(F.col("opens") | F.col("is_empty")).alias("is_ragged"),
+        F.bool_and("is_empty").alias("is_empty"),
+        F.bool_and("keeps_open").alias("keeps_open"),
+        F.sum("bytes").alias("bytes"),
+    )
+    settled_at = F.coalesce(F.col("last")[PLACE], F.lit(-1))
+    return described.withColumns(
+        {
+            "header": cipher.open(F.col("first.line")),
+            "header_place": F.col("first")[PLACE],
+            "settled": F.col("last.opens"),
+            "flips": F.size(F.filter("flips", lambda place: place > settled_at)),
+        }
+    ).drop("first", "last")
+
+
+def _common_header(splits: list[Row], path: str) -> list[str]:
+    headers = {}
+    for name, own in groupby((split for split in splits if not split.is_empty), itemgetter(FILE)):
+        line = (next(own).header or "").removeprefix(_BYTE_ORDER_MARK)
+        try:
+            cells = next(csv.reader([line], strict=True))
+        except csv.Error as error:
+            raise Refused(f"{name} has an unreadable header") from error
+        headers[name] = [cell.strip(WHITE_SPACE) for cell in cells]
+    first = next(iter(headers.values()), None)
+    if not first:
+        raise MissingInput(f"{path} has no header")
+    for name, header in headers.items():
+        if header != first:
+            raise Refused(f"{name}: its header does not conform to that of the first part")
+    return first
+
+
+def _link_splits(splits: list[Row]) -> dict[str, list[int | None]]:
+    """Follow open cells across splits: where one began, and the bytes of whole splits since."""
+    links = []
+    for name, own in groupby(splits, itemgetter(FILE)):
+        opened_in, covered = None, 0
+        for split in own:
+            number, is_open = len(links), opened_in is not None
+            is_ragged = is_open or split.is_ragged
+            links.append((number if is_ragged else None, opened_in, covered, split.header_place))
+            if is_open and split.keeps_open:
+                covered += split.bytes
+            else:
+                state = is_open if split.settled is None else split.settled
+                opened_in, covered = number if (state + split.flips) % 2 else None, 0
+        if opened_in is not None:
+            raise Refused(f"{name} has a quoted cell that is never closed")
+    return dict(zip(["ragged_no", "opened_in", "covered", "header_place"], map(list, zip(*links))))
+
+
+def _records(lines: DataFrame, splits: list[Row], cipher: _Cipher) -> DataFrame:
+    """The ``text`` of every record. Splits in which each line is one need no shuffle."""
+    lines = lines.where(~F.col(PLACE).eqNullSafe(F.col("header_place")))
+    whole = *ORIGIN, cipher.open(F.col("line")).alias("text")
+    records = lines.where("ragged_no IS NULL").select(*whole)
+    if not any(split.is_ragged for split in splits):
+        return records
+    tasks = min(len(splits), shuffle_width(lines.sparkSession))
+    ragged = lines.where("ragged_no IS NOT NULL").withColumn("task", F.col("ragged_no").cast("int"))
+    placed = _place_in_records(ragged.repartitionById(tasks, "task"))
+    position = F.struct(SPLIT, "line_no")
+    fragments = F.sort_array(F.collect_list(F.struct(position, "line")))
     rejoined = (
-        lines.where(is_fragment)
-        .groupBy(FILE, F.expr("(turns + 1) DIV 2"))
+        placed.where("is_fragment")
+        .where(_demand(F.col("bytes_so_far") <= LONGEST_RECORD, _TOO_LONG))
+        .groupBy(FILE, "record")
         .agg(
             F.min(SPLIT).alias(SPLIT),
-            F.min_by(PLACE, "line_no").alias(PLACE),
-            F.array_join(fragments["value"], "\n").alias("value"),
+            F.min_by(PLACE, position).alias(PLACE),
+            F.array_join(F.transform(fragments, lambda f: cipher.open(f.line)), "\n").alias("text"),
         )
+        .drop("record")
     )
-    is_header = (F.col(SPLIT) == 0) & (F.col(PLACE) == 1)
-    return (
-        lines.where(~is_fragment)
-        .select(*ORIGIN, "value")
-        .union(rejoined.select(*ORIGIN, "value"))
-        .where(~is_header)
-        .withColumn("value", F.regexp_replace(line, r"\r\z", ""))
+    return records.union(placed.where("NOT is_fragment").select(*whole)).union(rejoined)
+
+
+def _place_in_records(lines: DataFrame) -> DataFrame:
+    """Give each line its ``record``: the split where that begins, and how many begin later."""
+    split = Window.partitionBy("task")
+    in_order = split.orderBy("line_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    entered_open = F.col("opened_in").isNotNull()
+    settled = F.when(_settles(), F.col("opens").cast("int") - F.col("flips"))
+    last_settled = F.coalesce(F.last(settled, True).over(so_far), entered_open.cast("int"))
+    state = last_settled + F.col("flips")
+    begins, read = ~F.col("continues"), F.col("bytes_read")
+    start = F.last(F.when(begins, read - F.col("bytes")), True).over(so_far)
+    later_records = F.count_if(begins).over(split) - F.col(PLACE)
+    record = F.when(F.col(PLACE) == 0, F.array("opened_in", F.lit(0))).otherwise(
+        F.array("ragged_no", later_records)
     )
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its ``turn``, its ``split_no`` and the turns in all splits before its own."""
-    line = F.col("value")
-    turn = (F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2
-    lines = materialize(with_origin(spark.read.text(path, lineSep="\n")).withColumn("turn", turn))
-    splits = in_file_order(lines.groupBy(FILE, SPLIT).agg(F.sum("turn").alias("turns")))
-    *earlier, total = accumulate((split.turns for split in splits), initial=0)
-    if total % 2:
-        raise Refused(f"{path}{_STRAY_QUOTE}")
     return (
-        with_split_values(lines, splits, earlier_turns=earlier, split_no=range(len(splits)))
-        .withColumn("split_no", F.col("split_no").cast("int"))
-        .repartitionById(min(len(splits), shuffle_width(spark)), "split_no")
+        lines.withColumnRenamed(PLACE, "line_no")
+        .withColumns(
+            {"flips": F.count_if(_flips()).over(so_far), "bytes_read": F.sum("bytes").over(so_far)}
+        )
+        .withColumn("ends_open", state % 2 == 1)
+        .withColumn("continues", F.coalesce(F.lag("ends_open").over(in_order), entered_open))
+        .where("continues OR NOT is_empty")
+        .withColumns(
+            {
+                PLACE: F.count_if(begins).over(so_far),
+                "bytes_so_far": read - F.coalesce(start, -F.col("covered")),
+                "is_fragment": F.col("continues") | F.col("ends_open"),
+            }
+        )
+        .withColumn("record", record)
     )
 
 
-def _checked(line: Column, continues: Column) -> Column:
-    """The line itself, or a clear error if a stray quote would throw the count off."""
-    from_outside = F.when(continues, F.concat(F.lit('"'), line)).otherwise(line)
-    complaint = F.concat(FILE, F.lit(_STRAY_QUOTE))
-    is_sound = ~line.contains('"') | from_outside.rlike(_WELL_QUOTED)
-    return F.when(is_sound, line).otherwise(F.raise_error(complaint))
+def _demand(condition: Column, complaint: str) -> Column:
+    """True for every row, or else an error that stops the job and names the file."""
+    return F.assert_true(condition, F.concat(FILE, F.lit(f" {complaint}"))).isNull()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,9 @@ from cardrisk.errors import MissingInput
 from cardrisk.schema import RAW_CARDS, RAW_TRANSACTIONS, RAW_USERS, Table
 from cardrisk.session import run_together, shuffle_width
 from cardrisk.sources.csv_files import scan_csv, write_csv
-from cardrisk.sources.files import Files
+from cardrisk.sources.files import Files, OwnFolder
 from cardrisk.sources.positions import ORIGIN, number_records
-from cardrisk.sources.scratch import materialize
+from cardrisk.sources.scratch import shared_folder
 from cardrisk.sources.tables import require_columns
 
 # The names under which the public synthetic card data set is distributed, in order of preference.
@@ -43,7 +45,7 @@ HEADER_NAMES = {
     "Is Fraud?": "is_fraud",
 }
 
-_OPTIONAL_COLUMNS = ("row_no", "errors")
+_OPTIONAL_COLUMNS = ("errors",)
 _LEAST_ROWS_PER_PART = 10_000
 
 
@@ -51,13 +53,14 @@ _LEAST_ROWS_PER_PART = 10_000
 class Delivery:
     """The paths of a delivery's files; None for one that is absent.
 
-    ``split`` lets many tasks read one large file, which needs strict quoting.
+    A record's ``row_no`` is its position, unless its table is named as ``numbered``: then the file
+    must have that column.
     """
 
     transactions: str
     users: str | None = None
     cards: str | None = None
-    split: bool = True
+    numbered: frozenset[Table] = frozenset()
 
     @classmethod
     def find(
@@ -84,54 +87,59 @@ class Delivery:
             first_present([cards] if cards else FILE_NAMES[RAW_CARDS]),
         )
 
-    def scan_transactions(self, spark: SparkSession) -> DataFrame:
-        """The transaction cells, still to be passed through ``with_row_no``."""
-        return _scan(spark, self.transactions, RAW_TRANSACTIONS, self.split)
+    def read_transactions(
+        self, spark: SparkSession, prepare: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The transaction cells with ``row_no``, after ``prepare``, which must keep every row."""
+        return self._read(spark, self.transactions, RAW_TRANSACTIONS, prepare)
 
     def read_users(self, spark: SparkSession) -> DataFrame | None:
-        if self.users is None:
-            return None
-        return with_row_no(_scan(spark, self.users, RAW_USERS, self.split))
+        return self.users and self._read(spark, self.users, RAW_USERS)
 
     def read_cards(self, spark: SparkSession) -> DataFrame | None:
-        """The cards, with numbers cut to their last four characters before anything is written.
-
-        Splitting a file would copy its lines to scratch space, so each cards file is read whole.
-        """
-        if self.cards is None:
-            return None
-        cells = _scan(spark, self.cards, RAW_CARDS, split=False)
-        return with_row_no(cells.withColumn("card_number", F.right("card_number", F.lit(4))))
-
-
-def with_row_no(records: DataFrame) -> DataFrame:
-    """Materialize scanned records with ``row_no``: the file's own, or else their position."""
-    if "row_no" in records.columns:
-        numbered = records.drop(*ORIGIN).withColumn("row_no", F.col("row_no").cast("bigint"))
-        return materialize(numbered)
-    return number_records(records, "row_no")
-
+        """The cards. Of a number, only the last four characters are ever written in clear."""
+        last_four = F.right("card_number", F.lit(4))
+        return self.cards and self._read(
+            spark, self.cards, RAW_CARDS, lambda cells: cells.withColumn("card_number", last_four)
+        )
 
-def write_delivery(raw_tables: Mapping[Table, DataFrame], folder: str) -> Delivery:
-    """Write raw tables as the files they stand for. ``row_no`` is kept only if it has gaps."""
+    def _read(
+        self, spark: SparkSession, path: str, table: Table, prepare: Callable | None = None
+    ) -> DataFrame:
+        cells = scan_csv(spark, path, secret=table is RAW_CARDS)
+        names = [HEADER_NAMES.get(name, name.lower().replace(" ", "_")) for name in cells.columns]
+        wanted = [name for name in table.columns if name != "row_no" or table in self.numbered]
+        cells = cells.toDF(*names)
+        require_columns(cells, (name for name in wanted if name not in _OPTIONAL_COLUMNS), path)
+        cells = cells.select(*(name for name in wanted if name in names), *ORIGIN)
+        records = number_records(prepare(cells) if prepare else cells, "position")
+        row_no = F.col("row_no" if table in self.numbered else "position").cast("bigint")
+        return records.withColumn("row_no", row_no).drop("position")
+
+
+@contextmanager
+def as_delivery(raw_tables: Mapping[Table, DataFrame]) -> Iterator[Delivery]:
+    """Raw tables as the files they stand for. These hold card numbers, so they go with the block.
+
+    ``row_no`` is written only if it has gaps. A table without it is written in the order it has.
+    """
     spark = raw_tables[RAW_TRANSACTIONS].sparkSession
-    writes = (partial(_write_file, raw, table, folder) for table, raw in raw_tables.items())
-    run_together(spark, *writes)
-    return Delivery.find(spark, folder)
-
-
-def _write_file(raw: DataFrame, table: Table, folder: str) -> None:
-    size, first, last = raw.agg(F.count("*"), F.min("row_no"), F.max("row_no")).first()
-    if (first, last) == (0, size - 1):
-        parts = min(shuffle_width(raw.sparkSession), math.ceil(size / _LEAST_ROWS_PER_PART))
-        part = F.expr(f"int(row_no DIV {math.ceil(size / parts)})")
-        raw = raw.repartitionById(parts, part).sortWithinPartitions("row_no").drop("row_no")
+    folder = OwnFolder(spark, shared_folder(spark))
+    try:
+        writes = (partial(_write_file, *entry, folder.path) for entry in raw_tables.items())
+        numbered = compress(raw_tables, run_together(spark, *writes))
+        yield replace(Delivery.find(spark, folder.path), numbered=frozenset(numbered))
+    finally:
+        folder.remove()
+
+
+def _write_file(table: Table, raw: DataFrame, folder: str) -> bool:
+    """Write one table, and tell whether the file has its ``row_no``."""
+    if "row_no" in raw.columns:
+        size, first, last = raw.agg(F.count("*"), F.min("row_no"), F.max("row_no")).first()
+        if (first, last) == (0, size - 1):
+            parts = min(shuffle_width(raw.sparkSession), math.ceil(size / _LEAST_ROWS_PER_PART))
+            part = F.expr(f"int(row_no DIV {math.ceil(size / parts)})")
+            raw = raw.repartitionById(parts, part).sortWithinPartitions("row_no").drop("row_no")
     write_csv(raw, f"{folder}/{FILE_NAMES[table][0]}")
-
-
-def _scan(spark: SparkSession, path: str, table: Table, split: bool) -> DataFrame:
-    cells = scan_csv(spark, path, split)
-    names = [HEADER_NAMES.get(name, name.lower().replace(" ", "_")) for name in cells.columns]
-    cells = cells.toDF(*names)
-    require_columns(cells, (name for name in table.columns if name not in _OPTIONAL_COLUMNS), path)
-    return cells.select(*(name for name in table.columns if name in names), *ORIGIN)
+    return "row_no" in raw.columns

@@ -6,9 +6,11 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardrisk.errors import Refused
 from cardrisk.sources.scratch import materialize
 
 FILE = "_file"
@@ -30,9 +32,15 @@ def with_origin(scan: DataFrame) -> DataFrame:
 def number_records(records: DataFrame, name: str, start: int = 0) -> DataFrame:
     """Turn the tags of ``with_origin`` into positions without gaps. No row may have been dropped.
 
-    The records are written out first, because a second scan might be split differently.
+    The records are written out first, because a second scan might be split differently. A record
+    that the scan objects to refuses the job.
     """
-    records = materialize(records)
+    try:
+        records = materialize(records)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise Refused(error.getMessageParameters()["errorMessage"]) from None
     splits = in_file_order(
         records.groupBy(FILE, SPLIT).agg(F.count("*").alias("size"), F.min(PLACE).alias("first"))
     )

@@ -28,6 +28,9 @@ from cardrisk.sources.tables import table_path
 
 Folders = dict[str, list[str]]
 
+# The note on tables that came as plain files, and so may hold rows that no job would have let in.
+UNCHECKED = "unchecked"
+
 _WRITTEN_FOLDER = re.compile(r"/v[0-9]+-[0-9a-f]{12}$")
 
 _write_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
@@ -53,7 +56,7 @@ class Snapshot:
         if store.exists():
             return store.snapshot()
         tables = {table.name: [table_path(store.root, table)] for table in schema.STORED_TABLES}
-        return Snapshot(spark, tables)
+        return Snapshot(spark, tables, {UNCHECKED: True})
 
     def copy(self) -> Snapshot:
         return Snapshot(self.spark, deepcopy(self.tables), deepcopy(self.notes))
@@ -250,7 +253,7 @@ class Store:
 
 def with_reviews(alerts: DataFrame, reviews: DataFrame) -> DataFrame:
     """The alerts as they stand after the given reviews, of which each alert has at most one."""
-    fields = ("alert_status", "reviewed_by", "reviewed_at")
+    fields = [n for n in ("alert_status", "reviewed_by", "reviewed_at") if n in alerts.columns]
     closing = reviews.select("alert_id", *(F.col(name).alias(f"new_{name}") for name in fields))
     return (
         alerts.join(closing, "alert_id", "left")

@@ -14,8 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardrisk.jobs.alerts import apply_reviews
 from cardrisk.jobs.append import append_transactions
+from cardrisk.jobs.compact import merge_small_folders
 from cardrisk.jobs.runs import update_runs
+from cardrisk.models import fraud_score
 from cardrisk.operators.alerts import through_form
+from cardrisk.schema import ARRIVED_TRANSACTIONS
 from cardrisk.sources.scratch import scratch_scope
 from cardrisk.sources.store import Draft, Store
 
@@ -30,6 +33,22 @@ def ingest_transactions(
     return commit_batches(feed, store, name, partial(append_transactions, frequent=True), refresh)
 
 
+def score_transactions(
+    feed: DataFrame, store: Store, refresh: Sequence[Refresh] = (), name: str = "transactions"
+) -> DataStreamWriter:
+    """``ingest_transactions`` that also stores the saved model's score for each accepted row."""
+
+    def append_and_score(draft: Draft, batch: DataFrame) -> None:
+        before = draft.copy()
+        append_transactions(draft, batch, frequent=True)
+        added = draft.since(before)
+        if added.folders(ARRIVED_TRANSACTIONS):
+            scored = fraud_score.score(draft, added.read(ARRIVED_TRANSACTIONS))
+            draft.append(fraud_score.FRAUD_SCORES, scored)
+
+    return commit_batches(feed, store, name, append_and_score, refresh)
+
+
 def ingest_reviews(
     commands: DataFrame, store: Store, refresh: Sequence[Refresh] = (), name: str = "reviews"
 ) -> DataStreamWriter:
@@ -53,7 +72,7 @@ def commit_batches(
 
     The batch's number is published with its effects, so a batch that Spark replays after a failure
     is recognised and skipped. The checkpoint lies in the store under ``name``, which therefore must
-    not be shared by two streams.
+    not be shared by two streams. Small folders are merged along the way, so they don't pile up.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -67,6 +86,7 @@ def commit_batches(
             apply(draft, batch)
             for step in refresh:
                 step(draft)
+            merge_small_folders(draft)
             draft.notes[progress] = batch_id
 
     checkpoint = f"{store.root}/_streams/{name}"

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardrisk.schema import Table
 from cardrisk.sources.files import Files
-from cardrisk.sources.scratch import scratch_path
+from cardrisk.sources.scratch import materialize, scratch_path
 
 
 def read_inbox(
@@ -23,6 +23,12 @@ def read_inbox(
     return reader.parquet(folder)
 
 
+def in_batches(recorded: DataFrame, order: str, batches: int) -> list[DataFrame]:
+    """About equal parts of ascending ``order``. Rows that are equal in it share a part."""
+    numbered = materialize(_with_batch(recorded, order, batches).sortWithinPartitions("batch"))
+    return [numbered.where(F.col("batch") == n).drop("batch") for n in range(batches)]
+
+
 def replay(
     recorded: DataFrame,
     table: Table,
@@ -36,13 +42,9 @@ def replay(
     checkpoint, as a scheduled one does. Rows that are equal in ``order`` share a batch.
     """
     spark = recorded.sparkSession
-    fractions = [n / batches for n in range(batches)]
-    cuts = recorded.agg(F.percentile_approx(order, fractions, accuracy=20 * batches)).scalar()
-    passed = ((F.col(order) >= F.col("cuts")[n]).cast("int") for n in range(1, batches))
     folder = scratch_path(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    batched = recorded.withColumn("cuts", cuts).withColumn("batch", sum(passed, F.lit(0)))
-    batched.drop("cuts").write.partitionBy("batch").parquet(waiting)
+    _with_batch(recorded, order, batches).write.partitionBy("batch").parquet(waiting)
 
     files = Files(spark, folder)
     for batch in (f"batch={n}" for n in range(batches)):
@@ -50,3 +52,10 @@ def replay(
             files.move(f"{waiting}/{batch}", f"{inbox}/{batch}")
             writer = job(read_inbox(spark, inbox, table))
             writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _with_batch(recorded: DataFrame, order: str, batches: int) -> DataFrame:
+    fractions = [n / batches for n in range(batches)]
+    cuts = recorded.agg(F.percentile_approx(order, fractions, accuracy=20 * batches)).scalar()
+    passed = ((F.col(order) >= F.col("cuts")[n]).cast("int") for n in range(1, batches))
+    return recorded.withColumn("cuts", cuts).withColumn("batch", sum(passed, F.lit(0))).drop("cuts")

@@ -125,6 +125,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+def rows_scanned(rows):
+    """How many rows Parquet hands over for a plain filtered scan, after skipping row groups."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def spoil(folder, pattern):
+    """Corrupt Parquet files on purpose, so that any further read of them fails."""
+    paths = list(folder.glob(f"{pattern}/**/part-*.parquet"))
+    assert paths
+    for path in paths:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name, None) for name in changes}

@@ -6,7 +6,7 @@ from cardrisk.cli import main
 from cardrisk.schema import COMMANDS, FEED
 from cardrisk.sources.store import Snapshot
 from tests.support import frame, ordered
-from tests.test_load import deliver
+from tests.test_load import TRANSACTIONS, deliver
 
 
 @pytest.fixture
@@ -56,6 +56,23 @@ def test_from_delivery_to_archive(spark, run, tmp_path):
     assert Snapshot.open(spark, str(store)).transactions.count() == 2
 
 
+def test_later_deliveries_lookups_and_chosen_periods(spark, run, tmp_path):
+    store, shards = tmp_path / "store", tmp_path / "shards"
+    run("load", deliver(tmp_path / "delivery"), "--store", store, "--reset")
+    (tmp_path / "later.csv").write_text(TRANSACTIONS.replace("2025", "2026"))
+    run("add", store, tmp_path / "later.csv")
+    assert "2025-03" not in run("run", "recent_fraud", store)
+    assert "2025-03" in run("run", "recent_fraud", store, "--since", "2025-03-10")
+    assert "takes no --rows" in run("run", "monthly_trend", store, "--rows", 1, status=1)
+    assert run("run", "unusual_transactions", store, "--rows", 1).count("-03-") == 1
+
+    frame(spark, FEED, {"transaction_id": 50, "is_fraud": True}).write.parquet(f"{tmp_path}/feed")
+    frame(spark, COMMANDS, {"alert_id": 3}).write.parquet(f"{tmp_path}/commands")
+    assert "CONFIRMED" in run("process", store, tmp_path / "feed", tmp_path / "commands")
+    run("shard", store, shards, "--count", 2)
+    assert "CONFIRMED" in run("lookup", shards, "--card", 1)
+
+
 def test_faulty_tables_are_refused(run, awkward_dir, tmp_path):
     assert "rule mcc" in run("import", awkward_dir, tmp_path, "--reset", status=1)
     assert "not sound" in run("validate", awkward_dir, status=1)

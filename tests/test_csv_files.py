@@ -5,10 +5,10 @@ import gzip
 import itertools
 
 import pytest
-from pyspark.errors import PySparkException
 
 from cardrisk.errors import MissingInput, Refused
 from cardrisk.schema import RAW_TRANSACTIONS
+from cardrisk.sources import csv_files
 from cardrisk.sources.csv_files import scan_csv, write_csv
 from cardrisk.sources.delivery import FILE_NAMES, Delivery
 from cardrisk.sources.positions import SPLIT, number_records
@@ -18,6 +18,9 @@ SYMBOLS = ["a", " ", '"', ",", "\n", "\r", "\\", "\0", "#", "é"]
 CELLS = ["", "NA", "nan", "007", "x\n\n" * 900]
 CELLS += ["".join(letters) for n in (1, 2, 3) for letters in itertools.product(SYMBOLS, repeat=n)]
 RECORDS = [(cell, str(n), cell) for n, cell in enumerate(CELLS)]
+PLAIN_LINES = "plain,line\n" * 300
+
+both_line_ends = pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -33,7 +36,7 @@ def read_back(spark, path, **options):
     return values(records, *(name for name in records.columns if name != "n"))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@both_line_ends
 def test_one_file_is_read_cell_for_cell(spark, tmp_path, reading, line_end):
     path = tmp_path / "one.csv"
     with path.open("w", newline="", encoding="utf-8-sig") as file:
@@ -41,7 +44,7 @@ def test_one_file_is_read_cell_for_cell(spark, tmp_path, reading, line_end):
     scanned = scan_csv(spark, str(path))
     assert scanned.columns[:3] == ["a", "b", "c"]
     assert (scanned.select(SPLIT).distinct().count() > 10) == (reading == "split")
-    assert read_back(spark, path) == RECORDS
+    assert read_back(spark, path) == read_back(spark, path, secret=True) == RECORDS
 
 
 def test_what_is_written_is_read_back(spark, tmp_path, reading):
@@ -57,10 +60,27 @@ def test_parts_follow_the_numbers_in_their_names(spark, tmp_path):
     assert read_back(spark, tmp_path) == [(n, b) for n in ("9", "10", "100") for b in "xy"]
 
 
-def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header does not conform"):
+FAULTY = {
+    "header does not conform": ["a,b\n" + PLAIN_LINES, "b,a\n" + PLAIN_LINES],
+    "never closed": ['a,b\n1,"open\n' + PLAIN_LINES],
+    "text after a closing quote": ['a,b\n1,"open\n' + PLAIN_LINES + '"x,y",2\n' + PLAIN_LINES],
+    "surplus cells": ["a,b\n" + PLAIN_LINES + "1,2,\n" + PLAIN_LINES],
+}
+
+
+@both_line_ends
+@pytest.mark.parametrize("complaint", FAULTY)
+def test_a_faulty_file_is_refused_at_every_size(spark, tmp_path, reading, line_end, complaint):
+    for n, text in enumerate(FAULTY[complaint]):
+        (tmp_path / f"{n}.csv").write_text(text, newline=line_end)
+    with pytest.raises(Refused, match=rf"\.csv.*{complaint}"):
+        read_back(spark, tmp_path)
+
+
+def test_an_overlong_record_is_refused(spark, tmp_path, reading, monkeypatch):
+    (tmp_path / "long.csv").write_text(f'a,b\n1,"{PLAIN_LINES}"\n')
+    monkeypatch.setattr(csv_files, "LONGEST_RECORD", len(PLAIN_LINES))
+    with pytest.raises(Refused, match="too long"):
         read_back(spark, tmp_path)
 
 
@@ -70,14 +90,13 @@ def test_a_compressed_file_is_read_whole(spark, tmp_path, reading):
     assert read_back(spark, tmp_path / "packed.csv.gz")[-1] == ("899", "808201")
 
 
-@pytest.mark.parametrize(("strays", "error"), [(1, Refused), (2, PySparkException)])
-def test_a_stray_quote_stops_a_split_read_but_not_a_whole_one(spark, tmp_path, strays, error):
+@both_line_ends
+def test_inner_quotes_are_text_and_missing_cells_are_empty(spark, tmp_path, reading, line_end):
     path = tmp_path / "stray.csv"
-    path.write_text("a,b\n" + ('5" nails,x\n' + "plain,line\n" * 100) * strays)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        with pytest.raises(error, match="stray quote"):
-            read_back(spark, path)
-        assert read_back(spark, path, split=False)[:2] == [('5" nails', "x"), ("plain", "line")]
+    lines = '5" nails,"x\ny"\nshort\n6",7"\n' + PLAIN_LINES
+    path.write_text("a,b\n" + lines * 3, newline=line_end)
+    odd = [('5" nails', f"x{line_end}y"), ("short", ""), ('6"', '7"')]
+    assert read_back(spark, path) == (odd + [("plain", "line")] * 300) * 3
 
 
 def test_a_named_file_comes_before_the_usual_names(spark, tmp_path):

@@ -1,16 +1,20 @@
 """Monthly partitions, retention, compaction and shards."""
 
 import re
+import shutil
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardrisk.errors import MissingInput, Refused
 from cardrisk.jobs import live_views, months, sharding
 from cardrisk.jobs.alerts import COMMAND_LOG, apply_reviews
 from cardrisk.jobs.append import REFUSED, TAKEN_IDS, append_transactions
 from cardrisk.jobs.compact import compact
+from cardrisk.operators.investigation import merchant_history
 from cardrisk.plans import layout, layout_sql, reports
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, CARDS, COMMANDS, FEED, TRANSACTIONS
@@ -99,6 +103,37 @@ def test_retention_survives_a_stop_between_its_two_commits(spark, tmp_path, monk
     ]
 
 
+@pytest.mark.parametrize("frequent", [False, True])
+def test_an_archived_id_stays_taken(spark, tmp_path, frequent):
+    old = {"transaction_id": 1, "txn_timestamp": datetime(2020, 1, 1), "is_fraud": True}
+    live, archive = store_with(spark, tmp_path / "live", [old, {}], [{}]), trial_store(spark)
+    months.retire_old_months(live, archive)
+    with live.commit() as draft:
+        refused = append_transactions(draft, frame(spark, FEED, old), frequent)
+    assert values(refused, "outcome") == ["duplicate_id"]
+    assert months.retire_old_months(live, archive) == [] and live.snapshot().alerts.isEmpty()
+    assert values(archive.snapshot().transactions, "transaction_id") == [1]
+
+
+def test_a_history_goes_back_only_as_far_as_it_must(spark):
+    rows = [{"txn_timestamp": datetime(2025, month, 1)} for month in range(1, 13)]
+    with trial_store(spark).commit() as draft:
+        months.append_by_month(draft, frame(spark, TRANSACTIONS, *rows))
+    for n, months_read in ((1, 1), (3, 4), (20, 12)):
+        history = months.from_latest_months(draft, partial(merchant_history, merchant_id=1, n=n), n)
+        assert values(history, "transaction_id") == [*range(12, 0, -1)][:n]
+        assert len(history.inputFiles()) == months_read
+
+
+def test_a_compaction_that_would_lose_a_row_is_not_published(spark, tmp_path, monkeypatch):
+    store = store_with(spark, tmp_path, [{}, {}])
+    arranged = months._arranged
+    monkeypatch.setattr(months, "_arranged", lambda rows: arranged(rows.limit(1)))
+    with pytest.raises(Refused, match="card_transactions"), store.commit() as draft:
+        compact(draft)
+    assert store.version() == 1
+
+
 def test_compaction_changes_no_row_and_forces_no_rebuild(spark, tmp_path):
     store = store_with(spark, tmp_path)
     for n in (1, 2):
@@ -109,7 +144,8 @@ def test_compaction_changes_no_row_and_forces_no_rebuild(spark, tmp_path):
             live_views.refresh_all(draft)
     before = store.snapshot()
     with store.commit() as draft:
-        compact(draft)
+        report = compact(draft)
+    assert ("card_transactions", 2, 2, 2, 1) in report
     compacted = store.snapshot()
     for table in (TRANSACTIONS, ALERTS, REFUSED, COMMAND_LOG, live_views.ALERT_DETAILS):
         assert (len(before.folders(table)), len(compacted.folders(table))) == (2, 1)
@@ -152,7 +188,7 @@ def test_hot_and_empty_shards_are_totalled(spark, as_if_large, awkward_dir, empt
 
 def test_a_card_is_read_from_its_one_shard_alone(spark, as_if_large, awkward_dir, tmp_path):
     source = Snapshot.open(spark, awkward_dir)
-    shards = sharding.colocate_by_card(source, str(tmp_path), prefix="lookup_test", count=5)
+    shards = sharding.colocate_by_card(source, str(tmp_path), count=5)
     in_file = F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.c", 1).cast("int")
     for table in (CARDS, TRANSACTIONS, ALERTS):
         assert bag(shards.read(table), *table.columns) == bag(source.read(table))
@@ -163,7 +199,32 @@ def test_a_card_is_read_from_its_one_shard_alone(spark, as_if_large, awkward_dir
     (home,) = set(values(shards.rows_of(TRANSACTIONS, 1), shards.shard_no()))
     assert len(set(values(shards.rows_of(TRANSACTIONS, 1), "_metadata.file_name"))) > 1
     for path in tmp_path.rglob("part-*.parquet"):
-        if int(re.search(r"_([0-9]+)\.c", path.name)[1]) != home:
+        shard = re.search(r"_([0-9]+)\.c", path.name)
+        if shard and int(shard[1]) != home:
             # Corrupted on purpose, so that reading any other shard would fail.
             path.write_bytes(bytes(path.stat().st_size))
     assert bag(shards.rows_of(TRANSACTIONS, 1)) == bag(source.transactions.where("card_id = 1"))
+
+    # A new application would start with an empty catalog.
+    for table in spark.catalog.listTables(pattern="cardrisk_shards_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    reopened = sharding.Shards(spark.newSession(), str(tmp_path))
+    own = source.transactions.where("card_id = 1")
+    own = own.orderBy(F.desc("txn_timestamp"), "transaction_id")
+    expected = [*enumerate(values(own, "transaction_id"), 1)]
+    for n in (None, 3):
+        dossier = reopened.card_dossier(1, n)
+        assert ordered(dossier, "recency_rank", "transaction_id") == expected[:n]
+
+
+def test_shards_replace_earlier_shards_but_never_a_store(spark, tmp_path):
+    store, location = store_with(spark, tmp_path / "store", [{}]), str(tmp_path / "it's here")
+    for job, count in ((sharding.colocate_by_customer, 2), (sharding.colocate_by_card, 3)):
+        job(store.snapshot(), location, count)
+    moved = shutil.copytree(location, tmp_path / "it's there")
+    shards = sharding.Shards(spark, str(moved))
+    assert (shards.key, shards.count, shards.read(TRANSACTIONS).count()) == ("card_id", 3, 1)
+    with pytest.raises(Refused, match="holds a store"):
+        sharding.colocate_by_card(store.snapshot(), store.root)
+    with pytest.raises(MissingInput, match="no shards"):
+        sharding.Shards(spark, store.root)

@@ -1,5 +1,6 @@
 """Loading a delivery into a store. The people and card numbers here are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,11 +10,18 @@ import pytest
 
 from cardrisk import schema
 from cardrisk.errors import MissingInput, Refused
-from cardrisk.jobs.load import load_parsed, load_tables, parse_delivery, table_sizes
+from cardrisk.jobs.load import (
+    load_next_delivery,
+    load_parsed,
+    load_tables,
+    parse_delivery,
+    table_sizes,
+)
 from cardrisk.operators.sampling import Sampling
+from cardrisk.plans import investigation, reports
 from cardrisk.sources.delivery import FILE_NAMES, Delivery
 from cardrisk.sources.store import Store
-from tests.support import frame, ordered, store_with, values
+from tests.support import bag, frame, ordered, settings, store_with, values
 
 CARD_NUMBER = "0000987654321234"
 
@@ -104,6 +112,61 @@ def test_the_full_card_number_is_written_nowhere(spark, load, tmp_path):
     assert not any(CARD_NUMBER in str(pq.read_table(path).to_pylist()) for path in written)
 
 
+def test_a_large_cards_file_is_read_by_many_tasks(spark, tmp_path):
+    files = FILES | {schema.RAW_CARDS: CARDS + CARDS.partition("\n")[2] * 99}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        cards = Delivery.find(spark, deliver(tmp_path, files)).read_cards(spark)
+    assert len(cards.inputFiles()) > 5
+    assert values(cards.orderBy("row_no"), "card_number") == ["1234", "12"] * 100
+
+
+def test_a_row_no_column_replaces_positions_only_on_request(spark, tmp_path):
+    users = USERS.replace("Person,", "Row No,", 1).replace("\nA,", "\n7,").replace("\nB,", "\n9,")
+    delivery = Delivery.find(spark, deliver(tmp_path, FILES | {schema.RAW_USERS: users}))
+    assert ordered(delivery.read_users(spark), "row_no") == [0, 1]
+    numbered = replace(delivery, numbered=frozenset([schema.RAW_USERS]))
+    assert ordered(numbered.read_users(spark), "row_no") == [7, 9]
+
+
+@pytest.mark.parametrize("report", [reports.monthly_state_report, investigation.recent_fraud])
+def test_recent_reports_read_only_their_months_straight_after_a_load(spark, store, load, report):
+    load(FILES | {schema.RAW_TRANSACTIONS: TRANSACTIONS.replace("2025,3,9", "2023,3,9")})
+
+    def months_read(*since):
+        files = report(spark, store.root, *since).inputFiles()
+        folders = {Path(name).parent.name for name in files}
+        return sorted(name for name in folders if name.startswith("txn_month"))
+
+    assert months_read() == months_read(datetime(2023, 4, 1)) == ["txn_month=2025-03-01"]
+    assert len(months_read(datetime(2023, 3, 31, 12))) == 2
+    assert report(spark, store.root, datetime(2026, 1, 1)).isEmpty()
+
+
+def test_a_later_delivery_gives_the_tables_of_one_load_of_both(spark, store, load, tmp_path):
+    later = (
+        "0,0,2025,4,1,10:00,$1,,Unknown Merchant,,,,1234,,Yes\n"
+        "0,0,2025,3,1,10:00,$2,,,,,,1234,,Yes\n"
+        "0,0,2025,4,1,10:00,$3,,Shop,Town,AV,1,5411,,No\n"
+        "9,9,2025,4,1,10:00,$4,,New,Town,AV,1,5812,,No\n"
+    )
+
+    def add(lines):
+        (tmp_path / "later.csv").write_text(TRANSACTIONS.splitlines(keepends=True)[0] + lines)
+        return load_next_delivery(store, Delivery(str(tmp_path / "later.csv")))
+
+    def contents():
+        return [bag(store.snapshot().read(table)) for table in schema.STORED_TABLES]
+
+    load(FILES | {schema.RAW_TRANSACTIONS: TRANSACTIONS + later})
+    expected = contents()
+    load()
+    assert not add(later.replace("New,Town,AV", "New,Town,Italy")).published
+    added = add(later)
+    assert (added.sizes["card_transactions"], added.sizes["merchants"], added.rejected) == (3, 2, 1)
+    assert contents() == expected
+    assert set(add(later).sizes.values()) == {0} and store.version() == 3
+
+
 def test_a_refused_reload_names_the_rule_and_keeps_the_store(store, load):
     load()
     before = store.snapshot().tables

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
 from cardrisk.models import anomalies, fraud_score, segments, triage
-from cardrisk.plans import models
+from cardrisk.plans import models, streams
 from cardrisk.plans.trial import trial_store
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, MERCHANTS, TRANSACTIONS
 from cardrisk.sources.store import Snapshot
 from tests.awkward_tables import awkward_rows, write_tables
-from tests.support import after, duck, frame, store_with, values
+from tests.support import after, duck, frame, ordered, store_with, values
 
 
 def chance_to_outscore(labelled_scores):
@@ -125,9 +125,17 @@ def test_unusual_transactions_find_fraud_without_labels(spark, medium_dir):
 def test_what_is_unusual_depends_on_the_card(spark, as_if_large):
     habits = [{"card_id": 1, "amount": 5}] * 40 + [{"card_id": 2, "amount": 900}] * 40
     rows = frame(spark, TRANSACTIONS, *habits, {"card_id": 1, "amount": 900})
-    tables = (frame(spark, table, {}) for table in (CARDS, CARDHOLDERS, MERCHANTS))
+    tables = [frame(spark, table, {}) for table in (CARDS, CARDHOLDERS, MERCHANTS)]
     top = anomalies.unusual_transactions(rows, *tables, n=1)
     assert values(top, "transaction_id", "main_reason") == [(81, "amount")]
+    everything = anomalies.unusual_transactions(rows, *tables)
+    ranked = ordered(everything, "anomaly_rank", "transaction_id")
+    assert ranked[0] == (1, 81) and [rank for rank, _ in ranked] == list(range(1, 82))
+
+
+def test_the_stream_scores_fraud_above_legitimate_rows(spark, medium_dir):
+    scored = values(streams.stream_fraud_scores(spark, medium_dir), "is_fraud", "fraud_score")
+    assert chance_to_outscore(scored) >= 0.78
 
 
 @pytest.mark.parametrize(

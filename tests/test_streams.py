@@ -7,19 +7,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardrisk.jobs import live_views, runs
+from cardrisk.jobs.alerts import apply_reviews
 from cardrisk.jobs.append import REFUSED, append_transactions
 from cardrisk.jobs.audit import quarantine_and_repair
-from cardrisk.jobs.compact import compact
+from cardrisk.jobs.compact import compact, merge_small_folders
 from cardrisk.jobs.months import retire_old_months
-from cardrisk.operators.summary import MONTHLY_SUMMARY
+from cardrisk.models import fraud_score
+from cardrisk.operators import dashboard
+from cardrisk.operators.summary import MONTHLY_SUMMARY, monthly_fraud_summary
 from cardrisk.plans import streams_sql, workflow_sql
 from cardrisk.plans.trial import trial_store
-from cardrisk.schema import COMMANDS, FEED, REVIEWS, TRANSACTIONS
+from cardrisk.schema import CARDS, COMMANDS, FEED, MERCHANTS, REVIEWS, TRANSACTIONS
 from cardrisk.sources.store import Draft, Store
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import feeds
 from cardrisk.streaming.inbox import read_inbox, replay
-from tests.support import NOON, after, assert_matches_sql, frame, ordered, store_with, values
+from tests.support import (
+    NOON,
+    after,
+    assert_matches_sql,
+    bag,
+    frame,
+    ordered,
+    spoil,
+    store_with,
+    values,
+)
 
 
 def drain(writer):
@@ -125,6 +138,64 @@ def test_later_batches_read_no_history_and_rewrite_only_their_months(spark, tmp_
     assert values(stored.read(live_views.KPIS), "txns", "fraud", "volume") == [(4, 2, 40)]
 
 
+def test_a_new_merchant_or_card_rereads_no_history(spark, tmp_path):
+    store = store_with(spark, tmp_path, [fraud(1)], [{}])
+    with store.commit() as draft:
+        live_views.refresh_all(draft)
+    spoil(tmp_path, "card_transactions")
+    spoil(tmp_path, "fraud_alerts")
+    with store.commit() as draft:
+        for table in (MERCHANTS, CARDS):
+            draft.append(table, frame(spark, table, {table.key: 2}))
+        live_views.refresh_all(draft)
+    assert values(draft.read(MONTHLY_SUMMARY), "txn_count") == [1]
+    assert values(draft.read(live_views.KPIS), "open_alerts") == [1]
+    assert values(draft.read(live_views.ALERT_QUEUE), "alert_id") == [1]
+
+
+def test_a_merchant_that_unchecked_rows_were_waiting_for_is_counted(spark, awkward_dir):
+    with trial_store(spark, awkward_dir).commit() as draft:
+        live_views.refresh_summary(draft)
+        orphan = draft.transactions.join(draft.merchants, "merchant_id", "left_anti").first()
+        draft.append(MERCHANTS, frame(spark, MERCHANTS, {"merchant_id": orphan.merchant_id}))
+        live_views.refresh_summary(draft)
+    expected = monthly_fraud_summary(draft.transactions, draft.merchants)
+    assert bag(draft.read(MONTHLY_SUMMARY)) == bag(expected)
+
+
+def test_folders_level_off_and_the_dashboard_stays_true_over_many_batches(spark, tmp_path):
+    store, listed = store_with(spark, tmp_path), []
+    for n, hours in enumerate([5, 3, 8, 1, 9, 2, 7, 0, 4], start=1):
+        with store.commit() as draft:
+            insert = fraud(n, arrival_no=n, txn_timestamp=after(hours=hours))
+            append_transactions(draft, frame(spark, FEED, insert), frequent=True)
+            if n > 4:
+                first = draft.read(live_views.ALERT_QUEUE).orderBy("line_no").first().alert_id
+                apply_reviews(draft, frame(spark, COMMANDS, {"command_id": n, "alert_id": first}))
+            if n == 8:
+                compact(draft)
+            live_views.refresh_dashboard(draft, length=2, reserve=1)
+            merge_small_folders(draft, most=3)
+        listed.append(max(map(len, draft.tables.values())))
+        tables = draft.transactions, draft.merchants, draft.cards, draft.cardholders
+        queue = dashboard.alert_queue(draft.alerts, *tables, n=2)
+        assert bag(draft.read(live_views.ALERT_QUEUE)) == bag(queue)
+        assert values(draft.read(live_views.KPIS), "txns", "open_alerts") == [(n, min(n, 4))]
+    assert max(listed) == 2
+
+
+def test_streamed_scores_are_those_of_one_batch_and_ignore_labels(spark, awkward_dir):
+    store = trial_store(spark, awkward_dir)
+    with store.commit() as trained:
+        fraud_score.train(trained, trained.transactions)
+    job = partial(feeds.score_transactions, store=store)
+    replay(read_table(spark, awkward_dir, FEED), FEED, "arrival_no", job, batches=2)
+    added = store.snapshot().since(trained)
+    expected = fraud_score.score(trained, added.transactions.drop("is_fraud"))
+    scores = bag(added.read(fraud_score.FRAUD_SCORES), "transaction_id", "fraud_score")
+    assert scores and scores == bag(expected, "transaction_id", "fraud_score")
+
+
 def test_an_alert_joins_the_queue_whether_it_or_its_transaction_comes_first(spark, tmp_path):
     store = store_with(spark, tmp_path, [fraud(1)], [{"transaction_id": 2}])
 
@@ -166,3 +237,16 @@ def test_a_late_row_joins_two_runs_and_supersedes_them(spark):
         compact(draft)
     assert store.snapshot().read(runs.RUN_CHANGES).count() == 2
     assert bursts_after(45) == [(NOON, after(minutes=80), 6)]
+
+
+def test_two_rows_far_apart_rewrite_only_the_runs_that_they_touch(spark):
+    def on_days(*days, minutes=0):
+        times = (after(days=n, hours=11, minutes=50 + minutes) for n in days)
+        return frame(spark, TRANSACTIONS, *({"txn_timestamp": time} for time in times))
+
+    with trial_store(spark).commit() as draft:
+        runs.update_runs(draft, on_days(*range(700)))
+        before = draft.copy()
+        runs.update_runs(draft, on_days(0, minutes=30).union(on_days(699, minutes=31)))
+    changes = ordered(draft.since(before).read(runs.RUN_CHANGES), "change", "txn_count")
+    assert changes == [(-1, 1), (1, 1), (1, 2)]

@@ -2,12 +2,16 @@
 
 import pytest
 
+from cardrisk.jobs import lifecycle
 from cardrisk.jobs.alerts import COMMAND_LOG, apply_reviews
 from cardrisk.jobs.append import REFUSED, append_transactions, expand_transactions
 from cardrisk.jobs.audit import validate_store
+from cardrisk.jobs.compact import compact
 from cardrisk.operators.alerts import judge_commands, review_outcomes
-from cardrisk.schema import ALERTS, COMMANDS, FEED
-from tests.support import NOON, after, bag, frame, ordered, store_with, values
+from cardrisk.operators.joins import in_key_ranges
+from cardrisk.operators.quality import check_rows
+from cardrisk.schema import ALERTS, COMMANDS, FEED, TRANSACTIONS
+from tests.support import NOON, after, bag, frame, ordered, rows_scanned, store_with, values
 
 
 def commit(store, job, *args, **options):
@@ -47,6 +51,78 @@ def test_each_insert_succeeds_or_fails_alone_and_only_once(spark, tmp_path, freq
     assert commit(store, append_transactions, feed.union(feed), frequent).tables == first.tables
 
 
+def test_rows_offered_again_in_other_batches_change_no_table_and_no_log(spark, tmp_path):
+    store = store_with(spark, tmp_path)
+    fraud = [{"transaction_id": n, "is_fraud": True} for n in (1, 2, 1)]
+    feed = frame(spark, FEED, *fraud, {"transaction_id": 3, "amount": 0}, {"arrival_no": None})
+    commands = frame(spark, COMMANDS, {}, {}, {"alert_id": 9}, {"command_id": None})
+    for part in ("{} <=> 2", "NOT {} <=> 2"):
+        commit(store, append_transactions, feed.where(part.format("arrival_no")))
+        commit(store, apply_reviews, commands.where(part.format("command_id")))
+    first = commit(store, compact)
+    assert (first.read(REFUSED).count(), first.read(COMMAND_LOG).count()) == (3, 4)
+    commit(store, append_transactions, feed)
+    assert commit(store, apply_reviews, commands).tables == first.tables
+
+
+def test_a_plain_batch_has_no_first_among_rows_with_one_id(spark, tmp_path):
+    store = store_with(spark, tmp_path, [{}])
+    rows = [{"transaction_id": n, "is_fraud": True} for n in (5, 5, 4, 1, 2, 3)]
+    rows += [{"transaction_id": 2}, {"transaction_id": 3, "card_id": 9}]
+    batch = frame(spark, TRANSACTIONS, *rows)
+    first = commit(store, append_transactions, batch)
+    assert ordered(first.alerts, "alert_id", "transaction_id") == [(1, 3), (2, 4), (3, 5)]
+    assert ordered(first.read(REFUSED), "transaction_id", "outcome") == [
+        (1, "duplicate_id"),
+        *[(2, "conflicting_id")] * 2,
+        (3, "unknown_card"),
+    ]
+    assert commit(store, append_transactions, batch).tables == first.tables
+
+
+def test_rows_without_their_order_and_doubled_commands_break_no_key(spark, tmp_path):
+    store = store_with(spark, tmp_path, [{"is_fraud": True}] * 2, [{}, {"transaction_id": 2}])
+    unordered = [{"arrival_no": None, "transaction_id": 3, "amount": n} for n in (1, 2)]
+    commit(store, append_transactions, frame(spark, FEED, *unordered))
+    doubled = [{"command_id": 1}] * 2 + [{"command_id": 1, "decision": "DISMISSED"}]
+    commands = frame(spark, COMMANDS, *doubled, {"alert_id": 2, "command_ts": None})
+    stored = commit(store, apply_reviews, commands)
+    assert values(stored.read(REFUSED), "outcome") == ["missing_field"] * 2
+    assert ordered(stored.alerts, "alert_id", "alert_status") == [(1, "CONFIRMED"), (2, "OPEN")]
+    outcomes = ordered(stored.read(COMMAND_LOG), "outcome")
+    assert outcomes == ["already_reviewed", "applied", "missing_field"]
+    assert check_rows({ALERTS: stored.alerts}).isEmpty()
+
+
+def test_new_ids_read_no_old_row_group_and_a_replay_only_its_own(spark, tmp_path):
+    ids = spark.range(0, 10**7, 1000, numPartitions=10).toDF("transaction_id")
+    ids.write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    for offered, scanned in (([10**7, 10**7 + 5], 0), ([454, 10**7], 1000), ([], 0)):
+        batch = frame(spark, FEED, *({"transaction_id": n} for n in offered))
+        assert rows_scanned(history.where(in_key_ranges(batch, "transaction_id"))) == scanned
+
+
+def test_the_lifecycle_resumes_after_a_stop_between_its_commits(spark, tmp_path, monkeypatch):
+    store = store_with(spark, tmp_path, [{"is_fraud": True}], [{}, {"transaction_id": 9}])
+    feed = frame(spark, FEED, *({"transaction_id": n, "is_fraud": True} for n in (1, 2, 3)))
+    commands = frame(spark, COMMANDS, {"alert_id": 3, "reviewer": None})
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lifecycle, "apply_reviews", stop)
+        lifecycle.run_alert_lifecycle(store, feed, commands)
+    for _ in range(2):
+        assert ordered(lifecycle.run_alert_lifecycle(store, feed, commands)) == [
+            (1, 1, "OPEN", None, None, NOON, False, 10, "Corner Shop", 1),
+            (2, 9, "OPEN", None, None, NOON, False, None, None, None),
+            (3, 2, "CONFIRMED", "analyst", NOON, NOON, True, 10, "Corner Shop", 1),
+            (4, 3, "OPEN", None, None, NOON, True, 10, "Corner Shop", 1),
+        ]
+
+
 def test_omitted_flags_default_to_false(spark, tmp_path):
     feed = frame(spark, FEED, {"transaction_id": 1}).drop("is_fraud", "error_flag")
     stored = commit(store_with(spark, tmp_path), append_transactions, feed)
