@@ -35,7 +35,8 @@ class Layout:
 
     def pack(self, entries: Entries, buckets: np.ndarray) -> pa.RecordBatch:
         """One row for each bucket that gets an entry."""
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+        narrowest = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+        order = np.argsort(narrowest, kind="stable")
         heads = run_heads(buckets[order])
         bounds = offsets_of(run_lengths(heads))
         columns = {"bucket": pa.array(buckets[order[heads]].astype(np.int32))}
@@ -78,7 +79,7 @@ def hot_entries(
 ) -> Entries:
     """For each ``key`` too frequent for one task, in order, its entry of the lowest sampled id.
 
-    Like ``find_hot_keys`` this goes by a sample, which only decides how work is spread.
+    Like ``find_hot_keys`` this goes by a sample. A key that it misses is merely not spread.
     """
     least = hot_key_rows(documents.sparkSession)
     stride = max(1, least // _SAMPLED_ENTRIES_PER_HOT_KEY)

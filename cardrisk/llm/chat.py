@@ -41,7 +41,7 @@ class Template:
         heads = {control[:1] for control in self._controls()}
         tails = [control[1:] for control in self._controls()]
         if "\\" in heads or not all(tails) or (heads | {"\\"}) & set("".join(tails)):
-            raise ValueError("control strings must not overlap, hold a backslash or be one character")
+            raise ValueError("control strings need two characters, no backslash and no overlap")
 
     def render(self, role: Column, text: Column) -> tuple[Column, Column]:
         """A turn's header and its escaped text. ``closing`` follows them."""
@@ -165,7 +165,9 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
 
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     part = F.struct(
-        "first_turn", F.array_join(lines, "").alias("lines"), F.array_join("targets", "").alias("loss")
+        "first_turn",
+        F.array_join(lines, "").alias("lines"),
+        F.array_join("targets", "").alias("loss"),
     )
     gathered = read_windows(windows, template).groupBy("conv_id").agg(
         F.sort_array(F.collect_list(part)).alias("parts"),
@@ -257,7 +259,8 @@ def _choose_spans(budget: Budget) -> Column:
 
         return F.transform(opened, span)
 
-    return let(F.aggregate(F.sequence(borrowed, F.size(turns)), F.array(open_at(borrowed)), take), cut)
+    places = F.sequence(borrowed, F.size(turns))
+    return let(F.aggregate(places, F.array(open_at(borrowed)), take), cut)
 
 
 def _loss_spans(closing_length: int) -> Column:
@@ -266,9 +269,9 @@ def _loss_spans(closing_length: int) -> Column:
 
     def step(so_far: Column, turn: Column) -> Column:
         start, length = so_far.offset + F.length(turn.header), F.length(turn.body)
-        extended = F.array_append(so_far.spans, F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
         counts = turn.is_target & (so_far.seen >= F.col("n_repeated"))
-        spans = F.when(counts, extended).otherwise(so_far.spans)
+        spans = F.when(counts, F.array_append(so_far.spans, span)).otherwise(so_far.spans)
         return state(so_far.seen + 1, start + length + closing_length, spans)
 
     no_spans = F.array().cast("array<struct<start int, length int>>")

@@ -29,8 +29,8 @@ class Similarity:
     """Passages of ``min_words`` are alike if their shingle sets reach ``threshold`` (Jaccard).
 
     A passage has ``signatures`` signatures of ``hashes_per_signature`` min-hashes each, and is
-    checked against a document with which it shares ``enough`` of them. With the defaults that
-    is certain for an exact copy, and 94% likely for a single passage right at the threshold.
+    checked against a document that is the first to hold ``enough`` of them. An exact copy shares
+    all. With the defaults, a single passage right at the threshold shares enough in 94% of cases.
     """
 
     min_words: int = 50
@@ -93,7 +93,8 @@ def signed_intervals(batch: pa.RecordBatch, similarity: Similarity) -> Entries:
         row = np.searchsorted(origins, first, "right") - 1
         heads = run_heads(row, key)
         key, row, first = key[heads], row[heads], first[heads]
-        last = np.minimum(np.append(first[1:], origins[-1]) - 1, origins[row + 1] - similarity.min_words)
+        last_in_text = origins[row + 1] - similarity.min_words
+        last = np.minimum(np.append(first[1:], origins[-1]) - 1, last_in_text)
         parts.append(
             {
                 "key": key,
@@ -119,7 +120,8 @@ def join_intervals(collisions: Entries, enough: int) -> Entries:
     stretches = {name: found[name][heads] for name in ("doc_id", "source_doc_id", "first")}
     for begin, length in (("begin", "length"), ("source_begin", "source_length")):
         stretches[begin] = np.minimum.reduceat(found[begin], heads)
-        stretches[length] = np.maximum.reduceat(found[begin] + found[length], heads) - stretches[begin]
+        end = np.maximum.reduceat(found[begin] + found[length], heads)
+        stretches[length] = end - stretches[begin]
     return take(stretches, np.maximum.reduceat(depth, heads) >= enough)
 
 
@@ -139,15 +141,18 @@ def similar_spans(own: Words, source: Words, similarity: Similarity) -> tuple[np
     shifts = order[hits[anchors]] - anchors
 
     starts = ranges(origins[:-1], np.maximum(own.counts - similarity.min_words + 1, 0))
-    first, last = np.searchsorted(anchors, starts), np.searchsorted(anchors, starts + similarity.width) - 1
+    first = np.searchsorted(anchors, starts)
+    last = np.searchsorted(anchors, starts + similarity.width) - 1
     usable = (first <= last) & (source.counts[rows[starts]] >= similarity.min_words)
     starts, first, last = starts[usable], first[usable], last[usable]
     row = rows[starts]
     similar, tried = np.zeros(len(starts), bool), []
-    for shift in (_usual_shifts(rows[anchors], shifts, len(origins))[row], shifts[first], shifts[last]):
-        partner = np.clip(starts + shift, source_origins[row], source_origins[row + 1] - similarity.min_words)
-        open_ones = np.flatnonzero(np.logical_and.reduce([~similar, *(partner != t for t in tried)]))
-        for some in _in_pieces(open_ones):
+    usual = _usual_shifts(rows[anchors], shifts, len(origins))
+    limits = source_origins[row], source_origins[row + 1] - similarity.min_words
+    for shift in (usual[row], shifts[first], shifts[last]):
+        partner = np.clip(starts + shift, *limits)
+        is_open = np.logical_and.reduce([~similar, *(partner != earlier for earlier in tried)])
+        for some in _in_pieces(np.flatnonzero(is_open)):
             passages = sliding_window_view(shingles, similarity.width)[starts[some]]
             partners = sliding_window_view(others, similarity.width)[partner[some]]
             similar[some] = _jaccard(passages, partners) >= similarity.threshold

@@ -98,7 +98,7 @@ def build_index(documents: DataFrame, only_for: Windows | None = None) -> DataFr
 def find_matches(postings: DataFrame, windows: Windows, slop: int = 0) -> DataFrame:
     """Each occurrence of a window: ``doc_id``, ``window``, and words ``start`` to before ``end``.
 
-    With ``slop`` 0 these are exact phrases. Otherwise they are proximity matches: the window's words
+    With ``slop`` 0 these are exact phrases. Otherwise they are proximity matches: the words
     in order, with at most ``slop`` others among them, and the nearest end for each start.
     """
     if slop < 0:
@@ -112,7 +112,8 @@ def find_matches(postings: DataFrame, windows: Windows, slop: int = 0) -> DataFr
     found = _intersect(windows.join(candidates, second, "window"), lists, slop)
     candidates = checkpoint(found.select(_CANDIDATE).distinct())
 
-    found = _intersect(windows.join(candidates, probes, "window"), _sieve(postings, candidates), slop)
+    lists = _sieve(postings, candidates)
+    found = _intersect(windows.join(candidates, probes, "window"), lists, slop)
     complete = (
         found.groupBy(*_CANDIDATE, "length")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "position"))).alias("found"))
@@ -142,14 +143,14 @@ def contamination(
         windows.join(find_matches(postings, windows, slop), windows.items, "window")
         .withColumn("n_hit", newly_hit)
         .groupBy("doc_id")
-        .agg(F.sum("n_hit").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.sum("n_hit").alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
     )
     ends = postings.where(F.col("term") == F.xxhash64(F.lit(_END_WORD)))
     return ends.join(hits, "doc_id", "left").select(
         "doc_id",
         F.col("position").cast("long").alias("n_words"),
         or_zero("n_hit").alias("n_hit"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
     )
 
@@ -198,7 +199,7 @@ def _sieve(postings: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _chain_end(found: Column, start: Column, length: Column) -> Column:
-    """Follow the window's words from ``start``, each at its nearest place. Null if one is missing."""
+    """Follow the words from ``start``, each at its nearest place. Null if one is missing."""
 
     def state(offset: Column, position: Column) -> Column:
         return F.struct(offset.alias("offset"), position.alias("position"))
@@ -208,5 +209,8 @@ def _chain_end(found: Column, start: Column, length: Column) -> Column:
         return F.when(fits, state(word.offset + 1, word.position + 1)).otherwise(wanted)
 
     return F.aggregate(
-        found, state(F.lit(0), start), follow, lambda end: F.when(end.offset == length, end.position)
+        found,
+        state(F.lit(0), start),
+        follow,
+        lambda end: F.when(end.offset == length, end.position),
     )

@@ -1,6 +1,6 @@
 """Group embeddings that point in nearly the same direction.
 
-Each label's distinct vectors are dealt to shards of bounded size, and each shard gets an HNSW graph.
+Each label's distinct vectors are dealt to shards of bounded size, each with its own HNSW graph.
 Every graph is then queried with its own vectors and with those of every earlier shard, so any two
 vectors have one chance to meet. Each such search first widens its beam until an audit against brute
 force passes. What it finds is verified in double precision and united into components.
@@ -45,8 +45,8 @@ class Search:
     recall: float = 0.98
 
     def __post_init__(self):
-        sizes = self.shard_size, self.degree - 1, self.build_beam, self.first_beam, self.audit_queries
-        if min(sizes) < 1 or not 0 < self.recall <= 1:
+        sizes = self.shard_size, self.build_beam, self.first_beam, self.audit_queries
+        if min(sizes) < 1 or self.degree < 2 or not 0 < self.recall <= 1:
             raise ValueError("degree must be at least 2, other sizes 1, and recall in (0, 1]")
 
 
@@ -129,7 +129,7 @@ class ShardSearch:
 
 
 def _build_graphs(points: DataFrame, search: Search) -> DataFrame:
-    """Each point with its shard, its ``node`` there and its neighbours in each of its ``layers``."""
+    """Each point with its shard, its ``node`` there and its neighbours in all its ``layers``."""
     points = points.withColumn("length", F.size("embedding"))
     spaces = points.groupBy("label", "length").agg(
         F.min("point_id").alias("space"),
@@ -154,7 +154,7 @@ def _build_graphs(points: DataFrame, search: Search) -> DataFrame:
 
 
 def _search_shards(graphs: DataFrame, threshold: float, search: Search) -> DataFrame:
-    """Per search and point: a ``root`` it is connected to, its linked ``partners``, the ``recall``."""
+    """Per search and point: a ``root`` that it is connected to, its ``partners``, the recall."""
     meetings = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     meetings = meetings.withColumns(
         {"asking": F.least("shard", "other"), "searched": F.greatest("shard", "other")}
@@ -166,7 +166,8 @@ def _search_shards(graphs: DataFrame, threshold: float, search: Search) -> DataF
         own_shard = points["asking"][0] == points["searched"][0]
         askers = np.arange(0 if own_shard else size, len(points) if size else 0)
         known = askers if own_shard else np.full(len(askers), NO_NODE)
-        ids, copies, units = points["point_id"].to_numpy(), points["copies"].to_numpy(), _units(points)
+        ids, copies = (points[name].to_numpy() for name in ("point_id", "copies"))
+        units = _units(points)
         roots, partners, recall = np.arange(len(ids)), np.zeros(len(ids), np.int64), 1.0
         if len(askers):
             shard = ShardSearch(units[:size], _layers(points["layers"][:size]), threshold)

@@ -129,7 +129,8 @@ class Graph:
 
     def _link_back(self, links: np.ndarray, members: np.ndarray, chosen: np.ndarray, degree: int):
         source, target = np.repeat(members, chosen.shape[1]), chosen.ravel()
-        missing = np.flatnonzero((target != NO_NODE) & (links[target] != source[:, None]).all(axis=1))
+        is_missing = (links[target] != source[:, None]).all(axis=1)
+        missing = np.flatnonzero(is_missing & (target != NO_NODE))
         missing = missing[np.argsort(target[missing], kind="stable")]
         source, target = source[missing], target[missing]
         heads = run_heads(target)

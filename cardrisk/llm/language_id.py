@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.literals import array_literal
 from cardrisk.llm.arrays import (
     as_lists,
     by_text_size,
@@ -93,10 +94,11 @@ def train(labelled: DataFrame, documents_per_language: int = 5_000) -> LanguageM
     languages = tuple(sizes)
     counts = np.zeros((len(languages), _FEATURES + _OTHER_SCRIPT + 1))
     if languages:
-        size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
+        number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
+        size = F.get(array_literal(sizes.values(), "bigint"), number)
         totals = (
             rows.where(F.pmod(F.xxhash64("doc_id"), size) < documents_per_language)
-            .select((F.array_position(F.lit(list(languages)), F.col("lang")) - 1).alias("lang"), "text")
+            .select(number.cast("long").alias("lang"), "text")
             .mapInArrow(_count_features, "lang long, feature long, n long")
             .groupBy("lang", "feature")
             .sum("n")
@@ -228,9 +230,8 @@ def _batch_bytes(model: LanguageModel) -> int:
 def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
     """A row per word and a column per language; minus infinity where the script rules it out."""
     letters, trigrams = words.features
-    scores = np.stack(
-        [np.add.reduceat(row.take(letters) + row.take(trigrams), words.starts) for row in model.weights]
-    )
+    per_character = (row.take(letters) + row.take(trigrams) for row in model.weights)
+    scores = np.stack([np.add.reduceat(own, words.starts) for own in per_character])
     ruled_out = (~model.scripts & model.scripts.any(axis=0))[:, words.scripts]
     scores[ruled_out] = -np.inf
     scores = np.maximum(scores - scores.max(axis=0), -_WORD_EVIDENCE)

@@ -1,9 +1,10 @@
 """Find passages that an earlier document holds too, word for word or with a few changes.
 
 Compact windows give each document intervals of passages with one signature. An interval collides
-with the earliest one of the same signature, so a passage in many documents makes no more work for
-each. Where enough collisions with one source overlap, both stretches of text are fetched and
-compared. Nothing is reported unchecked, but a near copy can be missed; see ``Similarity``.
+with the earliest one of the same signature, or with an early one if the signature is a hot key, so
+a passage in many documents makes no more work for each. Where enough collisions with one source
+overlap, both stretches of text are fetched and compared. Nothing is reported unchecked, but a copy
+can be missed; see ``Similarity``.
 """
 
 from __future__ import annotations
@@ -68,7 +69,9 @@ def similar_passages(documents: DataFrame, similarity: Similarity = Similarity()
     return spans.where(F.col("end_word") - F.col("start_word") >= similarity.min_words)
 
 
-def remove_similar_passages(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def remove_similar_passages(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """The documents with their ``similar_passages`` cut out. Those left without a word go."""
     documents = unique_documents(documents)
     return cut_spans(documents, checkpoint(similar_passages(documents, similarity)))
@@ -136,6 +139,7 @@ def _with_texts(stretches: DataFrame, documents: DataFrame) -> DataFrame:
         *_STRETCH, "side", F.substring("text", F.col("begin") + 1, "length").alias("piece")
     )
     pieces = (
-        F.max(F.when(F.col("side") == side, F.col("piece"))).alias(side) for side in ("text", "source")
+        F.max(F.when(F.col("side") == side, F.col("piece"))).alias(side)
+        for side in ("text", "source")
     )
     return fetched.groupBy(_STRETCH).agg(*pieces)

@@ -50,7 +50,9 @@ FROM texts LEFT JOIN hits USING (doc_id)
 """
 
 EXACT_REPEATS = r"""
-WITH texts AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents
+),
 runs AS (
     SELECT doc_id, unnest(range(len(words) - 49)) AS first,
            unnest([md5(array_to_string(words[n + 1 : n + 50], ' '))

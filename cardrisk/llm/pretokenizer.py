@@ -13,7 +13,9 @@ _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _OTHER_BYTES = dict(enumerate(sorted(set(range(0x100)) - _PRINTABLE_BYTES), 0x100))
 
 # The split rule that a ByteLevel step applies when it has ``use_regex`` set.
-_BYTE_LEVEL_RULE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+_BYTE_LEVEL_RULE = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+)
 
 # Latin, Greek, Cyrillic and general punctuation, on which all recent Unicode versions agree.
 _SETTLED = "".join(map(chr, [*range(0x530), *range(0x1E00, 0x2070)]))

@@ -149,4 +149,5 @@ def _interval_of(place: Column, starts: Sequence[int], low: int, high: int) -> C
         return F.lit(low)
     middle = (low + high) // 2
     lower = _interval_of(place, starts, low, middle)
-    return F.when(place < starts[middle], lower).otherwise(_interval_of(place, starts, middle, high))
+    upper = _interval_of(place, starts, middle, high)
+    return F.when(place < starts[middle], lower).otherwise(upper)

@@ -38,7 +38,7 @@ SUFFIXES_PER_BUCKET = 100_000
 
 _WORD_BYTES = 4
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-# A suffix starts at ``position``, and is the minimiser of the runs that start ``first`` to ``last``.
+# A suffix begins at ``position``. It is the minimiser of the runs from ``first`` to ``last``.
 _SUFFIX = "doc_id long, seed long, position int, first int, last int"
 
 
@@ -92,7 +92,7 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
 
 def minimisers(doc_ids: np.ndarray, words: Words, min_words: int, margin: int) -> pa.RecordBatch:
-    """The kept suffixes. A seed is ``margin`` words shorter than a run, and the leftmost tie wins."""
+    """The kept suffixes. A seed is ``margin`` words shorter than a run; the leftmost tie wins."""
     seeds = words.shingles(min_words - margin)
     lowest, width = seeds & ~_LOW_HALF | np.arange(len(seeds), dtype=np.uint64), 1
     while width <= margin:
@@ -118,7 +118,7 @@ def minimisers(doc_ids: np.ndarray, words: Words, min_words: int, margin: int) -
 def _with_contexts(
     documents: DataFrame, suffixes: DataFrame, min_words: int, margin: int
 ) -> DataFrame:
-    """Add the words that a suffix's runs have to the ``left`` and ``right`` of its seed, outwards."""
+    """Add the words of a suffix's runs to the ``left`` and ``right`` of its seed, outwards."""
     fields = ["seed", "position", "first", "last", "hot"]
     listed = suffixes.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("suffixes"))
 
@@ -138,17 +138,20 @@ def _with_contexts(
     return documents.join(listed, "doc_id").mapInArrow(add, schema)
 
 
-def _context(words: Words, start: np.ndarray, step: int, counts: np.ndarray, width: int) -> pa.Array:
+def _context(
+    words: Words, start: np.ndarray, step: int, counts: np.ndarray, width: int
+) -> pa.Array:
     """Short hashes of ``counts`` words from ``start`` on in one direction, padded with zeros."""
     table = np.zeros((len(start), width), np.uint32)
     for away in range(width):
         table[counts > away, away] = words.hashes[start[counts > away] + step * away]
-    rows = pa.Array.from_buffers(pa.binary(width * _WORD_BYTES), len(table), [None, pa.py_buffer(table)])
+    row_type = pa.binary(width * _WORD_BYTES)
+    rows = pa.Array.from_buffers(row_type, len(table), [None, pa.py_buffer(table)])
     return rows.cast(pa.binary())
 
 
-def _sort_and_compare(seeds: np.ndarray, contexts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Each suffix's rank, and by rank the words shared with the one before; negative across seeds."""
+def _sort_and_compare(seeds: np.ndarray, contexts: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """Each suffix's rank, and by rank the words shared with the last; negative across seeds."""
     context = np.frombuffer(b"".join(contexts.to_pylist()), np.uint32).reshape(len(seeds), -1)
     rows = np.column_stack([seeds.view(np.uint32).reshape(-1, 2), context])
     order = np.argsort(rows.view(f"S{rows.shape[1] * _WORD_BYTES}").ravel())

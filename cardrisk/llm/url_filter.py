@@ -98,7 +98,10 @@ def _compile(rules: DataFrame) -> DataFrame:
     host = ascii_lower(F.col("host"))
     path = F.regexp_replace(F.coalesce("path", F.lit("")), "^(?=[^/])", "/")
     regex = F.concat(
-        F.lit(r"(?s)^(?:[^/]*\.)?"), expression(host, "[^/]*"), F.lit("(?![^/])"), expression(path, ".*")
+        F.lit(r"(?s)^(?:[^/]*\.)?"),
+        expression(host, "[^/]*"),
+        F.lit("(?![^/])"),
+        expression(path, ".*"),
     )
     return rules.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
         F.concat(host, path).alias("rule"), "verdict", regex.alias("regex")

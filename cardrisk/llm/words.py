@@ -26,7 +26,7 @@ class Words:
     counts: np.ndarray
 
     def shingles(self, size: int) -> np.ndarray:
-        """For each word, a hash of the ``size`` words from there on, or of all that its text has."""
+        """For each word, a hash of the ``size`` words from there on, or up to its text's end."""
         places = np.arange(len(self.hashes)) + owners_of(self.counts) * (size - 1)
         length = len(self.hashes) + len(self.counts) * (size - 1)
         padded = np.zeros(length + size, np.uint64)

@@ -70,7 +70,7 @@ def test_odd_rows(spark):
     windows = format_windows(with_clashing_columns(turns(spark, rows)))
     found = by_id(conversation_digests(windows), "conv_id")
     assert {n: tuple(row)[1:5] for n, row in found.items()} == {
-        1: digests_of([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", "last")]),
+        1: digests_of([("", ""), *[("user", "a")] * 2, ("user", "b"), ("assistant", "last")]),
         None: digests_of([("system", "s"), ("assistant", long)]),
     }
     assert format_windows(turns(spark, [])).collect() == []

@@ -24,7 +24,8 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, text_in(lang, 60, n), lang) for n, lang in enumerate([*SYLLABLES] * 8)]
-    return train(with_clashing_columns(labelled(spark, [*rows, (None, None, "dd"), (9, "x", None)])))
+    rows += [(None, None, "dd"), (9, "x", None)]
+    return train(with_clashing_columns(labelled(spark, rows)))
 
 
 def test_viterbi_finds_the_best_of_all_labellings():
@@ -47,7 +48,8 @@ def test_a_mixed_text_is_labelled_span_by_span(spark, model):
     parts = [text_in("aa", 30) + " urschen " + text_in("aa", 30), text_in("bb", 12), "ДАЛЬШЕ"]
     text = "😀 " + "; ".join(parts) + "."
     row = identify(documents(spark, [text]), model).first()
-    assert [(span.lang, text[span.start : span.end]) for span in row.spans] == [*zip(SYLLABLES, parts)]
+    spans = [(span.lang, text[span.start : span.end]) for span in row.spans]
+    assert spans == [*zip(SYLLABLES, parts)]
     letters = [len(part.replace(" ", "")) for part in parts]
     assert (row.lang, row.score) == ("aa", pytest.approx(letters[0] / sum(letters)))
 
@@ -55,7 +57,7 @@ def test_a_mixed_text_is_labelled_span_by_span(spark, model):
 def test_odd_rows(spark, model):
     texts = [None, "", "12 ?! \u0301", "漢字", text_in("bb", 60_000), (None, "kalomi"), (7, "ну")]
     table = with_clashing_columns(documents(spark, [*texts, (7, "ну")]))
-    found = [(row.doc_id, row.lang, round(row.score, 1)) for row in identify(table, model).collect()]
+    found = [(r.doc_id, r.lang, round(r.score, 1)) for r in identify(table, model).collect()]
     assert found == [
         *[(n, "und", 0) for n in range(3)],
         *[(3, "aa", 0), (4, "bb", 1), (None, "aa", 1), (7, "cc", 1), (7, "cc", 1)],

@@ -66,7 +66,8 @@ def test_similar_passages_include_the_exact_repeats(spark, medium_dir):
 
 
 def test_embedding_links_are_those_of_brute_force(spark, medium_dir):
-    ids, vectors, labels = map(np.array, zip(*plans.read(spark, medium_dir, "embeddings").collect()))
+    rows = plans.read(spark, medium_dir, "embeddings").collect()
+    ids, vectors, labels = map(np.array, zip(*rows))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     expected = ((units @ units.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
     found = by_id(plans.embedding_classes(spark, medium_dir), "vec_id")

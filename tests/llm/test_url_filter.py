@@ -66,7 +66,8 @@ def test_only_urls_with_the_rarest_token_try_a_rule(spark):
 
 
 def test_repeated_rows_odd_rules_and_empty_tables(spark):
-    odd = [("block", "a.org", None), ("allow", "a.org", ""), ("block", None, "/"), (None, "org", "")]
+    odd = [("block", "a.org", None), ("allow", "a.org", "")]
+    odd += [("block", None, "/"), (None, "org", "")]
     table = pages(spark, [(1, "x://a.org"), (1, "x://a.org"), (None, "x://a.organ/")])
     rules = spark.createDataFrame(odd * 2, "verdict string, host string, path string")
     found = Counter((row.page_id, row.verdict) for row in judge_urls(table, rules).collect())
