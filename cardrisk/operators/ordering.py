@@ -50,7 +50,7 @@ def rank_top(rows: DataFrame, order: Sequence[Column], n: int, name: str) -> Dat
 
 
 class Trail(NamedTuple):
-    """Something to know about a group's earlier rows. Use ``earlier_sum`` or ``earlier_value``."""
+    """Something to know about a group's earlier rows. The functions below make one."""
 
     value: Column
     fold: Callable[[Column], Column]
@@ -78,6 +78,16 @@ def earlier_value(value: Column) -> Trail:
     )
 
 
+def earliest_value(value: Column) -> Trail:
+    """``value`` in the first of the earlier rows where it is not null."""
+    return Trail(
+        value,
+        fold=lambda values: F.first(values, ignorenulls=True),
+        summarize=lambda values, position: F.min_by(values, F.when(values.isNotNull(), position)),
+        merge=lambda near, far: F.coalesce(far, near),
+    )
+
+
 def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **trails: Trail
 ) -> DataFrame:
