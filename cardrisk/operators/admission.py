@@ -21,9 +21,9 @@ def judge_feed(
     """Every distinct feed row with its ``outcome``, as if they were inserted in order of arrival.
 
     The outcome is the first that applies of missing_field, zero_amount, bad_entry_method,
-    duplicate_id, unknown_card, unknown_merchant, conflicting_id and accepted. A refused row doesn't
-    use up its id, except that valid rows which arrive first together all conflict and hold it for
-    this feed. A row without an ``arrival_no`` misses a field.
+    duplicate_id, unknown_card, unknown_merchant, conflicting_id and accepted. Valid rows conflict
+    if they share both id and ``arrival_no``, and a row without the latter misses a field. A refused
+    row doesn't use up its id.
 
     ``stored_ids`` are the store's transaction ids as ``id_blocks``, packed or not.
     """
@@ -32,11 +32,12 @@ def judge_feed(
     rows = materialize(_with_faults(feed.distinct(), cards, merchants))
     contested = measured(_contested_ids(rows, stored_ids))
     is_taken = F.col("is_stored") | (F.col("first_valid") < F.col("arrival_no"))
+    is_tied = F.col("has_tie") & ~F.col("first_valid").eqNullSafe(F.col("arrival_no"))
     outcome = F.coalesce(
         "own_fault",
         F.when(is_taken, "duplicate_id"),
         "parent_fault",
-        F.when(F.col("is_tied"), "conflicting_id"),
+        F.when(is_tied, "conflicting_id"),
         F.lit(ACCEPTED),
     )
     return lookup(rows, contested, "transaction_id", "left", _ROW_ID).select(
@@ -64,26 +65,25 @@ def _with_faults(feed: DataFrame, cards: DataFrame, merchants: DataFrame) -> Dat
 
 
 def _contested_ids(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """The ids that are stored, or come again with or after their ``first_valid`` arrival.
+    """The ids that are stored, have a tie, or come again after their ``first_valid`` arrival.
 
     These are usually few, so the feed's rows can meet them without another shuffle.
     """
     key = "transaction_id"
     is_valid = F.coalesce("own_fault", "parent_fault").isNull()
     nearby = pack(matching(stored_ids, rows.select(block_of(key)), "id_block"))
-    valid_arrival = F.when(F.col("valid_rows") > 0, F.col("arrival_no"))
     return (
         rows.groupBy(key, "arrival_no")
         .agg(F.count_if(is_valid).alias("valid_rows"))
         .groupBy(key)
         .agg(
-            F.min(valid_arrival).alias("first_valid"),
-            (F.min_by("valid_rows", valid_arrival) > 1).alias("is_tied"),
+            F.min(F.when(F.col("valid_rows") == 1, F.col("arrival_no"))).alias("first_valid"),
+            (F.max("valid_rows") > 1).alias("has_tie"),
             F.max("arrival_no").alias("last_try"),
         )
         .select("*", block_of(key))
         .join(nearby, "id_block", "left")
         .withColumn("is_stored", F.col("taken").bitwiseAND(bit_of(key)) != 0)
-        .where("is_stored OR is_tied OR first_valid < last_try")
-        .select(key, "is_stored", "is_tied", "first_valid")
+        .where("is_stored OR has_tie OR first_valid < last_try")
+        .select(key, "is_stored", "has_tie", "first_valid")
     )

@@ -80,6 +80,13 @@ def test_a_plain_batch_has_no_first_among_rows_with_one_id(spark, tmp_path):
     assert commit(store, append_transactions, batch).tables == first.tables
 
 
+def test_rows_that_conflict_leave_their_id_to_a_later_one(spark, tmp_path):
+    rows = [{"arrival_no": n // 2, "transaction_id": 1, "amount": n + 1} for n in range(3)]
+    stored = commit(store_with(spark, tmp_path), append_transactions, frame(spark, FEED, *rows))
+    assert values(stored.transactions, "amount") == [3]
+    assert values(stored.read(REFUSED), "outcome") == ["conflicting_id"] * 2
+
+
 def test_rows_without_their_order_and_doubled_commands_break_no_key(spark, tmp_path):
     store = store_with(spark, tmp_path, [{"is_fraud": True}] * 2, [{}, {"transaction_id": 2}])
     unordered = [{"arrival_no": None, "transaction_id": 3, "amount": n} for n in (1, 2)]
