@@ -14,9 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.corpus import checkpoint, let
-from cardrisk.operators.joins import lookup
-from cardrisk.operators.ordering import earlier_sum, look_back
+from cardrisk.llm.corpus import let
+from cardrisk.operators.ordering import earlier_sum, earliest_value, look_back
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
@@ -119,7 +118,7 @@ def format_windows(
     last, then role and text. A null role or text is empty, null ids form one conversation, and a
     repeated row is a turn of its own. Other columns are ignored, and no turns give no windows.
     """
-    segments = _segments(_measured_turns(turns, template, count_tokens), budget)
+    segments = _segments(_placed_turns(turns, template, count_tokens), budget)
     spans = segments.select("conv_id", "system", F.inline(_choose_spans(budget)))
     system, fresh = F.col("system"), F.col("fresh")
     has_system = system.isNotNull().cast("int")
@@ -185,47 +184,58 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
     )
 
 
-def _measured_turns(
+def _placed_turns(
     turns: DataFrame, template: Template, count_tokens: Callable[[Column], Column]
 ) -> DataFrame:
-    """Each turn rendered, with its ``place`` and the tokens ``before`` it in its conversation."""
+    """Each ``turn`` rendered, with its place and the tokens before it; and the ``system`` turn."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    rows = turns.select(
-        "conv_id", F.isnull("turn").alias("unplaced"), "turn", role.alias("role"), text.alias("text")
-    ).withColumn("row_id", F.xxhash64("conv_id", "turn", "role", "text"))
-    header, body = template.render(F.col("role"), F.col("text"))
+    rows = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+    tokens = count_tokens(template.escape(F.col("text"))).cast("long") + _TOKENS_AROUND_TEXT
+    own = F.struct("role", "text", "tokens")
     ordered = look_back(
-        rows.withColumn("tokens", count_tokens(body).cast("long") + _TOKENS_AROUND_TEXT),
+        rows.withColumns({"unplaced": F.isnull("turn"), "row": F.xxhash64("*"), "tokens": tokens}),
         ["conv_id"],
-        ["unplaced", "turn", "role", "text", "row_id"],
+        ["unplaced", "turn", "role", "text", "row"],
         place=earlier_sum(F.lit(1)),
         before=earlier_sum(F.col("tokens")),
+        opener=earliest_value(F.array(F.when(F.col("role") == SYSTEM, own))),
     )
-    is_target = (F.col("role") == ASSISTANT).alias("is_target")
-    turn = F.struct("place", "before", "tokens", is_target, header.alias("header"), body.alias("body"))
+
+    def rendered(turn: Column) -> Column:
+        header, body = template.render(turn.role, turn.text)
+        fields = {"tokens": turn.tokens, "is_target": turn.role == ASSISTANT}
+        fields |= {"header": header, "body": body}
+        return F.struct("place", "before", *(value.alias(name) for name, value in fields.items()))
+
     is_system = (F.col("place") == 0) & (F.col("role") == SYSTEM)
-    return checkpoint(ordered.select("conv_id", is_system.alias("is_system"), turn.alias("turn")))
+    system = F.when(is_system, own).otherwise(F.get("opener", 0))
+    return ordered.select(
+        "conv_id",
+        "place",
+        F.when(~is_system, rendered(own)).alias("turn"),
+        F.when(system.isNotNull(), rendered(system)).alias("system"),
+    )
 
 
 def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """A bounded stretch of ``turns`` per row, led by the history it may need; and the ``system``."""
-    own = F.expr(f"turn.place div {budget.segment_turns}")
-    last = F.expr(f"(turn.place + {budget.history_turns}) div {budget.segment_turns}")
-    # A struct as the join key lets null ids match.
-    key = F.struct("conv_id").alias("key")
-    segments = (
+    """A bounded stretch of ``turns`` per row, led by the history that it may need.
+
+    Unless a conversation is hot, this reuses the shuffle that placed the turns.
+    """
+    own = F.expr(f"place div {budget.segment_turns}")
+    last = F.expr(f"(place + {budget.history_turns}) div {budget.segment_turns}")
+    leads = F.col("place") == F.col("segment") * budget.segment_turns
+    return (
         turns.withColumn("segment", F.explode(F.sequence(own, last)))
         .groupBy("conv_id", "segment")
         .agg(
-            F.sort_array(F.collect_list(F.when(~F.col("is_system"), F.col("turn")))).alias("turns"),
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.max(F.when(leads, F.col("system"))).alias("system"),
             F.count_if(F.col("segment") != own).cast("int").alias("n_borrowed"),
-            F.count_if(F.col("segment") == own).alias("n_own"),
+            F.bool_or(leads).alias("has_own_turns"),
         )
-        .where("n_own > 0")
-        .select("*", key, F.xxhash64("conv_id", "segment").alias("row_id"))
+        .where("has_own_turns")
     )
-    systems = turns.where("is_system").select(key, F.col("turn").alias("system"))
-    return lookup(segments, systems, "key", "left", row_id="row_id")
 
 
 def _choose_spans(budget: Budget) -> Column:
