@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardrisk.llm.arrays import by_text_size, offsets_of, run_heads, run_lengths
@@ -21,7 +21,7 @@ from cardrisk.session import shuffle_width
 
 Entries = dict[str, np.ndarray]
 
-TEXT_BYTES_PER_BUCKET = 10 << 20
+ENTRIES_PER_BUCKET = 1_500_000
 MOST_HOT_KEYS = 1 << 17
 _SAMPLED_ENTRIES_PER_HOT_KEY = 20
 
@@ -62,11 +62,11 @@ def concatenate(*parts: Entries) -> Entries:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
-def bucket_count(documents: DataFrame) -> int:
-    """Enough buckets for the entries of all texts, and equally many for every task."""
-    width = shuffle_width(documents.sparkSession)
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    return width * math.ceil(size / TEXT_BYTES_PER_BUCKET / width)
+def bucket_count(rows: DataFrame, entries: Column) -> int:
+    """Enough buckets for the ``entries`` of all rows, and equally many for every task."""
+    width = shuffle_width(rows.sparkSession)
+    total = rows.agg(F.sum(entries)).first()[0] or 1
+    return width * math.ceil(total / ENTRIES_PER_BUCKET / width)
 
 
 def by_bucket(rows: DataFrame) -> GroupedData:

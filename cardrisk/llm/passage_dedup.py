@@ -79,7 +79,9 @@ def remove_similar_passages(
 
 def _candidate_stretches(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Stretches of a document that may repeat a source, with the bytes they cover in both."""
-    buckets = np.uint64(bucket_count(documents))
+    # Each min-hash changes about twice within a passage, and words are taken to be short.
+    per_word = 2 * similarity.signatures * similarity.hashes_per_signature / (similarity.width + 1)
+    buckets = np.uint64(bucket_count(documents, F.octet_length("text") / 3 * per_word))
 
     def intervals(batch: pa.RecordBatch) -> Entries:
         return signed_intervals(batch, similarity)
