@@ -200,7 +200,7 @@ def _hot_matches(suffixes: DataFrame, min_words: int, margin: int) -> DataFrame:
         "doc_id", "start_word", "seed", F.xxhash64(before, left, right).alias("extension")
     )
     earliest = runs.groupBy("seed", "extension").agg(F.min("doc_id").alias("source_doc_id"))
-    repeats = lookup(runs, earliest, ["seed", "extension"], row_id="doc_id")
+    repeats = lookup(runs, checkpoint(earliest), ["seed", "extension"], row_id="doc_id")
     return repeats.where("source_doc_id < doc_id").select(
         "doc_id", "start_word", F.col("start_word") + min_words, "source_doc_id"
     )
