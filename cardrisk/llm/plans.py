@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.exact import or_zero
 from cardrisk.llm import (
     bpe,
     decontamination,
@@ -17,6 +16,7 @@ from cardrisk.llm import (
     suffix_dedup,
     url_filter,
 )
+from cardrisk.llm.corpus import checkpoint
 
 SHARDS = 16
 FOLDS = 5
@@ -37,13 +37,15 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
     sized = read(spark, data_dir, "documents").select(
         "doc_id",
-        (or_zero(F.octet_length("text")).cast("long") + 1).alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.unhex(F.sha2("text", 256)).alias("digest"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
     )
-    return sharding.assign_shards(sized, SHARDS, "digest", "size", "doc_id").select(
+    # Sorting samples its input first, which would otherwise read and hash every text twice.
+    return sharding.assign_shards(checkpoint(sized), SHARDS, "digest", "size", "doc_id").select(
         "doc_id",
         "size",
         "text_crc32",
