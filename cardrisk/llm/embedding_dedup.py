@@ -26,8 +26,6 @@ from cardrisk.session import shuffle_width
 
 THRESHOLD = 0.98
 
-_POINT = "space long, shards int, shard int, point_id long, copies long, embedding array<double>"
-
 
 @dataclass(frozen=True)
 class Search:
@@ -65,24 +63,29 @@ def near_duplicate_classes(
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must be between 0 and 1")
-    typed = embeddings.select(
-        F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>")
-    )
-    rows = unique_rows(typed, "vec_id", prefer="embedding")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    typed = embeddings.select(F.col("vec_id").cast("long"), "label", vector)
+    # Two hashes, 128 bits, stand for a label and vector where only their equality matters.
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (1, 2)))
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    rows = unique_rows(typed, "vec_id", "embedding").withColumn("digest", F.when(usable, digest))
     points = checkpoint(
-        rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+        rows.where(usable)
         .groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("point_id"), F.count("*").alias("copies"))
+        .withColumn("digest", digest)
     )
     found = checkpoint(_search_shards(checkpoint(_build_graphs(points, search)), threshold, search))
     classes = components(found.select("point_id", "root")).withColumnRenamed("node", "point_id")
     totals = found.groupBy("point_id").agg(
         F.sum("partners").alias("partners"), F.min("recall").alias("audited_recall")
     )
-    answers = points.join(totals, "point_id").join(classes, "point_id", "left")
+    answers = points.drop("label", "embedding").join(totals, "point_id")
+    answers = answers.join(classes, "point_id", "left")
     component = F.coalesce("component_id", "point_id", "vec_id")
-    return lookup(rows, answers, ["label", "embedding"], "left", row_id="vec_id").select(
+    return lookup(rows, answers, "digest", "left", row_id="vec_id").select(
         "vec_id",
         or_zero(F.col("partners") + F.col("copies") - 1).alias("n_links"),
         component.alias("component_id"),
@@ -149,7 +152,8 @@ def _build_graphs(points: DataFrame, search: Search) -> DataFrame:
         members = members.append_column("node", pa.array(nodes, pa.int32()))
         return members.append_column("layers", pa.array(own, pa.list_(pa.list_(pa.int32()))))
 
-    schema = f"{_POINT}, node int, layers array<array<int>>"
+    kept = dealt.drop("draw").schema.toNullable().toDDL()
+    schema = f"{kept}, node int, layers array<array<int>>"
     return _spread(dealt, "space", "shard").applyInArrow(build, schema)
 
 
@@ -193,7 +197,7 @@ def _spread(rows: DataFrame, *keys: str):
 
 
 def _units(points: pa.Table) -> np.ndarray:
-    vectors = pc.list_flatten(points["embedding"]).to_numpy().reshape(len(points), -1)
+    vectors = pc.list_flatten(points["embedding"]).to_numpy().astype(float).reshape(len(points), -1)
     # Scaling first keeps the squares of huge and tiny numbers in range.
     return _normalised(vectors / np.abs(vectors).max(axis=1, keepdims=True))
 

@@ -58,10 +58,12 @@ def test_odd_rows(spark):
     alone = [(5, turned(32), 1), (6, turned(0), 2), (7, turned(0), None), (8, turned(0), None)]
     alone += [(9, [1.0, 0.0, 0.0], 1), (10, [2.0], 1)]
     alone += [(20 + n, vector, 1) for n, vector in enumerate(unusable)]
-    table = embeddings(spark, [*chain, *alone, chain[0], (None, turned(0), 1)])
+    equal = [(40, [0.0, 1.0], 3), (41, [-0.0, 1.0], 3)]
+    table = embeddings(spark, [*chain, *alone, *equal, chain[0], (None, turned(0), 1)])
     found = by_id(near_duplicate_classes(with_clashing_columns(table)), "vec_id")
     assert {n: tuple(row)[1:4] for n, row in found.items()} == {
         **{1: (1, 1, True), 2: (3, 1, False), 3: (2, 1, False), 4: (2, 1, False)},
+        **{40: (1, 40, True), 41: (1, 40, False)},
         **{n: (0, n, True) for n, _, _ in alone},
     }
 
