@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
 
 
 def unique_rows(rows: DataFrame, key: str, prefer: str) -> DataFrame:
@@ -60,10 +63,19 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, read them back, and free the shuffles behind them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the thread that turns the setting on turns it off, so it always ends as it began."""
+    with _setting_lock:
+        was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if was_off:
+            with _setting_lock:
+                spark.conf.set(_FREE_SHUFFLES, "false")

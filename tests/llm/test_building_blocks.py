@@ -6,7 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardrisk.llm.components import components
+from cardrisk.llm.corpus import checkpoint
 from cardrisk.llm.words import split_words
+from cardrisk.session import run_together
 from tests.llm.support import lowest_reachable
 
 
@@ -31,3 +33,9 @@ def test_components_are_the_same_in_one_task_and_in_many(spark, links_per_task):
     table = spark.createDataFrame([*links, (500, 500)], "one long, other long")
     found = dict(components(table, links_per_task).collect())
     assert found == lowest_reachable({node for link in links for node in link}, links)
+
+
+def test_checkpoints_side_by_side_leave_the_session_as_it_was(spark):
+    counts = run_together(spark, *[lambda: checkpoint(spark.range(9).distinct()).count()] * 6)
+    assert counts == [9] * 6
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
