@@ -13,7 +13,7 @@ from cardrisk.jobs.alerts import last_alert_id, open_alerts
 from cardrisk.jobs.derived import catch_up
 from cardrisk.jobs.months import MONTH_PARTITION, RETIRED_IDS
 from cardrisk.jobs.reruns import is_all_new, unlogged
-from cardrisk.operators.admission import ACCEPTED, judge_feed
+from cardrisk.operators.admission import ACCEPTED, check_feed, judge_feed
 from cardrisk.operators.expansion import shifted_copies
 from cardrisk.operators.id_blocks import BLOCK_COLUMNS, id_blocks, pack
 from cardrisk.operators.joins import in_key_ranges
@@ -76,11 +76,15 @@ def append_transactions(draft: Draft, batch: DataFrame, frequent: bool = False)
 
 def judge_inserts(store: Snapshot, feed: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """Each insert's ``outcome``. Archived ids are taken, and so are stored or ``listed`` ones."""
-    if listed is None:
-        listed = id_blocks(store.transactions.where(in_key_ranges(feed, "transaction_id")))
-    if store.folders(RETIRED_IDS):
-        listed = listed.union(store.read(RETIRED_IDS))
-    return judge_feed(feed, listed, store.cards, store.merchants)
+
+    def taken_ids() -> DataFrame:
+        ids = listed
+        if ids is None:
+            ids = id_blocks(store.transactions.where(in_key_ranges(feed, "transaction_id")))
+        return ids.union(store.read(RETIRED_IDS)) if store.folders(RETIRED_IDS) else ids
+
+    checked = partial(check_feed, feed, store.cards, store.merchants)
+    return judge_feed(*run_together(store.spark, checked, taken_ids))
 
 
 def expand_transactions(draft: Draft, target: int) -> None:

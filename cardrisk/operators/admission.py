@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.id_blocks import bit_of, block_of, pack
 from cardrisk.operators.joins import lookup, mark_known, matching, measured, narrowed
-from cardrisk.schema import TRANSACTIONS
+from cardrisk.schema import FEED, TRANSACTIONS
 from cardrisk.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -15,10 +15,15 @@ ACCEPTED = "accepted"
 _ROW_ID = "row_id"
 
 
-def judge_feed(
-    feed: DataFrame, stored_ids: DataFrame, cards: DataFrame, merchants: DataFrame
-) -> DataFrame:
-    """Every distinct feed row with its ``outcome``, as if they were inserted in order of arrival.
+def check_feed(feed: DataFrame, cards: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The distinct feed rows with what is wrong with each alone, for ``judge_feed``."""
+    cards = narrowed(cards.select("card_id"), feed, "card_id")
+    merchants = narrowed(merchants.select("merchant_id"), feed, "merchant_id")
+    return materialize(_with_faults(feed.distinct(), cards, merchants))
+
+
+def judge_feed(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Every checked feed row with its ``outcome``, as if they were inserted in order of arrival.
 
     The outcome is the first that applies of missing_field, zero_amount, bad_entry_method,
     duplicate_id, unknown_card, unknown_merchant, conflicting_id and accepted. Valid rows conflict
@@ -27,9 +32,6 @@ def judge_feed(
 
     ``stored_ids`` are the store's transaction ids as ``id_blocks``, packed or not.
     """
-    cards = narrowed(cards.select("card_id"), feed, "card_id")
-    merchants = narrowed(merchants.select("merchant_id"), feed, "merchant_id")
-    rows = materialize(_with_faults(feed.distinct(), cards, merchants))
     contested = measured(_contested_ids(rows, stored_ids))
     is_taken = F.col("is_stored") | (F.col("first_valid") < F.col("arrival_no"))
     is_tied = F.col("has_tie") & ~F.col("first_valid").eqNullSafe(F.col("arrival_no"))
@@ -40,9 +42,8 @@ def judge_feed(
         F.when(is_tied, "conflicting_id"),
         F.lit(ACCEPTED),
     )
-    return lookup(rows, contested, "transaction_id", "left", _ROW_ID).select(
-        *feed.columns, outcome.alias("outcome")
-    )
+    judged = lookup(rows, contested, "transaction_id", "left", _ROW_ID)
+    return judged.select(*FEED.columns, outcome.alias("outcome"))
 
 
 def _with_faults(feed: DataFrame, cards: DataFrame, merchants: DataFrame) -> DataFrame:
