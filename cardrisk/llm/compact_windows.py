@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from cardrisk.llm.arrays import find, mix, offsets_of, owners_of, ranges, run_heads
 from cardrisk.llm.buckets import Entries, concatenate, take
-from cardrisk.llm.words import Words, split_words
+from cardrisk.llm.words import split_words
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SCATTER = 0x9E3779B1
@@ -29,8 +29,9 @@ class Similarity:
     """Passages of ``min_words`` are alike if their shingle sets reach ``threshold`` (Jaccard).
 
     A passage has ``signatures`` signatures of ``hashes_per_signature`` min-hashes each, and is
-    checked against a document that is the first to hold ``enough`` of them. An exact copy shares
-    all. With the defaults, a single passage right at the threshold shares enough in 94% of cases.
+    checked against a document that is the first to hold ``enough`` of them. With the defaults, a
+    single passage right at the threshold shares enough in 94% of cases. Exact copies are found
+    under any settings.
     """
 
     min_words: int = 50
@@ -51,6 +52,11 @@ class Similarity:
         """The number of shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def shadowing(self) -> int:
+        """With this many signatures seen before, too few are left to lead a copy to a passage."""
+        return self.signatures - self.enough + 1
+
 
 def compact_windows(hashes: np.ndarray, stretches: np.ndarray, width: int) -> np.ndarray:
     """The nodes at least ``width`` wide of each stretch's Cartesian tree, in text order.
@@ -108,13 +114,15 @@ def signed_intervals(batch: pa.RecordBatch, similarity: Similarity) -> Entries:
     return concatenate(*parts)
 
 
-def join_intervals(collisions: Entries, enough: int) -> Entries:
-    """The stretches of a document in which ``enough`` intervals from one source overlap."""
+def join_intervals(collisions: Entries, similarity: Similarity) -> Entries:
+    """The stretches of a document in which ``enough`` intervals from one other source overlap.
+
+    ``shadow_start`` and ``shadow_end`` enclose a stretch's shadowed passages, counted from its
+    ``first``. Stretches with less overlap are added until every shadowed passage lies in one.
+    """
     order = np.lexsort((collisions["first"], collisions["source_doc_id"], collisions["doc_id"]))
     found = take(collisions, order)
-    # Each pair of documents gets a stretch of one number line, so that a single sweep serves all.
-    opens = (np.cumsum(run_heads(found["doc_id"], found["source_doc_id"])) << 32) + found["first"]
-    closes = opens + found["count"]
+    opens, closes = _on_one_line(found, "doc_id", "source_doc_id")
     depth = np.arange(1, len(opens) + 1) - np.searchsorted(np.sort(closes), opens, "right")
     heads = np.flatnonzero(opens > np.append(0, np.maximum.accumulate(closes)[:-1]))
     stretches = {name: found[name][heads] for name in ("doc_id", "source_doc_id", "first")}
@@ -122,17 +130,72 @@ def join_intervals(collisions: Entries, enough: int) -> Entries:
         stretches[begin] = np.minimum.reduceat(found[begin], heads)
         end = np.maximum.reduceat(found[begin] + found[length], heads)
         stretches[length] = end - stretches[begin]
-    return take(stretches, np.maximum.reduceat(depth, heads) >= enough)
+    agreed = np.maximum.reduceat(depth, heads) >= similarity.enough
+    agreed &= stretches["source_doc_id"] != stretches["doc_id"]
+
+    opens, closes = _on_one_line(found, "doc_id")
+    low, high = opens[heads], np.maximum.reduceat(closes, heads)
+    starts, ends = _overlaps(opens, closes, similarity.shadowing)
+    start = np.append(starts, np.iinfo(np.int64).max)[np.searchsorted(ends, low, "right")]
+    end = np.append(0, ends)[np.searchsorted(starts, high)]
+    start, end = np.clip(start, low, high), np.clip(end, low, high)
+    stretches["shadow_start"] = (start - low).astype(np.int32)
+    stretches["shadow_end"] = (end - low).astype(np.int32)
+    is_needed = (start < end) & (_reach(low[agreed], high[agreed], start) < end)
+    return take(stretches, agreed | is_needed)
+
+
+def _on_one_line(intervals: Entries, *keys: str) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of each interval, with each key moved far enough that one sweep serves all."""
+    opens = (np.cumsum(run_heads(*(intervals[key] for key in keys))) << 32) + intervals["first"]
+    return opens, opens + intervals["count"]
+
+
+def _overlaps(opens: np.ndarray, closes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending starts and ends of the ranges that lie in at least ``depth`` intervals."""
+    starts = np.sort(opens)[depth - 1 :]
+    ends = np.sort(closes)[: len(starts)]
+    return starts[starts < ends], ends[starts < ends]
+
+
+def _reach(opens: np.ndarray, closes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place, the furthest end of the intervals that open there or before."""
+    order = np.argsort(opens)
+    furthest = np.maximum.accumulate(np.append(0, closes[order]))
+    return furthest[np.searchsorted(opens[order], places, "right")]
+
+
+class Passages:
+    """All passages of several texts: the ``rows`` of their texts and their first words, ``starts``.
+
+    Their ``digests`` add up their shingles, so equal ones mean a similarity of 1.
+    """
+
+    def __init__(self, texts: pa.Array, similarity: Similarity):
+        words = split_words(texts, fold_case=True)
+        self.counts, self.origins = words.counts, offsets_of(words.counts)
+        self.shingles = words.shingles(similarity.shingle_words)
+        per_text = np.maximum(words.counts - similarity.min_words + 1, 0)
+        self.rows, self.starts = owners_of(per_text), ranges(self.origins[:-1], per_text)
+        sums = np.append(np.uint64(0), np.cumsum(self.shingles))
+        self.digests = sums[self.starts + similarity.width] - sums[self.starts]
+
+    def copied_from(self, source: Passages) -> np.ndarray:
+        """Marks the passages that the source in the same row holds too."""
+        own, held = (side.digests + side.rows.astype(np.uint64) for side in (self, source))
+        return find(np.sort(held), own) >= 0
 
 
-def similar_spans(own: Words, source: Words, similarity: Similarity) -> tuple[np.ndarray, ...]:
+def similar_spans(
+    own: Passages, source: Passages, copied: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, ...]:
     """Compare each text with the source in the same row: the row, start and end of each span.
 
-    Every passage is checked by its exact similarity to the source's passage that it lines up with.
-    Spans are trimmed to begin and end with a shingle that the source has.
+    A passage that isn't ``copied`` is checked by its exact similarity to the source's passage that
+    it lines up with. Spans are trimmed to begin and end with a shingle that the source has.
     """
-    shingles, others = (words.shingles(similarity.shingle_words) for words in (own, source))
-    origins, source_origins = offsets_of(own.counts), offsets_of(source.counts)
+    shingles, others = own.shingles, source.shingles
+    origins, source_origins = own.origins, source.origins
     rows = owners_of(own.counts)
     keys = others + owners_of(source.counts).astype(np.uint64)
     order = np.argsort(keys, kind="stable")
@@ -140,13 +203,11 @@ def similar_spans(own: Words, source: Words, similarity: Similarity) -> tuple[np
     anchors = np.flatnonzero(hits >= 0)
     shifts = order[hits[anchors]] - anchors
 
-    starts = ranges(origins[:-1], np.maximum(own.counts - similarity.min_words + 1, 0))
-    first = np.searchsorted(anchors, starts)
-    last = np.searchsorted(anchors, starts + similarity.width) - 1
-    usable = (first <= last) & (source.counts[rows[starts]] >= similarity.min_words)
-    starts, first, last = starts[usable], first[usable], last[usable]
-    row = rows[starts]
-    similar, tried = np.zeros(len(starts), bool), []
+    first = np.searchsorted(anchors, own.starts)
+    last = np.searchsorted(anchors, own.starts + similarity.width) - 1
+    usable = (first <= last) & (source.counts[own.rows] >= similarity.min_words)
+    row, starts, first, last = own.rows[usable], own.starts[usable], first[usable], last[usable]
+    similar, tried = copied[usable], []
     usual = _usual_shifts(rows[anchors], shifts, len(origins))
     limits = source_origins[row], source_origins[row + 1] - similarity.min_words
     for shift in (usual[row], shifts[first], shifts[last]):

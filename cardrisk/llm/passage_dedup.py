@@ -3,8 +3,12 @@
 Compact windows give each document intervals of passages with one signature. An interval collides
 with the earliest one of the same signature, or with an early one if the signature is a hot key, so
 a passage in many documents makes no more work for each. Where enough collisions with one source
-overlap, both stretches of text are fetched and compared. Nothing is reported unchecked, but a copy
-can be missed; see ``Similarity``.
+overlap, both stretches of text are fetched and compared.
+
+A passage is shadowed if most of its signatures lead elsewhere, as when earlier documents hold
+pieces of it. Its copies may then never be compared with it, so shadowed passages that their source
+lacks also meet by a digest of all their shingles. No exact repeat is missed and nothing is reported
+unchecked, but a changed copy can be missed; see ``Similarity``.
 """
 
 from __future__ import annotations
@@ -26,16 +30,22 @@ from cardrisk.llm.buckets import (
     hot_entries,
     take,
 )
-from cardrisk.llm.compact_windows import Similarity, join_intervals, signed_intervals, similar_spans
+from cardrisk.llm.compact_windows import (
+    Passages,
+    Similarity,
+    join_intervals,
+    signed_intervals,
+    similar_spans,
+)
 from cardrisk.llm.corpus import checkpoint, texts_of, unique_documents
 from cardrisk.llm.spans import SPAN_SCHEMA, cut_spans, merge_spans
-from cardrisk.llm.words import BATCH_BYTES, split_words
+from cardrisk.llm.words import BATCH_BYTES
 from cardrisk.operators.joins import lookup
 
 _PLACE = {"doc_id": np.int64} | dict.fromkeys(["first", "count", "begin", "length"], np.int32)
 _INTERVAL = Layout(key=np.uint64, **_PLACE)
 _COLLISION = Layout(**_PLACE, source_doc_id=np.int64, source_begin=np.int32, source_length=np.int32)
-_STRETCH = ["doc_id", "source_doc_id", "first"]
+_STRETCH = ["doc_id", "source_doc_id", "first", "shadow_start", "shadow_end"]
 
 
 def similar_passages(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -53,19 +63,12 @@ def similar_passages(documents: DataFrame, similarity: Similarity = Similarity()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, BATCH_BYTES // 2, ("text", "source")):
-            own, source = (split_words(batch[name], fold_case=True) for name in ("text", "source"))
-            row, start, end = similar_spans(own, source, similarity)
-            first = batch["first"].to_numpy()[row]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "start_word": (first + start).astype(np.int32),
-                    "end_word": (first + end).astype(np.int32),
-                    "source_doc_id": batch["source_doc_id"].take(row),
-                }
-            )
-
-    spans = merge_spans(_with_texts(stretches, documents).mapInArrow(verify, SPAN_SCHEMA))
+            yield from _verified(batch, similarity)
+
+    fetched = _with_texts(stretches, documents)
+    found = checkpoint(fetched.mapInArrow(verify, f"{SPAN_SCHEMA}, digest long"))
+    similar = found.where("digest IS NULL").drop("digest")
+    spans = merge_spans(similar.unionByName(_later_copies(found.where("digest IS NOT NULL"))))
     return spans.where(F.col("end_word") - F.col("start_word") >= similarity.min_words)
 
 
@@ -100,34 +103,42 @@ def _candidate_stretches(documents: DataFrame, similarity: Similarity) -> DataFr
             yield _INTERVAL.pack(entries, routes % buckets)
 
     def collide(bucket: pa.Table) -> pa.Table:
-        found = _collisions(concatenate(_INTERVAL.unpack(bucket), visitors))
+        found = _collisions(concatenate(_INTERVAL.unpack(bucket), visitors), hot["key"])
         return pa.table(_COLLISION.pack(found, mix(found["doc_id"]) % buckets))
 
     def join(bucket: pa.Table) -> pa.Table:
-        return pa.table(join_intervals(_COLLISION.unpack(bucket), similarity.enough))
+        return pa.table(join_intervals(_COLLISION.unpack(bucket), similarity))
 
     posted = documents.mapInArrow(post, _INTERVAL.schema)
     collisions = by_bucket(posted).applyInArrow(collide, _COLLISION.schema)
     places = "begin int, length int, source_begin int, source_length int"
+    shadow = "shadow_start int, shadow_end int"
     return by_bucket(collisions).applyInArrow(
-        join, f"doc_id long, source_doc_id long, first int, {places}"
+        join, f"doc_id long, source_doc_id long, first int, {places}, {shadow}"
     )
 
 
-def _collisions(intervals: Entries) -> Entries:
-    """Each interval with the earliest of the same signature, if that is in another document."""
+def _collisions(intervals: Entries, hot_keys: np.ndarray) -> Entries:
+    """Each later interval with the earliest of the same signature, even in its own document.
+
+    The earliest of a hot signature collides with itself, since later ones may be led elsewhere.
+    """
     order = np.argsort(intervals["key"])
-    lengths = run_lengths(run_heads(intervals["key"][order]))
-    shared = take(intervals, order[np.repeat(lengths > 1, lengths)])
+    keys = intervals["key"][order]
+    lengths = run_lengths(run_heads(keys))
+    shared = take(intervals, order[np.repeat(lengths > 1, lengths) | (find(hot_keys, keys) >= 0)])
     shared = take(shared, np.lexsort((shared["first"], shared["doc_id"], shared["key"])))
     heads = run_heads(shared["key"])
     earliest = np.repeat(np.flatnonzero(heads), run_lengths(heads))
     shared |= {f"source_{name}": shared[name][earliest] for name in ("doc_id", "begin", "length")}
-    return take(shared, shared["source_doc_id"] != shared["doc_id"])
+    return take(shared, ~heads | (find(hot_keys, shared["key"]) >= 0))
 
 
 def _with_texts(stretches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Cut each stretch's ``text`` and ``source`` out of their documents, in a single join."""
+    """Cut each stretch's ``text`` and ``source`` out of their documents, in a single join.
+
+    ``source`` is null for a stretch that collided with its own document.
+    """
     # A signature that recurs in the source names only its first place, which may end too soon.
     source_length = F.greatest("source_length", "length")
     sides = F.stack(
@@ -136,6 +147,7 @@ def _with_texts(stretches: DataFrame, documents: DataFrame) -> DataFrame:
         *(F.lit("source"), "source_doc_id", "source_begin", source_length),
     )
     requests = stretches.select(*_STRETCH, sides.alias("side", "holder", "begin", "length"))
+    requests = requests.where("side = 'text' OR holder <> doc_id")
     holders = documents.select(F.col("doc_id").alias("holder"), F.col("text").cast("binary"))
     fetched = lookup(requests, holders, "holder", row_id="doc_id").select(
         *_STRETCH, "side", F.substring("text", F.col("begin") + 1, "length").alias("piece")
@@ -145,3 +157,41 @@ def _with_texts(stretches: DataFrame, documents: DataFrame) -> DataFrame:
         for side in ("text", "source")
     )
     return fetched.groupBy(_STRETCH).agg(*pieces)
+
+
+def _verified(stretches: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """The spans that are like their source, then each shadowed passage it lacks, with a digest."""
+    first, shadow_start, shadow_end = (
+        stretches[name].to_numpy() for name in ("first", "shadow_start", "shadow_end")
+    )
+
+    def spans(row: np.ndarray, start: np.ndarray, end: np.ndarray, digest) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "doc_id": stretches["doc_id"].take(row),
+                "start_word": (first[row] + start).astype(np.int32),
+                "end_word": (first[row] + end).astype(np.int32),
+                "source_doc_id": stretches["source_doc_id"].take(row),
+                "digest": digest,
+            }
+        )
+
+    own, source = (Passages(stretches[name], similarity) for name in ("text", "source"))
+    copied = own.copied_from(source)
+    row, start, end = similar_spans(own, source, copied, similarity)
+    yield spans(row, start, end, pa.nulls(len(row), pa.int64()))
+
+    start = own.starts - own.origins[own.rows]
+    shadowed = ~copied & (start >= shadow_start[own.rows]) & (start < shadow_end[own.rows])
+    row, start = own.rows[shadowed], start[shadowed]
+    yield spans(row, start, start + similarity.min_words, own.digests[shadowed].view(np.int64))
+
+
+def _later_copies(passages: DataFrame) -> DataFrame:
+    """The passages whose ``digest`` a lower ``doc_id`` has too, as spans with that source."""
+    holders = passages.groupBy("digest").agg(
+        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")
+    )
+    sources = checkpoint(holders.where("source_doc_id < last").drop("last"))
+    copies = lookup(passages.drop("source_doc_id"), sources, "digest", row_id="doc_id")
+    return copies.where("source_doc_id < doc_id").drop("digest")

@@ -6,7 +6,9 @@ import pytest
 from cardrisk.llm.arrays import mix
 from cardrisk.llm.compact_windows import Similarity, compact_windows
 from cardrisk.llm.passage_dedup import remove_similar_passages, similar_passages
+from cardrisk.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.llm.support import by_id, covered_words, documents, edited, prose, with_clashing_columns
+from tests.support import settings
 
 
 def every_similar_word(texts):
@@ -25,6 +27,16 @@ def every_similar_word(texts):
     return covered
 
 
+def every_copied_word(texts, length=50):
+    """The words of each passage that an earlier text holds word for word."""
+    covered, first_holder = set(), {}
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - length + 1):
+            if first_holder.setdefault(tuple(words[start : start + length]), doc_id) < doc_id:
+                covered |= {(doc_id, n) for n in range(start, start + length)}
+    return covered
+
+
 @pytest.mark.parametrize("values", [3, 10**6])
 def test_each_long_stretch_lies_in_one_window_that_holds_its_min_hash(values):
     hashes = mix(np.random.default_rng(1).integers(values, size=90))
@@ -59,6 +71,29 @@ def test_a_passage_in_most_documents_is_found_in_all_but_the_first(spark, as_if_
     assert sorted(map(tuple, spans)) == [(n, n, n + 50, 0) for n in range(1, 120)]
 
 
+def test_a_repeat_is_found_although_earlier_documents_hold_its_pieces(spark):
+    passages = [prose(seed, 52) for seed in range(40)]
+    pieces = [passage[start : start + 42] for start in (0, 5, 10) for passage in passages]
+    texts = [prose(1000 + n, 30) + piece + prose(2000 + n, 30) for n, piece in enumerate(pieces)]
+    texts += [prose(5000 + n, 7) + passage for n, passage in enumerate(passages * 2)]
+    spans = similar_passages(documents(spark, map(" ".join, texts))).where("doc_id >= 160")
+    assert sorted(map(tuple, spans.collect())) == [(160 + n, 7, 59, 120 + n) for n in range(40)]
+
+
+@pytest.mark.parametrize("hot_key_rows", [60, 100_000])
+def test_no_exact_repeat_is_missed_in_texts_made_of_a_few_lines(spark, hot_key_rows):
+    draw = random.Random(2)
+    lines = [prose(seed, draw.randrange(3, 45)) for seed in range(9)]
+    texts = [sum(draw.choices(lines, k=draw.randrange(1, 12)), []) for _ in range(150)]
+    with settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
+        spans = similar_passages(documents(spark, map(" ".join, texts))).collect()
+    assert not every_copied_word(texts) - covered_words(spans)
+    # Comparing all passages with each other is affordable only for the first few texts.
+    early = [span for span in spans if span.doc_id < 15]
+    assert not covered_words(early) - every_similar_word(texts[:15])
+    assert all(span.source_doc_id < span.doc_id for span in spans)
+
+
 def test_odd_rows_and_what_is_left_after_cutting(spark):
     passage, long = " ".join(prose(1, 60)), " ".join(prose(2, 200_000))
     lines = " ".join(prose(3, 9) * 8 + prose(4, 30) + prose(3, 9) * 20 + ["é"] * 300)
