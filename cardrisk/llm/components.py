@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +10,13 @@ from cardrisk.llm.corpus import checkpoint
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.network import connected_components
 
-# Up to this many links, 16 MB, one task is faster than repeated shuffles.
-LINKS_PER_TASK = 1_000_000
-
 
-def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """``node`` and the lowest id that it reaches, ``component_id``, from two columns of ids.
 
-    Ids that are linked only to themselves are left out.
+    No task holds all links or a whole component. Ids linked only to themselves are left out.
     """
-    edges = checkpoint(links.toDF("node", "neighbour").where("node <> neighbour"))
-    if edges.count() <= links_per_task:
-        return checkpoint(edges.coalesce(1).mapInArrow(_unite, "node long, component_id long"))
+    edges = links.toDF("node", "neighbour").where("node <> neighbour")
     labelled = checkpoint(connected_components(edges))
     lowest = labelled.groupBy("component").agg(F.min("node").alias("component_id"))
     return checkpoint(lookup(labelled, lowest, "component", row_id="node").drop("component"))
@@ -39,11 +31,3 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         while (roots != (above := roots[roots])).any():
             roots = above
     return roots
-
-
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.column_stack(batch.columns) for batch in batches]
-    if pairs:
-        nodes, places = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        roots = unite(np.arange(len(nodes)), places[::2], places[1::2])
-        yield pa.record_batch({"node": nodes, "component_id": nodes[roots]})

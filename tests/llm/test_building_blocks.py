@@ -1,7 +1,6 @@
 import random
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -25,13 +24,13 @@ def test_words_hash_alike_exactly_if_they_are_equal(texts, fold_case):
     assert len(set(spelled)) == len(set(words.hashes)) == len(set(zip(spelled, words.hashes)))
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1000])
-def test_components_are_the_same_in_one_task_and_in_many(spark, links_per_task):
+def test_components_follow_chains_and_hubs(spark):
     draw = random.Random(1)
     path = draw.sample(range(1000, 1060), 60)
     links = [*zip(path, path[1:]), *(draw.sample(range(-50, 150), 2) for _ in range(100))]
+    links += [(2500, spoke) for spoke in range(2000, 2300)]
     table = spark.createDataFrame([*links, (500, 500)], "one long, other long")
-    found = dict(components(table, links_per_task).collect())
+    found = dict(components(table).collect())
     assert found == lowest_reachable({node for link in links for node in link}, links)
 
 
