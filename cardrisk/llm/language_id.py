@@ -8,7 +8,7 @@ words under a penalty for every switch of language.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -129,21 +129,35 @@ def identify(documents: DataFrame, model: LanguageModel, switch_penalty: float =
 
     def label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, _batch_bytes(model)):
-            labels = _label(batch["text"], model, switch_penalty)
+            labels, _ = _label(batch["text"], model, switch_penalty)
             yield pa.record_batch({"doc_id": batch["doc_id"], **labels})
 
     return texts_of(documents).mapInArrow(label_batches, f"doc_id long, {_LABELS}")
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.6, switch_penalty: float = 12.0
+    documents: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.6,
+    switch_penalty: float = 12.0,
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, with all their columns, that ``identify`` scores at ``min_score`` or more."""
+    """The rows, with all their columns, that score ``min_score`` in the ``languages`` together.
+
+    These default to all of the model's, and one that it lacks is an error. Each is scored as
+    ``identify`` scores the main one, so a text that switches between wanted languages stays. Null
+    and letterless texts go, as do those mostly in another language, in an unknown script or in
+    spans that could be in several languages. Repeated rows are judged one by one.
+    """
+    if unknown := set(languages or ()) - set(model.languages):
+        raise ValueError(f"the model has not learned {sorted(unknown)}")
+    wanted = [n for n, name in enumerate(model.languages) if languages is None or name in languages]
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         batches = by_text_size([pa.record_batch({"text": texts})], _batch_bytes(model))
-        scores = [_label(batch["text"], model, switch_penalty)["score"] for batch in batches]
+        shares = (_label(batch["text"], model, switch_penalty)[1] for batch in batches)
+        scores = [per_language[:, wanted].sum(axis=1) for per_language in shares]
         return pa.chunked_array(scores, pa.float64()).combine_chunks()
 
     return documents.where(score(F.col("text").cast("string")) >= min_score)
@@ -239,7 +253,10 @@ def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
     return np.ascontiguousarray(scores.T)
 
 
-def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> dict[str, pa.Array]:
+def _label(
+    texts: pa.Array, model: LanguageModel, penalty: float
+) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """The columns that ``identify`` returns, and each text's score in every language."""
     if not model.languages:
         texts = pa.nulls(len(texts), pa.string())
         model = LanguageModel(
@@ -267,8 +284,9 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> dict[str, p
         [words.starts[first] - origin, words.ends[last] - origin, names.take(label)],
         ["start", "end", "lang"],
     )
-    return {
+    columns = {
         "lang": names.take(np.where(words.counts > 0, shares.argmax(axis=1), len(names) - 1)),
         "score": pa.array(np.minimum(shares.max(axis=1), 1.0)),
         "spans": as_lists(np.bincount(row, minlength=len(texts)), spans),
     }
+    return columns, shares

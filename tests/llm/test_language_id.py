@@ -54,6 +54,32 @@ def test_a_mixed_text_is_labelled_span_by_span(spark, model):
     assert (row.lang, row.score) == ("aa", pytest.approx(letters[0] / sum(letters)))
 
 
+@pytest.mark.parametrize(
+    ("languages", "kept"),
+    [(None, [0, 1, 2, 3]), (["aa"], [0]), (["aa", "bb"], [0, 1, 2]), (["cc"], [3]), ([], [])],
+)
+def test_a_text_stays_if_its_wanted_languages_together_cover_enough(spark, model, languages, kept):
+    texts = [
+        text_in("aa", 40),
+        f"{text_in('aa', 20)} {text_in('bb', 40)} {text_in('aa', 20)}",
+        " ".join(text_in(language, 30) for language in SYLLABLES),
+        f"{text_in('aa', 10)} {text_in('cc', 40)}",
+        text_in("aa", 10) + " 漢字" * 40,
+    ]
+    found = keep_identified(documents(spark, texts), model, languages=languages)
+    assert sorted(by_id(found)) == kept
+
+
+def test_a_text_that_fits_two_languages_equally_well_goes(spark):
+    twins = train(labelled(spark, [(1, "kalomi", "aa"), (2, "kalomi", "bb"), (3, "ну", "cc")]))
+    assert list(by_id(keep_identified(documents(spark, ["kalomi", "ну"]), twins))) == [1]
+
+
+def test_a_language_that_was_not_learned_is_refused(spark, model):
+    with pytest.raises(ValueError, match="zz"):
+        keep_identified(documents(spark, []), model, languages=["aa", "zz"])
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 ?! \u0301", "漢字", text_in("bb", 60_000), (None, "kalomi"), (7, "ну")]
     table = with_clashing_columns(documents(spark, [*texts, (7, "ну")]))
@@ -69,8 +95,9 @@ def test_odd_rows(spark, model):
 
 def test_empty_tables(spark, model):
     assert identify(documents(spark, []), model).collect() == []
-    found = by_id(identify(documents(spark, ["kalomi"]), train(labelled(spark, []))))
-    assert tuple(found[0]) == (0, "und", 0.0, [])
+    table, untaught = documents(spark, ["kalomi"]), train(labelled(spark, []))
+    assert tuple(by_id(identify(table, untaught))[0]) == (0, "und", 0.0, [])
+    assert keep_identified(table, untaught).collect() == []
 
 
 def test_too_many_labels_are_refused(spark):
