@@ -64,6 +64,8 @@ _LEAST_SCRIPT_SHARE = 0.01
 _WORD_EVIDENCE = 6.0
 # The share of a language's feature distribution that is borrowed from all languages together.
 _SMOOTHING = 0.01
+# How much less likely than a language's own text a span may be at no cost, in nats per letter.
+_FREE_SURPRISE = 4.0
 
 _LABELS = "lang string, score double, spans array<struct<start long, end long, lang string>>"
 
@@ -72,12 +74,14 @@ _LABELS = "lang string, score double, spans array<struct<start long, end long, l
 class LanguageModel:
     """Per language: a log-probability for each hashed feature, and the scripts it is written in.
 
-    It takes half a megabyte per language, however much text it has seen.
+    ``typical`` is the log-probability per letter to expect of new text in each language. The model
+    takes half a megabyte per language, however much text it has seen.
     """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     scripts: np.ndarray
+    typical: np.ndarray
 
 
 def train(labelled: DataFrame, documents_per_language: int = 5_000) -> LanguageModel:
@@ -112,7 +116,9 @@ def train(labelled: DataFrame, documents_per_language: int = 5_000) -> LanguageM
     )
     background = features.sum(axis=0) / max(len(languages), 1) + 1 / _FEATURES
     weights = np.log(features + _SMOOTHING * background).astype(np.float32)
-    return LanguageModel(languages, weights, scripts >= _LEAST_SCRIPT_SHARE)
+    weights[:, 0] = 0
+    typical = _typical_scores(counts[:, :_FEATURES])
+    return LanguageModel(languages, weights, scripts >= _LEAST_SCRIPT_SHARE, typical)
 
 
 def identify(documents: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
@@ -120,7 +126,8 @@ def identify(documents: DataFrame, model: LanguageModel, switch_penalty: float =
 
     A span has a ``lang`` and runs from ``start`` to before ``end``, in code points from 0. The
     score is the share of the letters that lie in spans of the main language, each span weighted by
-    its probability. Letters of a script that no language is written in count against it.
+    its probability. Letters of a script that no language is written in count against it, and so
+    do spans that are unlike every language, such as gibberish.
 
     A null text, one without a letter, or a model without languages gives ``und``, 0 and no spans.
     Ties go to the first language by name. There is one row per input row, repeated or not, and no
@@ -146,8 +153,8 @@ def keep_identified(
 
     These default to all of the model's, and one that it lacks is an error. Each is scored as
     ``identify`` scores the main one, so a text that switches between wanted languages stays. Null
-    and letterless texts go, as do those mostly in another language, in an unknown script or in
-    spans that could be in several languages. Repeated rows are judged one by one.
+    and letterless texts go, as do those mostly in another language, in an unknown script, in
+    gibberish or in spans that fit several languages. Repeated rows are judged one by one.
     """
     if unknown := set(languages or ()) - set(model.languages):
         raise ValueError(f"the model has not learned {sorted(unknown)}")
@@ -237,20 +244,32 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _typical_scores(counts: np.ndarray) -> np.ndarray:
+    """Score each feature as if that occurrence were new, so little training text expects little."""
+    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    held_out = np.log(np.maximum(counts - 1, 0) / totals + _SMOOTHING / _FEATURES)
+    return 2 * (counts / totals * held_out).sum(axis=1).astype(np.float32)
+
+
 def _batch_bytes(model: LanguageModel) -> int:
     return min(_BATCH_BYTES, _SCORES_PER_BATCH // max(len(model.languages), 1))
 
 
-def _word_scores(words: _Words, model: LanguageModel) -> np.ndarray:
-    """A row per word and a column per language; minus infinity where the script rules it out."""
+def _word_scores(words: _Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """A row per word and a column per language; minus infinity where the script rules it out.
+
+    With them comes each word's surprise: how far below ``typical`` it scores where it fits best.
+    """
     letters, trigrams = words.features
     per_character = (row.take(letters) + row.take(trigrams) for row in model.weights)
     scores = np.stack([np.add.reduceat(own, words.starts) for own in per_character])
     ruled_out = (~model.scripts & model.scripts.any(axis=0))[:, words.scripts]
     scores[ruled_out] = -np.inf
+    lengths = (words.ends - words.starts).astype(np.float32)
+    surprise = (np.outer(model.typical, lengths) - scores).min(axis=0)
     scores = np.maximum(scores - scores.max(axis=0), -_WORD_EVIDENCE)
     scores[ruled_out] = -np.inf
-    return np.ascontiguousarray(scores.T)
+    return np.ascontiguousarray(scores.T), surprise
 
 
 def _label(
@@ -259,11 +278,10 @@ def _label(
     """The columns that ``identify`` returns, and each text's score in every language."""
     if not model.languages:
         texts = pa.nulls(len(texts), pa.string())
-        model = LanguageModel(
-            (UNDETERMINED,), np.zeros((1, _FEATURES)), np.zeros((1, _OTHER_SCRIPT + 1), bool)
-        )
+        no_scripts = np.zeros((1, _OTHER_SCRIPT + 1), bool)
+        model = LanguageModel((UNDETERMINED,), np.zeros((1, _FEATURES)), no_scripts, np.zeros(1))
     words = _Words(texts)
-    scores = _word_scores(words, model)
+    scores, surprise = _word_scores(words, model)
     labels, rows = viterbi(scores, words.counts, penalty), owners_of(words.counts)
 
     heads = run_heads(rows, labels)
@@ -275,8 +293,10 @@ def _label(
 
     letters = words.ends - words.starts
     readable = np.add.reduceat(letters * model.scripts.any(axis=0)[words.scripts], first)
+    surprise = np.add.reduceat(surprise, first, dtype=np.float64) / np.add.reduceat(letters, first)
+    familiarity = np.exp(np.minimum(_FREE_SURPRISE - surprise, 0))
     shares = np.zeros((len(texts), len(model.languages)))
-    np.add.at(shares, (row, label), readable * certainty)
+    np.add.at(shares, (row, label), readable * certainty * familiarity)
     shares /= np.maximum(np.bincount(rows, letters, len(texts)), 1)[:, None]
 
     names, origin = pa.array([*model.languages, UNDETERMINED]), words.text_starts[row]

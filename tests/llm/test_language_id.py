@@ -75,6 +75,22 @@ def test_a_text_that_fits_two_languages_equally_well_goes(spark):
     assert list(by_id(keep_identified(documents(spark, ["kalomi", "ну"]), twins))) == [1]
 
 
+def test_gibberish_in_a_known_script_goes_but_a_little_of_it_does_no_harm(spark, model):
+    # Made-up noise, over the letters of the two Latin languages.
+    draw = random.Random(1)
+    noise = ["".join(draw.choices("kalomitursche", k=7)) for _ in range(60)]
+    texts = [" ".join(noise), " ".join([text_in("aa", 60), *noise[:3]]), "kalomi"]
+    assert sorted(by_id(keep_identified(documents(spark, texts), model))) == [1, 2]
+
+
+def test_new_text_stays_in_a_language_with_many_letters_and_little_training(spark):
+    def made_up_han(seed):
+        return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5000), k=2000)))
+
+    sparse = train(labelled(spark, [(1, made_up_han(1), "zz"), (2, text_in("aa", 60), "aa")]))
+    assert keep_identified(documents(spark, [made_up_han(2)]), sparse).count() == 1
+
+
 def test_a_language_that_was_not_learned_is_refused(spark, model):
     with pytest.raises(ValueError, match="zz"):
         keep_identified(documents(spark, []), model, languages=["aa", "zz"])
