@@ -19,8 +19,8 @@ from cardrisk.sources.scratch import scratch_path, scratch_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are mostly in the languages that ``lang`` teaches, in one or several.
 
-    Null texts, texts without a letter and those too ambiguous or in an unknown script go. If no
-    row has a label, there is nothing to judge by, and all texts with a letter stay.
+    Null texts, texts without a letter and those too ambiguous or unlike all those languages go. If
+    no row has a label, there is nothing to judge by, and all texts with a letter stay.
     """
     model = language_id.train(docs)
     if not model.languages:
