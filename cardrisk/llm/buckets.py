@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cardrisk.llm.arrays import by_text_size, offsets_of, run_heads, run_lengths
+from cardrisk.llm.arrays import by_text_size, find, offsets_of, run_heads, run_lengths
 from cardrisk.llm.words import BATCH_BYTES
 from cardrisk.operators.skew import hot_key_rows
 from cardrisk.session import shuffle_width
@@ -83,22 +83,44 @@ def hot_entries(
     """
     least = hot_key_rows(documents.sparkSession)
     stride = max(1, least // _SAMPLED_ENTRIES_PER_HOT_KEY)
+    sample = documents.where(F.xxhash64("doc_id") % stride == 0)
+    hot = _per_key(sample, entries_of, layout).where(F.col("n") >= least / stride)
+    return _collect_earliest(hot.orderBy(F.desc("n"), "key").limit(MOST_HOT_KEYS), layout)
+
+
+def earliest_entries(
+    documents: DataFrame,
+    entries_of: Callable[[pa.RecordBatch], Entries],
+    layout: Layout,
+    keys: np.ndarray,
+) -> Entries:
+    """For each of a few ascending ``keys``, its entry of the lowest id among all documents."""
+
+    def wanted(batch: pa.RecordBatch) -> Entries:
+        entries = entries_of(batch)
+        return take(entries, find(keys, entries["key"]) >= 0)
+
+    return _collect_earliest(_per_key(documents, wanted, layout), layout)
+
+
+def _per_key(
+    documents: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries], layout: Layout
+) -> DataFrame:
+    """Each ``key`` with the number ``n`` of its entries and the ``earliest`` of them."""
     names = ["doc_id", *(name for name in layout.types if name != "doc_id")]
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in map(entries_of, by_text_size(batches, BATCH_BYTES)):
             yield pa.record_batch({name: entries[name].astype(np.int64) for name in names})
 
-    found = (
-        documents.where(F.xxhash64("doc_id") % stride == 0)
-        .mapInArrow(as_rows, ", ".join(f"{name} long" for name in names))
+    return (
+        documents.mapInArrow(as_rows, ", ".join(f"{name} long" for name in names))
         .groupBy("key")
         .agg(F.count("*").alias("n"), F.min(F.struct(*names)).alias("earliest"))
-        .where(F.col("n") >= least / stride)
-        .orderBy(F.desc("n"), "key")
-        .limit(MOST_HOT_KEYS)
-        .select("earliest.*")
-        .toArrow()
     )
+
+
+def _collect_earliest(per_key: DataFrame, layout: Layout) -> Entries:
+    found = per_key.select("earliest.*").toArrow()
     entries = {name: found[name].to_numpy().astype(kind) for name, kind in layout.types.items()}
     return take(entries, np.argsort(entries["key"]))

@@ -1,9 +1,9 @@
 """Find passages that an earlier document holds too, word for word or with a few changes.
 
 Compact windows give each document intervals of passages with one signature. An interval collides
-with the earliest one of the same signature, or with an early one if the signature is a hot key, so
-a passage in many documents makes no more work for each. Where enough collisions with one source
-overlap, both stretches of text are fetched and compared.
+with the earliest one of the same signature, so a passage in many documents makes no more work for
+each. Where enough collisions with one source overlap, both stretches of text are fetched and
+compared.
 
 A passage is shadowed if most of its signatures lead elsewhere, as when earlier documents hold
 pieces of it. Its copies may then never be compared with it, so shadowed passages that their source
@@ -27,6 +27,7 @@ from cardrisk.llm.buckets import (
     bucket_count,
     by_bucket,
     concatenate,
+    earliest_entries,
     hot_entries,
     take,
 )
@@ -89,9 +90,11 @@ def _candidate_stretches(documents: DataFrame, similarity: Similarity) -> DataFr
     def intervals(batch: pa.RecordBatch) -> Entries:
         return signed_intervals(batch, similarity)
 
-    # An early interval of each hot signature visits every bucket, under the inverted key. Those of
-    # later documents then need not meet in one task.
+    # The earliest interval of each hot signature visits every bucket, under the inverted key. Those
+    # of later documents then need not meet in one task. The sample only says which keys are hot.
     hot = hot_entries(documents, intervals, _INTERVAL)
+    if len(hot["key"]):
+        hot = earliest_entries(documents, intervals, _INTERVAL, hot["key"])
     visitors = hot | {"key": ~hot["key"]}
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +106,7 @@ def _candidate_stretches(documents: DataFrame, similarity: Similarity) -> DataFr
             yield _INTERVAL.pack(entries, routes % buckets)
 
     def collide(bucket: pa.Table) -> pa.Table:
-        found = _collisions(concatenate(_INTERVAL.unpack(bucket), visitors), hot["key"])
+        found = _collisions(concatenate(_INTERVAL.unpack(bucket), visitors))
         return pa.table(_COLLISION.pack(found, mix(found["doc_id"]) % buckets))
 
     def join(bucket: pa.Table) -> pa.Table:
@@ -118,20 +121,17 @@ def _candidate_stretches(documents: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
-def _collisions(intervals: Entries, hot_keys: np.ndarray) -> Entries:
-    """Each later interval with the earliest of the same signature, even in its own document.
-
-    The earliest of a hot signature collides with itself, since later ones may be led elsewhere.
-    """
+def _collisions(intervals: Entries) -> Entries:
+    """Each later interval with the earliest of the same signature, even in its own document."""
     order = np.argsort(intervals["key"])
     keys = intervals["key"][order]
     lengths = run_lengths(run_heads(keys))
-    shared = take(intervals, order[np.repeat(lengths > 1, lengths) | (find(hot_keys, keys) >= 0)])
+    shared = take(intervals, order[np.repeat(lengths > 1, lengths)])
     shared = take(shared, np.lexsort((shared["first"], shared["doc_id"], shared["key"])))
     heads = run_heads(shared["key"])
     earliest = np.repeat(np.flatnonzero(heads), run_lengths(heads))
     shared |= {f"source_{name}": shared[name][earliest] for name in ("doc_id", "begin", "length")}
-    return take(shared, ~heads | (find(hot_keys, shared["key"]) >= 0))
+    return take(shared, ~heads)
 
 
 def _with_texts(stretches: DataFrame, documents: DataFrame) -> DataFrame:

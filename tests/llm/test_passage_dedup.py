@@ -37,6 +37,11 @@ def every_copied_word(texts, length=50):
     return covered
 
 
+def changed(words, place, word):
+    """A copy with one word replaced. The damage is made up for the tests."""
+    return [*words[:place], word, *words[place + 1 :]]
+
+
 @pytest.mark.parametrize("values", [3, 10**6])
 def test_each_long_stretch_lies_in_one_window_that_holds_its_min_hash(values):
     hashes = mix(np.random.default_rng(1).integers(values, size=90))
@@ -94,6 +99,17 @@ def test_no_exact_repeat_is_missed_in_texts_made_of_a_few_lines(spark, hot_key_r
     assert all(span.source_doc_id < span.doc_id for span in spans)
 
 
+def test_splitting_hot_signatures_changes_no_span_and_no_source(spark):
+    passage = prose(0, 50)
+    copies = [changed(passage, 5 + n % 40, f"x{n}") if n % 3 else passage for n in range(400)]
+    table = documents(spark, map(" ".join, copies))
+    # At 100 and 140 rows, one document in five or seven is sampled.
+    for hot_key_rows in (100, 140, 100_000):
+        with settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
+            spans = similar_passages(table).collect()
+        assert sorted(map(tuple, spans)) == [(n, 0, 50, 0) for n in range(1, 400)]
+
+
 def test_odd_rows_and_what_is_left_after_cutting(spark):
     passage, long = " ".join(prose(1, 60)), " ".join(prose(2, 200_000))
     lines = " ".join(prose(3, 9) * 8 + prose(4, 30) + prose(3, 9) * 20 + ["é"] * 300)
