@@ -29,9 +29,9 @@ class Similarity:
     """Passages of ``min_words`` are alike if their shingle sets reach ``threshold`` (Jaccard).
 
     A passage has ``signatures`` signatures of ``hashes_per_signature`` min-hashes each, and is
-    checked against a document that is the first to hold ``enough`` of them. With the defaults, a
-    single passage right at the threshold shares enough in 94% of cases. Exact copies are found
-    under any settings.
+    checked against the earlier passages that share ``enough`` of them until one is alike. With the
+    defaults, a single passage right at the threshold shares enough in 94% of cases. Exact copies
+    are found under any settings.
     """
 
     min_words: int = 50
@@ -52,11 +52,6 @@ class Similarity:
         """The number of shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
-    @property
-    def shadowing(self) -> int:
-        """With this many signatures seen before, too few are left to lead a copy to a passage."""
-        return self.signatures - self.enough + 1
-
 
 def compact_windows(hashes: np.ndarray, stretches: np.ndarray, width: int) -> np.ndarray:
     """The nodes at least ``width`` wide of each stretch's Cartesian tree, in text order.
@@ -115,34 +110,30 @@ def signed_intervals(batch: pa.RecordBatch, similarity: Similarity) -> Entries:
 
 
 def join_intervals(collisions: Entries, similarity: Similarity) -> Entries:
-    """The stretches of a document in which ``enough`` intervals from one other source overlap.
+    """The stretches of a document that collide with one source and hold a shadowed passage.
 
-    ``shadow_start`` and ``shadow_end`` enclose a stretch's shadowed passages, counted from its
-    ``first``. Stretches with less overlap are added until every shadowed passage lies in one.
+    A passage is shadowed if ``enough`` of its signatures were seen before, in whatever sources.
+    ``shadow_start`` and ``shadow_end`` enclose those of a stretch, counted from its ``first``.
     """
     order = np.lexsort((collisions["first"], collisions["source_doc_id"], collisions["doc_id"]))
     found = take(collisions, order)
     opens, closes = _on_one_line(found, "doc_id", "source_doc_id")
-    depth = np.arange(1, len(opens) + 1) - np.searchsorted(np.sort(closes), opens, "right")
     heads = np.flatnonzero(opens > np.append(0, np.maximum.accumulate(closes)[:-1]))
     stretches = {name: found[name][heads] for name in ("doc_id", "source_doc_id", "first")}
     for begin, length in (("begin", "length"), ("source_begin", "source_length")):
         stretches[begin] = np.minimum.reduceat(found[begin], heads)
         end = np.maximum.reduceat(found[begin] + found[length], heads)
         stretches[length] = end - stretches[begin]
-    agreed = np.maximum.reduceat(depth, heads) >= similarity.enough
-    agreed &= stretches["source_doc_id"] != stretches["doc_id"]
 
     opens, closes = _on_one_line(found, "doc_id")
     low, high = opens[heads], np.maximum.reduceat(closes, heads)
-    starts, ends = _overlaps(opens, closes, similarity.shadowing)
+    starts, ends = _overlaps(opens, closes, similarity.enough)
     start = np.append(starts, np.iinfo(np.int64).max)[np.searchsorted(ends, low, "right")]
     end = np.append(0, ends)[np.searchsorted(starts, high)]
     start, end = np.clip(start, low, high), np.clip(end, low, high)
     stretches["shadow_start"] = (start - low).astype(np.int32)
     stretches["shadow_end"] = (end - low).astype(np.int32)
-    is_needed = (start < end) & (_reach(low[agreed], high[agreed], start) < end)
-    return take(stretches, agreed | is_needed)
+    return take(stretches, start < end)
 
 
 def _on_one_line(intervals: Entries, *keys: str) -> tuple[np.ndarray, np.ndarray]:
@@ -158,13 +149,6 @@ def _overlaps(opens: np.ndarray, closes: np.ndarray, depth: int) -> tuple[np.nda
     return starts[starts < ends], ends[starts < ends]
 
 
-def _reach(opens: np.ndarray, closes: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For each place, the furthest end of the intervals that open there or before."""
-    order = np.argsort(opens)
-    furthest = np.maximum.accumulate(np.append(0, closes[order]))
-    return furthest[np.searchsorted(opens[order], places, "right")]
-
-
 class Passages:
     """All passages of several texts: the ``rows`` of their texts and their first words, ``starts``.
 
@@ -192,7 +176,8 @@ def similar_spans(
     """Compare each text with the source in the same row: the row, start and end of each span.
 
     A passage that isn't ``copied`` is checked by its exact similarity to the source's passage that
-    it lines up with. Spans are trimmed to begin and end with a shingle that the source has.
+    it lines up with. Spans are trimmed to begin and end with a shingle that the source has. Two
+    more arrays give the starts of each span's first and last passage.
     """
     shingles, others = own.shingles, source.shingles
     origins, source_origins = own.origins, source.origins
@@ -223,7 +208,10 @@ def similar_spans(
     end = anchors[last[similar]] + similarity.shingle_words
     heads = np.flatnonzero(run_heads(row) | (begin > np.roll(end, 1)))
     origin = origins[row[heads]]
-    return row[heads], begin[heads] - origin, np.maximum.reduceat(end, heads) - origin
+    starts = starts[similar]
+    words = begin[heads], np.maximum.reduceat(end, heads)
+    passages = starts[heads], np.maximum.reduceat(starts, heads)
+    return row[heads], *(places - origin for places in (*words, *passages))
 
 
 def _usual_shifts(rows: np.ndarray, shifts: np.ndarray, count: int) -> np.ndarray:

@@ -2,13 +2,12 @@
 
 Compact windows give each document intervals of passages with one signature. An interval collides
 with the earliest one of the same signature, so a passage in many documents makes no more work for
-each. Where enough collisions with one source overlap, both stretches of text are fetched and
-compared.
+each. Where enough collisions overlap, the stretch is fetched and compared with each of its sources.
 
-A passage is shadowed if most of its signatures lead elsewhere, as when earlier documents hold
-pieces of it. Its copies may then never be compared with it, so shadowed passages that their source
-lacks also meet by a digest of all their shingles. No exact repeat is missed and nothing is reported
-unchecked, but a changed copy can be missed; see ``Similarity``.
+Such a passage is shadowed: its signatures lead elsewhere, maybe to mere pieces or other variants of
+it, so its own copies may never collide with it. Shadowed passages that their source lacks are
+therefore also searched among each other, by ``shadowed_passages``. No exact repeat is missed and
+nothing is reported unchecked, but a changed copy may share too few signatures; see ``Similarity``.
 """
 
 from __future__ import annotations
@@ -39,6 +38,7 @@ from cardrisk.llm.compact_windows import (
     similar_spans,
 )
 from cardrisk.llm.corpus import checkpoint, texts_of, unique_documents
+from cardrisk.llm.shadowed_passages import runs_of, spans_among
 from cardrisk.llm.spans import SPAN_SCHEMA, cut_spans, merge_spans
 from cardrisk.llm.words import BATCH_BYTES
 from cardrisk.operators.joins import lookup
@@ -67,9 +67,12 @@ def similar_passages(documents: DataFrame, similarity: Similarity = Similarity()
             yield from _verified(batch, similarity)
 
     fetched = _with_texts(stretches, documents)
-    found = checkpoint(fetched.mapInArrow(verify, f"{SPAN_SCHEMA}, digest long"))
-    similar = found.where("digest IS NULL").drop("digest")
-    spans = merge_spans(similar.unionByName(_later_copies(found.where("digest IS NOT NULL"))))
+    schema = f"{SPAN_SCHEMA}, first int, last int, shingles array<long>"
+    found = checkpoint(fetched.mapInArrow(verify, schema))
+    similar = found.where("source_doc_id IS NOT NULL").drop("shingles")
+    runs = found.where("source_doc_id IS NULL").select("doc_id", "first", "shingles")
+    further = spans_among(runs, similar.select("doc_id", "first", "last"), similarity)
+    spans = merge_spans(similar.drop("first", "last").unionByName(further))
     return spans.where(F.col("end_word") - F.col("start_word") >= similarity.min_words)
 
 
@@ -160,38 +163,35 @@ def _with_texts(stretches: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _verified(stretches: pa.RecordBatch, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The spans that are like their source, then each shadowed passage it lacks, with a digest."""
-    first, shadow_start, shadow_end = (
+    """The spans that are like their source, then the runs of shadowed passages that it lacks.
+
+    Both reach from a ``first`` to a ``last`` passage. A run has ``shingles`` in place of a source.
+    """
+    origin, shadow_start, shadow_end = (
         stretches[name].to_numpy() for name in ("first", "shadow_start", "shadow_end")
     )
 
-    def spans(row: np.ndarray, start: np.ndarray, end: np.ndarray, digest) -> pa.RecordBatch:
+    def rows(row, start, end, first, last, source_doc_id, shingles) -> pa.RecordBatch:
         return pa.record_batch(
             {
                 "doc_id": stretches["doc_id"].take(row),
-                "start_word": (first[row] + start).astype(np.int32),
-                "end_word": (first[row] + end).astype(np.int32),
-                "source_doc_id": stretches["source_doc_id"].take(row),
-                "digest": digest,
+                "start_word": (origin[row] + start).astype(np.int32),
+                "end_word": (origin[row] + end).astype(np.int32),
+                "source_doc_id": source_doc_id,
+                "first": (origin[row] + first).astype(np.int32),
+                "last": (origin[row] + last).astype(np.int32),
+                "shingles": shingles,
             }
         )
 
     own, source = (Passages(stretches[name], similarity) for name in ("text", "source"))
     copied = own.copied_from(source)
-    row, start, end = similar_spans(own, source, copied, similarity)
-    yield spans(row, start, end, pa.nulls(len(row), pa.int64()))
+    row, *places = similar_spans(own, source, copied, similarity)
+    no_shingles = pa.nulls(len(row), pa.list_(pa.int64()))
+    yield rows(row, *places, stretches["source_doc_id"].take(row), no_shingles)
 
     start = own.starts - own.origins[own.rows]
     shadowed = ~copied & (start >= shadow_start[own.rows]) & (start < shadow_end[own.rows])
-    row, start = own.rows[shadowed], start[shadowed]
-    yield spans(row, start, start + similarity.min_words, own.digests[shadowed].view(np.int64))
-
-
-def _later_copies(passages: DataFrame) -> DataFrame:
-    """The passages whose ``digest`` a lower ``doc_id`` has too, as spans with that source."""
-    holders = passages.groupBy("digest").agg(
-        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")
-    )
-    sources = checkpoint(holders.where("source_doc_id < last").drop("last"))
-    copies = lookup(passages.drop("source_doc_id"), sources, "digest", row_id="doc_id")
-    return copies.where("source_doc_id < doc_id").drop("digest")
+    row, first, last, shingles = runs_of(own, shadowed, similarity)
+    no_source = pa.nulls(len(row), pa.int64())
+    yield rows(row, first, last + similarity.min_words, first, last, no_source, shingles)

@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardrisk.llm.arrays import mix
-from cardrisk.llm.compact_windows import Similarity, compact_windows
+from cardrisk.llm.compact_windows import Similarity, compact_windows, signed_intervals
 from cardrisk.llm.passage_dedup import remove_similar_passages, similar_passages
+from cardrisk.llm.shadowed_passages import spans_among
 from cardrisk.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.llm.support import by_id, covered_words, documents, edited, prose, with_clashing_columns
 from tests.support import settings
@@ -110,6 +112,44 @@ def test_splitting_hot_signatures_changes_no_span_and_no_source(spark):
         assert sorted(map(tuple, spans)) == [(n, 0, 50, 0) for n in range(1, 400)]
 
 
+def test_a_changed_copy_is_found_behind_earlier_fragments_and_variants(spark):
+    def signatures(words):
+        batch = pa.record_batch({"doc_id": [0], "text": [" ".join(words)]})
+        return set(signed_intervals(batch, Similarity())["key"])
+
+    texts = []
+    for seed in range(100):
+        passage = prose(seed, 50)
+        fragment = prose(1000 + seed, 20) + passage[:38] + prose(2000 + seed, 20)
+        texts += [fragment, changed(passage, 10, "x"), passage, changed(passage, 40, "y")]
+    spans = similar_passages(documents(spark, map(" ".join, texts))).collect()
+    assert covered_words(spans) <= every_similar_word(texts)
+    copies = range(3, len(texts), 4)
+    signed_alike = [n for n in copies if len(signatures(texts[n]) & signatures(texts[n - 1])) >= 2]
+    assert len(signed_alike) >= 90
+    assert not {(n, 0, 50, n - 1) for n in signed_alike} - set(map(tuple, spans))
+
+
+def test_shadowed_passages_try_every_holder_that_could_match(spark, as_if_large):
+    # With so few different shingles, each has many holders and most of those are no match.
+    draw, shingles = random.Random(3), mix(np.arange(1, 23)).view(np.int64).tolist()
+    runs = [(n, 0, draw.choices(shingles, k=14)) for n in range(700)]
+    passages = [(n, set(run[start : start + 12])) for n, _, run in runs for start in range(3)]
+    expected = {
+        (n, earlier)
+        for n, own in passages
+        for earlier, other in passages[: 3 * n]
+        if 5 * len(own & other) >= 4 * len(own | other)
+    }
+    spans = spans_among(
+        spark.createDataFrame(runs, "doc_id long, first int, shingles array<long>"),
+        spark.createDataFrame([], "doc_id long, first int, last int"),
+        Similarity(min_words=12, shingle_words=1),
+    ).collect()
+    assert {(span.doc_id, span.source_doc_id) for span in spans} <= expected
+    assert {span.doc_id for span in spans} == {n for n, _ in expected}
+
+
 def test_odd_rows_and_what_is_left_after_cutting(spark):
     passage, long = " ".join(prose(1, 60)), " ".join(prose(2, 200_000))
     lines = " ".join(prose(3, 9) * 8 + prose(4, 30) + prose(3, 9) * 20 + ["é"] * 300)
