@@ -50,11 +50,12 @@ _STRETCH = ["doc_id", "source_doc_id", "first", "shadow_start", "shadow_end"]
 
 
 def similar_passages(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The spans of at least ``min_words`` whose passages are like those of a lower ``doc_id``.
+    """The spans whose passages of ``min_words`` are like those of a lower ``doc_id``.
 
     Returns maximal spans: ``doc_id``, ``start_word``, ``end_word``, and the lowest document that
     the span was matched with, ``source_doc_id``. The first occurrence gets no span, nor does a
     repeat within one document. Words are separated by ASCII white space, with A to Z lower-cased.
+    A span is trimmed to shingles that its source has, so it can be shorter than ``min_words``.
 
     A null or short text has no span, and an empty table gives no rows. A repeated ``doc_id`` is
     one document, with its greatest text. Rows without an id and other columns are ignored.
@@ -72,8 +73,7 @@ def similar_passages(documents: DataFrame, similarity: Similarity = Similarity()
     similar = found.where("source_doc_id IS NOT NULL").drop("shingles")
     runs = found.where("source_doc_id IS NULL").select("doc_id", "first", "shingles")
     further = spans_among(runs, similar.select("doc_id", "first", "last"), similarity)
-    spans = merge_spans(similar.drop("first", "last").unionByName(further))
-    return spans.where(F.col("end_word") - F.col("start_word") >= similarity.min_words)
+    return merge_spans(similar.drop("first", "last").unionByName(further))
 
 
 def remove_similar_passages(

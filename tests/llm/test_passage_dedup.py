@@ -150,6 +150,13 @@ def test_shadowed_passages_try_every_holder_that_could_match(spark, as_if_large)
     assert {span.doc_id for span in spans} == {n for n, _ in expected}
 
 
+def test_a_near_copy_is_kept_when_trimming_leaves_less_than_a_passage(spark):
+    passage = prose(0, 52)
+    texts = [passage, changed(passage, 3, "x"), changed(passage, 48, "y")]
+    spans = similar_passages(documents(spark, map(" ".join, texts))).collect()
+    assert sorted(map(tuple, spans)) == [(1, 4, 52, 0), (2, 0, 48, 0)]
+
+
 def test_odd_rows_and_what_is_left_after_cutting(spark):
     passage, long = " ".join(prose(1, 60)), " ".join(prose(2, 200_000))
     lines = " ".join(prose(3, 9) * 8 + prose(4, 30) + prose(3, 9) * 20 + ["é"] * 300)
@@ -161,13 +168,15 @@ def test_odd_rows_and_what_is_left_after_cutting(spark):
         4: "",
         5: None,
         6: f"{long} {passage}",
+        8: " ".join(prose(1, 44) + prose(6, 45)),
     }
     rows = [*texts.items(), (7, lines), (7, lines), (None, passage), (2, None)]
     table = with_clashing_columns(documents(spark, rows))
     kept = remove_similar_passages(table)
     assert kept.columns == table.columns
     left = {n: row.text for n, row in by_id(kept).items()}
-    assert left == texts | {1: " voilà\nafter ", 6: f"{long} "}
+    # 45 equal words make a passage of 50 alike (41/51), and 44 don't (40/52).
+    assert left == texts | {1: " voilà\nafter ", 2: " ".join(prose(5, 45)), 6: f"{long} "}
 
 
 @pytest.mark.parametrize("texts", [[], [None, "too short"]])
