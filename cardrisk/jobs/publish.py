@@ -7,7 +7,6 @@ so a reader gets the earlier edition or the new one, whole, and never both.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +15,6 @@ from cardrisk.jobs.live_views import summary_of
 from cardrisk.operators import customers, merchants, summary, workload
 from cardrisk.operators.joins import union_all
 from cardrisk.schema import STORED_TABLES, Table
-from cardrisk.session import run_together
 from cardrisk.sources.positions import number_records, with_origin
 from cardrisk.sources.store import Draft, Snapshot, Store
 
@@ -53,11 +51,14 @@ SUMMARY_EXPORT = Table("monthly_fraud_summary_json", summary.MONTHLY_SUMMARY.col
 
 
 def publish_report_pack(source: Snapshot, target: Store) -> DataFrame:
-    """Write each report to its own folder; return row counts and control totals as read back."""
+    """Write each report to its own folder; return row counts and control totals as read back.
+
+    The reports take turns. Each may broadcast up to three tables, which the driver holds at many
+    times their size on disk, so side by side they would need the memory of all eight.
+    """
     require_tables(source, *STORED_TABLES)
     with target.commit(reset=not target.exists()) as draft:
-        jobs = (partial(_publish_report, source, draft, name) for name in REPORTS)
-        return union_all(run_together(source.spark, *jobs))
+        return union_all(_publish_report(source, draft, name) for name in REPORTS)
 
 
 def read_report(target: Store, name: str) -> DataFrame:
