@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import cells
+from cardrisk.operators.id_blocks import bit_of, block_of, id_blocks, pack
 from cardrisk.operators.joins import fits_broadcast, lookup, matching, measured
 from cardrisk.operators.ordering import number_rows
 from cardrisk.schema import CONFIRMED, DECISIONS, OPEN
@@ -31,6 +32,26 @@ def first_alerts(alerts: DataFrame, *columns: str) -> DataFrame:
     return alerts.groupBy("transaction_id").agg(first).select("transaction_id", "alert.*")
 
 
+def with_first_alerts(transactions: DataFrame, alerts: DataFrame, *columns: str) -> DataFrame:
+    """Every transaction with the columns of ``first_alerts``, null if it has no alert.
+
+    If the alerts are too many to broadcast, only the fraud rows are shuffled to meet them all. The
+    other rows meet just the alerts that name one of them, of which a sound store has none.
+    """
+    key, firsts = "transaction_id", first_alerts(alerts, *columns)
+    if fits_broadcast(firsts):
+        return transactions.join(firsts, key, "left")
+    is_fraud = F.col("is_fraud").eqNullSafe(True)
+    fraud, others = transactions.where(is_fraud), transactions.where(~is_fraud)
+    strays = (
+        firsts.select("*", block_of(key))
+        .join(pack(id_blocks(others)), "id_block")
+        .where(F.col("taken").bitwiseAND(bit_of(key)) != 0)
+        .select(*firsts.columns)
+    )
+    return fraud.join(firsts, key, "left").unionByName(others.join(measured(strays), key, "left"))
+
+
 def alerted_transactions(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """Transactions to look alerts up in: a large table is cut down before it would be shuffled.
 
