@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cardrisk import schema
 from cardrisk.functions import cells
 from cardrisk.functions.exact import or_zero
-from cardrisk.operators.joins import lookup, mark_known, measured
+from cardrisk.operators.joins import fits_broadcast, lookup, mark_known, measured
 from cardrisk.operators.ordering import number_rows
 from cardrisk.operators.quality import conform
+from cardrisk.sources.scratch import materialize
 
 Kind = Callable[[Column], Column]
 
@@ -183,10 +184,12 @@ def judge_lines(lines: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def build_transactions(lines: DataFrame, cards: DataFrame, merchant_ids: DataFrame) -> DataFrame:
-    """The transaction table. An id is its line's position from 1, so rejected lines leave gaps."""
-    located = lookup(lines, merchant_ids, _MERCHANT_KEY, "left", "row_no").drop(*_MERCHANT_KEY)
+    """The transaction table. An id is its line's position from 1, so rejected lines leave gaps.
+
+    ``merchant_ids`` must hold the merchant of every line.
+    """
     return (
-        judge_lines(located, cards)
+        judge_lines(_with_merchant_id(lines, merchant_ids).drop(*_MERCHANT_KEY), cards)
         .where(F.col("reason").isNull())
         .withColumn("transaction_id", F.col("row_no") + 1)
         .select(*schema.TRANSACTIONS.columns)
@@ -231,6 +234,17 @@ def preview_load(
     )
 
 
+def _with_merchant_id(lines: DataFrame, merchant_ids: DataFrame) -> DataFrame:
+    """Many merchants are looked up by a hash, so that no text is moved, unless two share one."""
+    if not fits_broadcast(merchant_ids):
+        key = F.xxhash64(*_MERCHANT_KEY).alias("merchant_hash")
+        hashed = materialize(merchant_ids.select(key, "merchant_id"))
+        if hashed.groupBy("merchant_hash").count().where("count > 1").isEmpty():
+            found = lookup(lines.select("*", key), hashed, "merchant_hash", "left", "row_no")
+            return found.drop("merchant_hash")
+    return lookup(lines, merchant_ids, _MERCHANT_KEY, "left", "row_no")
+
+
 def _text_or(name: str, default: str) -> Column:
     return F.coalesce(cells.text(F.col(name)), F.lit(default)).alias(name)
 

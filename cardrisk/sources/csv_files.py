@@ -44,6 +44,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _TOO_LONG = "has a record that is too long; a quote may have been left open"
 
@@ -60,7 +61,7 @@ def scan_csv(spark: SparkSession, path: str, secret: bool = False) -> DataFrame:
     only encrypted, with a key that is made for this one scan.
     """
     cipher = _Cipher(secret)
-    lines = materialize(_read_lines(spark, path, cipher))
+    lines = materialize(_read_lines(spark, path, cipher), compact=True)
     splits = in_file_order(_describe_splits(lines, cipher))
     header = _common_header(splits, path)
     records = _records(with_split_values(lines, splits, **_link_splits(splits)), splits, cipher)
@@ -82,9 +83,10 @@ def scan_csv(spark: SparkSession, path: str, secret: bool = False) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Write a new folder of headed parts, which keep the order of sorted rows. Null is empty."""
-    rows.write.options(**_DIALECT).csv(path, header=True, emptyValue="", lineSep="\n")
+    options = _DIALECT | (_QUICK_GZIP if compressed else {})
+    rows.write.options(**options).csv(path, header=True, emptyValue="", lineSep="\n")
 
 
 class _Cipher:

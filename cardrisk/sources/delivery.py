@@ -17,6 +17,7 @@ from cardrisk.schema import RAW_CARDS, RAW_TRANSACTIONS, RAW_USERS, Table
 from cardrisk.session import run_together, shuffle_width
 from cardrisk.sources.csv_files import scan_csv, write_csv
 from cardrisk.sources.files import Files, OwnFolder
+from cardrisk.sources.parcels import repartition_in_parcels
 from cardrisk.sources.positions import ORIGIN, number_records
 from cardrisk.sources.scratch import shared_folder
 from cardrisk.sources.tables import require_columns
@@ -140,6 +141,7 @@ def _write_file(table: Table, raw: DataFrame, folder: str) -> bool:
         if (first, last) == (0, size - 1):
             parts = min(shuffle_width(raw.sparkSession), math.ceil(size / _LEAST_ROWS_PER_PART))
             part = F.expr(f"int(row_no DIV {math.ceil(size / parts)})")
-            raw = raw.repartitionById(parts, part).sortWithinPartitions("row_no").drop("row_no")
-    write_csv(raw, f"{folder}/{FILE_NAMES[table][0]}")
+            dealt = repartition_in_parcels(raw, parts, part) if parts > 1 else raw.repartition(1)
+            raw = dealt.sortWithinPartitions("row_no").drop("row_no")
+    write_csv(raw, f"{folder}/{FILE_NAMES[table][0]}", compressed=True)
     return "row_no" in raw.columns

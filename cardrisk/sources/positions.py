@@ -36,7 +36,7 @@ def number_records(records: DataFrame, name: str, start: int = 0) -> DataFrame:
     that the scan objects to refuses the job.
     """
     try:
-        records = materialize(records)
+        records = materialize(records, compact=True)
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise

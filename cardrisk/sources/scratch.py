@@ -37,14 +37,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{parent.path}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once and read them back.
 
     This cuts the lineage, fixes values that depend on partitioning, and gives the optimiser a
-    true size in place of an estimate.
+    true size in place of an estimate. ``compact`` compresses harder, which pays for a large table.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd" if compact else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
