@@ -5,6 +5,7 @@ Tables bucketed alike join on their key without a shuffle, and a filter on one k
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
 from hashlib import sha256
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from cardrisk.errors import MissingInput, Refused
 from cardrisk.operators.alerts import alerted_transactions
 from cardrisk.operators.investigation import card_dossier
-from cardrisk.operators.joins import estimated_bytes, lookup
+from cardrisk.operators.joins import lookup
 from cardrisk.operators.skew import find_hot_keys
 from cardrisk.schema import ALERTS, CARDHOLDERS, CARDS, MERCHANTS, TRANSACTIONS, Table
 from cardrisk.session import run_together
@@ -23,7 +24,9 @@ from cardrisk.sources.store import Draft, Snapshot, Store
 
 _LAYOUT = "shard_layout"
 _FEWEST_SHARDS = 8
-_BYTES_PER_SHARD = 1 << 30
+# Spark allows a table 100,000 buckets.
+_MOST_SHARDS = 1 << 16
+_ROWS_PER_SHARD = 1_000_000
 
 
 class Shards:
@@ -145,9 +148,12 @@ def _shard_no(key: str, count: int) -> Column:
 
 
 def _shard_count(transactions: DataFrame) -> int:
-    """A power of two that gives shards of one to two gigabytes."""
-    wanted = max(_FEWEST_SHARDS, estimated_bytes(transactions) // _BYTES_PER_SHARD)
-    return 1 << (wanted.bit_length() - 1)
+    """A power of two that leaves each shard few enough rows for one task to sort in memory.
+
+    File sizes are no guide to that, since a row takes about ten times as much there.
+    """
+    wanted = max(_FEWEST_SHARDS, math.ceil(transactions.count() / _ROWS_PER_SHARD))
+    return min(_MOST_SHARDS, 1 << (wanted - 1).bit_length())
 
 
 def _alerts_with_card(snapshot: Snapshot) -> DataFrame:
