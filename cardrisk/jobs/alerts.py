@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.jobs.reruns import is_all_new, unlogged
 from cardrisk.operators import alerts
+from cardrisk.operators.joins import fits_broadcast
 from cardrisk.operators.quality import conform
 from cardrisk.schema import ALERTS, COMMANDS, REVIEWS, Table
 from cardrisk.session import run_together
@@ -47,9 +48,10 @@ def apply_reviews(draft: Draft, commands: DataFrame, strict: bool = False) -> Da
     """
     commands = conform(commands, COMMANDS, lenient=True).distinct()
     judged = alerts.as_reviews(alerts.judge_commands(draft.alerts, commands, strict))
+    is_applied, is_large = F.col("outcome") == alerts.APPLIED, not fits_broadcast(commands)
     (applied, others), all_new = run_together(
         draft.spark,
-        partial(draft.write_split, COMMAND_LOG, judged, F.col("outcome") == alerts.APPLIED),
+        partial(draft.write_split, COMMAND_LOG, judged, is_applied, is_large),
         partial(is_all_new, draft, commands, "command_id"),
     )
     if all_new:

@@ -14,7 +14,7 @@ from cardrisk.jobs.derived import start_over
 from cardrisk.jobs.live_views import ALERT_DETAILS, summary_of
 from cardrisk.jobs.months import arrange_by_month, monthly_folders
 from cardrisk.operators import reconcile
-from cardrisk.operators.joins import union_all
+from cardrisk.operators.joins import fits_broadcast, union_all
 from cardrisk.operators.quality import judge_rows
 from cardrisk.schema import ALERTS, CARDS, MERCHANTS, REVIEWS, STORED_TABLES, TRANSACTIONS, Table
 from cardrisk.session import run_together
@@ -86,8 +86,9 @@ def _actions(table: Table, rows: DataFrame, action: Column) -> DataFrame:
 
 def _quarantine(draft: Draft, table: Table) -> None:
     kept_parents = {parent: draft.read(parent) for parent in table.parents}
-    judged = judge_rows(table, draft.read(table), kept_parents)
-    sound, set_aside = draft.write_split(table, judged, F.col("reason").isNull())
+    rows = draft.read(table)
+    judged, is_sound = judge_rows(table, rows, kept_parents), F.col("reason").isNull()
+    sound, set_aside = draft.write_split(table, judged, is_sound, is_large=not fits_broadcast(rows))
     if set_aside:
         draft.set_folders(table, sound)
         draft.add_folders(quarantine_of(table), set_aside)

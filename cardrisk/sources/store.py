@@ -24,6 +24,7 @@ from cardrisk import schema
 from cardrisk.errors import MissingInput, StoreConflict
 from cardrisk.schema import Table
 from cardrisk.sources.files import Files
+from cardrisk.sources.scratch import materialize, scratch_scope
 from cardrisk.sources.tables import table_path
 
 Folders = dict[str, list[str]]
@@ -154,12 +155,25 @@ class Draft(Snapshot):
         return folder
 
     def write_split(
-        self, table: Table, rows: DataFrame, condition: Column
+        self, table: Table, rows: DataFrame, condition: Column, is_large: bool = False
     ) -> tuple[list[str], list[str]]:
-        """Write in one pass; return the folders of the rows that meet a condition and the rest."""
+        """Compute ``rows`` once; return the folders of those that meet a condition and the rest.
+
+        A partitioned write sorts all the rows of a task in memory. A large table therefore goes
+        through scratch space, from where each side is streamed to its folder.
+        """
         marked = rows.withColumn("passed", condition.eqNullSafe(True))
-        written = self.write_partitions(table, marked, "passed")
-        return written["true"], written["false"]
+        if not is_large:
+            written = self.write_partitions(table, marked, "passed")
+            return written["true"], written["false"]
+        folder, sides = self.new_folder(table), {"true": [], "false": []}
+        with scratch_scope(self.spark):
+            staged = materialize(marked, compact=True)
+            for (side,) in staged.selectExpr("string(passed)").distinct().collect():
+                path = f"{folder}/passed={side}"
+                staged.where(f"passed = {side}").drop("passed").write.parquet(path)
+                sides[side].append(path)
+        return sides["true"], sides["false"]
 
     def write_partitions(self, table: Table, rows: DataFrame, name: str) -> Folders:
         """Write all columns of ``rows`` in one pass, partitioned by the column ``name``.
