@@ -16,9 +16,12 @@ from __future__ import annotations
 
 import csv
 import secrets
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +49,7 @@ _DIALECT = {
 }
 _QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _BYTE_ORDER_MARK = chr(0xFEFF)
+_CASES = {"closed": False, "open": True}
 _TOO_LONG = "has a record that is too long; a quote may have been left open"
 
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
@@ -61,7 +65,7 @@ def scan_csv(spark: SparkSession, path: str, secret: bool = False) -> DataFrame:
     only encrypted, with a key that is made for this one scan.
     """
     cipher = _Cipher(secret)
-    lines = materialize(_read_lines(spark, path, cipher), compact=True)
+    lines = materialize(_follow_cells(_read_lines(spark, path, cipher)), compact=True)
     splits = in_file_order(_describe_splits(lines, cipher))
     header = _common_header(splits, path)
     records = _records(with_split_values(lines, splits, **_link_splits(splits)), splits, cipher)
@@ -116,6 +120,38 @@ def _read_lines(spark: SparkSession, path: str, cipher: _Cipher) -> DataFrame:
     )
 
 
+def _follow_cells(lines: DataFrame) -> DataFrame:
+    """Add whether a line ``continues`` a record, and how many of its split so far begin none.
+
+    This goes by the order of the scan, so it needs no shuffle. Whether the split begins in an open
+    cell isn't known yet, so each answer is given for both cases.
+    """
+    added = ", ".join(f"continues_if_{case} boolean, skipped_if_{case} long" for case in _CASES)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = {}
+        for batch in filter(len, batches):
+            files, splits = batch[FILE].dictionary_encode().indices, batch[SPLIT]
+            cuts = np.flatnonzero(np.diff(files) | np.diff(splits)) + 1
+            for start, end in pairwise([0, *cuts, len(batch)]):
+                own = batch.slice(start, end - start)
+                opens, keeps_open = np.asarray(own["opens"]), np.asarray(own["keeps_open"])
+                settles, flips = opens == keeps_open, np.cumsum(opens & ~keeps_open)
+                for case, entered_open in _CASES.items():
+                    key = own[FILE][0].as_py(), own[SPLIT][0].as_py(), case
+                    is_open, skipped = reached.get(key, (entered_open, 0))
+                    settled = np.append(is_open, (opens - flips)[settles])[np.cumsum(settles)]
+                    ends_open = (settled + flips) % 2 == 1
+                    continues = np.append(is_open, ends_open[:-1])
+                    skipped = skipped + np.cumsum(continues | np.asarray(own["is_empty"]))
+                    reached[key] = ends_open[-1], skipped[-1]
+                    own = own.append_column(f"continues_if_{case}", pa.array(continues))
+                    own = own.append_column(f"skipped_if_{case}", pa.array(skipped))
+                yield own
+
+    return lines.mapInArrow(follow, f"{lines.schema.toNullable().toDDL()}, {added}")
+
+
 def _settles() -> Column:
     """Whether a line ends the same way however it begins."""
     return F.col("opens") == F.col("keeps_open")
@@ -187,20 +223,27 @@ def _link_splits(splits: list[Row]) -> dict[str, list[int | None]]:
 
 
 def _records(lines: DataFrame, splits: list[Row], cipher: _Cipher) -> DataFrame:
-    """The ``text`` of every record. Splits in which each line is one need no shuffle."""
+    """The ``text`` of every record. Only the lines of records with several are shuffled."""
+    continues, skipped = (
+        F.expr(f"if(opened_in IS NULL, {name}_if_closed, {name}_if_open)")
+        for name in ("continues", "skipped")
+    )
+    is_fragment = F.col("continues") | F.col("opens")
     lines = lines.where(~F.col(PLACE).eqNullSafe(F.col("header_place")))
-    whole = *ORIGIN, cipher.open(F.col("line")).alias("text")
-    records = lines.where("ragged_no IS NULL").select(*whole)
+    lines = lines.withColumns(
+        {"continues": continues, "line_no": F.col(PLACE), PLACE: F.col(PLACE) - skipped}
+    )
+    whole = lines.where(~is_fragment & ~F.col("is_empty"))
+    records = whole.select(*ORIGIN, cipher.open(F.col("line")).alias("text"))
     if not any(split.is_ragged for split in splits):
         return records
     tasks = min(len(splits), shuffle_width(lines.sparkSession))
-    ragged = lines.where("ragged_no IS NOT NULL").withColumn("task", F.col("ragged_no").cast("int"))
+    ragged = lines.where(is_fragment).withColumn("task", F.col("ragged_no").cast("int"))
     placed = _place_in_records(ragged.repartitionById(tasks, "task"))
     position = F.struct(SPLIT, "line_no")
     fragments = F.sort_array(F.collect_list(F.struct(position, "line")))
     rejoined = (
-        placed.where("is_fragment")
-        .where(_demand(F.col("bytes_so_far") <= LONGEST_RECORD, _TOO_LONG))
+        placed.where(_demand(F.col("bytes_so_far") <= LONGEST_RECORD, _TOO_LONG))
         .groupBy(FILE, "record")
         .agg(
             F.min(SPLIT).alias(SPLIT),
@@ -209,7 +252,7 @@ def _records(lines: DataFrame, splits: list[Row], cipher: _Cipher) -> DataFrame:
         )
         .drop("record")
     )
-    return records.union(placed.where("NOT is_fragment").select(*whole)).union(rejoined)
+    return records.union(rejoined)
 
 
 def _place_in_records(lines: DataFrame) -> DataFrame:
@@ -217,32 +260,15 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
     split = Window.partitionBy("task")
     in_order = split.orderBy("line_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    entered_open = F.col("opened_in").isNotNull()
-    settled = F.when(_settles(), F.col("opens").cast("int") - F.col("flips"))
-    last_settled = F.coalesce(F.last(settled, True).over(so_far), entered_open.cast("int"))
-    state = last_settled + F.col("flips")
     begins, read = ~F.col("continues"), F.col("bytes_read")
     start = F.last(F.when(begins, read - F.col("bytes")), True).over(so_far)
-    later_records = F.count_if(begins).over(split) - F.col(PLACE)
-    record = F.when(F.col(PLACE) == 0, F.array("opened_in", F.lit(0))).otherwise(
+    later_records = F.count_if(begins).over(split) - F.col("begun")
+    record = F.when(F.col("begun") == 0, F.array("opened_in", F.lit(0))).otherwise(
         F.array("ragged_no", later_records)
     )
-    return (
-        lines.withColumnRenamed(PLACE, "line_no")
-        .withColumns(
-            {"flips": F.count_if(_flips()).over(so_far), "bytes_read": F.sum("bytes").over(so_far)}
-        )
-        .withColumn("ends_open", state % 2 == 1)
-        .withColumn("continues", F.coalesce(F.lag("ends_open").over(in_order), entered_open))
-        .where("continues OR NOT is_empty")
-        .withColumns(
-            {
-                PLACE: F.count_if(begins).over(so_far),
-                "bytes_so_far": read - F.coalesce(start, -F.col("covered")),
-                "is_fragment": F.col("continues") | F.col("ends_open"),
-            }
-        )
-        .withColumn("record", record)
+    totals = {"begun": F.count_if(begins).over(so_far), "bytes_read": F.sum("bytes").over(so_far)}
+    return lines.withColumns(totals).withColumns(
+        {"bytes_so_far": read - F.coalesce(start, -F.col("covered")), "record": record}
     )
 
 

@@ -12,7 +12,7 @@ from cardrisk.sources import csv_files
 from cardrisk.sources.csv_files import scan_csv, write_csv
 from cardrisk.sources.delivery import FILE_NAMES, Delivery
 from cardrisk.sources.positions import SPLIT, number_records
-from tests.support import settings, values
+from tests.support import plan_of, settings, values
 
 SYMBOLS = ["a", " ", '"', ",", "\n", "\r", "\\", "\0", "#", "é"]
 CELLS = ["", "NA", "nan", "007", "x\n\n" * 900]
@@ -109,3 +109,14 @@ def test_a_named_file_comes_before_the_usual_names(spark, tmp_path):
     assert Delivery.find(spark, "/nowhere", str(tmp_path / third)).transactions.endswith(third)
     with pytest.raises(MissingInput, match="other.csv"):
         Delivery.find(spark, str(tmp_path), "other.csv")
+
+
+def test_a_few_line_breaks_in_cells_leave_the_other_lines_unshuffled(spark, tmp_path):
+    # One record lies across the end of the first 10,000 lines, which a task takes as one batch.
+    cells = ["x\n\ny" if n in (5, 9_996) else str(n) for n in range(12_000)]
+    with open(tmp_path / "lines.csv", "w", newline="") as file:
+        csv.writer(file).writerows([cell] for cell in ["cell", *cells])
+    scanned = scan_csv(spark, str(tmp_path / "lines.csv"))
+    whole_lines = plan_of(scanned).partition("FileScan")[0]
+    assert "Exchange" not in whole_lines and plan_of(scanned).count("FileScan") == 2
+    assert sorted(values(number_records(scanned, "n"), "n", "cell")) == list(enumerate(cells))
