@@ -37,10 +37,12 @@ def score_departures(
         summands |= {f"{habit}_{n}": (F.col(habit) == n).cast("int") for n in range(choices)}
     traits = {habit: trait for habit, (trait, _) in habits.items()}
 
-    placed = features.with_home(features.with_merchant(transactions, merchants), cards, cardholders)
-    described = materialize(placed.withColumns(traits).select(*transactions.columns, *traits))
-    sums = (F.sum(summand).alias(name) for name, summand in summands.items())
-    profiles = materialize(described.groupBy("card_id").agg(*sums))
+    located = features.with_merchant(transactions, merchants)
+    located = materialize(located.select(*transactions.columns, "merchant_state"), compact=True)
+    places = _places(located, cards, cardholders)
+    sums = (F.sum(summand).alias(n) for n, summand in summands.items() if n not in places.columns)
+    described = located.withColumns({n: trait for n, trait in traits.items() if n != "place"})
+    profiles = materialize(described.groupBy("card_id").agg(*sums).join(places, "card_id"))
     portfolio = profiles.agg(*((F.sum(n) / F.sum("txns")).alias(n) for n in summands)).first()
     blended = {name: F.col(name) + _PRIOR_WEIGHT * (portfolio[name] or 0) for name in summands}
 
@@ -53,7 +55,8 @@ def score_departures(
         alike = F.array(*(blended[f"{habit}_{n}"] for n in range(choices)))[F.col(habit)]
         surprises[habit] = -F.ln((alike - 1) / others)
     return (
-        lookup(described, profiles, "card_id")
+        lookup(located, profiles, "card_id")
+        .withColumns(traits)
         .select(*transactions.columns, *(nats.alias(f"by_{n}") for n, nats in surprises.items()))
         .select(*transactions.columns, *_score_and_reason(list(surprises)))
     )
@@ -70,13 +73,28 @@ def unusual_transactions(
     scored = score_departures(transactions, cards, cardholders, merchants)
     order = [F.desc("anomaly_score"), F.asc("transaction_id")]
     if n is None:
-        # Written out first, since choosing the ranges to sort would score all rows once more.
-        ranked = number_rows(materialize(scored), order, "anomaly_rank")
+        # Choosing the ranges to sort scores the rows once more, which spares a copy of them all.
+        ranked = number_rows(scored, order, "anomaly_rank", compact=True)
     else:
         ranked = rank_top(scored, order, n, "anomaly_rank")
     return ranked.select(F.col("anomaly_rank").cast("bigint"), *scored.columns)
 
 
+def _places(located: DataFrame, cards: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """Each card's ``home_state``, and its number of transactions for each value of ``is_away``.
+
+    Only subtotals meet the cards. The transactions learn their home with the rest of the profile.
+    """
+    homes = cardholders.select("customer_id", F.col("state").alias("home_state"))
+    owners = lookup(cards.select("card_id", "customer_id"), homes, "customer_id", "left", "card_id")
+    visits = located.groupBy("card_id", "merchant_state").count().join(owners, "card_id", "left")
+    counts = (
+        F.sum((features.is_away() == n).cast("int") * F.col("count")).alias(f"place_{n}")
+        for n in range(features.THREE_WAY_VALUES)
+    )
+    return visits.groupBy("card_id", "home_state").agg(*counts)
+
+
 def _score_and_reason(reasons: list[str]) -> list[Column]:
     parts = {reason: F.col(f"by_{reason}") for reason in reasons}
     largest = F.greatest(*parts.values())

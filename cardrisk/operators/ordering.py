@@ -27,18 +27,20 @@ _ROW_MASK = (1 << 33) - 1
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1
+    rows: DataFrame, order: Sequence[str | Column], name: str, start: int = 1, compact: bool = False
 ) -> DataFrame:
     """Add gap-free numbers from ``start`` in the given order over the whole table.
 
     Each range of the order is sorted and numbered on its own, then shifted by the sizes of the
-    ranges before it. Those sizes, one per task, are all that is collected.
+    ranges before it. Those sizes, one per task, are all that is collected. For ``compact``, see
+    ``materialize``.
     """
     place = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({_RANGE: F.spark_partition_id(), name: place})
+        .withColumns({_RANGE: F.spark_partition_id(), name: place}),
+        compact,
     )
     return ranged.withColumn(name, F.col(name) + _rows_before_range(ranged) + start).drop(_RANGE)
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardrisk.errors import MissingInput
@@ -149,3 +150,19 @@ def test_the_stream_scores_fraud_above_legitimate_rows(spark, medium_dir):
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, plan):
     assert plan(spark, empty_dir).collect() == []
+
+
+def test_ranking_writes_the_transactions_to_scratch_space_only_twice(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        write(writer, path, **options)
+        written.append(spark.read.parquet(path))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = frame(spark, TRANSACTIONS, *[{}] * 20, {"merchant_id": 2})
+    shops = frame(spark, MERCHANTS, {}, {"merchant_state": "ZZ"})
+    owners = frame(spark, CARDS, {}), frame(spark, CARDHOLDERS, {})
+    first = anomalies.unusual_transactions(rows, *owners, shops).where("anomaly_rank = 1")
+    assert values(first, "transaction_id", "main_reason") == [(21, "place")]
+    assert sum("transaction_id" in table.columns for table in written) == 2
