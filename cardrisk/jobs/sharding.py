@@ -126,7 +126,7 @@ def _write_shards(
 
 def _write_table(draft: Draft, table: Table, rows: DataFrame, key: str, count: int) -> dict:
     """One task writes each shard, but many share the rows of a hot key, a file each."""
-    hot = None if table.key == key else find_hot_keys(rows, [key], table.key)
+    hot = None if table.key == key else find_hot_keys(rows, [key], table.key, tasks=count)
     if hot is None:
         placed = rows.repartition(count, key)
     else:

@@ -48,16 +48,19 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> HotKeys | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_id: str, tasks: int = 0
+) -> HotKeys | None:
     """The hot keys among ``rows``, or None if there are none.
 
     The sample is a filter on ``row_id``, which tells the rows of one key apart. Spark pushes it
-    down to the scan, so any joins that lead up to ``rows`` only see the sample.
+    down to the scan, so any joins that lead up to ``rows`` only see the sample. If more ``tasks``
+    share the rows than a shuffle usually feeds, smaller keys count as hot.
     """
     spark = rows.sparkSession
     least_rows = hot_key_rows(spark)
     stride = max(1, least_rows // _SAMPLED_ROWS_PER_HOT_KEY)
-    most_keys = int(shuffle_width(spark) / _HOT_PART_OF_TASK)
+    most_keys = int(max(tasks, shuffle_width(spark)) / _HOT_PART_OF_TASK)
     fingerprint = F.xxhash64(*keys)
     # The rollup adds a row without a fingerprint that counts the whole sample.
     counts = dict(
