@@ -32,3 +32,8 @@ def test_a_card_that_outgrows_its_shard_is_written_by_several_tasks(spark, as_if
     shards = sharding.colocate_by_card(source, str(tmp_path / "shards"), count=32)
     assert max(bag(shards.rows_of(TRANSACTIONS, 1), "_metadata.file_name").values()) < 20
     assert shards.card_dossier(1).count() == 60
+
+
+def test_card_shards_are_counted_by_rows(source, tmp_path):
+    sizes = file_sizes(sharding.colocate_by_card(source, str(tmp_path / "shards")))
+    assert (len(sizes), sum(sizes)) == (16, 1200) and max(sizes) < 150
