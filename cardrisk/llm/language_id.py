@@ -58,6 +58,8 @@ _FEATURE_BITS = 17
 _FEATURES = 1 << _FEATURE_BITS
 _BATCH_BYTES = 3 << 20
 _SCORES_PER_BATCH = 16 << 20
+# Training and filtering share their workers with other steps, so they take a batch in pieces.
+_PIECES_PER_BATCH = 6
 # A language is written in a script if at least this share of its words are.
 _LEAST_SCRIPT_SHARE = 0.01
 # The most that one word can count against a language of its script, in nats.
@@ -162,10 +164,7 @@ def keep_identified(
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        batches = by_text_size([pa.record_batch({"text": texts})], _batch_bytes(model))
-        shares = (_label(batch["text"], model, switch_penalty)[1] for batch in batches)
-        scores = [per_language[:, wanted].sum(axis=1) for per_language in shares]
-        return pa.chunked_array(scores, pa.float64()).combine_chunks()
+        return pa.array(_shares(texts, model, switch_penalty)[:, wanted].sum(axis=1))
 
     return documents.where(score(F.col("text").cast("string")) >= min_score)
 
@@ -233,7 +232,7 @@ def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count features per language and batch. Words are counted by script after the features."""
-    for batch in by_text_size(batches, _BATCH_BYTES):
+    for batch in by_text_size(batches, _BATCH_BYTES // _PIECES_PER_BATCH):
         for language in batch["lang"].unique():
             words = _Words(batch["text"].filter(pc.equal(batch["lang"], language)))
             counts = sum(np.bincount(hashed, minlength=_FEATURES) for hashed in words.features)
@@ -255,6 +254,22 @@ def _batch_bytes(model: LanguageModel) -> int:
     return min(_BATCH_BYTES, _SCORES_PER_BATCH // max(len(model.languages), 1))
 
 
+def _shares(texts: pa.Array, model: LanguageModel, penalty: float) -> np.ndarray:
+    """Each text's score in every language, in little memory.
+
+    ``viterbi`` takes a step per word of a piece's longest text, so like lengths go together.
+    """
+    pa.default_memory_pool().release_unused()
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    pieces = offsets_of(sizes[order])[:-1] * _PIECES_PER_BATCH // _batch_bytes(model)
+    shares = np.zeros((len(texts), len(model.languages)))
+    for piece in np.unique(pieces):
+        rows = order[pieces == piece]
+        shares[rows] = _label(texts.take(rows), model, penalty)[1]
+    return shares
+
+
 def _word_scores(words: _Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """A row per word and a column per language; minus infinity where the script rules it out.
 

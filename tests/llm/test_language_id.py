@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardrisk.llm import language_id
@@ -120,3 +122,14 @@ def test_too_many_labels_are_refused(spark):
     rows = [(n, "text", str(n)) for n in range(language_id.MAX_LANGUAGES + 1)]
     with pytest.raises(ValueError, match="different values"):
         train(labelled(spark, rows))
+
+
+def test_the_filter_scores_a_large_batch_in_little_memory(model):
+    languages = [*SYLLABLES] * 400
+    texts = pa.array([text_in(lang, n * 37 % 600, n) for n, lang in enumerate(languages)])
+    tracemalloc.start()
+    shares = language_id._shares(texts, model, 12.0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * texts.nbytes
+    assert shares == pytest.approx(language_id._label(texts, model, 12.0)[1])
