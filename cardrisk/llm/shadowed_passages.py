@@ -4,7 +4,8 @@ Equal passages meet by digest, and only their first holder goes on. To try all o
 signature would pair every two documents that share a line, so the rest meet by prefix filtering,
 which loses no pair: with shingles ordered rarest first, two similar passages share one of their
 first few. A passage tries the holders of those in growing steps, until one is alike or none is
-left. The work is quadratic only among many distinct passages that nearly match but never do.
+left. Holders that a 64-bit sketch proves too different are passed over within their block. The work
+is quadratic only among many distinct passages that nearly match but never do.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ _RUNS_AT_ONCE = 256
 _HOLDERS_PER_BLOCK = 64
 _GROWTH = 16
 _GROUP = ["shingle", "source_size", "source_rest"]
+_PASSAGE = ["run", "doc_id", "start_word", "shared", "sketch"]
 
 
 def runs_of(passages: Passages, chosen: np.ndarray, similarity: Similarity) -> tuple:
@@ -70,7 +72,8 @@ def spans_among(runs: DataFrame, settled: DataFrame, similarity: Similarity) ->
     seekers, holders = _seekers_and_holders(originals.drop("source_doc_id"), settled, similarity)
     low, high = 0, _GROWTH
     while not seekers.isEmpty():
-        matches = checkpoint(_alike(_pairs(seekers, holders, low, high), runs, similarity))
+        pairs = _pairs(seekers, holders, low, high, similarity)
+        matches = checkpoint(_alike(pairs, runs, similarity))
         spans.append(matches.drop("passage"))
         matched = matches.select("doc_id", F.col("passage").alias("start_word"))
         left = seekers.where(F.col("slots") > high)
@@ -100,14 +103,15 @@ def _with_prefixes(runs: DataFrame, similarity: Similarity) -> DataFrame:
 
     place = "run long, doc_id long, start_word int"
     return counted.mapInArrow(
-        prefixes, f"{place}, digest long, size int, shared int, prefix array<long>"
+        prefixes, f"{place}, digest long, size int, shared int, sketch long, prefix array<long>"
     )
 
 
 def _prefixes(runs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Of a passage's ``size`` distinct shingles, ``shared`` occur in other documents too.
 
-    Its ``prefix`` has the rarest of those, so many that the others can't reach the threshold.
+    Its ``prefix`` has the rarest of those, so many that the others can't reach the threshold. Each
+    shared shingle flips one bit of its ``sketch``.
     """
     lengths = list_lengths(runs["shingles"])
     origins = offsets_of(lengths)[:-1]
@@ -129,6 +133,7 @@ def _prefixes(runs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     in_prefix = is_shared & (rest / size[:, None] >= similarity.threshold)
     kept = in_prefix.any(axis=1)
     row, starts = row[kept], starts[kept]
+    bits = (1 << (by_rank & 63))[windows[kept]] * is_shared[kept]
     return pa.record_batch(
         {
             "run": runs["run"].take(row),
@@ -137,6 +142,7 @@ def _prefixes(runs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
             "digest": sums[starts + similarity.width] - sums[starts],
             "size": size[kept],
             "shared": rest[kept, 0],
+            "sketch": np.bitwise_xor.reduce(bits, axis=1),
             "prefix": as_lists(in_prefix[kept].sum(axis=1), by_rank[windows[in_prefix]]),
         }
     )
@@ -162,7 +168,7 @@ def _seekers_and_holders(
 
     sought = postings(checkpoint(_unsettled(passages, settled)))
     wanted = checkpoint(sought.select("shingle").distinct())
-    names = ("run", "doc_id", "start_word", "size", "rest")
+    names = (*_PASSAGE, "size", "rest")
     held = postings(passages.dropDuplicates(["digest"])).select(
         "shingle", "digest", *(F.col(name).alias(f"source_{name}") for name in names)
     )
@@ -174,7 +180,7 @@ def _seekers_and_holders(
     groups = checkpoint(groups.groupBy("shingle").agg(listed))
     seekers = checkpoint(
         lookup(sought, groups, "shingle", "left", row_id="doc_id").select(
-            "run", "doc_id", "start_word", "shingle", F.inline(F.filter("groups", may_match))
+            *_PASSAGE, "size", "shingle", F.inline(F.filter("groups", may_match))
         )
     )
     needed = checkpoint(seekers.select(*_GROUP, "slots", "earliest").distinct())
@@ -197,9 +203,22 @@ def _unsettled(passages: DataFrame, settled: DataFrame) -> DataFrame:
     return passages.join(parts, on, "left_anti").dropDuplicates(["doc_id", "start_word"])
 
 
-def _pairs(seekers: DataFrame, holders: DataFrame, low: int, high: int) -> DataFrame:
-    """Seekers with the earlier holders in slots ``low`` to before ``high``, by pair of runs."""
-    holder = F.struct("source_run", "source_doc_id", "source_start_word")
+def _pairs(
+    seekers: DataFrame, holders: DataFrame, low: int, high: int, similarity: Similarity
+) -> DataFrame:
+    """Seekers with the earlier holders in slots ``low`` to before ``high``, by pair of runs.
+
+    Each bit in which two sketches differ stands for a shared shingle that only one passage has.
+    That bounds what they have in common, so no pair that is left out could have matched.
+    """
+
+    def may_match(holder: Column) -> Column:
+        apart = F.bit_count(F.col("sketch").bitwiseXOR(holder.source_sketch))
+        most = (F.col("shared") + holder.source_shared - apart) / 2
+        is_near = most / (F.col("size") + F.col("source_size") - most) >= similarity.threshold
+        return (holder.source_doc_id < F.col("doc_id")) & is_near
+
+    holder = F.struct(*(f"source_{name}" for name in _PASSAGE))
     blocks = checkpoint(
         holders.where(F.col("slot").between(low, high - 1))
         .groupBy(*_GROUP, F.floor(F.col("slot") / _HOLDERS_PER_BLOCK).alias("block"))
@@ -211,8 +230,7 @@ def _pairs(seekers: DataFrame, holders: DataFrame, low: int, high: int) -> DataF
     )
     return (
         lookup(visits, blocks, [*_GROUP, "block"], "left", row_id="doc_id")
-        .select("run", "doc_id", "start_word", F.inline("holders"))
-        .where("source_doc_id < doc_id")
+        .select("run", "doc_id", "start_word", F.inline(F.filter("holders", may_match)))
         .groupBy("run", "source_run")
         .agg(F.collect_set(F.struct("start_word", "source_start_word")).alias("pairs"))
     )

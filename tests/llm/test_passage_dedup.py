@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cardrisk.llm import shadowed_passages
 from cardrisk.llm.arrays import mix
 from cardrisk.llm.compact_windows import Similarity, compact_windows, signed_intervals
 from cardrisk.llm.passage_dedup import remove_similar_passages, similar_passages
@@ -187,3 +188,23 @@ def test_a_table_without_passages_has_no_spans(spark, texts):
 def test_settings_that_could_find_nothing_are_refused():
     with pytest.raises(ValueError, match="enough"):
         Similarity(signatures=2, enough=3)
+
+
+def test_passages_that_share_only_a_line_are_not_paired(spark, monkeypatch):
+    lines = mix(np.arange(1, 1 + 24 * 23)).view(np.int64).reshape(24, 23).tolist()
+    runs = [(n, 0, lines[n // 12 % 12] + lines[12 + n % 12]) for n in range(144)]
+    runs.append((144, 0, [*runs[77][2][:-1], 5]))
+    compared, alike = [], shadowed_passages._alike
+
+    def watched(pairs, *others):
+        compared.append(pairs.count())
+        return alike(pairs, *others)
+
+    monkeypatch.setattr(shadowed_passages, "_alike", watched)
+    spans = spans_among(
+        spark.createDataFrame(runs, "doc_id long, first int, shingles array<long>"),
+        spark.createDataFrame([], "doc_id long, first int, last int"),
+        Similarity(),
+    ).collect()
+    assert list(map(tuple, spans)) == [(144, 0, 49, 77)]
+    assert sum(compared) == 1
