@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns they were given, so a stage's Parquet output is a corpus in its own right.
 From the second stage on, rows without a ``doc_id`` are gone and a repeated id is one document,
 with its greatest text. An empty table stays empty.
+
+The stages that send texts to Python limit the Arrow batches of a session that has set no limit.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm import bpe, decontamination, jaccard_join, language_id, passage_dedup
+from cardrisk.llm.corpus import limit_arrow_batches
 from cardrisk.llm.plans import read
 from cardrisk.sources.scratch import scratch_path, scratch_scope
 
@@ -22,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts, texts without a letter and those too ambiguous or unlike all those languages go. If
     no row has a label, there is nothing to judge by, and all texts with a letter stay.
     """
+    limit_arrow_batches(spark)
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -30,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of similar texts. Texts without a word all stay."""
+    limit_arrow_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -38,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text that loses every word goes. Null and short texts stay as they are.
     """
+    limit_arrow_batches(spark)
     kept = passage_dedup.remove_similar_passages(docs)
     if "n_chars" not in kept.columns:
         return kept
@@ -51,6 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, token ``ids``, their ``decoded`` text and ``n_tokens``. A null text has none."""
+    limit_arrow_batches(spark)
     encoded = bpe.encode(docs, bpe.tokenizer_file(), with_decoded=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
