@@ -10,30 +10,18 @@ is quadratic only among many distinct passages that nearly match but never do.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.llm.arrays import (
-    as_lists,
-    list_lengths,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_heads,
-    run_lengths,
-)
+from cardrisk.llm.arrays import as_lists, ranges, run_heads, run_lengths
 from cardrisk.llm.compact_windows import Passages, Similarity
 from cardrisk.llm.corpus import checkpoint
+from cardrisk.llm.passage_prefixes import with_prefixes
 from cardrisk.operators.joins import lookup, union_all
 from cardrisk.session import shuffle_width
 
 _PASSAGES_PER_RUN = 256
-_RUNS_AT_ONCE = 256
 _HOLDERS_PER_BLOCK = 64
 _GROWTH = 16
 _GROUP = ["shingle", "source_size", "source_rest"]
@@ -57,19 +45,14 @@ def spans_among(runs: DataFrame, settled: DataFrame, similarity: Similarity) ->
     A run has a ``doc_id``, its ``first`` passage and its ``shingles``. The passages from ``first``
     to ``last`` of ``settled`` have a match already: they serve as sources, but seek only copies.
     """
-    runs = checkpoint(runs.distinct().withColumn("run", F.monotonically_increasing_id()))
-    passages = checkpoint(_with_prefixes(runs, similarity))
-    equal = passages.groupBy("digest").agg(
-        F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")
-    )
-    sources = checkpoint(equal.where("source_doc_id < last").drop("last"))
-    passages = lookup(passages, sources, "digest", "left", row_id="doc_id")
+    runs = checkpoint(runs.withColumn("run", F.monotonically_increasing_id()))
+    passages = checkpoint(with_prefixes(runs, settled, similarity))
     end_word = (F.col("start_word") + similarity.min_words).alias("end_word")
     copies = passages.where("source_doc_id < doc_id")
     spans = [copies.select("doc_id", "start_word", end_word, "source_doc_id")]
 
-    originals = passages.where("source_doc_id IS NULL OR source_doc_id = doc_id")
-    seekers, holders = _seekers_and_holders(originals.drop("source_doc_id"), settled, similarity)
+    originals = passages.where("source_doc_id = doc_id").drop("source_doc_id")
+    seekers, holders = _seekers_and_holders(originals, similarity)
     low, high = 0, _GROWTH
     while not seekers.isEmpty():
         pairs = _pairs(seekers, holders, low, high, similarity)
@@ -82,75 +65,7 @@ def spans_among(runs: DataFrame, settled: DataFrame, similarity: Similarity) ->
     return union_all(spans)
 
 
-def _with_prefixes(runs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The passages that have enough shingles in common with other documents to be like one."""
-    shingles = runs.select("*", F.posexplode("shingles").alias("at", "shingle")).drop("shingles")
-    counts = shingles.groupBy("shingle").agg(
-        F.count("*").alias("n"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    )
-    counts = checkpoint(counts.where("is_shared").drop("is_shared"))
-    counted = (
-        lookup(shingles, counts, "shingle", "left", row_id="doc_id")
-        .fillna(0, "n")
-        .groupBy("run", "doc_id", "first")
-        .agg(F.collect_list(F.struct("at", "shingle", "n")).alias("shingles"))
-    )
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _RUNS_AT_ONCE):
-                yield _prefixes(batch.slice(start, _RUNS_AT_ONCE), similarity)
-
-    place = "run long, doc_id long, start_word int"
-    return counted.mapInArrow(
-        prefixes, f"{place}, digest long, size int, shared int, sketch long, prefix array<long>"
-    )
-
-
-def _prefixes(runs: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Of a passage's ``size`` distinct shingles, ``shared`` occur in other documents too.
-
-    Its ``prefix`` has the rarest of those, so many that the others can't reach the threshold. Each
-    shared shingle flips one bit of its ``sketch``.
-    """
-    lengths = list_lengths(runs["shingles"])
-    origins = offsets_of(lengths)[:-1]
-    at, shingles, counts = (field.to_numpy() for field in runs["shingles"].flatten().flatten())
-    order = np.lexsort((shingles, counts))
-    heads = run_heads(shingles[order])
-    by_rank, unshared = shingles[order[heads]], np.count_nonzero(counts[order[heads]] == 0)
-    ranks = np.empty(len(order), np.int32)
-    ranks[(np.repeat(origins, lengths) + at)[order]] = np.cumsum(heads) - 1
-    sums = np.append(0, np.cumsum(by_rank[ranks]))
-
-    per_run = lengths - similarity.width + 1
-    row, starts = owners_of(per_run), ranges(origins, per_run)
-    windows = np.sort(sliding_window_view(ranks, similarity.width)[starts], axis=1)
-    is_distinct = np.diff(windows, axis=1, prepend=np.int32(-1)) > 0
-    is_shared = is_distinct & (windows >= unshared)
-    size = is_distinct.sum(axis=1, dtype=np.int32)
-    rest = np.cumsum(is_shared[:, ::-1], axis=1, dtype=np.int32)[:, ::-1]
-    in_prefix = is_shared & (rest / size[:, None] >= similarity.threshold)
-    kept = in_prefix.any(axis=1)
-    row, starts = row[kept], starts[kept]
-    bits = (1 << (by_rank & 63))[windows[kept]] * is_shared[kept]
-    return pa.record_batch(
-        {
-            "run": runs["run"].take(row),
-            "doc_id": runs["doc_id"].take(row),
-            "start_word": (runs["first"].to_numpy()[row] + starts - origins[row]).astype(np.int32),
-            "digest": sums[starts + similarity.width] - sums[starts],
-            "size": size[kept],
-            "shared": rest[kept, 0],
-            "sketch": np.bitwise_xor.reduce(bits, axis=1),
-            "prefix": as_lists(in_prefix[kept].sum(axis=1), by_rank[windows[in_prefix]]),
-        }
-    )
-
-
-def _seekers_and_holders(
-    passages: DataFrame, settled: DataFrame, similarity: Similarity
-) -> tuple[DataFrame, DataFrame]:
+def _seekers_and_holders(passages: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     """Each unsettled passage with each group that may hold a match, and those groups' passages.
 
     A group's passages have one size, and one prefix shingle with equally many from it on. They are
@@ -166,13 +81,11 @@ def _seekers_and_holders(
         is_near = most / (F.col("size") + group.source_size - most) >= similarity.threshold
         return is_near & (group.earliest < F.col("doc_id"))
 
-    sought = postings(checkpoint(_unsettled(passages, settled)))
-    wanted = checkpoint(sought.select("shingle").distinct())
+    sought = postings(passages.where("NOT is_settled"))
     names = (*_PASSAGE, "size", "rest")
-    held = postings(passages.dropDuplicates(["digest"])).select(
+    held = postings(passages.where("is_first")).select(
         "shingle", "digest", *(F.col(name).alias(f"source_{name}") for name in names)
     )
-    held = checkpoint(lookup(held, wanted, "shingle", row_id="digest"))
     groups = held.groupBy(_GROUP).agg(
         F.count("*").alias("slots"), F.min("source_doc_id").alias("earliest")
     )
@@ -187,20 +100,7 @@ def _seekers_and_holders(
     dealt = F.pmod(F.xxhash64("digest"), "slots")
     slot = F.when(F.col("source_doc_id") == F.col("earliest"), 0).otherwise(dealt)
     holders = lookup(held, needed, _GROUP, row_id="digest").withColumn("slot", slot)
-    return seekers.drop("earliest"), holders
-
-
-def _unsettled(passages: DataFrame, settled: DataFrame) -> DataFrame:
-    """The passages outside all settled ranges, each once. Long documents are joined in parts."""
-    first, last, own = (
-        F.floor(F.col(name) / _PASSAGES_PER_RUN) for name in ("first", "last", "start_word")
-    )
-    parts = settled.withColumnRenamed("doc_id", "owner").withColumn(
-        "part", F.explode(F.sequence(first, last))
-    )
-    is_inside = F.col("start_word").between(F.col("first"), F.col("last"))
-    on = [F.col("doc_id") == F.col("owner"), own == F.col("part"), is_inside]
-    return passages.join(parts, on, "left_anti").dropDuplicates(["doc_id", "start_word"])
+    return seekers.drop("earliest"), checkpoint(holders.drop("digest", "slots", "earliest"))
 
 
 def _pairs(
@@ -238,8 +138,11 @@ def _pairs(
 
 def _alike(pairs: DataFrame, runs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``passage`` that is like a partner, with its span trimmed to the shingles they share."""
+    pairs = checkpoint(pairs)
+    paired = pairs.select(F.explode(F.array("run", "source_run")).alias("run")).distinct()
+    runs = checkpoint(runs.join(checkpoint(paired), "run", "left_semi"))
     sources = runs.toDF(*(f"source_{name}" for name in runs.columns))
-    fetched = lookup(checkpoint(pairs), sources, "source_run", "left", row_id="run")
+    fetched = lookup(pairs, sources, "source_run", "left", row_id="run")
     fetched = lookup(fetched, runs, "run", "left", row_id="source_run")
     own, other = (
         F.slice(f"{side}shingles", F.expr(f"{side}start_word - {side}first + 1"), similarity.width)

@@ -45,6 +45,13 @@ def changed(words, place, word):
     return [*words[:place], word, *words[place + 1 :]]
 
 
+def shuffled_bytes(spark):
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @pytest.mark.parametrize("values", [3, 10**6])
 def test_each_long_stretch_lies_in_one_window_that_holds_its_min_hash(values):
     hashes = mix(np.random.default_rng(1).integers(values, size=90))
@@ -208,3 +215,28 @@ def test_passages_that_share_only_a_line_are_not_paired(spark, monkeypatch):
     ).collect()
     assert list(map(tuple, spans)) == [(144, 0, 49, 77)]
     assert sum(compared) == 1
+
+
+def test_runs_made_of_common_lines_are_not_shuffled_over_and_over(spark, as_if_large):
+    draw = random.Random(4)
+    lines = mix(np.arange(1, 1 + 300 * 40)).view(np.int64).reshape(300, 40).tolist()
+    runs = [(n, 0, sum(draw.sample(lines, 2), [])) for n in range(1000)]
+    runs += [(1000 + n, 0, run) for n, _, run in runs]
+    table = spark.createDataFrame(runs, "doc_id long, first int, shingles array<long>")
+    settled = table.selectExpr("doc_id", "first", "34 AS last")
+    before = shuffled_bytes(spark)
+    spans = spans_among(table, settled, Similarity()).where("doc_id >= 1000").count()
+    assert spans == 1000 * 35
+    assert shuffled_bytes(spark) - before < 14 * len(runs) * 80 * 8
+
+
+def test_repeated_and_overlapping_runs_give_each_passage_once(spark):
+    shingles = mix(np.arange(1, 49)).view(np.int64).tolist()
+    low, high = -(2**63), 2**63 - 1
+    runs = [(low, 0, shingles), (high, 3, shingles), (high, 3, shingles), (high, 4, shingles[1:])]
+    spans = spans_among(
+        spark.createDataFrame(runs, "doc_id long, first int, shingles array<long>"),
+        spark.createDataFrame([(n, 0, 9) for n in range(20)], "doc_id long, first int, last int"),
+        Similarity(),
+    ).collect()
+    assert sorted(map(tuple, spans)) == [(high, n, n + 50, low) for n in (3, 4, 5)]
