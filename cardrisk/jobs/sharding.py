@@ -64,11 +64,13 @@ class Shards:
 
         A shard with a hot key would hold that up. A table that has one is read file by file
         instead, and only its subtotals are moved.
+
+        The totals are joined shard by shard. A broadcast would put those of all into every task.
         """
         rows = self.read(table)
         if self._tables[table.name]["is_skewed"]:
             rows = self.spark.read.schema(rows.schema).parquet(*self._stored.folders(table))
-        return rows.groupBy(self.key).agg(*aggregates)
+        return rows.groupBy(self.key).agg(*aggregates).hint("merge")
 
     def shard_no(self) -> Column:
         """The bucket in which Spark keeps a row."""

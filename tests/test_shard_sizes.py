@@ -3,8 +3,9 @@
 import pytest
 
 from cardrisk.jobs import sharding
+from cardrisk.plans import layout
 from cardrisk.schema import CARDS, TRANSACTIONS
-from tests.support import bag, frame, store_with
+from tests.support import bag, frame, plan_of, store_with
 
 
 @pytest.fixture
@@ -37,3 +38,8 @@ def test_a_card_that_outgrows_its_shard_is_written_by_several_tasks(spark, as_if
 def test_card_shards_are_counted_by_rows(source, tmp_path):
     sizes = file_sizes(sharding.colocate_by_card(source, str(tmp_path / "shards")))
     assert (len(sizes), sum(sizes)) == (16, 1200) and max(sizes) < 150
+
+
+@pytest.mark.parametrize("plan", [layout.colocate_by_card, layout.colocate_by_customer])
+def test_no_task_gets_the_totals_of_other_shards(spark, awkward_dir, plan):
+    assert "Exchange" not in plan_of(plan(spark, awkward_dir))
